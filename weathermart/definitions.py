@@ -2,7 +2,8 @@
 
 Each package keeps one DuckDB file per result in its ``sql`` folder. They favour being obviously
 right over being fast, and the tests compare the Spark code with them. A file may read other
-results by name after listing them in a ``-- uses:`` line.
+results by name after listing them in a ``-- uses:`` line. It may also embed one as ``${name}``,
+to compute it again over tables that the file has redefined.
 """
 
 import re
@@ -10,6 +11,7 @@ from pathlib import Path
 
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_EMBEDDED = re.compile(r"\$\{(\w+)\}")
 
 
 def has_sql_definition(name: str) -> bool:
@@ -32,4 +34,4 @@ def _add_with_inputs(name: str, steps: dict[str, str]) -> None:
     for line in _USES.findall(body):
         for used in line.split(","):
             _add_with_inputs(used.strip(), steps)
-    steps[name] = body
+    steps[name] = _EMBEDDED.sub(lambda embedded: sql_definition(embedded[1]), body)

@@ -1,5 +1,8 @@
 """Column expressions. All are built from Spark's own functions and none fails on dirty values."""
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,3 +12,8 @@ ColumnOrName = Column | str
 def as_column(column: ColumnOrName) -> Column:
     """Accept a column name wherever a column is expected."""
     return F.col(column) if isinstance(column, str) else column
+
+
+def array_literal(numbers: Iterable[float], element_type: str) -> Column:
+    """A constant array sent to Spark in one piece, where ``lit`` makes a call per element."""
+    return F.from_json(F.lit(json.dumps(list(numbers))), f"array<{element_type}>")

@@ -29,7 +29,7 @@ def as_date(value: ColumnOrName) -> Column:
 
 def day_name(day: ColumnOrName) -> Column:
     """The English three-letter name of the weekday."""
-    return F.lit(DAY_NAMES)[F.weekday(day)]
+    return F.get(F.lit(DAY_NAMES), F.weekday(day))
 
 
 def weekend_flag(day: ColumnOrName) -> Column:

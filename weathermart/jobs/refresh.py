@@ -41,7 +41,7 @@ class DailyRefresh:
     retry_seconds: float = 60.0
 
     def run(self, spark: SparkSession) -> DataFrame:
-        """Run the three stages, each after the one before has succeeded; return ``summary``."""
+        """Run each stage once the one before has succeeded, and measure the seven datasets."""
         stages = {
             "staging": lambda: stage_sources(
                 spark, self.landing, self.staging, self.names, self.retail_format
@@ -51,19 +51,7 @@ class DailyRefresh:
         }
         for name, stage in stages.items():
             self._run_stage(name, stage)
-        return self.summary(spark)
-
-    def summary(self, spark: SparkSession) -> DataFrame:
-        """Read back the seven published datasets: their rows and, where it applies, revenue."""
-        silver = [
-            _measure(read_silver(spark, self.silver_dir, name), name, "silver")
-            for name in (SALES_WEATHER, CITY_STATION)
-        ]
-        gold = [
-            _measure(self.warehouse.read(spark, name), name, "gold")
-            for name in (*DIMENSION_KEYS, FACT_TABLE)
-        ]
-        return union_all(silver + gold)
+        return measure_silver(spark, self.silver_dir).union(measure_gold(spark, self.warehouse))
 
     def _run_stage(self, name: str, stage: Callable[[], object]) -> None:
         for retries_left in range(self.retries, -1, -1):
@@ -79,6 +67,18 @@ class DailyRefresh:
                 return
 
 
+def measure_silver(spark: SparkSession, silver_dir: str) -> DataFrame:
+    """Read back both silver datasets: their rows and, for the sales, their revenue."""
+    names = (SALES_WEATHER, CITY_STATION)
+    return union_all([_measure(read_silver(spark, silver_dir, n), n, "silver") for n in names])
+
+
+def measure_gold(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """Read back the five warehouse tables: their rows and, for the fact, its revenue."""
+    names = (*DIMENSION_KEYS, FACT_TABLE)
+    return union_all([_measure(warehouse.read(spark, n), n, "gold") for n in names])
+
+
 def _measure(table: DataFrame, name: str, layer: str) -> DataFrame:
     has_sales = name in (SALES_WEATHER, FACT_TABLE)
     revenue = F.coalesce(F.sum("price_gbp"), F.lit(0)) if has_sales else F.lit(None)

@@ -5,14 +5,13 @@ ranges hold. The ranges are stored first, because Spark draws their bounds from
 draw other bounds if the plan ran again.
 """
 
-import json
 from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weathermart.functions import ColumnOrName
+from weathermart.functions import ColumnOrName, array_literal
 from weathermart.functions.text import id_number, prefixed_id
 from weathermart.sources.scratch import materialize
 
@@ -22,13 +21,11 @@ FIRST_ID = 101
 _POSITION_MASK = (1 << 33) - 1
 
 
-def assign_row_ids(
-    df: DataFrame, order_by: Sequence[str], name: str, prefix: str, start: int = FIRST_ID
-) -> DataFrame:
-    """Add the key ``name``: ``prefix`` plus a gapless number from ``start``, in sort order.
+def number_rows(df: DataFrame, order_by: Sequence[str], name: str, start: int = 1) -> DataFrame:
+    """Add ``name``, a gapless number from ``start`` in sort order. The result is stored.
 
-    ``order_by`` must tell all rows apart. That makes the keys repeatable, and it lets a hot value
-    of a leading column spread over many ranges.
+    ``order_by`` must tell all rows apart. That makes the numbers repeatable, and it lets a hot
+    value of a leading column spread over many ranges.
     """
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
     placed = df.orderBy(*order_by).withColumns({"_range": F.spark_partition_id(), "_at": position})
@@ -37,9 +34,15 @@ def assign_row_ids(
     # One count per shuffle partition, whatever the size of the table.
     sizes = dict(ranges.groupBy("_range").count().collect())
     in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
-    firsts = F.from_json(F.lit(json.dumps([*accumulate(in_order, initial=start)])), "array<bigint>")
-    number = firsts[F.col("_range")] + F.col("_at")
-    return ranges.select(*df.columns, prefixed_id(prefix, number).alias(name))
+    firsts = array_literal(accumulate(in_order, initial=start), "bigint")
+    return ranges.select(*df.columns, (firsts[F.col("_range")] + F.col("_at")).alias(name))
+
+
+def assign_row_ids(
+    df: DataFrame, order_by: Sequence[str], name: str, prefix: str, start: int = FIRST_ID
+) -> DataFrame:
+    """Add the key ``name``: ``prefix`` followed by the row's number from ``number_rows``."""
+    return number_rows(df, order_by, name, start).withColumn(name, prefixed_id(prefix, name))
 
 
 def assign_surrogate_keys(

@@ -12,6 +12,9 @@ from weathermart.operators.rows import drop_null_rows
 SALE_ID = "transc_id"
 SALE_ID_PREFIX = "transc_"
 
+# A product as one supermarket sells it.
+LISTING = ["supermarket_name", "product_name", "unit"]
+
 
 def sale_order(retail: DataFrame) -> list[str]:
     """The order of sales: by date, then by the other columns from left to right."""
@@ -49,6 +52,11 @@ def clean_sales(retail: DataFrame) -> DataFrame:
     return sales.select(*[name for name in sales.columns if name != SALE_ID], SALE_ID)
 
 
+def delay_days() -> Column:
+    """For a delivered row: the days from the sale to the landing of its file."""
+    return F.datediff(F.col("landed_at").cast("date"), "capture_date")
+
+
 def sale_totals() -> list[Column]:
     """The aggregates ``transactions`` and ``revenue`` over single sales."""
     return [F.count("*").alias("transactions"), F.sum("price_gbp").alias("revenue")]

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from weathermart.config import UK_RULES, Rules
 from weathermart.plans.sales import clean_sales, complete_rows, distinct_sales, sale_totals
@@ -13,6 +14,7 @@ from weathermart.sources.feeds import Sources
 from weathermart.sources.scratch import materialize
 
 CITY_DAY = ["city_clean", "capture_date"]
+MATCHED = "matched"
 
 
 def join_sales_weather(sales: DataFrame, city_weather: DataFrame, how: str = "inner") -> DataFrame:
@@ -21,6 +23,24 @@ def join_sales_weather(sales: DataFrame, city_weather: DataFrame, how: str = "in
     return sales.join(weather, CITY_DAY, how).select(*sales.columns, "station_id", *WEATHER_COLUMNS)
 
 
+def with_match_outcome(sales: DataFrame, lookup: DataFrame, city_weather: DataFrame) -> DataFrame:
+    """Like ``join_sales_weather``, but keep every row and add its ``outcome``.
+
+    That is ``no_station``, ``no_weather`` or ``matched``. What a row lacks is null.
+    """
+    outcome = (
+        F.when(F.isnull("station_id"), "no_station")
+        .when(F.isnull("rain_category"), "no_weather")
+        .otherwise(MATCHED)
+    )
+    return (
+        join_sales_weather(sales, city_weather, "left")
+        .drop("station_id")
+        .join(lookup.select("city_clean", "station_id"), "city_clean", "left")
+        .select(*sales.columns, outcome.alias("outcome"), "station_id", *WEATHER_COLUMNS)
+    )
+
+
 def daily_totals(sales: DataFrame, *by: str) -> DataFrame:
     """``transactions`` and ``revenue`` per city, day and ``by``, keeping any weather columns.
 

@@ -1,7 +1,11 @@
-"""The gold layer: four dimensions and the sales fact."""
+"""The gold layer: four dimensions and the sales fact.
+
+Each dimension is stored as it is built, so that Spark knows its size when it plans the fact.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,7 +54,8 @@ class StarSchema:
 def dim_date(silver: DataFrame) -> DataFrame:
     """One row per day with a sale, with its calendar fields."""
     day = F.col("capture_date")
-    return silver.select(day).distinct().select(
+    days = materialize(silver.select(day).distinct(), "days")
+    return days.select(
         day.alias("full_date"),
         date_key(day).alias("date_id"),
         *date_parts(day),
@@ -105,11 +110,7 @@ def build_star(
 
     Pass ``NAME_AND_CATEGORY`` as ``product_keys`` to reconcile with a fact loaded that way.
     """
-    builds = [
-        lambda: materialize(dim_date(silver), "dim_date"),
-        lambda: dim_product(silver),
-        lambda: dim_supermarket(silver),
-    ]
+    builds = [partial(build, silver) for build in (dim_date, dim_product, dim_supermarket)]
     dates, products, supermarkets = run_together(silver.sparkSession, builds)
     stations = dim_station(lookup)
 

@@ -14,6 +14,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even when a later aggregation then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A run generates several hundred classes; the default cache of 100 would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -66,6 +66,7 @@ TEXT_LINES = _struct(raw_line=StringType())
 
 # Where a delivered row came from, and when.
 DELIVERY = _struct(file_name=StringType(), line_no=LongType(), landed_at=TimestampNTZType())
+ARRIVAL_ORDER = ("landed_at", "file_name", "line_no")
 RETAIL_DELIVERIES = StructType(DELIVERY.fields + RETAIL.fields)
 WEATHER_DELIVERIES = StructType(DELIVERY.fields + TEXT_LINES.fields)
 

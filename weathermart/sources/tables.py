@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from weathermart.sources import schemas
+from weathermart.sources.files import parse_fixed_width
 
 TABLE_SCHEMAS = {
     "retail_transactions": schemas.RETAIL,
@@ -17,3 +18,18 @@ TABLE_SCHEMAS = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with its declared schema."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_retail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot of retail rows."""
+    return read_table(spark, data_dir, "retail_transactions")
+
+
+def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot of weather readings."""
+    return read_table(spark, data_dir, "weather_observations")
+
+
+def read_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The station list, cut into its fields."""
+    return parse_fixed_width(read_table(spark, data_dir, "station_lines"), schemas.STATION_FIELDS)
