@@ -1,7 +1,9 @@
 """Helpers shared by the tests."""
 
+import io
 import math
 from collections import Counter
+from contextlib import redirect_stdout
 
 import duckdb
 import numpy as np
@@ -17,7 +19,7 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in TABLE_SCHEMAS:
             connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def defined(data_dir: str, name: str) -> pa.Table:
@@ -49,6 +51,13 @@ def rows_of(df: DataFrame) -> Counter:
     )
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan in full."""
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
 def great_circle_km(lat1: float, lon1: float, lat2: float, lon2: float) -> float:
     """The distance between two points, from the chord between their unit vectors."""
 
