@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weathermart.functions.text import normalize_key
+from weathermart.operators.joins import join_lookup
 from weathermart.operators.similarity import closest_spelling
 from weathermart.plans.sales import summed_totals
 from weathermart.plans.silver import with_match_outcome
@@ -24,7 +25,8 @@ def sales_loss_by_city(
     )
     listed = _town_names(gazetteer).withColumn("listed", F.lit(True))
     outcome = F.when(F.col("listed"), F.col("outcome")).otherwise("unknown_city")
-    return by_outcome.join(listed, "city_clean", "left").withColumn("outcome", outcome).drop("listed")
+    checked = by_outcome.join(listed, "city_clean", "left")
+    return checked.withColumn("outcome", outcome).drop("listed")
 
 
 def suggest_cities(rows: DataFrame, gazetteer: DataFrame, max_edits: int = 2) -> DataFrame:
@@ -33,7 +35,7 @@ def suggest_cities(rows: DataFrame, gazetteer: DataFrame, max_edits: int = 2) ->
     ``rows`` are complete retail rows. Repeats are removed only from the few that do not match.
     """
     names = _town_names(gazetteer)
-    strays = rows.join(names, "city_clean", "left_anti").distinct()
+    strays = join_lookup(rows, names, ["city_clean"], "left_anti").distinct()
     spellings = materialize(strays.groupBy("city_clean").agg(F.count("*").alias("transactions")))
     closest = closest_spelling(spellings.select("city_clean"), names.toDF("suggestion"), max_edits)
     return spellings.join(closest, "city_clean", "left")

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weathermart.operators.joins import join_lookup
 from weathermart.operators.rows import union_all
 from weathermart.plans.sales import SALE_ID
 from weathermart.plans.star import DIMENSION_KEYS, NAME_AND_CATEGORY, StarSchema
@@ -57,7 +58,8 @@ def _fact_row_checks(star: StarSchema) -> DataFrame:
     rows = star.fact_sales
     for name, table in star.dimensions.items():
         key = DIMENSION_KEYS[name]
-        rows = rows.join(table.select(key).distinct().withColumn(name, F.lit(True)), key, "left")
+        known = table.select(key).distinct().withColumn(name, F.lit(True))
+        rows = join_lookup(rows, known, [key], "left")
     orphan = reduce(operator.or_, [F.isnull(name) for name in DIMENSION_KEYS])
     return _tally(
         rows,

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from weathermart.functions.money import derive_quantity, exact_money
 from weathermart.incremental.sales import new_rows
+from weathermart.operators.joins import join_lookup
 from weathermart.operators.numbering import running_sum
 from weathermart.operators.rows import COPIES, count_copies, is_complete
 from weathermart.plans.sales import delay_days
@@ -70,7 +71,7 @@ def unit_price_outliers(sales: DataFrame, factor: float = 5.0, min_sales: int =
     median = F.col("median_price")
     direction = F.when(price > factor * median, "high").when(factor * price < median, "low")
     return (
-        prices.join(materialize(medians, "medians"), item)
+        join_lookup(prices, materialize(medians, "medians"), item)
         .select(*item, price, median, direction.alias("direction"), "transactions", "first_day")
         .where(F.isnotnull("direction"))
     )

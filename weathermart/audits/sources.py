@@ -10,23 +10,37 @@ from weathermart.operators.profiling import (
     drop_sparse_columns,
     null_profile,
     quality_report,
+    report_on_copies,
 )
-from weathermart.operators.rows import is_complete, union_all
+from weathermart.operators.rows import count_copies, is_complete, merge_copies, union_all
 from weathermart.sources.feeds import Sources
 
 # The columns of the weather feed that are almost always null.
 SPARSE_WEATHER_COLUMNS = ("m_flag", "q_flag", "obs_time")
 
 
-def source_quality_report(sources: Sources) -> DataFrame:
-    """Nulls and duplicate rows of weather, stations and retail, before and after cleaning."""
-    weather, retail = sources.weather_observations, sources.retail_transactions
+def source_quality_report(sources: Sources, counted_sales: DataFrame | None = None) -> DataFrame:
+    """Nulls and duplicate rows of weather, stations and retail, before and after cleaning.
+
+    Each source is read once. A job that has stored the complete retail rows with their ``copies``
+    passes them as ``counted_sales``, and then only the few incomplete rows are shuffled.
+    """
+    retail = sources.retail_transactions
+    complete = is_complete(retail)
+    if counted_sales is None:
+        counted_retail = count_copies(retail)
+    else:
+        incomplete = count_copies(retail.where(~complete))
+        counted_retail = incomplete.union(counted_sales.select(incomplete.columns))
+
+    readings = count_copies(sources.weather_observations)
+    dense_readings = merge_copies(drop_sparse_columns(readings, SPARSE_WEATHER_COLUMNS))
     return union_all(
         [
-            quality_report(weather, "weather_raw"),
-            quality_report(drop_sparse_columns(weather, SPARSE_WEATHER_COLUMNS), "weather_clean"),
+            report_on_copies(readings, "weather_raw"),
+            report_on_copies(dense_readings, "weather_clean"),
             quality_report(sources.stations, "stations_raw"),
-            quality_report(retail, "retail_raw", cleaned={"retail_clean": is_complete(retail)}),
+            report_on_copies(counted_retail, "retail_raw", cleaned={"retail_clean": complete}),
         ]
     )
 

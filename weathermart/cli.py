@@ -113,7 +113,7 @@ def _add_landing_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--retail-format", choices=RETAIL_FORMATS, default="parquet")
     for source, name in vars(STANDARD_NAMES).items():
         option = f"--{source.replace('_', '-')}"
-        command.add_argument(option, default=name, metavar="FILE", help=f"landed as (default {name})")
+        command.add_argument(option, default=name, metavar="FILE", help=f"default: {name}")
 
 
 def _add_warehouse_options(command: argparse.ArgumentParser) -> None:

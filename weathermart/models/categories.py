@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from weathermart.operators.joins import join_lookup
 from weathermart.operators.ranking import top_per_group
 from weathermart.sources.scratch import materialize
 
@@ -35,8 +36,7 @@ def predict_categories(names: DataFrame, labelled: DataFrame) -> DataFrame:
     """Add ``predicted_category`` to distinct names: the most voted, else the commonest one."""
     votes = materialize(learn_word_votes(labelled), "word_votes")
     scores = (
-        names.select("product_name", _word())
-        .join(votes, "word")
+        join_lookup(names.select("product_name", _word()), votes, ["word"])
         .groupBy("product_name", F.col("category_name").alias("voted"))
         .agg(F.sum("vote").alias("score"))
     )

@@ -11,6 +11,7 @@ import unicodedata
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weathermart.operators.joins import join_lookup
 from weathermart.operators.ranking import top_per_group
 from weathermart.sources.scratch import materialize
 
@@ -59,7 +60,7 @@ def link_products(retail: DataFrame) -> DataFrame:
         F.count_distinct("product_name").alias("spellings"),
         F.count_distinct("supermarket_name").alias("chains"),
     )
-    return members.join(materialize(products, "products"), "product").select(
+    return join_lookup(members, materialize(products, "products"), ["product"]).select(
         "supermarket_name", "product_name", "matched_name", "spellings", "chains"
     )
 
@@ -67,7 +68,8 @@ def link_products(retail: DataFrame) -> DataFrame:
 def with_matched_names(sales: DataFrame, links: DataFrame) -> DataFrame:
     """Replace each sale's ``product_name`` by the spelling that all chains share."""
     listing = ["supermarket_name", "product_name"]
-    renamed = sales.join(materialize(links.select(*listing, "matched_name"), "links"), listing)
+    names = materialize(links.select(*listing, "matched_name"), "links")
+    renamed = join_lookup(sales, names, listing)
     return renamed.withColumn("product_name", F.col("matched_name")).select(sales.columns)
 
 
@@ -111,7 +113,8 @@ def _expansions(names: DataFrame) -> DataFrame:
     An abbreviation stands for one word or, failing that, for two, as "Twin." does for
     "Twin Pack". Where several full names would fit, there is no row.
     """
-    words = names.where("stem = ''").selectExpr("signature", "words", "posexplode(words) AS (i, word)")
+    full_names = names.where("stem = ''")
+    words = full_names.selectExpr("signature", "words", "posexplode(words) AS (i, word)")
     without_word = "signature ^ xxhash64(word)"
     shortened = (
         words.selectExpr("signature", "word", "get(words, i + 1) AS following")

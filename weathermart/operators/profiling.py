@@ -43,14 +43,20 @@ def count_prefix_violations(df: DataFrame, column: str, prefix: str) -> DataFram
     return df.agg(F.count_if(~F.col(column).startswith(prefix)).alias("violations"))
 
 
-def quality_report(
-    df: DataFrame, dataset: str, cleaned: Mapping[str, Column] | None = None
+def quality_report(df: DataFrame, dataset: str) -> DataFrame:
+    """Rows, nulls and duplicate rows of a table: one row per ``dataset`` and ``column_name``."""
+    return report_on_copies(count_copies(df), dataset)
+
+
+def report_on_copies(
+    counted: DataFrame, dataset: str, cleaned: Mapping[str, Column] | None = None
 ) -> DataFrame:
-    """Rows, nulls and duplicate rows of a table: one row per ``dataset`` and ``column_name``.
+    """The ``quality_report`` of a table that ``count_copies`` has already reduced.
 
     ``cleaned`` names further datasets, each made of the distinct rows that meet a condition.
-    They are profiled from the same shuffle, so a before-and-after report costs nothing extra.
+    They are profiled in the same pass, so a before-and-after report costs nothing extra.
     """
+    columns = counted.drop(COPIES).columns
     weights = {dataset: F.col(COPIES)}
     weights |= {name: keep.cast("bigint") for name, keep in (cleaned or {}).items()}
     entries = []
@@ -65,9 +71,9 @@ def quality_report(
                 _total(F.when(F.isnull(column), weight)).alias("null_count"),
                 duplicates.alias("duplicate_rows"),
             )
-            for column in df.columns
+            for column in columns
         ]
-    report = with_null_percent(_one_row_each(count_copies(df), entries))
+    report = with_null_percent(_one_row_each(counted, entries))
     return report.select(
         "dataset", "column_name", "row_count", "null_count", "null_percent", "duplicate_rows"
     )

@@ -37,6 +37,11 @@ def count_copies(df: DataFrame) -> DataFrame:
     return df.groupBy(df.columns).agg(F.count("*").alias(COPIES))
 
 
+def merge_copies(counted: DataFrame) -> DataFrame:
+    """Add up the ``copies`` of counted rows that have become identical by losing columns."""
+    return counted.groupBy(counted.drop(COPIES).columns).agg(F.sum(COPIES).alias(COPIES))
+
+
 def filter_bbox(df: DataFrame, lat: str, lon: str, box: BoundingBox) -> DataFrame:
     """Keep the rows inside ``box``; a row without coordinates is outside."""
     return df.where(in_box(lat, lon, box))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from weathermart.operators.joins import join_lookup
 from weathermart.operators.numbering import running_sum
 from weathermart.sources.scratch import materialize
 
@@ -34,7 +35,8 @@ def stratified_sample(
         .groupBy(*strata, "_rows", "_quota")
         .agg(F.min("_slot").alias("_last_slot"))
     )
-    shortlist = drawn.join(materialize(plan, "quotas"), strata).where(slot <= F.col("_last_slot"))
+    with_quota = join_lookup(drawn, materialize(plan, "quotas"), strata)
+    shortlist = with_quota.where(slot <= F.col("_last_slot"))
     return (
         running_sum(shortlist, strata, ["_draw", key], F.lit(1))
         .where("running <= _quota")

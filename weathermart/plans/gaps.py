@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weathermart.plans.silver import CITY_DAY
+from weathermart.operators.joins import join_lookup
+from weathermart.plans.silver import CITY_DAY, with_station
 from weathermart.plans.weather import WEATHER_COLUMNS
+from weathermart.sources.scratch import materialize
 
 
 def with_last_known_weather(
@@ -23,15 +25,14 @@ def with_last_known_weather(
         F.col("obs_day").alias("weather_day"),
         *WEATHER_COLUMNS,
     )
-    return (
-        sales.join(lookup.select("city_clean", "station_id"), "city_clean", "left")
-        .join(carried, CITY_DAY, "left")
-        .select(*sales.columns, "station_id", "weather_day", *WEATHER_COLUMNS)
+    joined = join_lookup(sales, materialize(carried, "carried_weather"), CITY_DAY, "left")
+    return with_station(joined, lookup).select(
+        *sales.columns, "station_id", "weather_day", *WEATHER_COLUMNS
     )
 
 
 def interpolate_temperature(daily_weather: DataFrame, max_gap_days: int = 7) -> DataFrame:
-    """One row per station and day inside a short gap in ``avg_temp``, filled by a straight line."""
+    """One row per station and day inside a short gap in ``avg_temp``, on a straight line."""
     by_day = Window.partitionBy("station_id").orderBy("obs_day")
     known = daily_weather.where(F.isnotnull("obs_day") & F.isnotnull("avg_temp"))
     gaps = known.withColumns(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weathermart.config import BoundingBox
+from weathermart.operators.joins import join_lookup
 from weathermart.operators.matching import match_greedily
 from weathermart.operators.rows import filter_bbox
 from weathermart.operators.sites import group_into_sites
@@ -41,7 +42,8 @@ def temperature_from_neighbours(neighbours: DataFrame, observations: DataFrame)
     least. Only the readings of the neighbours are aggregated.
     """
     neighbours = materialize(neighbours, "neighbours")
-    weather = daily_weather(observations.join(neighbours, "station_id", "left_semi"))
+    wanted = neighbours.select("station_id")
+    weather = daily_weather(join_lookup(observations, wanted, ["station_id"], "left_semi"))
     weight = F.pow(F.greatest(DISTANCE, F.lit(1.0)), -2)
     mean = F.sum(weight * F.col("avg_temp")) / F.sum(weight)
     # Rounding must not carry the mean past the temperatures that it is made of.
@@ -72,7 +74,7 @@ def site_groups(stations: DataFrame, max_move_km: float = 0.5) -> DataFrame:
     placed = filter_bbox(stations.where("station_id != ''"), "latitude", "longitude", WORLD)
     sites = materialize(group_into_sites(station_points(placed), max_move_km, "site_id"), "sites")
     sizes = materialize(sites.groupBy("site_id").agg(F.count("*").alias("site_size")), "sizes")
-    return sites.join(sizes, "site_id").select("station_id", "site_id", "site_size")
+    return join_lookup(sites, sizes, ["site_id"]).select("station_id", "site_id", "site_size")
 
 
 def _city_points(towns: DataFrame) -> Points:

@@ -7,7 +7,7 @@ from weathermart.functions.dates import as_date, day_name, weekend_flag
 from weathermart.functions.money import derive_quantity
 from weathermart.functions.text import normalize_key
 from weathermart.operators.numbering import assign_row_ids
-from weathermart.operators.rows import drop_null_rows
+from weathermart.operators.rows import COPIES, count_copies, drop_null_rows
 
 SALE_ID = "transc_id"
 SALE_ID_PREFIX = "transc_"
@@ -47,8 +47,18 @@ def distinct_sales(retail: DataFrame) -> DataFrame:
 
 def clean_sales(retail: DataFrame) -> DataFrame:
     """One row per sale, with a gapless ``transc_id`` that does not depend on the input order."""
-    rows = drop_null_rows(retail).distinct()
-    sales = with_sale_fields(assign_row_ids(rows, sale_order(retail), SALE_ID, SALE_ID_PREFIX))
+    return as_sales(numbered_rows(retail))
+
+
+def numbered_rows(retail: DataFrame) -> DataFrame:
+    """Each distinct complete row with its ``copies`` and ``transc_id``. The result is stored."""
+    counted = count_copies(drop_null_rows(retail))
+    return assign_row_ids(counted, sale_order(retail), SALE_ID, SALE_ID_PREFIX)
+
+
+def as_sales(numbered: DataFrame) -> DataFrame:
+    """Give ``numbered_rows`` the columns of the clean sales."""
+    sales = with_sale_fields(numbered.drop(COPIES))
     return sales.select(*[name for name in sales.columns if name != SALE_ID], SALE_ID)
 
 

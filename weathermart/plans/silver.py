@@ -7,8 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weathermart.config import UK_RULES, Rules
+from weathermart.operators.joins import join_lookup
 from weathermart.plans.sales import clean_sales, complete_rows, distinct_sales, sale_totals
-from weathermart.plans.stations import city_station_lookup, eligible_stations, eligible_towns
+from weathermart.plans.stations import (
+    city_station_lookup,
+    eligible_stations,
+    join_active_cities,
+    located_towns,
+)
 from weathermart.plans.weather import WEATHER_COLUMNS, city_daily_weather
 from weathermart.sources.feeds import Sources
 from weathermart.sources.scratch import materialize
@@ -20,7 +26,13 @@ MATCHED = "matched"
 def join_sales_weather(sales: DataFrame, city_weather: DataFrame, how: str = "inner") -> DataFrame:
     """Append the station and the weather of each row's city and day."""
     weather = city_weather.withColumnRenamed("obs_day", "capture_date")
-    return sales.join(weather, CITY_DAY, how).select(*sales.columns, "station_id", *WEATHER_COLUMNS)
+    joined = join_lookup(sales, weather, CITY_DAY, how)
+    return joined.select(*sales.columns, "station_id", *WEATHER_COLUMNS)
+
+
+def with_station(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Add the ``station_id`` of each row's city, null if it has none."""
+    return join_lookup(rows, lookup.select("city_clean", "station_id"), ["city_clean"], "left")
 
 
 def with_match_outcome(sales: DataFrame, lookup: DataFrame, city_weather: DataFrame) -> DataFrame:
@@ -33,11 +45,9 @@ def with_match_outcome(sales: DataFrame, lookup: DataFrame, city_weather: DataFr
         .when(F.isnull("rain_category"), "no_weather")
         .otherwise(MATCHED)
     )
-    return (
-        join_sales_weather(sales, city_weather, "left")
-        .drop("station_id")
-        .join(lookup.select("city_clean", "station_id"), "city_clean", "left")
-        .select(*sales.columns, outcome.alias("outcome"), "station_id", *WEATHER_COLUMNS)
+    with_weather = join_sales_weather(sales, city_weather, "left").drop("station_id")
+    return with_station(with_weather, lookup).select(
+        *sales.columns, outcome.alias("outcome"), "station_id", *WEATHER_COLUMNS
     )
 
 
@@ -56,7 +66,7 @@ class WeatherMatch:
     """The stations and weather of the cities that occur in ``sales``.
 
     ``lookup`` and ``city_weather`` are computed on first use and stored. They grow with the
-    gazetteer and the calendar only, so Spark normally finds them small enough to broadcast, and
+    gazetteer and the calendar only, so they normally pass the size check of ``join_lookup``, and
     neither the readings nor the sales are shuffled to meet them.
     """
 
@@ -86,9 +96,14 @@ class WeatherMatch:
         return eligible_stations(self.sources.stations, self.rules)
 
     @cached_property
+    def active_towns(self) -> DataFrame:
+        """The gazetteer rows whose name occurs in the sales."""
+        return materialize(join_active_cities(self.sources.city_gazetteer, self.sales), "towns")
+
+    @property
     def towns(self) -> DataFrame:
-        """The gazetteer rows that compete for them."""
-        return materialize(eligible_towns(self.sources.city_gazetteer, self.sales), "towns")
+        """Those of them that can compete for a station."""
+        return located_towns(self.active_towns)
 
     @cached_property
     def lookup(self) -> DataFrame:

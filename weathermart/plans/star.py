@@ -1,6 +1,6 @@
 """The gold layer: four dimensions and the sales fact.
 
-Each dimension is stored as it is built, so that Spark knows its size when it plans the fact.
+Each dimension is stored as it is built, so that its size is known when the fact is planned.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weathermart.functions.dates import date_key, date_parts, day_name, weekend_flag
+from weathermart.operators.joins import join_lookup
 from weathermart.operators.numbering import assign_surrogate_keys
 from weathermart.plans.sales import SALE_ID
 from weathermart.plans.stations import LOOKUP_COLUMNS
@@ -83,7 +84,7 @@ def dim_station(lookup: DataFrame) -> DataFrame:
 def join_product_key(
     sales: DataFrame, products: DataFrame, keys: Sequence[str] = PRODUCT_KEY
 ) -> DataFrame:
-    """Add ``product_id``. The dimension grows with the data, so no broadcast is forced."""
+    """Add ``product_id``. This dimension grows with the data and may outgrow a broadcast."""
     return _with_key(sales, products, keys, "product_id")
 
 
@@ -100,7 +101,7 @@ def join_date_key(sales: DataFrame, dates: DataFrame) -> DataFrame:
 
 def join_station_key(sales: DataFrame, stations: DataFrame) -> DataFrame:
     """Keep the sales whose ``station_id``, which they already carry, is in the dimension."""
-    return sales.join(stations, "station_id", "left_semi")
+    return join_lookup(sales, stations.select("station_id"), ["station_id"], "left_semi")
 
 
 def build_star(
@@ -123,4 +124,4 @@ def build_star(
 
 
 def _with_key(sales: DataFrame, dimension: DataFrame, on: Sequence[str], key: str) -> DataFrame:
-    return sales.join(dimension.select(*on, key), list(on))
+    return join_lookup(sales, dimension.select(*on, key), on)

@@ -30,9 +30,9 @@ def join_active_cities(gazetteer: DataFrame, sales: DataFrame) -> DataFrame:
     return towns.join(sales.select("city_clean").distinct(), "city_clean", "left_semi")
 
 
-def eligible_towns(gazetteer: DataFrame, sales: DataFrame) -> DataFrame:
-    """The towns with sales and a position. Sales cannot tell namesakes apart, so all count."""
-    return join_active_cities(gazetteer, sales).where(is_finite("lat") & is_finite("lng"))
+def located_towns(towns: DataFrame) -> DataFrame:
+    """The towns that have a position. Sales cannot tell namesakes apart, so all of them stay."""
+    return towns.where(is_finite("lat") & is_finite("lng"))
 
 
 def join_candidate_pairs(stations: DataFrame, towns: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from weathermart.functions.weather import (
     scale_tenths,
     temp_category,
 )
+from weathermart.operators.joins import join_lookup
 from weathermart.operators.pivot import pivot_elements
 
 # Element codes of the daily climate feed, and the measures that they become.
@@ -76,7 +77,7 @@ def daily_weather(observations: DataFrame, rules: Rules = UK_RULES) -> DataFrame
 
 def join_weather_city(weather: DataFrame, lookup: DataFrame) -> DataFrame:
     """Keep the rows of the stations chosen in ``lookup``, and add the city that each serves."""
-    return weather.join(lookup.select("station_id", "city_clean"), "station_id")
+    return join_lookup(weather, lookup.select("station_id", "city_clean"), ["station_id"])
 
 
 def city_daily_weather(

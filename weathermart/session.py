@@ -16,6 +16,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A run generates several hundred classes; the default cache of 100 would compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression doubles the calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

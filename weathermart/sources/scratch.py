@@ -15,8 +15,8 @@ def materialize(df: DataFrame, label: str = "table") -> DataFrame:
     """Compute ``df`` now, store it in scratch space and return the stored rows.
 
     Like a reliable checkpoint this cuts the lineage and survives lost executors. Being Parquet,
-    it also lets later steps read single columns, and it gives the planner a measured size: a
-    stored table is broadcast when it is under the session's threshold, and shuffled otherwise.
+    it also lets later steps read single columns, and it has a measured size, by which a join can
+    decide whether to broadcast it.
     """
     spark = df.sparkSession
     path = scratch_path(spark, label)
