@@ -11,10 +11,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from weathermart.sources.tables import TABLE_SCHEMAS
 
-# Spans a year's end and a leap day, and skips April altogether.
-DAYS = [date(2023, 12, 27) + timedelta(n) for n in (*range(12), *range(60, 68), *range(128, 133))]
+# Spans a year's end, a leap day and all four quarters, and skips whole months.
+DAYS = [
+    date(2023, 12, 27) + timedelta(n)
+    for n in (*range(12), *range(60, 68), *range(128, 133), *range(190, 193))
+]
 CHAINS = ["Zed", "alpha", "Ångla", ""]
-PRODUCTS = ["milk", "Milk", "milk ", "", 'say "cheese", please', "back\\slash\\", "two\nlines", "🥛"]
+PRODUCTS = ["milk", "Milk", "milk ", "", 'say "cheese", sir', "back\\slash\\", "two\nlines", "🥛"]
 CITIES = ["Ash", "Ash", "Ash", " ASH ", "Birch", "ÉLM", "Twin", "Tie", "Far", "Lost"]
 STRAY_CITIES = ["Ash\t", "Brich", "Bírch", "", "x", "Nowhere at all"]
 STATIONS = {
@@ -51,7 +54,8 @@ def station_line(station_id: str, lat: str, lon: str, name: str = "SOMEWHERE") -
 def write_awkward_tables(folder: Path) -> str:
     chance = random.Random(7)
     retail = _retail(chance, 1500)
-    delivered = chance.sample(retail, 60) + _retail(chance, 200)
+    launches = [("Zed", name, None, "l", 1.0, 1.0, DAYS[0], "Ash") for name in ("oat MILK", "?")]
+    delivered = chance.sample(retail, 60) + _retail(chance, 200) + launches
     return write_tables(
         folder,
         retail_transactions=retail,

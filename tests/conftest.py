@@ -5,6 +5,7 @@ import os
 import pytest
 
 from tests.awkward import write_awkward_tables, write_tables
+from tests.support import AS_IF_LARGE, configured
 from weathermart.session import build_session
 
 
@@ -13,12 +14,14 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
+        # Small queries end before the optimising compiler could pay for itself.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": "4g",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # The suite runs thousands of small queries; keeping their history only costs memory.
         "spark.sql.ui.retainedExecutions": "10",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     session = build_session("weathermart tests", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -27,29 +30,9 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def configure(spark):
-    """Change session settings for the length of one test."""
-    before = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        spark.conf.set(key, value)
-
-
-@pytest.fixture
-def as_if_large(configure):
-    """Plan as for large data: nothing is broadcast and small partitions are not merged."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+def as_if_large(spark):
+    with configured(spark, AS_IF_LARGE):
+        yield
 
 
 @pytest.fixture(scope="session")
@@ -62,6 +45,11 @@ def medium_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))

@@ -1,18 +1,62 @@
 """Helpers shared by the tests."""
 
-import io
 import math
 from collections import Counter
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from weathermart.catalog import named_queries
 from weathermart.definitions import sql_definition
+from weathermart.operators.joins import BROADCAST_SETTING
 from weathermart.sources.tables import TABLE_SCHEMAS
 
+QUERIES = named_queries()
+
+# Plan as for large data: nothing is broadcast and small partitions are not merged.
+AS_IF_LARGE = {
+    BROADCAST_SETTING: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def run_queries(
+    spark: SparkSession, cases: Iterable[tuple[str, str]]
+) -> dict[tuple[str, str], Future[pa.Table]]:
+    """Run each (query name, data folder), several at once, as one alone leaves most cores idle.
+
+    All have ended on return. A failure is raised when its result is asked for.
+    """
+
+    def run(name: str, data_dir: str) -> pa.Table:
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {case: pool.submit(run, *case) for case in cases}
+
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a DuckDB statement over the raw tables in ``data_dir``."""
@@ -27,6 +71,11 @@ def defined(data_dir: str, name: str) -> pa.Table:
     return run_sql(data_dir, sql_definition(name))
 
 
+def defined_frame(data_dir: str, name: str) -> pd.DataFrame:
+    """The same rows, for a check in pandas."""
+    return defined(data_dir, name).to_pandas()
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows in any order; floats may differ by rounding."""
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
@@ -52,10 +101,8 @@ def rows_of(df: DataFrame) -> Counter:
 
 
 def plan_of(df: DataFrame) -> str:
-    """The physical plan in full."""
-    with redirect_stdout(io.StringIO()) as text:
-        df.explain("formatted")
-    return text.getvalue()
+    """The physical plan, as ``explain("formatted")`` prints it."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
 def great_circle_km(lat1: float, lon1: float, lat2: float, lon2: float) -> float:

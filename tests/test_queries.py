@@ -1,39 +1,85 @@
 """Every named query against its SQL definition, and the plans that Spark runs for it."""
 
+from collections.abc import Callable
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
-
-from tests.support import assert_same_table, defined, plan_of
-from weathermart.catalog import named_queries
+from pyspark.sql.classic.dataframe import DataFrame
+
+from tests.support import (
+    AS_IF_LARGE,
+    QUERIES,
+    assert_same_table,
+    configured,
+    defined,
+    plan_of,
+    run_queries,
+)
 from weathermart.definitions import has_sql_definition
 
-QUERIES = named_queries()
-DEFINED = [name for name in QUERIES if has_sql_definition(name)]
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.fixture
-def written_plans(monkeypatch) -> list[str]:
-    """The physical plan of every table that is written during the test."""
-    plans, write = [], DataFrameWriter.parquet
+@pytest.fixture(scope="module")
+def run_selected(request, spark) -> Callable:
+    """Run in one go the queries of all selected tests that use a given fixture."""
+
+    def run(fixture: str, data_dir: str) -> Callable[[str], pa.Table]:
+        tests = [item for item in request.session.items if fixture in item.fixturenames]
+        names = [test.callspec.params["name"] for test in tests if hasattr(test, "callspec")]
+        runs = run_queries(spark, [(name, data_dir) for name in names])
+        return lambda name: runs[name, data_dir].result()
+
+    return run
+
+
+@pytest.fixture(scope="module")
+def executed_plans() -> list[str]:
+    return []
+
+
+@pytest.fixture(scope="module")
+def on_awkward(run_selected, awkward_dir, executed_plans):
+    """Also records the plan of every table that is written or returned."""
 
-    def record(writer, *args, **kwargs):
-        plans.append(plan_of(writer._df))
-        write(writer, *args, **kwargs)
+    def recording(action, table_of):
+        def record(target, *args, **kwargs):
+            executed_plans.append(plan_of(table_of(target)))
+            return action(target, *args, **kwargs)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", record)
-    return plans
+        return record
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "toArrow", recording(DataFrame.toArrow, lambda df: df))
+        for method in ("parquet", "save"):
+            write = recording(getattr(DataFrameWriter, method), lambda writer: writer._df)
+            patch.setattr(DataFrameWriter, method, write)
+        return run_selected("on_awkward", awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def without_broadcasts(spark, run_selected, small_dir):
+    with configured(spark, AS_IF_LARGE):
+        return run_selected("without_broadcasts", small_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty(run_selected, empty_dir):
+    return run_selected("on_empty", empty_dir)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_on_awkward_rows(spark, awkward_dir, written_plans, name):
-    result = QUERIES[name](spark, awkward_dir)
-    rows = result.toArrow()
+def test_query_on_awkward_rows(on_awkward, awkward_dir, name):
+    rows = on_awkward(name)
     assert rows.num_rows > 0
-    if name in DEFINED:
+    if has_sql_definition(name):
         assert_same_table(rows, defined(awkward_dir, name))
-    plans = "\n".join([*written_plans, plan_of(result)])
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plans]
+
+
+def test_no_plan_pairs_all_rows_or_calls_python_per_row(on_awkward, executed_plans):
+    for plan in executed_plans:
+        assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan], plan
 
 
 @pytest.mark.parametrize(
@@ -48,10 +94,12 @@ def test_query_on_awkward_rows(spark, awkward_dir, written_plans, name):
         "unit_price_outliers",
         "unmatched_city_suggestions",
         "append_delivered_sales",
+        "merge_weather_corrections",
+        "stream_enrich_sales",
     ],
 )
-def test_query_on_delivered_tables_without_broadcasts(spark, small_dir, as_if_large, name):
-    assert_same_table(QUERIES[name](spark, small_dir).toArrow(), defined(small_dir, name))
+def test_query_on_delivered_tables_without_broadcasts(without_broadcasts, small_dir, name):
+    assert_same_table(without_broadcasts(name), defined(small_dir, name))
 
 
 @pytest.mark.parametrize(
@@ -67,8 +115,8 @@ def test_query_on_delivered_tables_without_broadcasts(spark, small_dir, as_if_la
         "stream_city_daily_revenue",
     ],
 )
-def test_query_on_empty_tables(spark, empty_dir, name):
-    assert_same_table(QUERIES[name](spark, empty_dir).toArrow(), defined(empty_dir, name))
+def test_query_on_empty_tables(on_empty, empty_dir, name):
+    assert_same_table(on_empty(name), defined(empty_dir, name))
 
 
 def test_scans_read_only_what_they_need(spark, small_dir):

@@ -33,6 +33,11 @@ def weather_consistency_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.consistency_violations(read_observations(spark, data_dir))
 
 
+def temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The temperatures that jump away from both adjacent days, flagged by the feed or not."""
+    return weather.temperature_spikes(read_observations(spark, data_dir))
+
+
 def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How completely each station reports, whether or not it is listed."""
     observations = read_observations(spark, data_dir)

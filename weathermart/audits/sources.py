@@ -22,7 +22,7 @@ SPARSE_WEATHER_COLUMNS = ("m_flag", "q_flag", "obs_time")
 def source_quality_report(sources: Sources, counted_sales: DataFrame | None = None) -> DataFrame:
     """Nulls and duplicate rows of weather, stations and retail, before and after cleaning.
 
-    Each source is read once. A job that has stored the complete retail rows with their ``copies``
+    Each source is read once. A job that has stored the complete retail rows with their ``COPIES``
     passes them as ``counted_sales``, and then only the few incomplete rows are shuffled.
     """
     retail = sources.retail_transactions

@@ -1,26 +1,6 @@
--- The closest gazetteer name for each unknown city. DuckDB's distance counts bytes, so each
--- character is first replaced by a one-byte stand-in: its position among the pair's characters.
--- uses: distinct_sales
-WITH names AS (
-    SELECT DISTINCT lower(trim(city, ' ')) AS name FROM city_gazetteer WHERE city IS NOT NULL
-), strays AS (
-    SELECT city_clean, count(*) AS transactions
-    FROM distinct_sales
-    WHERE city_clean NOT IN (SELECT name FROM names)
-    GROUP BY city_clean
-), distances AS (
-    SELECT city_clean,
-           name,
-           levenshtein(
-               array_to_string([chr(instr(letters, c)::INT) FOR c IN stray_letters], ''),
-               array_to_string([chr(instr(letters, c)::INT) FOR c IN name_letters], '')
-           )::INT AS edits
-    FROM (
-        SELECT *, array_to_string(list_distinct(stray_letters || name_letters), '') AS letters
-        FROM (SELECT *, regexp_extract_all(city_clean, '(?s).') AS stray_letters FROM strays),
-             (SELECT *, regexp_extract_all(name, '(?s).') AS name_letters FROM names)
-    )
-)
+-- The closest gazetteer name for each unknown city.
+-- uses: stray_cities, stray_city_distances
 SELECT s.city_clean, transactions, name AS suggestion, edits AS edit_distance
-FROM strays AS s LEFT JOIN distances AS d ON d.city_clean = s.city_clean AND edits <= 2
+FROM stray_cities AS s
+LEFT JOIN stray_city_distances AS d ON d.city_clean = s.city_clean AND edits <= 2
 QUALIFY row_number() OVER (PARTITION BY s.city_clean ORDER BY edits, name) = 1

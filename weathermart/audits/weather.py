@@ -10,7 +10,10 @@ from weathermart.config import UK_RULES, Rules
 from weathermart.functions.dates import parse_compact_date
 from weathermart.functions.geo import in_box
 from weathermart.functions.stats import varies
-from weathermart.plans.weather import CORE_ELEMENTS
+from weathermart.functions.weather import scale_tenths
+from weathermart.plans.weather import CORE_ELEMENTS, STATION_DAY, with_obs_day
+
+TEMPERATURE_ELEMENTS = ("TAVG", "TMAX", "TMIN")
 
 
 def station_filter_audit(stations: DataFrame, rules: Rules = UK_RULES) -> DataFrame:
@@ -31,7 +34,7 @@ def consistency_violations(observations: DataFrame) -> DataFrame:
     """One row per station, date and ``rule_name`` that the day's core readings break."""
     element = F.col("element_code")
     values = {code: F.when(element == code, F.col("obs_value")) for code in CORE_ELEMENTS}
-    mean, high, low = (F.avg(values[code]) for code in ("TAVG", "TMAX", "TMIN"))
+    mean, high, low = (F.avg(values[code]) for code in TEMPERATURE_ELEMENTS)
     rules = {
         "min_above_max": low > high,
         "mean_outside_range": (mean > high) | (mean < low),
@@ -50,6 +53,38 @@ def consistency_violations(observations: DataFrame) -> DataFrame:
     )
 
 
+def temperature_spikes(observations: DataFrame, degrees: float = 12.0) -> DataFrame:
+    """The temperatures at least ``degrees`` above, or below, those of both adjacent days.
+
+    Weather seldom turns that far and straight back, so these are mostly gross errors, and they
+    can mislabel a day. ``flagged`` says whether the feed's own quality check caught them.
+    """
+    readings = with_obs_day(observations).where(
+        F.col("element_code").isin(*TEMPERATURE_ELEMENTS)
+        & F.isnotnull("obs_value")
+        & F.isnotnull("obs_day")
+    )
+    levels = readings.groupBy(*STATION_DAY, "element_code").agg(
+        F.avg("obs_value").alias("temperature"), (F.count("q_flag") > 0).alias("flagged")
+    )
+    by_day = Window.partitionBy("station_id", "element_code").orderBy("obs_day")
+    level, before, after = map(F.col, ("temperature", "day_before", "day_after"))
+    jump = F.greatest(level - F.greatest(before, after), F.least(before, after) - level)
+    in_degrees = {name: scale_tenths(name) for name in ("temperature", "day_before", "day_after")}
+    return (
+        levels.withColumns(
+            {
+                "day_before": F.lag(level).over(by_day),
+                "day_after": F.lead(level).over(by_day),
+                "span": F.datediff(F.lead("obs_day").over(by_day), F.lag("obs_day").over(by_day)),
+            }
+        )
+        .where((F.col("span") == 2) & (scale_tenths(jump) >= degrees))
+        .withColumns(in_degrees)
+        .select(*STATION_DAY, "element_code", *in_degrees, "flagged")
+    )
+
+
 def station_coverage(observations: DataFrame, stations: DataFrame) -> DataFrame:
     """How completely each listed or reporting station covers the days between its first and last.
 

@@ -13,6 +13,7 @@ from weathermart.jobs.gold import build_gold
 from weathermart.jobs.refresh import DailyRefresh
 from weathermart.jobs.silver import build_silver
 from weathermart.jobs.staging import RETAIL_FORMATS, stage_sources
+from weathermart.jobs.streams import STREAM_JOBS
 from weathermart.session import build_session
 from weathermart.sources.feeds import STANDARD_NAMES, FeedFiles
 from weathermart.sources.sinks import (
@@ -22,6 +23,7 @@ from weathermart.sources.sinks import (
     Warehouse,
     sink_parquet,
 )
+from weathermart.streaming.runtime import StreamRun
 
 _SHOWN_ROWS = 50
 
@@ -69,6 +71,12 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     refresh.run(spark).show(truncate=False)
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the files that have landed since the last run, or keep watching for more."""
+    run = StreamRun(args.checkpoint, args.interval)
+    STREAM_JOBS[args.job](spark, args.landing, args.output, run).awaitTermination()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query over a folder of raw tables."""
     result = named_queries()[args.name](spark, args.data)
@@ -82,8 +90,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="weathermart", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="Describe the named queries.")
-    stage, silver, gold, refresh, query = (
-        _command(commands, run) for run in (_stage, _silver, _gold, _refresh, _query)
+    stage, silver, gold, refresh, stream, query = (
+        _command(commands, run) for run in (_stage, _silver, _gold, _refresh, _stream, _query)
     )
     for command in (stage, refresh):
         _add_landing_options(command)
@@ -96,6 +104,7 @@ def _parser() -> argparse.ArgumentParser:
 
     refresh.add_argument("--retries", type=int, default=DailyRefresh.retries)
     refresh.add_argument("--retry-seconds", type=float, default=DailyRefresh.retry_seconds)
+    _add_stream_options(stream)
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="see the list command")
     query.add_argument("--data", required=True, help="folder of the raw Parquet tables")
     query.add_argument("--output", help="write the result here as Parquet instead of showing it")
@@ -125,6 +134,15 @@ def _add_warehouse_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--checks", help="check the tables first and store the results here")
 
 
+def _add_stream_options(command: argparse.ArgumentParser) -> None:
+    summary = " ".join(f"{name}: {job.__doc__}" for name, job in STREAM_JOBS.items())
+    command.add_argument("job", choices=STREAM_JOBS, help=summary.replace("`", ""))
+    command.add_argument("--landing", required=True, help="folder to watch")
+    command.add_argument("--output", required=True, help="folder of the job's tables")
+    command.add_argument("--checkpoint", required=True, help="folder that records its progress")
+    command.add_argument("--interval", help="keep running and look this often, such as '1 minute'")
+
+
 def _feed_files(args: argparse.Namespace) -> FeedFiles:
     return FeedFiles(**{source: getattr(args, source) for source in vars(STANDARD_NAMES)})
 

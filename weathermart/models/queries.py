@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weathermart.analytics.prices import compare_supermarkets
+from weathermart.analytics.products import weather_lift
 from weathermart.models import (
     bootstrap,
     categories,
@@ -15,7 +16,7 @@ from weathermart.models import (
     regression,
 )
 from weathermart.plans.sales import complete_rows
-from weathermart.plans.silver import WeatherMatch
+from weathermart.plans.silver import WeatherMatch, unnumbered_silver
 from weathermart.plans.weather import daily_weather
 from weathermart.sources.feeds import Sources
 from weathermart.sources.tables import read_observations, read_retail, read_table
@@ -75,5 +76,12 @@ def linked_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_supermarkets(product_links.with_matched_names(complete_rows(retail), links))
 
 
+def linked_product_weather_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's lift in each kind of weather, pooling the sales of all its spellings."""
+    sources = Sources.from_tables(spark, data_dir)
+    links = product_links.link_products(sources.retail_transactions)
+    return weather_lift(product_links.with_matched_names(unnumbered_silver(sources), links))
+
+
 def _by_category(spark: SparkSession, data_dir: str) -> WeatherMatch:
     return WeatherMatch.of_daily_totals(Sources.from_tables(spark, data_dir), "category_name")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from weathermart.config import BoundingBox
 from weathermart.functions.geo import in_box
 
-COPIES = "copies"
+COPIES = "_copies"
 
 
 def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
@@ -33,12 +33,12 @@ def drop_null_rows(df: DataFrame, subset: Sequence[str] | None = None) -> DataFr
 
 
 def count_copies(df: DataFrame) -> DataFrame:
-    """Reduce identical rows to one, with their number in ``copies``."""
+    """Reduce identical rows to one, with their number in the column ``COPIES``."""
     return df.groupBy(df.columns).agg(F.count("*").alias(COPIES))
 
 
 def merge_copies(counted: DataFrame) -> DataFrame:
-    """Add up the ``copies`` of counted rows that have become identical by losing columns."""
+    """Add up the copies of counted rows that have become identical by losing columns."""
     return counted.groupBy(counted.drop(COPIES).columns).agg(F.sum(COPIES).alias(COPIES))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weathermart.config import BoundingBox
+from weathermart.config import UK_RULES, BoundingBox, Rules
 from weathermart.operators.joins import join_lookup
 from weathermart.operators.matching import match_greedily
 from weathermart.operators.rows import filter_bbox
@@ -35,22 +35,32 @@ def mark_chosen(neighbours: DataFrame, lookup: DataFrame) -> DataFrame:
     return neighbours.join(chosen, "city_clean", "left").select(*neighbours.columns, is_chosen)
 
 
+def neighbour_weather(
+    neighbours: DataFrame, observations: DataFrame, rules: Rules = UK_RULES
+) -> DataFrame:
+    """Each row of ``nearest_stations`` with its station's weather on every day that it reports.
+
+    Only the readings of the neighbours are aggregated.
+    """
+    neighbours = materialize(neighbours, "neighbours")
+    wanted = join_lookup(observations, neighbours.select("station_id"), ["station_id"], "left_semi")
+    weather = daily_weather(wanted, rules).where(F.isnotnull("obs_day"))
+    return join_lookup(weather, neighbours, ["station_id"])
+
+
 def temperature_from_neighbours(neighbours: DataFrame, observations: DataFrame) -> DataFrame:
     """Each city's daily temperature from those of its ``nearest_stations`` that report one.
 
     ``weighted_temp`` weighs each by its inverse squared distance, counted as one kilometre at
-    least. Only the readings of the neighbours are aggregated.
+    least.
     """
-    neighbours = materialize(neighbours, "neighbours")
-    wanted = neighbours.select("station_id")
-    weather = daily_weather(join_lookup(observations, wanted, ["station_id"], "left_semi"))
     weight = F.pow(F.greatest(DISTANCE, F.lit(1.0)), -2)
     mean = F.sum(weight * F.col("avg_temp")) / F.sum(weight)
     # Rounding must not carry the mean past the temperatures that it is made of.
     bounded_mean = F.least(F.greatest(mean, F.min("avg_temp")), F.max("avg_temp"))
     return (
-        weather.where(F.isnotnull("obs_day") & F.isnotnull("avg_temp"))
-        .join(neighbours, "station_id")
+        neighbour_weather(neighbours, observations)
+        .where(F.isnotnull("avg_temp"))
         .groupBy("city_clean", "obs_day")
         .agg(
             F.count("*").cast("int").alias("station_count"),

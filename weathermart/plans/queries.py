@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weathermart.plans import gaps, neighbours, sales, star, stations, weather
+from weathermart.plans import gaps, neighbours, recovery, sales, star, stations, weather
 from weathermart.plans.sales import SALE_ID
 from weathermart.plans.silver import CITY_DAY, WeatherMatch, unnumbered_silver
 from weathermart.sources.feeds import Sources
@@ -80,6 +80,11 @@ def sales_with_last_known_weather(spark: SparkSession, data_dir: str) -> DataFra
     return gaps.with_last_known_weather(keys, match.lookup, match.city_weather)
 
 
+def recover_lost_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales that silver lacks, with weather found by a corrected spelling or a neighbour."""
+    return recovery.recover_lost_sales(_numbered(spark, data_dir))
+
+
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date dimension."""
     return star.dim_date(_cities(spark, data_dir).sales_weather)

@@ -51,7 +51,7 @@ def clean_sales(retail: DataFrame) -> DataFrame:
 
 
 def numbered_rows(retail: DataFrame) -> DataFrame:
-    """Each distinct complete row with its ``copies`` and ``transc_id``. The result is stored."""
+    """Each distinct complete row with its ``COPIES`` and ``transc_id``. The result is stored."""
     counted = count_copies(drop_null_rows(retail))
     return assign_row_ids(counted, sale_order(retail), SALE_ID, SALE_ID_PREFIX)
 

@@ -1,11 +1,24 @@
 """Landing folder to staging table."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weathermart.streaming.runtime import StreamRun
 
 
+def with_arrival(landed: DataFrame) -> DataFrame:
+    """Put ``file_name``, ``line_no`` and ``landed_at``, in UTC, before rows read from Parquet."""
+    file = F.col("_metadata")
+    written = file["file_modification_time"].cast("timestamp_ntz")
+    return landed.select(
+        file["file_path"].alias("file_name"),
+        (file["row_index"] + 1).alias("line_no"),
+        F.convert_timezone(None, F.lit("UTC"), written).alias("landed_at"),
+        *landed.columns,
+    )
+
+
 def ingest_landing(landed: DataFrame, staging_path: str, run: StreamRun) -> StreamingQuery:
     """Append the rows of each new file from ``watch_folder`` to a Parquet table, unchanged.
 
