@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weathermart.catalog import named_queries
 from weathermart.definitions import sql_definition
-from weathermart.operators.joins import BROADCAST_SETTING
+from weathermart.operators.sizing import BROADCAST_SETTING
 from weathermart.sources.tables import TABLE_SCHEMAS
 
 QUERIES = named_queries()

@@ -13,7 +13,7 @@ from weathermart.analytics import (
 )
 from weathermart.operators.sampling import stratified_sample
 from weathermart.plans.sales import SALE_ID, complete_rows, distinct_sales
-from weathermart.plans.silver import CITY_DAY, WeatherMatch, unnumbered_silver
+from weathermart.plans.silver import CITY_DAY, WeatherMatch, daily_totals, unnumbered_silver
 from weathermart.plans.weather import daily_weather
 from weathermart.sources.feeds import Sources
 from weathermart.sources.scratch import materialize
@@ -48,17 +48,17 @@ def lagged_weather_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's five most bought products in each kind of weather."""
-    return products.top_products(_silver(spark, data_dir))
+    return products.top_products(_silver(spark, data_dir, "product_name"))
 
 
 def product_weather_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more or less than expected each product sells in each kind of weather."""
-    return products.weather_lift(_silver(spark, data_dir))
+    return products.weather_lift(_silver(spark, data_dir, "product_name"))
 
 
 def weather_sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales totals for every combination of supermarket, category and the two weather labels."""
-    return rollups.weather_cube(_silver(spark, data_dir))
+    return rollups.weather_cube(_silver(spark, data_dir, "supermarket_name", "category_name"))
 
 
 def revenue_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def revenue_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def supermarket_city_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supermarket's monthly share of revenue and rank by footfall in every city."""
-    return rollups.city_share(distinct_sales(read_retail(spark, data_dir)))
+    return rollups.city_share(distinct_sales(read_retail(spark, data_dir), ["supermarket_name"]))
 
 
 def weather_spell_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def city_rolling_sales_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unusual_sales_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city-days with far more or fewer sales than expected, such as feed outages."""
-    return timeseries.unusual_days(_totals(spark, data_dir).sales)
+    return timeseries.unusual_days(daily_totals(read_retail(spark, data_dir)))
 
 
 def station_monthly_climate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +116,7 @@ def approx_products_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of the amount paid per sale, by category and rain."""
-    return sketches.spend_quantiles(_silver(spark, data_dir))
+    return sketches.spend_quantiles(_silver(spark, data_dir, "category_name"))
 
 
 def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,5 +140,5 @@ def _category_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return _totals(spark, data_dir, "category_name").sales_weather
 
 
-def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    return unnumbered_silver(Sources.from_tables(spark, data_dir))
+def _silver(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
+    return unnumbered_silver(Sources.from_tables(spark, data_dir), keep)

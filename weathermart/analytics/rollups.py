@@ -5,30 +5,38 @@ from pyspark.sql import functions as F
 
 from weathermart.functions.dates import month_start
 from weathermart.plans.sales import sale_totals, summed_totals
-from weathermart.plans.silver import CITY_DAY
 
 
 def weather_cube(silver: DataFrame) -> DataFrame:
     """Totals for every subset of supermarket, category and the two labels; null stands for all.
 
-    A plain cube with a distinct count would shuffle sixteen copies of its input. But a city-day
-    has just one pair of labels, so ``city_days`` adds up over them, and only the four subsets of
-    supermarket and category are needed at the grain of the city-day.
+    A plain cube with a distinct count would shuffle sixteen copies of every city-day. Here a
+    city's days are the bits of one number per 64 days, and a subtotal is their bitwise OR. A
+    city-day has just one pair of labels, so over the labels ``city_days`` simply adds up.
     """
     goods, labels = ["supermarket_name", "category_name"], ["temp_category", "rain_category"]
-    figures = ["transactions", "units", "revenue"]
-    sums = [F.sum(name).alias(name) for name in figures]
+    sums = [F.sum(name).alias(name) for name in ("transactions", "units", "revenue")]
+    cell = [*goods, *labels]
+    city_period = [*cell, "city_clean", "period"]
 
-    finest = silver.groupBy(*CITY_DAY, *goods, *labels).agg(
-        *sale_totals(), F.sum(F.zeroifnull("quantity")).alias("units")
+    dated = silver.selectExpr(
+        "*",
+        "shiftright(unix_date(capture_date), 6) AS period",
+        "shiftleft(1L, unix_date(capture_date) & 63) AS days",
     )
-    by_day = _with_subtotals(finest, goods).groupBy(*CITY_DAY, *goods, *labels).agg(*sums)
-    by_label = by_day.groupBy(*goods, *labels).agg(*sums, F.count("*").alias("city_days"))
-    return (
-        _with_subtotals(by_label, labels)
-        .groupBy(*goods, *labels)
-        .agg(*sums, F.sum("city_days").alias("city_days"))
+    any_day = F.bit_or("days").alias("days")
+    finest = dated.groupBy(city_period).agg(
+        *sale_totals(), F.sum(F.zeroifnull("quantity")).alias("units"), any_day
+    )
+    by_goods = (
+        _with_subtotals(finest, goods)
+        .groupBy(city_period)
+        .agg(*sums, any_day)
+        .groupBy(cell)
+        .agg(*sums, F.sum(F.bit_count("days")).alias("city_days"))
     )
+    city_days = F.sum("city_days").alias("city_days")
+    return _with_subtotals(by_goods, labels).groupBy(cell).agg(*sums, city_days)
 
 
 def calendar_rollup(supermarket_days: DataFrame) -> DataFrame:

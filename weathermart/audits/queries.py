@@ -53,7 +53,8 @@ def retail_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quantity_rounding_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where floating-point division publishes another quantity than exact money would."""
-    return retail.quantity_rounding(distinct_sales(read_retail(spark, data_dir)))
+    sales = distinct_sales(read_retail(spark, data_dir), ["category_name"])
+    return retail.quantity_rounding(sales)
 
 
 def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

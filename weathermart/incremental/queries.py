@@ -58,7 +58,7 @@ def restate_silver_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     match, table = _stored_silver(spark, data_dir)
     corrections = weather.latest_readings(read_table(spark, data_dir, "weather_delivery_lines"))
     observations = weather.corrected(match.sources.weather_observations, corrections)
-    new_weather = silver.corrected_city_weather(observations, corrections, match.lookup)
+    new_weather = silver.weather_on_dates(observations, corrections, match.lookup)
     changes = silver.restate_weather(table, match.sales, new_weather)
     return changes.select(
         SALE_ID, "change_type", "capture_date", "station_id", *WEATHER_COLUMNS, *silver.OLD_LABELS
@@ -68,5 +68,5 @@ def restate_silver_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def _stored_silver(spark: SparkSession, data_dir: str) -> tuple[WeatherMatch, PartitionedTable]:
     match = WeatherMatch.of_clean_sales(Sources.from_tables(spark, data_dir))
     table = silver.silver_table(spark, scratch_path(spark, "silver"))
-    table.create(match.sales_weather)
+    table.create(match.sales_weather, clustered=True)
     return match, table

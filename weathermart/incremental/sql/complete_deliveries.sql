@@ -5,4 +5,5 @@ SELECT *,
        (isodow(capture_date) >= 6)::INT AS is_weekend,
        lower(trim(city, ' ')) AS city_clean
 FROM retail_deliveries
-WHERE COLUMNS(*) IS NOT NULL AND NOT isnan(price_gbp) AND NOT isnan(price_unit_gbp)
+-- NaN is found as text: DuckDB would skip isnan, trusting Parquet statistics that leave NaN out.
+WHERE COLUMNS(*) IS NOT NULL AND concat(price_gbp, price_unit_gbp) NOT LIKE '%nan%'

@@ -5,10 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The session setting that holds the stored size, in bytes, up to which a table is broadcast.
-BROADCAST_SETTING = "spark.weathermart.maxBroadcastBytes"
-# Parquet of this size unpacks to a few hundred megabytes.
-DEFAULT_BROADCAST_BYTES = 16 << 20
+from weathermart.operators.sizing import can_broadcast
 
 _SAMPLE_SHARE = 0.01
 _SALTED_KEYS = 256
@@ -23,8 +20,7 @@ def join_lookup(
     larger one is joined by a shuffle in which the most frequent keys of ``rows`` are salted. Pass
     ``table`` stored or cached, so that its size has been measured and is not a guess.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if _size_in_bytes(table) <= limit:
+    if can_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
     if rows.isStreaming:
         # A stream cannot be sampled, and the size of its batches is bounded by its reader.
@@ -32,10 +28,6 @@ def join_lookup(
     return _salted_join(rows, table, on, how)
 
 
-def _size_in_bytes(table: DataFrame) -> int:
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Spread the rows of each hot key over all partitions, and copy its table rows to each.
 

@@ -32,6 +32,16 @@ def drop_null_rows(df: DataFrame, subset: Sequence[str] | None = None) -> DataFr
     return df.where(is_complete(df, subset))
 
 
+def distinct_without(df: DataFrame, unwanted: Sequence[str]) -> DataFrame:
+    """Like ``df.distinct().drop(*unwanted)``, for filled columns, without shuffling them.
+
+    They travel as a 128-bit hash. Even among 10^13 rows that agree in all other columns, the
+    chance that any two are confused is below 10^-12.
+    """
+    halves = {f"_hash{seed}": F.xxhash64(F.lit(seed), *unwanted) for seed in (0, 1) if unwanted}
+    return df.withColumns(halves).drop(*unwanted).distinct().drop(*halves)
+
+
 def count_copies(df: DataFrame) -> DataFrame:
     """Reduce identical rows to one, with their number in the column ``COPIES``."""
     return df.groupBy(df.columns).agg(F.count("*").alias(COPIES))

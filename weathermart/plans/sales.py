@@ -1,5 +1,7 @@
 """Raw retail rows to clean, numbered sales."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,13 +9,15 @@ from weathermart.functions.dates import as_date, day_name, weekend_flag
 from weathermart.functions.money import derive_quantity
 from weathermart.functions.text import normalize_key
 from weathermart.operators.numbering import assign_row_ids
-from weathermart.operators.rows import COPIES, count_copies, drop_null_rows
+from weathermart.operators.rows import COPIES, count_copies, distinct_without, drop_null_rows
 
 SALE_ID = "transc_id"
 SALE_ID_PREFIX = "transc_"
 
 # A product as one supermarket sells it.
 LISTING = ["supermarket_name", "product_name", "unit"]
+# The columns that say what was sold, and by whom. They hold most of a row's bytes.
+DESCRIPTIONS = ("supermarket_name", "product_name", "category_name", "unit")
 
 
 def sale_order(retail: DataFrame) -> list[str]:
@@ -40,9 +44,13 @@ def complete_rows(retail: DataFrame) -> DataFrame:
     return with_sale_fields(drop_null_rows(retail))
 
 
-def distinct_sales(retail: DataFrame) -> DataFrame:
-    """One row per sale, without an id. Rows that differ only in a city's spelling stay apart."""
-    return with_sale_fields(drop_null_rows(retail).distinct())
+def distinct_sales(retail: DataFrame, keep: Sequence[str] = DESCRIPTIONS) -> DataFrame:
+    """One row per sale, without an id. Rows that differ only in a city's spelling stay apart.
+
+    ``keep`` names the ``DESCRIPTIONS`` that the caller needs. The others still tell sales apart.
+    """
+    unwanted = [name for name in DESCRIPTIONS if name not in keep]
+    return with_sale_fields(distinct_without(drop_null_rows(retail), unwanted))
 
 
 def clean_sales(retail: DataFrame) -> DataFrame:

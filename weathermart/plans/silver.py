@@ -1,14 +1,22 @@
 """The silver layer: sales with the weather of their city on their day."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weathermart.config import UK_RULES, Rules
 from weathermart.operators.joins import join_lookup
-from weathermart.plans.sales import clean_sales, complete_rows, distinct_sales, sale_totals
+from weathermart.plans.sales import (
+    DESCRIPTIONS,
+    clean_sales,
+    complete_rows,
+    distinct_sales,
+    sale_totals,
+)
 from weathermart.plans.stations import (
     city_station_lookup,
     eligible_stations,
@@ -51,14 +59,14 @@ def with_match_outcome(sales: DataFrame, lookup: DataFrame, city_weather: DataFr
     )
 
 
-def daily_totals(sales: DataFrame, *by: str) -> DataFrame:
-    """``transactions`` and ``revenue`` per city, day and ``by``, keeping any weather columns.
+def daily_totals(retail: DataFrame, *by: str) -> DataFrame:
+    """The ``transactions`` and ``revenue`` of the distinct sales per city, day and ``by``, stored.
 
     This is what most analyses start from. Its size follows the cities and the calendar, not the
     number of sales, and a hot city or day has been summed away before the shuffle.
     """
-    weather = [name for name in ("station_id", *WEATHER_COLUMNS) if name in sales.columns]
-    return sales.groupBy(*CITY_DAY, *by, *weather).agg(*sale_totals())
+    totals = distinct_sales(retail, by).groupBy(*CITY_DAY, *by).agg(*sale_totals())
+    return materialize(totals, "daily_totals")
 
 
 @dataclass(frozen=True)
@@ -75,20 +83,19 @@ class WeatherMatch:
     rules: Rules = UK_RULES
 
     @classmethod
-    def of_clean_sales(cls, sources: Sources, rules: Rules = UK_RULES) -> "WeatherMatch":
+    def of_clean_sales(cls, sources: Sources, rules: Rules = UK_RULES) -> Self:
         """Match the numbered sales, which makes ``sales_weather`` the silver sales table."""
         return cls(sources, clean_sales(sources.retail_transactions), rules)
 
     @classmethod
-    def of_complete_rows(cls, sources: Sources, rules: Rules = UK_RULES) -> "WeatherMatch":
-        """Match retail rows with repeats left in: the cheap choice when nothing is counted."""
-        return cls(sources, complete_rows(sources.retail_transactions), rules)
+    def of_daily_totals(cls, sources: Sources, *by: str, rules: Rules = UK_RULES) -> Self:
+        """Match the sales after summing them per city, day and ``by``, in one retail scan."""
+        return cls(sources, daily_totals(sources.retail_transactions, *by), rules)
 
     @classmethod
-    def of_daily_totals(cls, sources: Sources, *by: str, rules: Rules = UK_RULES) -> "WeatherMatch":
-        """Match the sales after summing them per city, day and ``by``, in one retail scan."""
-        totals = daily_totals(distinct_sales(sources.retail_transactions), *by)
-        return cls(sources, materialize(totals, "daily_totals"), rules)
+    def of_complete_rows(cls, sources: Sources, rules: Rules = UK_RULES) -> Self:
+        """Match retail rows with repeats left in: the cheap choice when nothing is counted."""
+        return cls(sources, complete_rows(sources.retail_transactions), rules)
 
     @cached_property
     def stations(self) -> DataFrame:
@@ -122,7 +129,9 @@ class WeatherMatch:
         return join_sales_weather(self.sales, self.city_weather)
 
 
-def unnumbered_silver(sources: Sources, rules: Rules = UK_RULES) -> DataFrame:
-    """The silver sales without ``transc_id``, which spares sorting them."""
+def unnumbered_silver(
+    sources: Sources, keep: Sequence[str] = DESCRIPTIONS, rules: Rules = UK_RULES
+) -> DataFrame:
+    """The ``distinct_sales`` with their weather: silver without ``transc_id``, and so unsorted."""
     city_weather = WeatherMatch.of_complete_rows(sources, rules).city_weather
-    return join_sales_weather(distinct_sales(sources.retail_transactions), city_weather)
+    return join_sales_weather(distinct_sales(sources.retail_transactions, keep), city_weather)

@@ -7,4 +7,4 @@ SELECT station_id, latitude, longitude, city, city_clean, lat, lng,
              * pow(sin((radians(lng) - radians(longitude::DOUBLE)) / 2), 2)
        ))) AS distance_km
 FROM (SELECT * FROM filter_bbox WHERE starts_with(station_id, 'UK')),
-     (SELECT * FROM join_active_cities WHERE isfinite(lat) AND isfinite(lng))
+     (SELECT * FROM join_active_cities WHERE NOT regexp_matches(lat || ' ' || lng, 'nan|inf'))

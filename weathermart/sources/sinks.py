@@ -11,13 +11,19 @@ from weathermart.session import run_together
 
 
 def sink_parquet(
-    df: DataFrame, path: str, partition_by: Sequence[str] = (), keep_other_partitions: bool = False
+    df: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    *,
+    keep_other_partitions: bool = False,
+    clustered: bool = False,
 ) -> None:
     """Overwrite a Parquet dataset, or only those of its partitions for which ``df`` has rows.
 
     Partitioned rows are rebalanced first: a small partition gets one file, a hot one many tasks.
+    Rows that are already ``clustered`` by partition are spared that shuffle.
     """
-    rows = df.hint("rebalance", *partition_by) if partition_by else df
+    rows = df.hint("rebalance", *partition_by) if partition_by and not clustered else df
     scope = "dynamic" if keep_other_partitions else "static"
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", scope)
     writer.partitionBy(*partition_by).parquet(path)
