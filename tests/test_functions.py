@@ -59,7 +59,8 @@ def test_box_edges_meet_widened_floats(check):
 
 
 def test_fixed_fields_count_characters_and_never_fail(check):
-    numbers = [("é🌧 1.5", 1.5), ("..-999", -999.0), (".. NaN", None), (".. 1f", None), ("", None)]
+    numbers = [("é🌧 1.5", 1.5), ("..-999", -999.0)]
+    numbers += [(".. NaN", None), (".. 1f", None), ("", None)]
     check(text.fixed_field("line", 3, 4, "float"), "line string", numbers)
     check(text.fixed_field("line", 3, 4), "line string", [(".. Ab xyz", "Ab"), (".", "")])
 

@@ -4,21 +4,35 @@ import json
 import shutil
 from collections import Counter
 from dataclasses import dataclass, field, replace
+from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
 from tests.awkward import station_line
-from tests.support import rows_of
+from tests.support import assert_same_table, defined, rows_of
 from weathermart import cli
+from weathermart.audits.publishing import publish_checks
 from weathermart.audits.sources import source_quality_report
+from weathermart.definitions import has_sql_definition
 from weathermart.jobs import refresh, staging
 from weathermart.jobs.gold import PublishBlockedError, build_gold, publish, publish_if_sound
+from weathermart.jobs.marts import MARTS
 from weathermart.jobs.refresh import DailyRefresh
-from weathermart.jobs.silver import CITY_STATION, QUALITY_REPORT, build_silver, read_silver
+from weathermart.jobs.rolling import MALFORMED_LINES, RollingWarehouse
+from weathermart.jobs.silver import (
+    CITY_STATION,
+    QUALITY_REPORT,
+    SALES_WEATHER,
+    build_silver,
+    read_silver,
+)
 from weathermart.jobs.staging import MissingSourceError, read_staged, stage_sources
 from weathermart.plans.star import NAME_AND_CATEGORY, build_star
+from weathermart.sources.schemas import RETAIL
 from weathermart.sources.sinks import CatalogWarehouse, ConnectorWarehouse, FolderWarehouse
 
 # Every longitude is 0. UK1 is the closest station to both A and B but chooses B, so A gets UK2
@@ -78,6 +92,10 @@ class RecordingWarehouse:
         self.written.append(name)
 
 
+def stop(*_):
+    raise OSError("stopped")
+
+
 def land(folder: Path) -> str:
     folder.mkdir()
     for name, content in DELIVERY.items():
@@ -142,11 +160,8 @@ def test_a_half_staged_delivery_is_refused_until_it_is_staged_again(spark, tmp_p
     landing, zone = land(tmp_path / "landing"), str(tmp_path / "staging")
     stage_sources(spark, landing, zone, retail_format="csv")
 
-    def fail(*_):
-        raise OSError("stopped")
-
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(staging, "sink_parquet", fail)
+        patch.setattr(staging, "sink_parquet", stop)
         stage_sources(spark, landing, zone, retail_format="csv")
     with pytest.raises(MissingSourceError, match="not finished"):
         read_staged(spark, zone)
@@ -249,6 +264,48 @@ def test_a_connector_gets_the_table_name_the_options_and_overwrite_mode(spark, s
     assert str(tmp_path) not in repr(warehouse)
 
 
+def test_late_files_update_only_their_dates_and_keep_every_key(spark, lake, tmp_path, monkeypatch):
+    store, retail, weather = tmp_path / "store", tmp_path / "sales.parquet", tmp_path / "rain.csv"
+    start = ["start", f"--staging={lake / 'staging'}", f"--store={store}"]
+    cli.main(start)
+    untouched = set(store.glob("fact_sales/date_id=20240106/*"))
+
+    known = ("Beta", "bread", "bakery", "kg", 1.5, 6.0, date(2024, 1, 8), "B")
+    late = ("Aardvark", "apple", "fruit", "kg", 2.0, 2.0, date(2024, 1, 7), "A")
+    pq.write_table(pa.table(list(zip(known, late)), RETAIL.names), retail)
+    weather.write_text("UK2,20240107,PRCP,99,,,S,\nnot a reading\nUK2,20240107,PRCP,30,,,S,\n")
+    cli.main(["update", f"--store={store}", f"--retail={retail}"])
+
+    # The weather comes a day after its sales, and its first run stops before the fact is written.
+    update = ["update", f"--store={store}", f"--weather={weather}"]
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr("weathermart.plans.star.fact_sales", stop)
+        cli.main(update)
+    cli.main(update)
+
+    rainy = (None, None, None, 3.0, "Mild", "Rainy")
+    gained = [
+        ("transc_104", 20240107, "prod_106", "market_101", "UK2", 3, 3.0, 1.0, *rainy),
+        ("transc_107", 20240107, "prod_105", "market_103", "UK2", 1, 2.0, 2.0, *rainy),
+    ]
+    warehouse = RollingWarehouse(spark, str(store))
+    assert rows_of(warehouse.star.read().fact_sales) == FACT + Counter(gained)
+    checks = publish_checks(warehouse.star.read(), read_silver(spark, str(store)))
+    assert checks.where("blocking AND NOT passed").isEmpty()
+    assert set(store.glob("fact_sales/date_id=20240106/*")) == untouched != set()
+    assert pq.read_table(store / MALFORMED_LINES)["line_no"].to_pylist() == [2]
+    with pytest.raises(FileExistsError):
+        cli.main(start)
+
+
+def test_marts_from_stored_silver_equal_the_analyses_of_the_raw_rows(spark, awkward_dir, tmp_path):
+    silver = spark.createDataFrame(defined(awkward_dir, "sales_weather"))
+    silver.write.parquet(str(tmp_path / SALES_WEATHER))
+    cli.main(["marts", f"--silver={tmp_path}", f"--gold={tmp_path}"])
+    for name in filter(has_sql_definition, MARTS):
+        assert_same_table(pq.read_table(tmp_path / name), defined(awkward_dir, name))
+
+
 def test_the_command_line_lists_and_runs_queries(spark, awkward_dir, tmp_path, capsys):
     cli.main(["list"])
     assert "daily_weather: Temperatures" in capsys.readouterr().out

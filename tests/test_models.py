@@ -58,13 +58,14 @@ def test_regression_equals_least_squares(result, fitted_dir):
     fits = result("category_weather_regression", fitted_dir).set_index("category_name")
     assert sorted(fits.index) == sorted(sales.columns)
     for category in sales:
-        demand = (sales[category] / sales[category].groupby(days.city_clean).transform("mean"))
+        demand = sales[category] / sales[category].groupby(days.city_clean).transform("mean")
         demand = demand.dropna()
         design = days.loc[demand.index, ["avg_temp", "precipitation", "is_weekend"]].astype(float)
         design.insert(0, "intercept", 1.0)
         slopes, (unexplained,), _, _ = np.linalg.lstsq(design, demand)
         r_squared = 1 - unexplained / (demand.var(ddof=0) * len(demand))
-        assert list(fits.loc[category]) == pytest.approx([len(demand), *slopes, r_squared], abs=1e-8)
+        expected = [len(demand), *slopes, r_squared]
+        assert list(fits.loc[category]) == pytest.approx(expected, abs=1e-8)
 
 
 def test_adjusted_effect_equals_least_squares_with_dummies(result, fitted_dir):
@@ -118,7 +119,8 @@ def test_bootstrap_is_repeatable_and_needs_two_days_of_each_kind(one_rainy_day):
 
 
 def test_forecast_beats_each_series_own_mean(result, scored_dir):
-    silver, series = defined_frame(scored_dir, "join_sales_weather"), ["city_clean", "category_name"]
+    silver = defined_frame(scored_dir, "join_sales_weather")
+    series = ["city_clean", "category_name"]
     first_day, last_day = silver.capture_date.min(), silver.capture_date.max()
     split = last_day - timedelta(28)
     training = silver[silver.capture_date <= split]
@@ -152,7 +154,8 @@ def test_forecast_does_not_see_the_sales_that_it_predicts(one_rainy_day):
 
 
 def test_learned_mean_beats_the_midpoint(result, scored_dir):
-    days = defined_frame(scored_dir, "scale_tenths").dropna(subset=["obs_day", "max_temp", "min_temp"])
+    days = defined_frame(scored_dir, "scale_tenths")
+    days = days.dropna(subset=["obs_day", "max_temp", "min_temp"])
     wanted = days[days.avg_temp.isna() | (pd.to_datetime(days.obs_day).dt.day % 5 == 0)]
     learned = result("learn_mean_temperature", scored_dir)
     scored = wanted.merge(learned, validate="1:1")
@@ -161,7 +164,8 @@ def test_learned_mean_beats_the_midpoint(result, scored_dir):
     np.testing.assert_allclose(scored.reported_temp, scored.avg_temp)
 
     midpoint = (scored.max_temp + scored.min_temp) / 2
-    error, baseline = ((t - scored.avg_temp).abs().mean() for t in (scored.predicted_temp, midpoint))
+    error = (scored.predicted_temp - scored.avg_temp).abs().mean()
+    baseline = (midpoint - scored.avg_temp).abs().mean()
     assert error <= 0.8 * baseline
 
 

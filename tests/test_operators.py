@@ -8,15 +8,16 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import plan_of, rows_of
+from tests.support import configured, plan_of, rows_of
 from weathermart.operators import profiling
-from weathermart.operators.changes import rows_not_in
+from weathermart.operators.changes import rows_not_in, touched_by
 from weathermart.operators.components import component_roots
 from weathermart.operators.joins import join_lookup
 from weathermart.operators.numbering import assign_row_ids, next_id_number, running_sum
-from weathermart.operators.rows import drop_null_rows
+from weathermart.operators.rows import distinct_without, drop_null_rows
 from weathermart.operators.sampling import stratified_sample
 from weathermart.operators.similarity import closest_spelling
+from weathermart.operators.sizing import BROADCAST_SETTING, can_broadcast
 from weathermart.sources.scratch import materialize
 
 
@@ -40,6 +41,13 @@ def test_small_lookup_is_broadcast(hot_rows, lookup):
     assert "hashpartitioning" not in plan
 
 
+def test_a_table_that_is_small_only_on_disk_is_not_broadcast(spark):
+    table = materialize(spark.range(10_000).selectExpr("id", "repeat('x', 2000) AS name"))
+    with configured(spark, {BROADCAST_SETTING: str(1 << 20)}):
+        assert can_broadcast(table.select("id"))
+        assert not can_broadcast(table)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_gives_the_rows_of_a_plain_join(hot_rows, lookup, as_if_large, how):
     salted = join_lookup(hot_rows, lookup, ["key"], how)
@@ -99,6 +107,22 @@ def test_rows_not_in_compares_every_key_exactly(spark):
     assert rows_of(rows_not_in(candidates, stored, ["name", "price"])) == Counter(offered[1:])
 
 
+@pytest.mark.parametrize("days", [0, 5, 300])
+def test_touched_rows_are_exact_however_many_values_changed(spark, days):
+    stored = spark.range(2000).selectExpr("id", "int(id % 1000) AS day")
+    changes = spark.range(2 * days).selectExpr(f"int(id % {days + 1} * 3) AS day")
+    changed = {day for (day,) in changes.collect()}
+    expected = [(n, n % 1000) for n in range(2000) if n % 1000 in changed]
+    assert rows_of(touched_by(stored, changes, "day")) == Counter(expected)
+
+
+def test_dropped_columns_still_tell_rows_apart(spark):
+    texts = [("ab", "c"), ("a", "bc"), ("c", "ab"), ("", "abc"), ("abc", ""), ("ab", "c")]
+    table = spark.createDataFrame([(1, *pair) for pair in texts], ["price", "name", "unit"])
+    assert rows_of(distinct_without(table, ["name", "unit"])) == Counter({(1,): 5})
+    assert rows_of(distinct_without(table, [])) == rows_of(table.distinct())
+
+
 def test_nan_is_no_null_to_the_profile_but_makes_a_row_incomplete(spark):
     rows = [("", 1.0), ("a", math.nan), ("a", math.nan), ("a", math.nan), (None, 1.0), (None, 1.0)]
     table = spark.createDataFrame(rows, "name string, price double")

@@ -7,19 +7,23 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import rows_of
-from weathermart.sources import files, schemas, scratch
+from tests.support import configured, rows_of
+from weathermart.session import run_together
+from weathermart.sources import files, filesystem, schemas, scratch
 from weathermart.sources.files import SourceFormatError
+from weathermart.sources.landing import read_landed_weather
 from weathermart.sources.sinks import sink_parquet
 from weathermart.sources.sniffing import read_by_content
 
 RETAIL_HEADER = ",".join(schemas.RETAIL.names)
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "5k", "spark.sql.files.openCostInBytes": "1"}
 
 
 @pytest.mark.parametrize("schema", [schemas.TOWNS, None], ids=["declared", "inferred"])
 def test_header_csv_finds_columns_by_name(spark, tmp_path, schema):
     path = tmp_path / "towns.csv"
-    path.write_text('lng,extra,city,lat\n1.5,x," Ély, ""Isle"" ",52.5\n,x,"",\n0.5,x,,1.0\n', "utf-8")
+    text = 'lng,extra,city,lat\n1.5,x," Ély, ""Isle"" ",52.5\n,x,"",\n0.5,x,,1.0\n'
+    path.write_text(text, "utf-8")
     towns = files.scan_csv_header(spark, str(path), schemas.TOWNS.names, schema)
     assert rows_of(towns) == Counter(
         [(' Ély, "Isle" ', 52.5, 1.5), ("", None, None), (None, 1.0, 0.5)]
@@ -79,6 +83,28 @@ def test_parquet_sink_replaces_everything_or_only_the_given_partitions(spark, tm
     assert write([("last", 3)]) == Counter([("last", 3)])
 
 
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
+    sizes = {"long.csv": 3000, "short.csv": 3, "empty.csv": 0}
+    for name, size in sizes.items():
+        (tmp_path / name).write_text("".join(f"{name} {n + 1}\n" for n in range(size)))
+    with configured(spark, SMALL_SPLITS):
+        lines = read_landed_weather(spark, str(tmp_path)).collect()
+    assert len(lines) == sum(sizes.values())
+    assert all(f"{line.file_name} {line.line_no}".endswith(f"/{line.raw_line}") for line in lines)
+
+
+def test_a_scope_frees_its_own_scratch_tables_and_no_others(spark):
+    def stored_file() -> str:
+        return scratch.materialize(spark.range(3)).inputFiles()[0]
+
+    lasting = stored_file()
+    with scratch.scratch_scope(spark):
+        (passing,) = run_together(spark, [stored_file])
+        assert filesystem.exists(spark, passing)
+    assert not filesystem.exists(spark, passing)
+    assert filesystem.exists(spark, lasting)
+
+
 def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
     stored = scratch.materialize(spark.range(3))
     root = spark.conf.get(scratch.CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()

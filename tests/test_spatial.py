@@ -21,7 +21,8 @@ def scattered(seed: int, prefix: str, count: int) -> list[Place]:
     for number in range(count):
         lat, lon, spread = chance.choice(regions)
         lon = (lon + 2 * chance.uniform(-spread, spread) + 180) % 360 - 180
-        places.append((f"{prefix}{number % (count - 5)}", lat + chance.uniform(-spread, spread), lon))
+        lat += chance.uniform(-spread, spread)
+        places.append((f"{prefix}{number % (count - 5)}", lat, lon))
     return places
 
 
@@ -83,7 +84,10 @@ def test_candidate_pairs_are_true_pairs_and_hold_every_nearest_town(spark, awkwa
     ("left", "right"),
     [
         (scattered(5, "c", 20), scattered(6, "s", 40)),
-        ([(f"c{n}", 50.0 + n / 8, 0.0) for n in range(6)], [(f"s{n}", 49.0, 0.0) for n in range(4)]),
+        (
+            [(f"c{n}", 50.0 + n / 8, 0.0) for n in range(6)],
+            [(f"s{n}", 49.0, 0.0) for n in range(4)],
+        ),
     ],
     ids=["scattered", "all want the same spot"],
 )

@@ -24,6 +24,12 @@ from weathermart.streaming import enrich, sales, weather
 from weathermart.streaming.runtime import StreamRun, watch_folder
 
 
+def stream(job: str, source: Path, output: Path) -> None:
+    """Run a job from the command line, with its checkpoint beside its output."""
+    folders = [f"--landing={source}", f"--output={output}", f"--checkpoint={output.parent / job}"]
+    cli.main(["stream", job, *folders])
+
+
 @pytest.fixture
 def run_with_a_stop(awkward_dir, tmp_path) -> Callable:
     """Land the later half of each table, then the earlier; lose the last commit and run again."""
@@ -97,7 +103,8 @@ def test_enriched_sales(spark, awkward_dir, match, run_with_a_stop, tmp_path):
 
     def start(run: StreamRun):
         landed = watch_folder(spark, str(tmp_path / "retail_deliveries"), RETAIL_DELIVERIES)
-        return enrich.enrich_sales(landed, match.lookup, match.city_weather, matched, unmatched, run)
+        known = (match.lookup, match.city_weather)
+        return enrich.enrich_sales(landed, *known, matched, unmatched, run)
 
     run_with_a_stop(start, "retail_deliveries")
     assert set(rows_of(matched.read().select("outcome"))) == {("matched",)}
@@ -125,10 +132,6 @@ def test_plain_files_are_ingested_once_and_feed_the_next_stream(spark, tmp_path)
     sale = dict(zip(RETAIL.names, ("Zed", "milk", "dairy", "l", 1.0, 1.0, date(2024, 1, 6), "Ash")))
     noon = datetime(2024, 1, 7, 12)
 
-    def stream(job: str, source: Path, output: Path) -> None:
-        folders = [f"--landing={source}", f"--output={output}", f"--checkpoint={tmp_path / job}"]
-        cli.main(["stream", job, *folders])
-
     for name in ("first", "again"):
         pq.write_table(pa.Table.from_pylist([sale, sale]), landing / name)
         os.utime(landing / name, (noon.replace(tzinfo=UTC).timestamp(),) * 2)
@@ -140,3 +143,17 @@ def test_plain_files_are_ingested_once_and_feed_the_next_stream(spark, tmp_path)
     assert found == [(name, line, noon) for name in ("again", "first") for line in (1, 2)]
     stream("clean-sales", staged, clean)
     assert AppendTable(spark, str(clean)).read().count() == 1
+
+
+def test_plain_weather_files_are_numbered_and_feed_the_daily_weather(spark, tmp_path):
+    landing, lines, output = (tmp_path / name for name in ("landing", "lines", "output"))
+    landing.mkdir()
+    (landing / "rain.csv").write_text("UK1,20240106,PRCP,99,,,S,\n\nUK1,20240106,PRCP,12,,,S,\n")
+    for _ in range(2):
+        stream("ingest-weather", landing, lines)
+    numbered = AppendTable(spark, str(lines)).read().collect()
+    assert sorted(row.line_no for row in numbered) == [1, 2, 3]
+
+    stream("daily-weather", lines, output)
+    days = weather.daily_weather_table(spark, f"{output}/days").read()
+    assert rows_of(days.select("station_id", "precipitation")) == Counter([("UK1", 1.2)])

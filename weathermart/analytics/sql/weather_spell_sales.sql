@@ -9,7 +9,9 @@ WITH marked AS (
 ), spells AS (
     SELECT city_clean, min(obs_day) AS start_day, max(obs_day) AS end_day,
            count(*)::INT AS spell_days, rain_category, sum(precipitation) AS total_precipitation
-    FROM (SELECT *, sum(opens::INT) OVER (PARTITION BY city_clean ORDER BY obs_day) AS n FROM marked)
+    FROM (
+        SELECT *, sum(opens::INT) OVER (PARTITION BY city_clean ORDER BY obs_day) AS n FROM marked
+    )
     GROUP BY city_clean, n, rain_category
 )
 SELECT p.*, count(price_gbp) AS transactions, coalesce(sum(price_gbp), 0) AS revenue

@@ -1,6 +1,6 @@
-"""Which sales find no weather, and which of them a corrected spelling would recover."""
+"""Which sales find no weather or only assumed weather, and which a new spelling would recover."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weathermart.functions.text import normalize_key
@@ -29,6 +29,22 @@ def sales_loss_by_city(
     return checked.withColumn("outcome", outcome).drop("listed")
 
 
+def assumed_weather(city_days: DataFrame) -> DataFrame:
+    """Per city: the sales that are labelled ``Dry`` or ``Mild`` only for want of a reading.
+
+    ``city_days`` are matched ``daily_totals`` whose missing precipitation has been left null.
+    """
+
+    def sales_without(measure: str) -> Column:
+        return F.sum(F.when(F.isnull(measure), F.col("transactions")).otherwise(0))
+
+    return city_days.groupBy("city_clean", "station_id").agg(
+        F.sum("transactions").alias("transactions"),
+        sales_without("precipitation").alias("assumed_dry"),
+        sales_without("avg_temp").alias("assumed_mild"),
+    )
+
+
 def suggest_cities(rows: DataFrame, gazetteer: DataFrame, max_edits: int = 2) -> DataFrame:
     """Per city spelling that the gazetteer lacks: its sales and the closest name, if any is close.
 

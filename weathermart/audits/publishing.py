@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from weathermart.operators.joins import join_lookup
 from weathermart.operators.rows import union_all
-from weathermart.plans.sales import SALE_ID
-from weathermart.plans.star import DIMENSION_KEYS, NAME_AND_CATEGORY, StarSchema
+from weathermart.plans.sales import SALE_ID, sale_totals, summed_totals
+from weathermart.plans.star import DIMENSION_KEYS, NAME_AND_CATEGORY, PRODUCT_KEY, StarSchema
 
 # Broken keys stop the publication. The other checks only report doubtful values.
 BLOCKING_CHECKS = (
@@ -53,6 +53,21 @@ def publish_checks(star: StarSchema, silver: DataFrame) -> DataFrame:
     )
 
 
+def fact_overcount(silver: DataFrame) -> DataFrame:
+    """Per category: its true totals, and those of a fact that is keyed by ``NAME_AND_CATEGORY``.
+
+    That fact repeats a sale for every unit and price of its product. Multiplying each product's
+    totals by its variants gives the same figures without making the rows.
+    """
+    variants = silver.groupBy(*PRODUCT_KEY).agg(*sale_totals())
+    products = variants.groupBy(*NAME_AND_CATEGORY).agg(*summed_totals(), F.count("*").alias("n"))
+    return products.groupBy("category_name").agg(
+        *summed_totals(),
+        F.expr("sum(n * transactions) AS repeated_transactions"),
+        F.expr("sum(n * revenue) AS repeated_revenue"),
+    )
+
+
 def _fact_row_checks(star: StarSchema) -> DataFrame:
     """All checks that look at one fact row at a time, in one scan."""
     rows = star.fact_sales

@@ -1,10 +1,13 @@
 """The audits, computed from the raw tables."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from weathermart.audits import cities, retail, sources, weather
+from weathermart.audits import cities, publishing, retail, sources, weather
+from weathermart.config import UK_RULES
 from weathermart.plans.sales import complete_rows, distinct_sales
-from weathermart.plans.silver import WeatherMatch
+from weathermart.plans.silver import WeatherMatch, unnumbered_silver
 from weathermart.sources.feeds import Sources
 from weathermart.sources.files import scan_parquet
 from weathermart.sources.scratch import scratch_path
@@ -75,6 +78,18 @@ def sales_loss_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return cities.sales_loss_by_city(match.sales, gazetteer, match.lookup, match.city_weather)
 
 
+def assumed_weather_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each city's silver sales count as dry or mild although nothing was measured."""
+    unfilled = replace(UK_RULES, missing_precipitation=None)
+    match = WeatherMatch.of_daily_totals(Sources.from_tables(spark, data_dir), rules=unfilled)
+    return cities.assumed_weather(match.sales_weather)
+
+
+def fact_overcount_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far a fact keyed by product name and category alone overstates sales and revenue."""
+    return publishing.fact_overcount(unnumbered_silver(Sources.from_tables(spark, data_dir)))
+
+
 def unmatched_city_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closest gazetteer name for each retail city spelling that matches none."""
     gazetteer = read_table(spark, data_dir, "city_gazetteer")

@@ -10,12 +10,15 @@ from pyspark.sql import SparkSession
 
 from weathermart.catalog import named_queries
 from weathermart.jobs.gold import build_gold
+from weathermart.jobs.marts import build_marts
 from weathermart.jobs.refresh import DailyRefresh
+from weathermart.jobs.rolling import RollingWarehouse
 from weathermart.jobs.silver import build_silver
-from weathermart.jobs.staging import RETAIL_FORMATS, stage_sources
+from weathermart.jobs.staging import RETAIL_FORMATS, read_staged, stage_sources
 from weathermart.jobs.streams import STREAM_JOBS
 from weathermart.session import build_session
 from weathermart.sources.feeds import STANDARD_NAMES, FeedFiles
+from weathermart.sources.landing import read_landed_retail, read_landed_weather
 from weathermart.sources.sinks import (
     CatalogWarehouse,
     ConnectorWarehouse,
@@ -71,6 +74,22 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     refresh.run(spark).show(truncate=False)
 
 
+def _marts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the dashboard tables from the silver sales."""
+    build_marts(spark, args.silver, _warehouse(args))
+
+
+def _start(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the staged snapshot into a new rolling warehouse."""
+    RollingWarehouse(spark, args.store).start(read_staged(spark, args.staging))
+
+
+def _update(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply delivered retail and weather files to a rolling warehouse."""
+    retail = read_landed_retail(spark, *args.retail)
+    RollingWarehouse(spark, args.store).update(retail, read_landed_weather(spark, *args.weather))
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the files that have landed since the last run, or keep watching for more."""
     run = StreamRun(args.checkpoint, args.interval)
@@ -90,34 +109,26 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="weathermart", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="Describe the named queries.")
-    stage, silver, gold, refresh, stream, query = (
-        _command(commands, run) for run in (_stage, _silver, _gold, _refresh, _stream, _query)
-    )
-    for command in (stage, refresh):
-        _add_landing_options(command)
-    for command in (stage, silver, refresh):
-        command.add_argument("--staging", required=True, help="folder of the staged sources")
-    for command in (silver, gold, refresh):
-        command.add_argument("--silver", required=True, help="folder of the silver datasets")
-    for command in (gold, refresh):
-        _add_warehouse_options(command)
-
-    refresh.add_argument("--retries", type=int, default=DailyRefresh.retries)
-    refresh.add_argument("--retry-seconds", type=float, default=DailyRefresh.retry_seconds)
-    _add_stream_options(stream)
-    query.add_argument("name", choices=named_queries(), metavar="NAME", help="see the list command")
-    query.add_argument("--data", required=True, help="folder of the raw Parquet tables")
-    query.add_argument("--output", help="write the result here as Parquet instead of showing it")
+    options_by_command = {
+        _stage: [_landing_options, _staging_option],
+        _silver: [_staging_option, _silver_option],
+        _gold: [_silver_option, _publish_options],
+        _refresh: [_landing_options, _staging_option, _silver_option, _publish_options, _retries],
+        _marts: [_silver_option, _warehouse_options],
+        _start: [_staging_option, _store_option],
+        _update: [_store_option, _delivery_options],
+        _stream: [_stream_options],
+        _query: [_query_options],
+    }
+    for run, options in options_by_command.items():
+        command = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__)
+        command.set_defaults(run=run)
+        for add_to in options:
+            add_to(command)
     return parser
 
 
-def _command(commands, run) -> argparse.ArgumentParser:
-    command = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__)
-    command.set_defaults(run=run)
-    return command
-
-
-def _add_landing_options(command: argparse.ArgumentParser) -> None:
+def _landing_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--landing", required=True, help="folder in which the sources land")
     command.add_argument("--retail-format", choices=RETAIL_FORMATS, default="parquet")
     for source, name in vars(STANDARD_NAMES).items():
@@ -125,16 +136,42 @@ def _add_landing_options(command: argparse.ArgumentParser) -> None:
         command.add_argument(option, default=name, metavar="FILE", help=f"default: {name}")
 
 
-def _add_warehouse_options(command: argparse.ArgumentParser) -> None:
+def _staging_option(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--staging", required=True, help="folder of the staged sources")
+
+
+def _silver_option(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--silver", required=True, help="folder of the silver datasets")
+
+
+def _warehouse_options(command: argparse.ArgumentParser) -> None:
     target = command.add_mutually_exclusive_group(required=True)
     target.add_argument("--gold", help="publish as Parquet datasets in this folder")
     target.add_argument("--database", help="publish as tables of this catalog database")
     target.add_argument("--connector", help="publish through this Spark data source, such as jdbc")
     command.add_argument("--options-file", type=Path, help="JSON object of options for the target")
+
+
+def _publish_options(command: argparse.ArgumentParser) -> None:
+    _warehouse_options(command)
     command.add_argument("--checks", help="check the tables first and store the results here")
 
 
-def _add_stream_options(command: argparse.ArgumentParser) -> None:
+def _retries(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--retries", type=int, default=DailyRefresh.retries)
+    command.add_argument("--retry-seconds", type=float, default=DailyRefresh.retry_seconds)
+
+
+def _store_option(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--store", required=True, help="folder of the rolling warehouse")
+
+
+def _delivery_options(command: argparse.ArgumentParser) -> None:
+    for option, files in (("--retail", "retail Parquet files"), ("--weather", "weather CSV files")):
+        command.add_argument(option, nargs="+", default=[], metavar="PATH", help=files)
+
+
+def _stream_options(command: argparse.ArgumentParser) -> None:
     summary = " ".join(f"{name}: {job.__doc__}" for name, job in STREAM_JOBS.items())
     command.add_argument("job", choices=STREAM_JOBS, help=summary.replace("`", ""))
     command.add_argument("--landing", required=True, help="folder to watch")
@@ -143,6 +180,12 @@ def _add_stream_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--interval", help="keep running and look this often, such as '1 minute'")
 
 
+def _query_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("name", choices=named_queries(), metavar="NAME", help="one from the list")
+    command.add_argument("--data", required=True, help="folder of the raw Parquet tables")
+    command.add_argument("--output", help="write the result here as Parquet instead of showing it")
+
+
 def _feed_files(args: argparse.Namespace) -> FeedFiles:
     return FeedFiles(**{source: getattr(args, source) for source in vars(STANDARD_NAMES)})
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weathermart.incremental import sales, silver, weather
+from weathermart.incremental import sales, silver, star, weather
 from weathermart.operators.numbering import FIRST_ID
 from weathermart.plans.sales import SALE_ID, clean_sales
 from weathermart.plans.silver import WeatherMatch
@@ -37,7 +37,7 @@ def upsert_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     match = WeatherMatch.of_complete_rows(Sources.from_tables(spark, data_dir))
     table = AppendTable(spark, scratch_path(spark, "dim_product"))
     table.append(dim_product(match.sales_weather))
-    sales.append_products(table, read_table(spark, data_dir, "retail_deliveries"))
+    star.append_products(table, read_table(spark, data_dir, "retail_deliveries"))
     first_load, *later_loads = table.loads()
     published = table.read([first_load]).withColumn("is_new", F.lit(False))
     return published.union(table.read(later_loads).withColumn("is_new", F.lit(True)))

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weathermart.audits.sources import source_sizes
 from weathermart.jobs.gold import PublishBlockedError, build_gold, publish, publish_if_sound
-from weathermart.jobs.refresh import DailyRefresh, measure_gold
+from weathermart.jobs.marts import build_marts
+from weathermart.jobs.measures import measure_gold, measure_marts
+from weathermart.jobs.refresh import DailyRefresh
+from weathermart.jobs.rolling import RollingWarehouse
 from weathermart.jobs.silver import build_silver, read_silver, write_silver
 from weathermart.jobs.staging import read_staged, stage_sources
 from weathermart.plans.silver import WeatherMatch
@@ -15,6 +18,7 @@ from weathermart.sources.feeds import Sources
 from weathermart.sources.files import scan_parquet
 from weathermart.sources.scratch import scratch_path
 from weathermart.sources.sinks import FolderWarehouse
+from weathermart.sources.tables import read_table
 
 
 def stage_raw_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,9 +37,8 @@ def raw_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the gold job on stored silver datasets; return the fact that it published."""
-    silver_dir, warehouse = scratch_path(spark, "silver"), _new_warehouse(spark)
-    write_silver(_silver(spark, data_dir), silver_dir)
-    build_gold(spark, silver_dir, warehouse)
+    warehouse = _new_warehouse(spark)
+    build_gold(spark, _stored_silver(spark, data_dir), warehouse)
     return warehouse.read(spark, FACT_TABLE)
 
 
@@ -62,6 +65,22 @@ def daily_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return DailyRefresh(landing, staging, silver_dir, warehouse, retry_seconds=1).run(spark)
 
 
+def rolling_warehouse_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the snapshot, then apply the delivered sales and weather; return the fact afterwards."""
+    warehouse = RollingWarehouse(spark, scratch_path(spark, "rolling"))
+    warehouse.start(Sources.from_tables(spark, data_dir))
+    feeds = ("retail_deliveries", "weather_delivery_lines")
+    warehouse.update(*[read_table(spark, data_dir, name) for name in feeds])
+    return warehouse.star.read().fact_sales
+
+
+def publish_weather_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the dashboard tables from stored silver; return the size of each."""
+    warehouse = _new_warehouse(spark)
+    build_marts(spark, _stored_silver(spark, data_dir), warehouse)
+    return measure_marts(spark, warehouse).select("dataset", "row_count")
+
+
 def _delivered(spark: SparkSession, data_dir: str) -> str:
     folder = scratch_path(spark, "delivery")
     Sources.from_tables(spark, data_dir).to_files(folder)
@@ -72,5 +91,11 @@ def _silver(spark: SparkSession, data_dir: str) -> WeatherMatch:
     return WeatherMatch.of_clean_sales(Sources.from_tables(spark, data_dir))
 
 
+def _stored_silver(spark: SparkSession, data_dir: str) -> str:
+    folder = scratch_path(spark, "silver")
+    write_silver(_silver(spark, data_dir), folder)
+    return folder
+
+
 def _new_warehouse(spark: SparkSession) -> FolderWarehouse:
     return FolderWarehouse(scratch_path(spark, "gold"))

@@ -6,15 +6,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from weathermart.config import UK_RULES, Rules
 from weathermart.jobs.gold import build_gold
-from weathermart.jobs.silver import CITY_STATION, SALES_WEATHER, build_silver, read_silver
+from weathermart.jobs.measures import measure_gold, measure_silver
+from weathermart.jobs.silver import build_silver
 from weathermart.jobs.staging import stage_sources
-from weathermart.operators.rows import union_all
-from weathermart.plans.star import DIMENSION_KEYS, FACT_TABLE
 from weathermart.sources.feeds import STANDARD_NAMES, FeedFiles
+from weathermart.sources.scratch import scratch_scope
 from weathermart.sources.sinks import Warehouse
 
 log = logging.getLogger(__name__)
@@ -50,13 +49,14 @@ class DailyRefresh:
             "gold": lambda: build_gold(spark, self.silver_dir, self.warehouse, self.checks_path),
         }
         for name, stage in stages.items():
-            self._run_stage(name, stage)
+            self._run_stage(spark, name, stage)
         return measure_silver(spark, self.silver_dir).union(measure_gold(spark, self.warehouse))
 
-    def _run_stage(self, name: str, stage: Callable[[], object]) -> None:
+    def _run_stage(self, spark: SparkSession, name: str, stage: Callable[[], object]) -> None:
         for retries_left in range(self.retries, -1, -1):
             try:
-                stage()
+                with scratch_scope(spark):
+                    stage()
             except Exception:
                 if not retries_left:
                     raise
@@ -65,26 +65,3 @@ class DailyRefresh:
             else:
                 log.info("%s finished", name)
                 return
-
-
-def measure_silver(spark: SparkSession, silver_dir: str) -> DataFrame:
-    """Read back both silver datasets: their rows and, for the sales, their revenue."""
-    names = (SALES_WEATHER, CITY_STATION)
-    return union_all([_measure(read_silver(spark, silver_dir, n), n, "silver") for n in names])
-
-
-def measure_gold(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    """Read back the five warehouse tables: their rows and, for the fact, its revenue."""
-    names = (*DIMENSION_KEYS, FACT_TABLE)
-    return union_all([_measure(warehouse.read(spark, n), n, "gold") for n in names])
-
-
-def _measure(table: DataFrame, name: str, layer: str) -> DataFrame:
-    has_sales = name in (SALES_WEATHER, FACT_TABLE)
-    revenue = F.coalesce(F.sum("price_gbp"), F.lit(0)) if has_sales else F.lit(None)
-    return table.agg(
-        F.lit(name).alias("dataset"),
-        F.lit(layer).alias("layer"),
-        F.count("*").alias("row_count"),
-        revenue.cast("double").alias("revenue"),
-    )

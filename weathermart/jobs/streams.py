@@ -1,16 +1,17 @@
 """The streaming jobs on real folders: each reads ``landing`` and keeps tables under ``output``.
 
-``ingest`` takes plain retail files and records how each row arrived. Its output is the landing
-folder of the other retail streams, which need that record to settle ties and lateness.
+``ingest`` and ``ingest-weather`` take plain files and record how each row arrived. Their output is
+the landing folder of the other streams, which need that record to settle ties and lateness.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from weathermart.sources.schemas import RETAIL, RETAIL_DELIVERIES, WEATHER_DELIVERIES
+from weathermart.sources.landing import with_arrival
+from weathermart.sources.schemas import RETAIL, RETAIL_DELIVERIES, TEXT_LINES, WEATHER_DELIVERIES
 from weathermart.sources.stored import AppendTable
 from weathermart.streaming import sales, weather
-from weathermart.streaming.ingest import ingest_landing, with_arrival
+from weathermart.streaming.ingest import ingest_landing, ingest_lines
 from weathermart.streaming.runtime import StreamRun, watch_folder
 
 
@@ -19,6 +20,12 @@ def ingest(spark: SparkSession, landing: str, output: str, run: StreamRun) -> St
     return ingest_landing(with_arrival(watch_folder(spark, landing, RETAIL)), output, run)
 
 
+def ingest_text(spark: SparkSession, landing: str, output: str, run: StreamRun) -> StreamingQuery:
+    """Load each new weather CSV file once, as unparsed lines with the same record."""
+    lines = watch_folder(spark, landing, TEXT_LINES, "text")
+    return ingest_lines(lines, AppendTable(spark, output), run)
+
+
 def clean_sales(spark: SparkSession, landing: str, output: str, run: StreamRun) -> StreamingQuery:
     """Append each distinct complete row once."""
     return sales.append_clean_sales(_deliveries(spark, landing), AppendTable(spark, output), run)
@@ -49,6 +56,7 @@ def _deliveries(spark: SparkSession, landing: str) -> DataFrame:
 
 STREAM_JOBS = {
     "ingest": ingest,
+    "ingest-weather": ingest_text,
     "clean-sales": clean_sales,
     "city-revenue": city_revenue,
     "prices": prices,

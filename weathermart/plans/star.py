@@ -3,7 +3,7 @@
 Each dimension is stored as it is built, so that its size is known when the fact is planned.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -34,6 +34,9 @@ DIMENSION_KEYS = {
 }
 FACT_TABLE = "fact_sales"
 FACT_MEASURES = ["quantity", "price_gbp", "price_unit_gbp", *WEATHER_COLUMNS]
+FACT_COLUMNS = [SALE_ID, *DIMENSION_KEYS.values(), *FACT_MEASURES]
+
+Dimensions = Mapping[str, DataFrame]
 
 
 @dataclass(frozen=True)
@@ -47,7 +50,7 @@ class StarSchema:
     fact_sales: DataFrame
 
     @property
-    def dimensions(self) -> dict[str, DataFrame]:
+    def dimensions(self) -> Dimensions:
         """The four dimensions by table name."""
         return {name: getattr(self, name) for name in DIMENSION_KEYS}
 
@@ -104,23 +107,29 @@ def join_station_key(sales: DataFrame, stations: DataFrame) -> DataFrame:
     return join_lookup(sales, stations.select("station_id"), ["station_id"], "left_semi")
 
 
-def build_star(
-    silver: DataFrame, lookup: DataFrame, product_keys: Sequence[str] = PRODUCT_KEY
-) -> StarSchema:
-    """Model the two silver tables as a star with one fact row per sale.
+def fact_sales(
+    silver: DataFrame, dimensions: Dimensions, product_keys: Sequence[str] = PRODUCT_KEY
+) -> DataFrame:
+    """One row per silver sale, with the keys of ``dimensions`` in place of its text.
 
     Pass ``NAME_AND_CATEGORY`` as ``product_keys`` to reconcile with a fact loaded that way.
     """
-    builds = [partial(build, silver) for build in (dim_date, dim_product, dim_supermarket)]
-    dates, products, supermarkets = run_together(silver.sparkSession, builds)
-    stations = dim_station(lookup)
-
-    keyed = join_station_key(silver, stations)
-    keyed = join_supermarket_key(join_date_key(keyed, dates), supermarkets)
+    keyed = join_station_key(silver, dimensions["dim_station"])
+    keyed = join_date_key(keyed, dimensions["dim_date"])
+    keyed = join_supermarket_key(keyed, dimensions["dim_supermarket"])
     # Last, because it is the one join that may shuffle: by now most text columns are gone.
-    keyed = join_product_key(keyed, products, product_keys)
-    fact = keyed.select(SALE_ID, *DIMENSION_KEYS.values(), *FACT_MEASURES)
-    return StarSchema(dates, products, supermarkets, stations, fact)
+    keyed = join_product_key(keyed, dimensions["dim_product"], product_keys)
+    return keyed.select(FACT_COLUMNS)
+
+
+def build_star(
+    silver: DataFrame, lookup: DataFrame, product_keys: Sequence[str] = PRODUCT_KEY
+) -> StarSchema:
+    """Model the two silver tables as four new dimensions and their ``fact_sales``."""
+    builds = [partial(build, silver) for build in (dim_date, dim_product, dim_supermarket)]
+    tables = [*run_together(silver.sparkSession, builds), dim_station(lookup)]
+    dimensions = dict(zip(DIMENSION_KEYS, tables))
+    return StarSchema(**dimensions, fact_sales=fact_sales(silver, dimensions, product_keys))
 
 
 def _with_key(sales: DataFrame, dimension: DataFrame, on: Sequence[str], key: str) -> DataFrame:

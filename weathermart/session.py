@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -30,8 +31,10 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run a few independent actions at once, so that a small one does not idle the cluster.
 
-    Every action has ended by the time this returns or raises, which makes a retry safe.
+    Every action has ended by the time this returns or raises, which makes a retry safe. Each
+    inherits the caller's job group and scratch scope.
     """
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheriting(action)) for action in actions]
     return [action.result() for action in running]

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +13,8 @@ from weathermart.sources.filesystem import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def materialize(df: DataFrame, label: str = "table") -> DataFrame:
     """Compute ``df`` now, store it in scratch space and return the stored rows.
@@ -25,8 +30,24 @@ def materialize(df: DataFrame, label: str = "table") -> DataFrame:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """Return an unused path that all executors can reach. It lasts as long as the application."""
-    return f"{_run_folder(spark, _shared_root(spark))}/{label}-{uuid.uuid4().hex}"
+    """Return an unused path that all executors can reach.
+
+    It lasts as long as the enclosing ``scratch_scope``, or else as long as the application.
+    """
+    folder = _scope.get() or _run_folder(spark, _shared_root(spark))
+    return f"{folder}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free what a job stage or a stream's batch has put in scratch space as soon as it ends."""
+    folder = OwnFolder(spark, _shared_root(spark), "weathermart")
+    outer = _scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.remove()
 
 
 @cache

@@ -1,24 +1,15 @@
 """Landing folder to staging table."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from weathermart.sources.landing import number_lines, with_split
+from weathermart.sources.schemas import WEATHER_DELIVERIES
+from weathermart.sources.scratch import scratch_scope
+from weathermart.sources.stored import AppendTable
 from weathermart.streaming.runtime import StreamRun
 
 
-def with_arrival(landed: DataFrame) -> DataFrame:
-    """Put ``file_name``, ``line_no`` and ``landed_at``, in UTC, before rows read from Parquet."""
-    file = F.col("_metadata")
-    written = file["file_modification_time"].cast("timestamp_ntz")
-    return landed.select(
-        file["file_path"].alias("file_name"),
-        (file["row_index"] + 1).alias("line_no"),
-        F.convert_timezone(None, F.lit("UTC"), written).alias("landed_at"),
-        *landed.columns,
-    )
-
-
 def ingest_landing(landed: DataFrame, staging_path: str, run: StreamRun) -> StreamingQuery:
     """Append the rows of each new file from ``watch_folder`` to a Parquet table, unchanged.
 
@@ -26,3 +17,14 @@ def ingest_landing(landed: DataFrame, staging_path: str, run: StreamRun) -> Stre
     only that, so a stop neither loses nor doubles a file.
     """
     return run.start(landed.writeStream.format("parquet").option("path", staging_path))
+
+
+def ingest_lines(landed: DataFrame, table: AppendTable, run: StreamRun) -> StreamingQuery:
+    """Append the lines of each new text file, with its name, their numbers and its landing time."""
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(table.spark):
+            table.write_load(number_lines(batch), batch_id)
+
+    table.declare(WEATHER_DELIVERIES)
+    return run.for_each_batch(with_split(landed), load)

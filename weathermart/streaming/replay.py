@@ -41,7 +41,8 @@ class _Sender:
     def __init__(self, feed: Recording):
         self._spark = feed.rows.sparkSession
         outbox = scratch_path(self._spark, "outbox")
-        sink_parquet(feed.rows.withColumn("delivery", as_column(feed.file)), outbox, ["delivery"])
+        addressed = feed.rows.withColumn("delivery", as_column(feed.file))
+        sink_parquet(addressed, outbox, ["delivery"], clustered=True)
         self._waiting = filesystem.glob(self._spark, outbox, "delivery=*")
 
         self._landing = scratch_path(self._spark, "landing")
