@@ -7,12 +7,18 @@ from pyspark.sql import functions as F
 
 from weathermart.operators.profiling import (
     cardinality_profile,
-    drop_sparse_columns,
     null_profile,
     quality_report,
     report_on_copies,
 )
-from weathermart.operators.rows import count_copies, is_complete, merge_copies, union_all
+from weathermart.operators.rows import (
+    COPIES,
+    DENSE_COPIES,
+    count_copies,
+    count_copies_twice,
+    is_complete,
+    union_all,
+)
 from weathermart.sources.feeds import Sources
 
 # The columns of the weather feed that are almost always null.
@@ -25,22 +31,11 @@ def source_quality_report(sources: Sources, counted_sales: DataFrame | None = No
     Each source is read once. A job that has stored the complete retail rows with their ``COPIES``
     passes them as ``counted_sales``, and then only the few incomplete rows are shuffled.
     """
-    retail = sources.retail_transactions
-    complete = is_complete(retail)
-    if counted_sales is None:
-        counted_retail = count_copies(retail)
-    else:
-        incomplete = count_copies(retail.where(~complete))
-        counted_retail = incomplete.union(counted_sales.select(incomplete.columns))
-
-    readings = count_copies(sources.weather_observations)
-    dense_readings = merge_copies(drop_sparse_columns(readings, SPARSE_WEATHER_COLUMNS))
     return union_all(
         [
-            report_on_copies(readings, "weather_raw"),
-            report_on_copies(dense_readings, "weather_clean"),
+            _weather_report(sources.weather_observations),
             quality_report(sources.stations, "stations_raw"),
-            report_on_copies(counted_retail, "retail_raw", cleaned={"retail_clean": complete}),
+            _retail_report(sources.retail_transactions, counted_sales),
         ]
     )
 
@@ -68,3 +63,22 @@ def source_cardinality(tables: Mapping[str, DataFrame]) -> DataFrame:
             for name, table in tables.items()
         ]
     )
+
+
+def _weather_report(observations: DataFrame) -> DataFrame:
+    counted = count_copies_twice(observations, SPARSE_WEATHER_COLUMNS)
+    copies = {"weather_raw": F.col(COPIES), "weather_clean": F.col(DENSE_COPIES)}
+    report = report_on_copies(counted, observations.columns, copies)
+    sparse = F.col("column_name").isin(*SPARSE_WEATHER_COLUMNS)
+    return report.where(~sparse | (F.col("dataset") == "weather_raw"))
+
+
+def _retail_report(retail: DataFrame, counted_sales: DataFrame | None) -> DataFrame:
+    complete = is_complete(retail)
+    if counted_sales is None:
+        counted = count_copies(retail)
+    else:
+        incomplete = count_copies(retail.where(~complete))
+        counted = incomplete.union(counted_sales.select(incomplete.columns))
+    copies = {"retail_raw": F.col(COPIES), "retail_clean": complete.cast("bigint")}
+    return report_on_copies(counted, retail.columns, copies)

@@ -7,6 +7,7 @@ number of edges never grows, and a chain of n nodes collapses in about log n pas
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weathermart.operators.joins import join_lookup
 from weathermart.operators.skew import with_group_min
 from weathermart.sources.scratch import materialize
 
@@ -26,7 +27,7 @@ def component_roots(links: DataFrame) -> DataFrame:
 
 def with_root(df: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their roots from ``component_roots``."""
-    joined = df.join(roots.withColumnRenamed("node", column), column, "left")
+    joined = join_lookup(df, roots.withColumnRenamed("node", column), [column], "left")
     return joined.withColumn(column, F.coalesce("root", column)).select(df.columns)
 
 

@@ -45,27 +45,23 @@ def count_prefix_violations(df: DataFrame, column: str, prefix: str) -> DataFram
 
 def quality_report(df: DataFrame, dataset: str) -> DataFrame:
     """Rows, nulls and duplicate rows of a table: one row per ``dataset`` and ``column_name``."""
-    return report_on_copies(count_copies(df), dataset)
+    return report_on_copies(count_copies(df), df.columns, {dataset: F.col(COPIES)})
 
 
 def report_on_copies(
-    counted: DataFrame, dataset: str, cleaned: Mapping[str, Column] | None = None
+    counted: DataFrame, columns: Sequence[str], copies: Mapping[str, Column]
 ) -> DataFrame:
-    """The ``quality_report`` of a table that ``count_copies`` has already reduced.
+    """The ``quality_report`` of several datasets, in one pass over rows distinct in ``columns``.
 
-    ``cleaned`` names further datasets, each made of the distinct rows that meet a condition.
-    They are profiled in the same pass, so a before-and-after report costs nothing extra.
+    ``copies`` says for each dataset how often it holds a row, possibly never.
     """
-    columns = counted.drop(COPIES).columns
-    weights = {dataset: F.col(COPIES)}
-    weights |= {name: keep.cast("bigint") for name, keep in (cleaned or {}).items()}
     entries = []
-    for name, weight in weights.items():
+    for dataset, weight in copies.items():
         rows = _total(weight)
         duplicates = rows - F.count_if(weight > 0)
         entries += [
             F.struct(
-                F.lit(name).alias("dataset"),
+                F.lit(dataset).alias("dataset"),
                 F.lit(column).alias("column_name"),
                 rows.alias("row_count"),
                 _total(F.when(F.isnull(column), weight)).alias("null_count"),

@@ -11,6 +11,7 @@ from weathermart.config import BoundingBox
 from weathermart.functions.geo import in_box
 
 COPIES = "_copies"
+DENSE_COPIES = "_dense_copies"
 
 
 def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
@@ -47,9 +48,20 @@ def count_copies(df: DataFrame) -> DataFrame:
     return df.groupBy(df.columns).agg(F.count("*").alias(COPIES))
 
 
-def merge_copies(counted: DataFrame) -> DataFrame:
-    """Add up the copies of counted rows that have become identical by losing columns."""
-    return counted.groupBy(counted.drop(COPIES).columns).agg(F.sum(COPIES).alias(COPIES))
+def count_copies_twice(df: DataFrame, sparse: Sequence[str]) -> DataFrame:
+    """Like ``count_copies``, and ``DENSE_COPIES`` counts the rows with ``sparse`` set to null.
+
+    Only a row with a value in those columns is sent twice, so both counts share one shuffle.
+    """
+    filled = reduce(operator.or_, [F.isnotnull(name) for name in sparse])
+    versions = F.when(filled, F.lit([False, True])).otherwise(F.lit([True]))
+    blanked = F.col("_blanked")
+    keys = [F.when(~blanked, F.col(n)).alias(n) if n in sparse else n for n in df.columns]
+    return (
+        df.withColumn("_blanked", F.explode(versions))
+        .groupBy(keys)
+        .agg(F.count_if(~(blanked & filled)).alias(COPIES), F.count_if(blanked).alias(DENSE_COPIES))
+    )
 
 
 def filter_bbox(df: DataFrame, lat: str, lon: str, box: BoundingBox) -> DataFrame:

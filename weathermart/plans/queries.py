@@ -87,7 +87,8 @@ def recover_lost_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date dimension."""
-    return star.dim_date(_cities(spark, data_dir).sales_weather)
+    match = WeatherMatch.of_sale_days(Sources.from_tables(spark, data_dir))
+    return star.dim_date(match.sales_weather)
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +98,8 @@ def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_supermarket(spark: SparkSession, data_dir: str) -> DataFrame:
     """The supermarket dimension."""
-    return star.dim_supermarket(_cities(spark, data_dir).sales_weather)
+    match = WeatherMatch.of_sale_days(Sources.from_tables(spark, data_dir), "supermarket_name")
+    return star.dim_supermarket(match.sales_weather)
 
 
 def dim_station(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,6 +92,12 @@ class WeatherMatch:
         """Match the sales after summing them per city, day and ``by``, in one retail scan."""
         return cls(sources, daily_totals(sources.retail_transactions, *by), rules)
 
+    @classmethod
+    def of_sale_days(cls, sources: Sources, *by: str, rules: Rules = UK_RULES) -> Self:
+        """Match the distinct values of city, day and ``by`` among the sales, in one retail scan."""
+        days = complete_rows(sources.retail_transactions).select(*CITY_DAY, *by).distinct()
+        return cls(sources, materialize(days, "sale_days"), rules)
+
     @classmethod
     def of_complete_rows(cls, sources: Sources, rules: Rules = UK_RULES) -> Self:
         """Match retail rows with repeats left in: the cheap choice when nothing is counted."""

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weathermart.functions.weather import rain_category, scale_tenths
 from weathermart.operators.changes import touched_by
+from weathermart.operators.joins import join_lookup
 from weathermart.plans.sales import complete_rows
 from weathermart.plans.silver import CITY_DAY, MATCHED, with_match_outcome
 from weathermart.plans.weather import join_weather_city, with_obs_day
@@ -61,9 +62,10 @@ def join_sales_rain(
         with cached(batch):
             sales_log.write_load(batch.where(is_sale).select(sales.columns), batch_id)
             rain_log.write_load(batch.where(~is_sale).select(rain.columns), batch_id)
-        for_new_sales = _pair(sales_log.read([batch_id]), rain_log.read_before(batch_id + 1))
-        for_new_rain = _pair(rain_log.read([batch_id]), sales_log.read_before(batch_id))
-        pairs.write_load(for_new_sales.union(for_new_rain), batch_id)
+        new_sales, new_rain = sales_log.read([batch_id]), rain_log.read([batch_id])
+        all_rain = touched_by(rain_log.read_before(batch_id + 1), new_sales, "capture_date")
+        earlier_sales = touched_by(sales_log.read_before(batch_id), new_rain, "capture_date")
+        pairs.write_load(_pair(new_sales, all_rain).union(_pair(earlier_sales, new_rain)), batch_id)
 
     both = sales.unionByName(rain, allowMissingColumns=True)
     pairs.declare(both.schema)
@@ -86,6 +88,5 @@ def _city_rain(observations: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def _pair(new: DataFrame, seen: DataFrame) -> DataFrame:
-    same_days = touched_by(seen, new, "capture_date")
-    return new.join(same_days, CITY_DAY).select(*_SALE_COLUMNS, *_RAIN_COLUMNS)
+def _pair(sales: DataFrame, rain: DataFrame) -> DataFrame:
+    return join_lookup(sales, rain, CITY_DAY).select(*_SALE_COLUMNS, *_RAIN_COLUMNS)
