@@ -55,7 +55,8 @@ def write_awkward_tables(folder: Path) -> str:
     chance = random.Random(7)
     retail = _retail(chance, 1500)
     launches = [("Zed", name, None, "l", 1.0, 1.0, DAYS[0], "Ash") for name in ("oat MILK", "?")]
-    delivered = chance.sample(retail, 60) + _retail(chance, 200) + launches
+    undated = [("Zed", "milk", "dairy", "l", 1.0, 1.0, date.min, "Nowhen")]
+    delivered = chance.sample(retail, 60) + _retail(chance, 200) + launches + undated
     return write_tables(
         folder,
         retail_transactions=retail,
@@ -173,7 +174,7 @@ def _in_files(chance: random.Random, rows: list[tuple]) -> list[tuple]:
         "b file": datetime(2024, 1, 5, 23, 59),
         "a=file": datetime(2024, 3, 2, 0, 1),
         "Z file": datetime(2024, 3, 2, 0, 1),
-        "_c%file": datetime(2024, 5, 6, 12, 0),
+        "_c/🌧%" + "long" * 80: datetime(2024, 5, 6, 12, 0),
     }
     names = [chance.choice(sorted(landings)) for _ in rows]
     return [(name, n, landings[name], *row) for n, (name, row) in enumerate(zip(names, rows), 1)]

@@ -149,6 +149,16 @@ def test_silver_job_reports_on_its_input_and_replaces_its_output(spark, lake, tm
     assert ("retail_clean", "category_name", 6, 0, 0.0, 0) in stored
 
 
+def test_another_market_is_a_matter_of_rules(spark, lake, tmp_path):
+    box = {"south": 50, "north": 52, "west": -1, "east": 1}
+    rules = tmp_path / "rules.json"
+    rules.write_text(json.dumps({"station_prefix": "EI", "station_box": box}))
+    folders = [f"--staging={lake / 'staging'}", f"--silver={tmp_path}"]
+    cli.main(["silver", *folders, f"--rules-file={rules}"])
+    lookup = read_silver(spark, str(tmp_path), CITY_STATION)
+    assert rows_of(lookup) == Counter([("EI1", 51.0, 0.0, "A", "a")])
+
+
 def test_staging_names_every_missing_source_and_touches_nothing(spark, tmp_path):
     (tmp_path / "station_lines.txt").write_text("")
     with pytest.raises(MissingSourceError, match="retail_transactions.*weather.*city_gazetteer"):

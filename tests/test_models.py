@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import defined_frame, rows_of, run_queries
 from weathermart.models.bootstrap import rain_effect_interval
-from weathermart.models.categories import predict_categories
+from weathermart.models.categories import categorize_new_products, predict_categories
 from weathermart.models.climate import QUARTERS, climate_zones
 from weathermart.models.fixed_effects import adjusted_rain_effect
 from weathermart.models.forecast import forecast_demand
@@ -196,6 +196,17 @@ def test_categories_ignore_case_and_fall_back_on_the_commonest(spark):
     assert dict(predict_categories(names, labelled).collect()) == expected
 
 
+def test_only_unknown_names_are_categorised_and_their_labels_are_not_seen(spark):
+    columns = ["product_name", "category_name"]
+    retail = [("milk", "dairy"), ("milk", "dairy"), ("milk", "meat"), ("unlabelled", None)]
+    delivered = [("oat milk", label) for label in ("toys", "Toys", None, None)]
+    delivered += [("milk", "toys"), ("unlabelled", "toys"), ("", "toys"), (None, "toys")]
+    tables = [spark.createDataFrame(r, columns) for r in (retail, [*delivered, ("Milk", None)])]
+    assert rows_of(categorize_new_products(*tables)) == Counter(
+        [("oat milk", "Toys", "dairy"), ("Milk", None, "dairy")]
+    )
+
+
 def test_climate_zones_are_settled_and_beat_an_even_split(result, scored_dir):
     days = defined_frame(scored_dir, "daily_weather").dropna(subset="obs_day")
     quarter = pd.to_datetime(days.obs_day).dt.quarter

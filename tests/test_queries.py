@@ -126,6 +126,11 @@ def test_scans_read_only_what_they_need(spark, small_dir):
     assert "IsNotNull(unit)" in plan_of(QUERIES["drop_null_rows"](spark, small_dir))
 
 
+def test_readings_of_other_countries_are_skipped_by_the_scan(spark, awkward_dir):
+    plan = plan_of(QUERIES["city_daily_weather"](spark, awkward_dir))
+    assert "StringStartsWith(station_id,UK)" in plan
+
+
 def test_daily_weather_shuffles_once(spark, small_dir):
     assert plan_of(QUERIES["daily_weather"](spark, small_dir)).count("hashpartitioning(") == 1
 

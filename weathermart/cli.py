@@ -9,6 +9,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from weathermart.catalog import named_queries
+from weathermart.config import UK_RULES, Rules
 from weathermart.jobs.gold import build_gold
 from weathermart.jobs.marts import build_marts
 from weathermart.jobs.refresh import DailyRefresh
@@ -50,7 +51,8 @@ def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the silver datasets from the staging zone."""
-    build_silver(spark, args.staging, args.silver).quality.show(_SHOWN_ROWS, truncate=False)
+    report = build_silver(spark, args.staging, args.silver, _rules(args))
+    report.quality.show(_SHOWN_ROWS, truncate=False)
 
 
 def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -68,6 +70,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
         checks_path=args.checks,
         names=_feed_files(args),
         retail_format=args.retail_format,
+        rules=_rules(args),
         retries=args.retries,
         retry_seconds=args.retry_seconds,
     )
@@ -81,13 +84,14 @@ def _marts(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _start(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the staged snapshot into a new rolling warehouse."""
-    RollingWarehouse(spark, args.store).start(read_staged(spark, args.staging))
+    RollingWarehouse(spark, args.store, _rules(args)).start(read_staged(spark, args.staging))
 
 
 def _update(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply delivered retail and weather files to a rolling warehouse."""
     retail = read_landed_retail(spark, *args.retail)
-    RollingWarehouse(spark, args.store).update(retail, read_landed_weather(spark, *args.weather))
+    weather = read_landed_weather(spark, *args.weather)
+    RollingWarehouse(spark, args.store, _rules(args)).update(retail, weather)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -109,14 +113,15 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="weathermart", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="Describe the named queries.")
+    to_silver = [_staging_option, _silver_option, _rules_option]
     options_by_command = {
         _stage: [_landing_options, _staging_option],
-        _silver: [_staging_option, _silver_option],
+        _silver: to_silver,
         _gold: [_silver_option, _publish_options],
-        _refresh: [_landing_options, _staging_option, _silver_option, _publish_options, _retries],
+        _refresh: [_landing_options, *to_silver, _publish_options, _retry_options],
         _marts: [_silver_option, _warehouse_options],
-        _start: [_staging_option, _store_option],
-        _update: [_store_option, _delivery_options],
+        _start: [_staging_option, _store_option, _rules_option],
+        _update: [_store_option, _delivery_options, _rules_option],
         _stream: [_stream_options],
         _query: [_query_options],
     }
@@ -144,6 +149,10 @@ def _silver_option(command: argparse.ArgumentParser) -> None:
     command.add_argument("--silver", required=True, help="folder of the silver datasets")
 
 
+def _rules_option(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--rules-file", type=Path, help="JSON object of rules to change")
+
+
 def _warehouse_options(command: argparse.ArgumentParser) -> None:
     target = command.add_mutually_exclusive_group(required=True)
     target.add_argument("--gold", help="publish as Parquet datasets in this folder")
@@ -157,7 +166,7 @@ def _publish_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--checks", help="check the tables first and store the results here")
 
 
-def _retries(command: argparse.ArgumentParser) -> None:
+def _retry_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--retries", type=int, default=DailyRefresh.retries)
     command.add_argument("--retry-seconds", type=float, default=DailyRefresh.retry_seconds)
 
@@ -190,6 +199,10 @@ def _feed_files(args: argparse.Namespace) -> FeedFiles:
     return FeedFiles(**{source: getattr(args, source) for source in vars(STANDARD_NAMES)})
 
 
+def _rules(args: argparse.Namespace) -> Rules:
+    return Rules.from_json(args.rules_file.read_text()) if args.rules_file else UK_RULES
+
+
 def _warehouse(args: argparse.Namespace) -> Warehouse:
     # From a file, so that credentials stay out of the process list and the scheduler's log.
     options = json.loads(args.options_file.read_text()) if args.options_file else {}

@@ -1,6 +1,8 @@
 """Business rules that decide which stations count and how weather is labelled."""
 
+import json
 from dataclasses import dataclass
+from typing import Self
 
 
 @dataclass(frozen=True)
@@ -33,5 +35,13 @@ class Rules:
     unknown_temp_label: str | None = "Mild"
     missing_precipitation: float | None = 0.0
 
+    @classmethod
+    def from_json(cls, text: str) -> Self:
+        """Read the fields that differ from the defaults. An unknown name is an error."""
+        fields = json.loads(text)
+        if "station_box" in fields:
+            fields["station_box"] = BoundingBox(**fields["station_box"])
+        return cls(**fields)
+
 
 UK_RULES = Rules()

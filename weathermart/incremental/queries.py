@@ -57,7 +57,7 @@ def restate_silver_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored silver sales that the delivered weather changes or matches for the first time."""
     match, table = _stored_silver(spark, data_dir)
     corrections = weather.latest_readings(read_table(spark, data_dir, "weather_delivery_lines"))
-    observations = weather.corrected(match.sources.weather_observations, corrections)
+    observations = weather.corrected(match.readings, corrections)
     new_weather = silver.weather_on_dates(observations, corrections, match.lookup)
     changes = silver.restate_weather(table, match.sales, new_weather)
     return changes.select(

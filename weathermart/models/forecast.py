@@ -40,7 +40,7 @@ def forecast_demand(
 def _points(category_days: DataFrame, city_weather: DataFrame, horizon_days: int) -> DataFrame:
     """Every series on every day with weather, with its conditions and its training ``level``."""
     day = F.col("capture_date")
-    span = category_days.agg(F.min(day), F.max(day)).first()
+    span = category_days.agg(F.min(day).cast("string"), F.max(day).cast("string")).first()
     first_day, last_day = (F.lit(bound).cast("date") for bound in span)
     age = F.datediff(last_day, day)
 

@@ -54,13 +54,13 @@ def city_station_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_weather_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw readings of the chosen stations, each with the city that it serves."""
     match = _cities(spark, data_dir)
-    return weather.join_weather_city(match.sources.weather_observations, match.lookup)
+    return weather.join_weather_city(match.readings, match.lookup)
 
 
 def city_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's weather by day, whether or not anything was sold."""
     match = _cities(spark, data_dir)
-    return weather.city_daily_weather(match.sources.weather_observations, match.lookup)
+    return weather.city_daily_weather(match.readings, match.lookup)
 
 
 def join_sales_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +156,7 @@ def city_temperature_from_neighbours(spark: SparkSession, data_dir: str) -> Data
     """Each city's daily temperature, weighted over its five nearest reporting stations."""
     match = _cities(spark, data_dir)
     nearest = neighbours.nearest_stations(match.towns, _reporting(match))
-    return neighbours.temperature_from_neighbours(nearest, match.sources.weather_observations)
+    return neighbours.temperature_from_neighbours(nearest, match.readings)
 
 
 def assign_distinct_stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,4 +179,4 @@ def _numbered(spark: SparkSession, data_dir: str) -> WeatherMatch:
 
 
 def _reporting(match: WeatherMatch) -> DataFrame:
-    return neighbours.reporting_stations(match.stations, match.sources.weather_observations)
+    return neighbours.reporting_stations(match.stations, match.readings)

@@ -37,10 +37,10 @@ def recover_lost_sales(match: WeatherMatch, max_edits: int = 2, k: int = 5) -> D
 
 def _best_weather(match: WeatherMatch, k: int) -> DataFrame:
     """Per ``town`` and ``capture_date``, the weather of the best station that reports."""
-    observations = match.sources.weather_observations
-    neighbours = nearest_stations(match.towns, reporting_stations(match.stations, observations), k)
+    reporting = reporting_stations(match.stations, match.readings)
+    neighbours = nearest_stations(match.towns, reporting, k)
     columns = ["city_clean", "obs_day", *_FOUND]
     chosen = match.city_weather.withColumn("station_rank", F.lit(0)).select(columns)
-    nearby = neighbour_weather(neighbours, observations, match.rules).select(columns)
+    nearby = neighbour_weather(neighbours, match.readings, match.rules).select(columns)
     best = top_per_group(chosen.union(nearby), ["city_clean", "obs_day"], ["station_rank"])
     return best.withColumnsRenamed({"city_clean": "town", "obs_day": "capture_date"})

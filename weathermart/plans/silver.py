@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from weathermart.config import UK_RULES, Rules
 from weathermart.operators.joins import join_lookup
+from weathermart.operators.rows import filter_prefix
 from weathermart.plans.sales import (
     DESCRIPTIONS,
     clean_sales,
@@ -108,6 +109,12 @@ class WeatherMatch:
         """The stations that may be chosen."""
         return eligible_stations(self.sources.stations, self.rules)
 
+    @property
+    def readings(self) -> DataFrame:
+        """The observations with the market's country code: a filter that reaches the scan."""
+        observations = self.sources.weather_observations
+        return filter_prefix(observations, "station_id", self.rules.station_prefix)
+
     @cached_property
     def active_towns(self) -> DataFrame:
         """The gazetteer rows whose name occurs in the sales."""
@@ -126,7 +133,7 @@ class WeatherMatch:
     @cached_property
     def city_weather(self) -> DataFrame:
         """Each city's weather by day."""
-        weather = city_daily_weather(self.sources.weather_observations, self.lookup, self.rules)
+        weather = city_daily_weather(self.readings, self.lookup, self.rules)
         return materialize(weather, "city_weather")
 
     @property

@@ -15,10 +15,14 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even when a later aggregation then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join without sorting the sales wherever each partition of the lookup is measured this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A run generates several hundred classes; the default cache of 100 would compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression doubles the calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs serve no web page; their event logs show what they did.
+    "spark.ui.enabled": "false",
 }
 
 

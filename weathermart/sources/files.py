@@ -10,8 +10,8 @@ from weathermart.functions.text import fixed_field
 from weathermart.sources.schemas import TEXT_LINES, FixedField
 
 # An empty field is null and "" is empty text. Spark's reader tells the two apart only when its
-# null marker is something else, so it is given a code point that Unicode never assigns.
-CSV_READ_OPTIONS = {"escape": '"', "nullValue": "\uffff"}
+# null marker is something else, so it is given two code points that Unicode never assigns.
+CSV_READ_OPTIONS = {"escape": '"', "nullValue": "\ufffe\uffff"}
 CSV_WRITE_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",

@@ -4,7 +4,8 @@ import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weathermart.functions import ColumnOrName, as_column
@@ -41,7 +42,7 @@ class _Sender:
     def __init__(self, feed: Recording):
         self._spark = feed.rows.sparkSession
         outbox = scratch_path(self._spark, "outbox")
-        addressed = feed.rows.withColumn("delivery", as_column(feed.file))
+        addressed = feed.rows.withColumn("delivery", _safe_name(feed.file))
         sink_parquet(addressed, outbox, ["delivery"], clustered=True)
         self._waiting = filesystem.glob(self._spark, outbox, "delivery=*")
 
@@ -54,3 +55,10 @@ class _Sender:
         due, self._waiting = self._waiting[:count], self._waiting[count:]
         for path in due:
             filesystem.move(self._spark, path, f"{self._landing}/{path.rsplit('/', 1)[-1]}")
+
+
+def _safe_name(file: ColumnOrName) -> Column:
+    """A name that every file system accepts, and that sorts much as the original does."""
+    name = as_column(file).cast("string")
+    plain = F.regexp_replace(F.substring(name, 1, 64), r"\W", "_")
+    return F.concat_ws("-", plain, F.hex(F.xxhash64(name)))
