@@ -91,12 +91,13 @@ def test_candidate_pairs_are_true_pairs_and_hold_every_nearest_town(spark, awkwa
     ],
     ids=["scattered", "all want the same spot"],
 )
-def test_matching_equals_taking_the_closest_free_pair_each_time(spark, left, right):
+@pytest.mark.parametrize("shortlist", [2, 16])
+def test_matching_equals_taking_the_closest_free_pair_each_time(spark, left, right, shortlist):
     expected = {}
     for _, one, other in all_distances(left, right):
         if one not in expected and other not in expected.values():
             expected[one] = other
-    matched = match_greedily(points(spark, left, "a"), points(spark, right, "b"))
+    matched = match_greedily(points(spark, left, "a"), points(spark, right, "b"), shortlist)
     assert rows_of(matched.select("a_id", "b_id")) == Counter(expected.items())
 
 

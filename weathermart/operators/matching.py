@@ -1,29 +1,52 @@
 """One-to-one matching of two sets of points, closest pair first."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from weathermart.operators.ranking import top_per_group
 from weathermart.operators.rows import union_all
-from weathermart.operators.spatial import Points, nearest
+from weathermart.operators.spatial import DISTANCE, Points, nearest
 from weathermart.sources.scratch import materialize
 
 
-def match_greedily(left: Points, right: Points) -> DataFrame:
+def match_greedily(left: Points, right: Points, shortlist: int = 16) -> DataFrame:
     """Pair ids as if the closest free pair were taken again and again, until a side runs out.
 
-    Two ids that are each other's nearest can lose their turn to no other pair, so every pass
-    takes all such pairs at once. Ties go to the smaller left id, then to the smaller right id.
-    Put the smaller set on the left. The result holds both ids and ``distance_km``.
+    Ties go to the smaller left id, then to the smaller right id. Put the smaller set on the left.
+    The result holds both ids and ``distance_km``.
+
+    Each left id is first matched among its ``shortlist`` nearest, which limits the work but never
+    the result. An id that loses them all might have won a later pair, so the pairs before its last
+    loss are kept and everyone else searches again.
     """
-    passes = []
+    turn = F.struct(DISTANCE, left.id, right.id)
+    settled = []
     while True:
-        offers = materialize(nearest(left, right), "offers")
-        asked = right.with_rows(right.rows.join(offers, right.id, "left_semi"))
-        mutual = offers.join(nearest(asked, left), [left.id, right.id], "left_semi")
-        matched = materialize(mutual, "matched")
-        passes.append(matched)
-        left, right = _without(left, matched), _without(right, matched)
-        if left.rows.isEmpty() or right.rows.isEmpty():
-            return union_all(passes)
+        offers = materialize(nearest(left, right, shortlist, "_rank"), "offers")
+        matched = _match_among(offers.drop("_rank"), left.id, right.id)
+        last_losses = offers.where(F.col("_rank") == shortlist).join(matched, left.id, "left_anti")
+        if last_losses.isEmpty():
+            return union_all([*settled, matched])
+        sure = materialize(matched.where(turn < last_losses.agg(F.min(turn)).scalar()), "settled")
+        settled.append(sure)
+        left, right = _without(left, sure), _without(right, sure)
+
+
+def _match_among(offers: DataFrame, one: str, other: str) -> DataFrame:
+    """The greedy matching within ``offers``.
+
+    Two ids that are each other's best offer can lose their turn to no other pair, so every pass
+    takes all such pairs at once.
+    """
+    order = [DISTANCE, one, other]
+    passes = []
+    while not passes or not offers.isEmpty():
+        first, second = (top_per_group(offers, [side], order) for side in (one, other))
+        mutual = materialize(first.join(second, [one, other], "left_semi"), "matched")
+        passes.append(mutual)
+        still_open = offers.join(mutual, one, "left_anti").join(mutual, other, "left_anti")
+        offers = materialize(still_open, "offers")
+    return union_all(passes)
 
 
 def _without(points: Points, matched: DataFrame) -> Points:
