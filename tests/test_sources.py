@@ -6,6 +6,7 @@ from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from tests.support import configured, rows_of
 from weathermart.session import run_together
@@ -37,6 +38,14 @@ def test_header_csv_names_the_missing_column(spark, tmp_path):
         files.scan_csv_header(spark, str(path), schemas.TOWNS.names, schemas.TOWNS)
 
 
+def test_header_csv_refuses_parts_whose_columns_are_in_another_order(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("city,lat,lng\nEly,52.4,0.3\n")
+    (tmp_path / "other.csv").write_text("city,lng,lat\nAyr,-4.6,55.5\n")
+    towns = files.scan_csv_header(spark, str(tmp_path), schemas.TOWNS.names, schemas.TOWNS)
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        towns.collect()
+
+
 def test_headerless_csv_checks_the_number_of_inferred_columns(spark, tmp_path):
     path = tmp_path / "readings.csv"
     path.write_text("UK1,20240106\n")

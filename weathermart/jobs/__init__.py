@@ -1 +1 @@
-"""The daily run: stage the files, build silver, publish gold. Every job can safely run again."""
+"""What the command line runs, from files to tables. Every job can run again after a stop."""

@@ -50,15 +50,21 @@ def scan_csv_header(
     not mention stays text. Without a schema Spark infers them, at the cost of another pass.
     Turn ``multiline`` off to split one huge file over many tasks, if no value holds a line break.
     """
-    reader = spark.read.options(**CSV_READ_OPTIONS)
+    # By default Spark would read every part by the first header, whatever its own says.
+    reader = spark.read.options(**CSV_READ_OPTIONS, enforceSchema=False)
     table = reader.csv(path, header=True, multiLine=multiline, inferSchema=schema is None)
     require_columns(path, table.columns, columns or [])
-    found = {name.lower() for name in table.columns}
-    declared = [field for field in schema or [] if field.name.lower() in found]
-    typed = table.withColumns({f.name: F.col(f.name).try_cast(f.dataType) for f in declared})
+    typed = with_types(table, schema) if schema else table
     return typed.select(*columns) if columns else typed
 
 
+def with_types(table: DataFrame, schema: StructType) -> DataFrame:
+    """Cast the columns that ``schema`` names; a value that does not fit becomes null."""
+    found = {name.lower() for name in table.columns}
+    declared = [field for field in schema if field.name.lower() in found]
+    return table.withColumns({f.name: F.col(f.name).try_cast(f.dataType) for f in declared})
+
+
 def scan_csv_headerless(
     spark: SparkSession, path: str, names: Sequence[str], schema: StructType | None = None
 ) -> DataFrame:

@@ -19,7 +19,9 @@ def read_gazetteer_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_csv_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """The towns' names and coordinates, read from CSV with inferred types."""
-    return files.scan_csv_header(spark, _gazetteer_file(spark, data_dir), schemas.TOWNS.names)
+    inferred = files.scan_csv_header(spark, _gazetteer_file(spark, data_dir), schemas.TOWNS.names)
+    # Inference takes a column without values for text.
+    return files.with_types(inferred, schemas.TOWNS)
 
 
 def scan_csv_headerless(spark: SparkSession, data_dir: str) -> DataFrame:
