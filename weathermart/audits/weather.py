@@ -11,9 +11,7 @@ from weathermart.functions.dates import parse_compact_date
 from weathermart.functions.geo import in_box
 from weathermart.functions.stats import varies
 from weathermart.functions.weather import scale_tenths
-from weathermart.plans.weather import CORE_ELEMENTS, STATION_DAY, with_obs_day
-
-TEMPERATURE_ELEMENTS = ("TAVG", "TMAX", "TMIN")
+from weathermart.plans.weather import CORE_ELEMENTS, STATION_DAY, TEMPERATURE_ELEMENTS, with_obs_day
 
 
 def station_filter_audit(stations: DataFrame, rules: Rules = UK_RULES) -> DataFrame:

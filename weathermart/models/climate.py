@@ -17,13 +17,13 @@ _SETTLED_DEGREES = 0.04
 _SAME_DEGREES = 1e-10
 
 
-def seasonal_profiles(daily_weather: DataFrame) -> DataFrame:
+def seasonal_profiles(daily_temperature: DataFrame) -> DataFrame:
     """Each station's mean temperature per calendar quarter, if it has one for all four."""
     means = [
         F.avg(F.when(F.quarter("obs_day") == number, F.col("avg_temp"))).alias(name)
         for number, name in enumerate(QUARTERS, start=1)
     ]
-    return daily_weather.groupBy("station_id").agg(*means).dropna()
+    return daily_temperature.groupBy("station_id").agg(*means).dropna()
 
 
 def climate_zones(profiles: DataFrame, zones: int = 4) -> DataFrame:

@@ -17,7 +17,7 @@ from weathermart.models import (
 )
 from weathermart.plans.sales import complete_rows
 from weathermart.plans.silver import WeatherMatch, unnumbered_silver
-from weathermart.plans.weather import daily_weather
+from weathermart.plans.weather import daily_temperature
 from weathermart.sources.feeds import Sources
 from weathermart.sources.tables import read_observations, read_retail, read_table
 
@@ -54,8 +54,8 @@ def learn_mean_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_station_climates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's seasonal temperatures and which of four climate zones it is in."""
-    weather = daily_weather(read_observations(spark, data_dir))
-    return climate.climate_zones(climate.seasonal_profiles(weather))
+    temperatures = daily_temperature(read_observations(spark, data_dir))
+    return climate.climate_zones(climate.seasonal_profiles(temperatures))
 
 
 def categorize_new_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from weathermart.operators.joins import join_lookup
 from weathermart.operators.numbering import running_sum
 from weathermart.sources.scratch import materialize
 
-_SLOT_BITS = 10
+_SLOT_BITS = 8
 
 
 def stratified_sample(
@@ -36,7 +36,7 @@ def stratified_sample(
         .agg(F.min("_slot").alias("_last_slot"))
     )
     with_quota = join_lookup(drawn, materialize(plan, "quotas"), strata)
-    shortlist = with_quota.where(slot <= F.col("_last_slot"))
+    shortlist = materialize(with_quota.where(slot <= F.col("_last_slot")), "shortlist")
     return (
         running_sum(shortlist, strata, ["_draw", key], F.lit(1))
         .where("running <= _quota")

@@ -14,7 +14,7 @@ _SLOT_BYTES, _ROW_BYTES = 8, 48
 
 
 def can_broadcast(table: DataFrame) -> bool:
-    """Whether a flat ``table``, which should be stored or cached, is within the broadcast limit.
+    """Whether a stored or cached ``table`` of flat, distinct rows is within the broadcast limit.
 
     Its size on disk settles the clear cases. Between them the rows are measured, because a long
     text that repeats takes almost no room in Parquet and its full length in memory.

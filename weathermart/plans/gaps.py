@@ -31,10 +31,9 @@ def with_last_known_weather(
     )
 
 
-def interpolate_temperature(daily_weather: DataFrame, max_gap_days: int = 7) -> DataFrame:
-    """One row per station and day inside a short gap in ``avg_temp``, on a straight line."""
+def interpolate_temperature(known: DataFrame, max_gap_days: int = 7) -> DataFrame:
+    """Each station-day inside a short gap of ``daily_temperature``, on a straight line."""
     by_day = Window.partitionBy("station_id").orderBy("obs_day")
-    known = daily_weather.where(F.isnotnull("obs_day") & F.isnotnull("avg_temp"))
     gaps = known.withColumns(
         {
             "gap_days": F.datediff(F.lead("obs_day").over(by_day), "obs_day") - 1,

@@ -26,7 +26,8 @@ def daily_wind_humidity_snow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interpolate_temperature_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean temperatures for the gaps of up to a week in each station's record."""
-    return gaps.interpolate_temperature(daily_weather(spark, data_dir))
+    known = weather.daily_temperature(read_observations(spark, data_dir))
+    return gaps.interpolate_temperature(known)
 
 
 def join_active_cities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from weathermart.functions.weather import (
 )
 from weathermart.operators.joins import join_lookup
 from weathermart.operators.pivot import pivot_elements
+from weathermart.operators.rows import drop_null_rows
 
 # Element codes of the daily climate feed, and the measures that they become.
 CORE_ELEMENTS = {
@@ -30,6 +31,7 @@ FURTHER_ELEMENTS = {
     "SNOW": "snowfall",
     "SNWD": "snow_depth",
 }
+TEMPERATURE_ELEMENTS = ("TAVG", "TMAX", "TMIN")
 
 STATION_DAY = ["station_id", "obs_day"]
 WEATHER_COLUMNS = [*CORE_ELEMENTS.values(), "temp_category", "rain_category"]
@@ -75,6 +77,15 @@ def daily_weather(observations: DataFrame, rules: Rules = UK_RULES) -> DataFrame
     return fill_and_label(in_real_units(raw_levels(observations)), rules)
 
 
+def daily_temperature(observations: DataFrame) -> DataFrame:
+    """The ``avg_temp`` of ``daily_weather`` on the real days that have one.
+
+    Many stations measure only rain, and their readings never leave the scan.
+    """
+    days = daily_weather(observations.where(F.col("element_code").isin(*TEMPERATURE_ELEMENTS)))
+    return drop_null_rows(days.select(*STATION_DAY, "avg_temp"))
+
+
 def join_weather_city(weather: DataFrame, lookup: DataFrame) -> DataFrame:
     """Keep the rows of the stations chosen in ``lookup``, and add the city that each serves."""
     return join_lookup(weather, lookup.select("station_id", "city_clean"), ["station_id"])

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from weathermart.functions.weather import rain_category, scale_tenths
 from weathermart.operators.changes import touched_by
 from weathermart.operators.joins import join_lookup
+from weathermart.operators.rows import COPIES, count_copies
 from weathermart.plans.sales import complete_rows
 from weathermart.plans.silver import CITY_DAY, MATCHED, with_match_outcome
 from weathermart.plans.weather import join_weather_city, with_obs_day
@@ -61,7 +62,7 @@ def join_sales_rain(
         is_sale = F.isnull("station_id")
         with cached(batch):
             sales_log.write_load(batch.where(is_sale).select(sales.columns), batch_id)
-            rain_log.write_load(batch.where(~is_sale).select(rain.columns), batch_id)
+            rain_log.write_load(count_copies(batch.where(~is_sale).select(rain.columns)), batch_id)
         new_sales, new_rain = sales_log.read([batch_id]), rain_log.read([batch_id])
         all_rain = touched_by(rain_log.read_before(batch_id + 1), new_sales, "capture_date")
         earlier_sales = touched_by(sales_log.read_before(batch_id), new_rain, "capture_date")
@@ -89,4 +90,9 @@ def _city_rain(observations: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def _pair(sales: DataFrame, rain: DataFrame) -> DataFrame:
-    return join_lookup(sales, rain, CITY_DAY).select(*_SALE_COLUMNS, *_RAIN_COLUMNS)
+    """Identical readings are joined as one counted row, and repeated only where a sale matches."""
+    return (
+        join_lookup(sales, rain, CITY_DAY)
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), COPIES)))
+        .select(*_SALE_COLUMNS, *_RAIN_COLUMNS)
+    )
