@@ -75,6 +75,12 @@ def test_ids_are_gapless_and_ordered_although_one_day_is_hot(spark, as_if_large)
     assert max(size for _, size in per_file) < len(rows) / 4
 
 
+def test_a_given_number_of_ranges_is_not_merged(spark):
+    numbered = assign_row_ids(spark.range(4000), ["id"], "key", "row_", start=0, ranges=4)
+    assert numbered.where("key != concat('row_', id)").isEmpty()
+    assert len(numbered.inputFiles()) == 4
+
+
 def test_running_sum_crosses_ranges(spark, as_if_large):
     groups = {"hot": range(900), "one": [4], "few": [3, 9, 27]}
     rows = [(name, value) for name, values in groups.items() for value in values]

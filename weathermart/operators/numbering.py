@@ -21,28 +21,43 @@ FIRST_ID = 101
 _POSITION_MASK = (1 << 33) - 1
 
 
-def number_rows(df: DataFrame, order_by: Sequence[str], name: str, start: int = 1) -> DataFrame:
+def number_rows(
+    df: DataFrame, order_by: Sequence[str], name: str, start: int = 1, ranges: int | None = None
+) -> DataFrame:
     """Add ``name``, a gapless number from ``start`` in sort order. The result is stored.
 
     ``order_by`` must tell all rows apart. That makes the numbers repeatable, and it lets a hot
     value of a leading column spread over many ranges.
+
+    Give the number of ``ranges`` for a large table. Otherwise Spark merges them by compressed size,
+    and the rows of a hot value, which compress best, end up together again.
     """
+    if ranges is None:
+        ordered = df.orderBy(*order_by)
+    else:
+        ordered = df.repartitionByRange(ranges, *order_by).sortWithinPartitions(*order_by)
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
-    placed = df.orderBy(*order_by).withColumns({"_range": F.spark_partition_id(), "_at": position})
-    ranges = materialize(placed, "numbered")
+    placed = ordered.withColumns({"_range": F.spark_partition_id(), "_at": position})
+    stored = materialize(placed, "numbered")
 
     # One count per shuffle partition, whatever the size of the table.
-    sizes = dict(ranges.groupBy("_range").count().collect())
+    sizes = dict(stored.groupBy("_range").count().collect())
     in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
     firsts = array_literal(accumulate(in_order, initial=start), "bigint")
-    return ranges.select(*df.columns, (firsts[F.col("_range")] + F.col("_at")).alias(name))
+    return stored.select(*df.columns, (firsts[F.col("_range")] + F.col("_at")).alias(name))
 
 
 def assign_row_ids(
-    df: DataFrame, order_by: Sequence[str], name: str, prefix: str, start: int = FIRST_ID
+    df: DataFrame,
+    order_by: Sequence[str],
+    name: str,
+    prefix: str,
+    start: int = FIRST_ID,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Add the key ``name``: ``prefix`` followed by the row's number from ``number_rows``."""
-    return number_rows(df, order_by, name, start).withColumn(name, prefixed_id(prefix, name))
+    numbered = number_rows(df, order_by, name, start, ranges)
+    return numbered.withColumn(name, prefixed_id(prefix, name))
 
 
 def assign_surrogate_keys(

@@ -1,4 +1,4 @@
-"""The size check that stands before every broadcast."""
+"""Choices of plan that depend on how large a table is."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,8 @@ DEFAULT_BROADCAST_BYTES = 128 << 20
 _SAFE_EXPANSION = 100
 # What Spark spends on each value of a row, and on each row of a hash table.
 _SLOT_BYTES, _ROW_BYTES = 8, 48
+# Less Parquet than this is not worth a sorting task of its own.
+_SMALLEST_RANGE_BYTES = 256 << 10
 
 
 def can_broadcast(table: DataFrame) -> bool:
@@ -26,6 +28,12 @@ def can_broadcast(table: DataFrame) -> bool:
     return stored * _SAFE_EXPANSION <= limit or _unpacked_bytes(table) <= limit
 
 
+def range_count(table: DataFrame) -> int:
+    """The ranges to sort a stored ``table`` in: one per shuffle partition, or fewer if small."""
+    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(partitions, 2 + _stored_bytes(table) // _SMALLEST_RANGE_BYTES)
+
+
 def _stored_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 

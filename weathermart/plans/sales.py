@@ -10,6 +10,7 @@ from weathermart.functions.money import derive_quantity
 from weathermart.functions.text import normalize_key
 from weathermart.operators.numbering import assign_row_ids
 from weathermart.operators.rows import COPIES, count_copies, distinct_without, drop_null_rows
+from weathermart.operators.sizing import range_count
 
 SALE_ID = "transc_id"
 SALE_ID_PREFIX = "transc_"
@@ -60,8 +61,8 @@ def clean_sales(retail: DataFrame) -> DataFrame:
 
 def numbered_rows(retail: DataFrame) -> DataFrame:
     """Each distinct complete row with its ``COPIES`` and ``transc_id``. The result is stored."""
-    counted = count_copies(drop_null_rows(retail))
-    return assign_row_ids(counted, sale_order(retail), SALE_ID, SALE_ID_PREFIX)
+    counted, order = count_copies(drop_null_rows(retail)), sale_order(retail)
+    return assign_row_ids(counted, order, SALE_ID, SALE_ID_PREFIX, ranges=range_count(retail))
 
 
 def as_sales(numbered: DataFrame) -> DataFrame:
