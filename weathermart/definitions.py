@@ -23,7 +23,8 @@ def sql_definition(name: str) -> str:
     """Return one statement that computes the result ``name`` from the raw tables."""
     steps: dict[str, str] = {}
     _add_with_inputs(name, steps)
-    clauses = ",\n".join(f"{step} AS (\n{body})" for step, body in steps.items())
+    # Left to reorder the steps, DuckDB pairs every sale with every station's weather of its day.
+    clauses = ",\n".join(f"{step} AS MATERIALIZED (\n{body})" for step, body in steps.items())
     return f"WITH {clauses}\nSELECT * FROM {name}"
 
 

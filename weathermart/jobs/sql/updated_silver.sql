@@ -1,9 +1,5 @@
 -- The snapshot's and the delivered sales, with the corrected weather of the snapshot's stations.
--- uses: append_delivered_sales, city_station_lookup, merge_weather_corrections
-SELECT s.* EXCLUDE file_name, w.* EXCLUDE obs_day
+-- uses: append_delivered_sales, corrected_city_weather
+SELECT s.* EXCLUDE file_name, w.* EXCLUDE (city_clean, obs_day)
 FROM append_delivered_sales AS s
-JOIN city_station_lookup AS l USING (city_clean)
-JOIN (
-    WITH weather_observations AS (SELECT * EXCLUDE origin FROM merge_weather_corrections)
-    SELECT * FROM (${daily_weather})
-) AS w ON w.station_id = l.station_id AND w.obs_day = s.capture_date
+JOIN corrected_city_weather AS w ON w.city_clean = s.city_clean AND w.obs_day = s.capture_date

@@ -1,9 +1,5 @@
 -- Each complete delivered row with each rain reading of its city and day.
--- uses: complete_deliveries, city_station_lookup, dated_observations
-SELECT file_name, line_no, city_clean, capture_date, price_gbp, o.station_id,
-       obs_value / 10 AS precipitation,
-       if(obs_value > 0, 'Rainy', 'Dry') AS rain_category
-FROM complete_deliveries
-JOIN city_station_lookup AS l USING (city_clean)
-JOIN dated_observations AS o ON o.station_id = l.station_id AND o.obs_day = capture_date
-WHERE element_code = 'PRCP' AND obs_value IS NOT NULL
+-- uses: complete_deliveries, city_rain_readings
+SELECT file_name, line_no, city_clean, capture_date, price_gbp,
+       station_id, precipitation, rain_category
+FROM complete_deliveries JOIN city_rain_readings USING (city_clean, capture_date)
