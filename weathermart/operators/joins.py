@@ -1,14 +1,18 @@
 """Join a large table with a lookup table, whatever their sizes and however hot a key is."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from weathermart.operators.sizing import can_broadcast
+from weathermart.functions import array_literal
+from weathermart.operators.sizing import can_broadcast, shuffle_partitions, stored_bytes
 
-_SAMPLE_SHARE = 0.01
-_SALTED_KEYS = 256
+# Keys are counted in about this much of a table, and in no less than this share of it.
+_SAMPLE_BYTES, _LEAST_SAMPLE_SHARE = 256 << 20, 0.01
+# A key that is counted less often may stand out by chance.
+_LEAST_HOT_COUNT = 32
 
 
 def join_lookup(
@@ -16,31 +20,53 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``rows`` with ``table``; ``how`` is inner, left, left_semi or left_anti.
 
-    A table within the broadcast limit is sent to every task, and ``rows`` stay where they are. A
-    larger one is joined by a shuffle in which the most frequent keys of ``rows`` are salted. Pass
-    ``table`` stored or cached, so that its size has been measured and is not a guess.
+    A table that is measured to be within the broadcast limit is sent to every task, and ``rows``
+    stay where they are. A larger one goes through ``join_salted``. Pass ``table`` stored or
+    cached, and join a stream batch by batch, so that both sides can be measured.
     """
     if can_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
     if rows.isStreaming:
-        # A stream cannot be sampled, and the size of its batches is bounded by its reader.
         return rows.join(table, list(on), how)
-    return _salted_join(rows, table, on, how)
+    return join_salted(rows, table, on, how)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Spread the rows of each hot key over all partitions, and copy its table rows to each.
+def join_salted(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join by a shuffle that splits each hot key of ``rows`` and copies its table rows to match.
 
-    The sample decides only where rows travel, never the result. The salt is the number of the
-    input partition, which splits identical rows too and stays the same when a task runs again.
+    The counts decide only where rows travel, never the result. They cost a pass over the key
+    columns, so pass ``rows`` as they come from storage. The salt is the number of the input
+    partition, which splits identical rows too and stays the same when a task runs again.
     """
-    types = dict(rows.dtypes)
-    key = F.xxhash64(*[F.col(name).try_cast(types[name]) for name in on])
-    counts = rows.select(key.alias("key")).sample(_SAMPLE_SHARE, seed=0).groupBy("key").count()
-    is_hot = key.isin([row.key for row in counts.orderBy(F.desc("count")).take(_SALTED_KEYS)])
-
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(is_hot, partitions).otherwise(1)
-    spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    hot = salts_of_hot_keys(rows, on)
+    if not hot:
+        return rows.join(table, list(on), how)
+    key = _key_hash(rows, on)
+    by_key = F.map_from_arrays(array_literal(hot, "bigint"), array_literal(hot.values(), "int"))
+    salts = F.when(key.isin(list(hot)), by_key[key]).otherwise(1)
+    spread = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id()), salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def salts_of_hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
+    """For the hash of each key with more than a partition's fair share, the shares that it fills.
+
+    There are fewer such keys than partitions, and fewer than two salts per partition in all.
+    """
+    partitions = shuffle_partitions(rows)
+    share = max(_LEAST_SAMPLE_SHARE, _SAMPLE_BYTES / max(_SAMPLE_BYTES, stored_bytes(rows)))
+    counts = rows.select(_key_hash(rows, on).alias("key")).sample(share, 0).groupBy("key").count()
+    seen = Observation()
+    largest = counts.observe(seen, F.sum("count").alias("rows")).orderBy(F.desc("count"))
+    frequent = {key: n for key, n in largest.take(partitions) if n >= _LEAST_HOT_COUNT}
+    if not frequent:
+        return {}
+    fair = seen.get["rows"] / partitions
+    return {key: math.ceil(n / fair) for key, n in frequent.items() if n > fair}
+
+
+def _key_hash(rows: DataFrame, on: Sequence[str]) -> Column:
+    return F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in on])

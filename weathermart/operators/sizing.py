@@ -1,14 +1,13 @@
 """Choices of plan that depend on how large a table is."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # The session setting that holds the size in memory, in bytes, up to which a table is broadcast.
 BROADCAST_SETTING = "spark.weathermart.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 << 20
 
-# Files this many times smaller than the limit are not worth a job to measure them.
-_SAFE_EXPANSION = 100
 # What Spark spends on each value of a row, and on each row of a hash table.
 _SLOT_BYTES, _ROW_BYTES = 8, 48
 # Less Parquet than this is not worth a sorting task of its own.
@@ -16,30 +15,46 @@ _SMALLEST_RANGE_BYTES = 256 << 10
 
 
 def can_broadcast(table: DataFrame) -> bool:
-    """Whether a stored or cached ``table`` of flat, distinct rows is within the broadcast limit.
+    """Whether a stored or cached ``table`` is within the broadcast limit.
 
-    Its size on disk settles the clear cases. Between them the rows are measured, because a long
-    text that repeats takes almost no room in Parquet and its full length in memory.
+    Its size on disk can only rule it out. Otherwise the rows are measured, because a long text
+    that repeats takes almost no room in Parquet and its full length in memory.
     """
     limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    stored = _stored_bytes(table)
-    if stored > limit:
-        return False
-    return stored * _SAFE_EXPANSION <= limit or _unpacked_bytes(table) <= limit
+    return stored_bytes(table) <= limit and _unpacked_bytes(table) <= limit
 
 
 def range_count(table: DataFrame) -> int:
     """The ranges to sort a stored ``table`` in: one per shuffle partition, or fewer if small."""
-    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(partitions, 2 + _stored_bytes(table) // _SMALLEST_RANGE_BYTES)
+    return min(shuffle_partitions(table), 2 + stored_bytes(table) // _SMALLEST_RANGE_BYTES)
 
 
-def _stored_bytes(table: DataFrame) -> int:
+def shuffle_partitions(table: DataFrame) -> int:
+    """The partitions that a shuffle of ``table`` starts with."""
+    return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def stored_bytes(table: DataFrame) -> int:
+    """The size of a stored table on disk; for any other, Spark's estimate."""
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def _unpacked_bytes(table: DataFrame) -> int:
-    texts = [name for name, kind in table.dtypes if kind in ("string", "binary")]
-    fixed = F.lit(_ROW_BYTES + _SLOT_BYTES * len(table.columns))
-    row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed)
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+    values = (_value_bytes(table[at], field.dataType) for at, field in enumerate(table.schema))
+    return table.agg(F.sum(sum(values, F.lit(_ROW_BYTES)))).collect()[0][0] or 0
+
+
+def _value_bytes(value: Column, kind: T.DataType) -> Column:
+    slot = F.lit(_SLOT_BYTES).cast("bigint")
+    match kind:
+        case T.StringType() | T.BinaryType():
+            return slot + F.zeroifnull(F.octet_length(value))
+        case T.StructType():
+            return sum((_value_bytes(value[field.name], field.dataType) for field in kind), slot)
+        case T.ArrayType(elementType=element):
+            items = F.aggregate(value, slot, lambda size, item: size + _value_bytes(item, element))
+            return slot + F.zeroifnull(items)
+        case T.MapType():
+            keys = _value_bytes(F.map_keys(value), T.ArrayType(kind.keyType))
+            return keys + _value_bytes(F.map_values(value), T.ArrayType(kind.valueType))
+    return slot
