@@ -5,17 +5,19 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame
 
 from weathermart.catalog import named_queries
 from weathermart.definitions import sql_definition
 from weathermart.operators.sizing import BROADCAST_SETTING
-from weathermart.sources.tables import TABLE_SCHEMAS
 
 QUERIES = named_queries()
 
@@ -61,8 +63,8 @@ def run_queries(
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a DuckDB statement over the raw tables in ``data_dir``."""
     with duckdb.connect() as connection:
-        for table in TABLE_SCHEMAS:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return connection.sql(statement).to_arrow_table()
 
 
@@ -105,6 +107,26 @@ def plan_of(df: DataFrame) -> str:
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """Collect the plan of every table that is written or returned meanwhile."""
+    plans: list[str] = []
+
+    def recording(action, table_of):
+        def record(target, *args, **kwargs):
+            plans.append(plan_of(table_of(target)))
+            return action(target, *args, **kwargs)
+
+        return record
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "toArrow", recording(DataFrame.toArrow, lambda df: df))
+        for method in ("parquet", "save"):
+            write = recording(getattr(DataFrameWriter, method), lambda writer: writer._df)
+            patch.setattr(DataFrameWriter, method, write)
+        yield plans
+
+
 def great_circle_km(lat1: float, lon1: float, lat2: float, lon2: float) -> float:
     """The distance between two points, from the chord between their unit vectors."""
 

@@ -4,8 +4,6 @@ from collections.abc import Callable
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrameWriter
-from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.support import (
     AS_IF_LARGE,
@@ -14,6 +12,7 @@ from tests.support import (
     configured,
     defined,
     plan_of,
+    recorded_plans,
     run_queries,
 )
 from weathermart.definitions import has_sql_definition
@@ -23,12 +22,12 @@ UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEva
 
 @pytest.fixture(scope="module")
 def run_selected(request, spark) -> Callable:
-    """Run in one go the queries of all selected tests that use a given fixture."""
+    """Run in one go the queries of all selected tests that use a fixture; if none, all."""
 
     def run(fixture: str, data_dir: str) -> Callable[[str], pa.Table]:
         tests = [item for item in request.session.items if fixture in item.fixturenames]
         names = [test.callspec.params["name"] for test in tests if hasattr(test, "callspec")]
-        runs = run_queries(spark, [(name, data_dir) for name in names])
+        runs = run_queries(spark, [(name, data_dir) for name in names or QUERIES])
         return lambda name: runs[name, data_dir].result()
 
     return run
@@ -42,20 +41,10 @@ def executed_plans() -> list[str]:
 @pytest.fixture(scope="module")
 def on_awkward(run_selected, awkward_dir, executed_plans):
     """Also records the plan of every table that is written or returned."""
-
-    def recording(action, table_of):
-        def record(target, *args, **kwargs):
-            executed_plans.append(plan_of(table_of(target)))
-            return action(target, *args, **kwargs)
-
-        return record
-
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(DataFrame, "toArrow", recording(DataFrame.toArrow, lambda df: df))
-        for method in ("parquet", "save"):
-            write = recording(getattr(DataFrameWriter, method), lambda writer: writer._df)
-            patch.setattr(DataFrameWriter, method, write)
-        return run_selected("on_awkward", awkward_dir)
+    with recorded_plans() as plans:
+        results = run_selected("on_awkward", awkward_dir)
+    executed_plans += plans
+    return results
 
 
 @pytest.fixture(scope="module")
@@ -78,6 +67,7 @@ def test_query_on_awkward_rows(on_awkward, awkward_dir, name):
 
 
 def test_no_plan_pairs_all_rows_or_calls_python_per_row(on_awkward, executed_plans):
+    assert executed_plans
     for plan in executed_plans:
         assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan], plan
 
