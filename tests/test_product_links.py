@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward import station_line, write_tables
 from tests.support import QUERIES, run_queries
@@ -28,6 +29,15 @@ PRODUCTS = [
     ["Acme Smooth Tea"],
     ["Acme Smoky Tea"],
     ["Acme Smo. Tea"],
+    ["Acme Yogurt - strawberry, peach, cherry 500g"],
+    ["Acme Yogurt - vanilla, toffee, lemon 1kg"],
+    ["Acme Ice 1l"],
+    ["Acme Ice 1l - mint, lime, pear", "ACME ICE 1L - MINT, LIME, PEAR"],
+    ["Acme Ice 1l - rum, nut, fig"],
+    ["Acme Classic Garden Peas 500g", "Acme Clas. Gard. Peas 500g", "Acme C. Garden P. 500g."],
+    ["Acme Decaffeinated Tea", "Acme Decaffein. Tea", "Acme Tea Decaf."],
+    ["Acme Milk Chocolate 200g", "Acme Milk Choc. 200g"],
+    ["Acme Chocolate Milk 200g", "Acme Choc. Milk 200g"],
     [""],
     ["???"],
 ]
@@ -36,7 +46,10 @@ PRODUCTS = [
 def test_spellings_are_linked_and_lookalikes_kept_apart(spark):
     rows = [(f"chain {n}", name) for names in PRODUCTS for n, name in enumerate(names)]
     rows += [("chain 0", names[0]) for names in PRODUCTS] + [(None, "x"), ("chain 0", None)]
-    links = link_products(spark.createDataFrame(rows, ["supermarket_name", "product_name"]))
+    retail = spark.createDataFrame(rows, ["supermarket_name", "product_name"])
+    # One chain shelves its peas and its crème with the drinks, and they still link.
+    category = F.expr("if(product_name RLIKE 'Milk 200g|PEAS|Creme', 'drinks', 'food')")
+    links = link_products(retail.withColumn("category_name", category))
     assert sorted(map(tuple, links.collect())) == sorted(
         (f"chain {n}", name, names[0], len(names), len(names))
         for names in PRODUCTS

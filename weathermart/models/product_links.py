@@ -1,44 +1,22 @@
 """Link the spellings under which different supermarkets list one product.
 
 Two names are one product when they hold the same words, whatever the case, accents, punctuation,
-word order, way of writing the pack size, or appended sales copy. A name with an abbreviation joins
-the one full name that it can stand for. Near-spellings are left apart on purpose: peas are not
-pears, and brands often differ by one letter. All steps are equi-joins and no pair is compared.
+way of writing the pack size, or appended advertising. If the order of the words differs, they must
+also share a category: milk chocolate is not chocolate milk. A name with abbreviations joins the one
+product that it can stand for. Near-spellings are left apart on purpose: peas are not pears, and
+brands often differ by one letter. All steps are equi-joins.
 """
 
-import unicodedata
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weathermart.models.product_names import bag_of, parse_names
+from weathermart.operators.components import component_roots, with_root
 from weathermart.operators.joins import join_lookup
 from weathermart.operators.ranking import top_per_group
+from weathermart.operators.skew import with_group_min
 from weathermart.sources.scratch import materialize
 
-# Units of a pack size, each with its base unit and how many of those it holds.
-SIZE_UNITS = {
-    "g": ("g", 1),
-    "kg": ("g", 1000),
-    "ml": ("ml", 1),
-    "cl": ("ml", 10),
-    "l": ("ml", 1000),
-    "m": ("m", 1),
-    "pk": ("pk", 1),
-    "pack": ("pk", 1),
-}
-
-_SIZE = rf"\b(\d{{1,9}}(?:\.\d{{1,3}})?)\s*({'|'.join(SIZE_UNITS)})\b"
-# A dash followed by a list of three or more phrases. A single one may name a flavour, and stays.
-_SALES_COPY = r"(?s)\s[-–—]\s[^,]*,[^,]*,.*"
-_SHORTEST_STEM, _LONGEST_STEM = 2, 8
-_ABBREVIATION = rf"(?<![\p{{L}}\p{{N}}])(\p{{L}}{{{_SHORTEST_STEM},{_LONGEST_STEM}}}) ?\.(?=\s)"
-_ACCENTED = "".join(
-    letter
-    for letter in map(chr, range(0xE0, 0x180))
-    if letter.islower() and len(unicodedata.normalize("NFD", letter)) > 1
-)
-_UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
-
 
 def link_products(retail: DataFrame) -> DataFrame:
     """One row per supermarket and product name, with the product that the name stands for.
@@ -47,13 +25,18 @@ def link_products(retail: DataFrame) -> DataFrame:
     linked to it, and ``chains`` the number of supermarkets that list it.
     """
     named = retail.where(F.isnotnull("supermarket_name") & F.isnotnull("product_name"))
-    listings = materialize(named.groupBy("supermarket_name", "product_name").count(), "listings")
-    names = materialize(_parse(listings.groupBy("product_name").agg(F.sum("count").alias("uses"))))
+    listings = named.groupBy("supermarket_name", "product_name", "category_name").count()
+    listings = materialize(listings, "listings")
+    names = listings.groupBy("product_name").agg(
+        F.sum("count").alias("uses"), F.collect_set("category_name").alias("categories")
+    )
+    names = _with_product(parse_names(names))
 
-    linked = names.join(_expansions(names), ["stem", "rest"], "left").select(
-        "product_name", "uses", F.coalesce("expanded", "signature").alias("product")
+    linked = names.join(_expansions(names), "product", "left").select(
+        "product_name", "uses", F.coalesce("expanded", "product").alias("product")
     )
-    members = materialize(listings.join(linked, "product_name"), "members")
+    members = listings.select("supermarket_name", "product_name").distinct()
+    members = materialize(members.join(linked, "product_name"), "members")
     most_used = F.min(F.struct(-F.col("uses"), "product_name"))["product_name"]
     products = members.groupBy("product").agg(
         most_used.alias("matched_name"),
@@ -73,65 +56,70 @@ def with_matched_names(sales: DataFrame, links: DataFrame) -> DataFrame:
     return renamed.withColumn("product_name", F.col("matched_name")).select(sales.columns)
 
 
-def _parse(names: DataFrame) -> DataFrame:
-    """Add each name's ``words`` and ``signature``, and any abbreviation's ``stem`` and ``rest``.
-
-    The signature is the XOR of the words' hashes. It ignores their order, and a word is taken out
-    of it by one more XOR: ``rest`` is the signature without the stem.
-    """
-    plain = F.translate(F.lower("product_name"), _ACCENTED, _UNACCENTED)
-    text = F.col("text")
-    other_words = F.regexp_extract_all(
-        F.regexp_replace(text, _SIZE, " "), F.lit(r"\d+\.\d+|[\p{L}\p{N}]+"), 0
-    )
-    sizes = F.transform(F.regexp_extract_all(text, F.lit(_SIZE), 0), _in_base_unit)
-
+def _with_product(names: DataFrame) -> DataFrame:
+    """Add the key ``product``, shared by the same words in one order or in one category."""
     # A name without any word has nothing in common with another, so it is its own product.
-    seed = F.when(F.size("words") == 0, F.xxhash64("product_name")).otherwise(0)
-    signature = F.aggregate("words", seed, lambda so_far, word: so_far.bitwiseXOR(F.xxhash64(word)))
-    return (
-        names.withColumn("text", F.regexp_replace(plain, f"['’]|{_SALES_COPY}", ""))
-        .withColumn("words", F.array_distinct(F.concat(other_words, sizes)))
-        .withColumn("signature", signature)
-        .withColumn("stem", F.regexp_extract(text, _ABBREVIATION, 1))
-        .withColumn("rest", F.expr("signature ^ xxhash64(stem)"))
-        .drop("text")
-    )
-
-
-def _in_base_unit(size: Column) -> Column:
-    """Spell a pack size one way: ``0.5 kg`` and ``500g`` both become ``500.000g``."""
-    amount, unit = (F.regexp_extract(size, _SIZE, group) for group in (1, 2))
-    position = F.array_position(F.lit(list(SIZE_UNITS)), unit).cast("int")
-    base, multiple = (F.element_at(F.lit(list(c)), position) for c in zip(*SIZE_UNITS.values()))
-    return F.concat((amount.cast("decimal(12, 3)") * multiple).cast("string"), base)
+    wordless = F.when(F.size("words") == 0, F.col("product_name"))
+    keyed = names.withColumn("product", F.xxhash64("words", wordless))
+    shelved = keyed.where(F.size("words") > 0).withColumn("category", F.explode("categories"))
+    shelf = F.xxhash64(bag_of(F.col("words")), "category").alias("shelf")
+    links = with_group_min(shelved.select("product", shelf), "shelf", "product", "first")
+    return materialize(with_root(keyed, "product", component_roots(links.drop("shelf"))), "names")
 
 
 def _expansions(names: DataFrame) -> DataFrame:
-    """Per ``stem`` and ``rest``, the signature of the one full name that shortens to them.
+    """Per abbreviated ``product``, the one fully spelt product that fits it, as ``expanded``.
 
-    An abbreviation stands for one word or, failing that, for two, as "Twin." does for
-    "Twin Pack". Where several full names would fit, there is no row.
+    Each abbreviation stands for a word of any length. Failing that, one of them may also stand for
+    the next word, as "Twin." does for "Twin Pack". Where several products fit, there is no row.
+
+    Abbreviating keeps the initials of a name, so candidates are found by those together with the
+    longest word that was written out.
     """
-    full_names = names.where("stem = ''")
-    words = full_names.selectExpr("signature", "words", "posexplode(words) AS (i, word)")
-    without_word = "signature ^ xxhash64(word)"
-    shortened = (
-        words.selectExpr("signature", "word", "get(words, i + 1) AS following")
-        .selectExpr("*", "explode(sequence(1, if(following IS NULL, 1, 2))) AS span")
-        .selectExpr("*", f"explode(sequence({_SHORTEST_STEM}, {_LONGEST_STEM})) AS letters")
-        .where("letters <= length(word)")
-        .selectExpr(
-            "left(word, letters) AS stem",
-            f"{without_word} ^ if(span = 2, xxhash64(following), 0) AS rest",
-            "span",
-            "signature",
+    words, stems = F.col("words"), F.col("stems")
+    written_out = F.array_except(words, stems)
+    longest = F.array_max(F.transform(written_out, lambda word: F.struct(F.length(word), word)))
+    short = names.where(F.size(stems) > 0).select(
+        "product",
+        "stems",
+        written_out.alias("written_out"),
+        _initials(words).alias("order"),
+        F.col("categories").alias("wanted"),
+        bag_of(_initials(words)).alias("initials"),
+        F.coalesce(longest.cast("struct<n: int, word: string>")["word"], F.lit("")).alias("anchor"),
+    )
+
+    # The word at ``gone``, counted from 0, is the one that an abbreviation swallowed; 0 is none.
+    gone = F.col("gone")
+    rest = F.filter(words, lambda _, at: (at != gone) | (gone == 0))
+    full = (
+        names.where((F.size(stems) == 0) & (F.size(words) > 0))
+        .withColumn("gone", F.explode(F.sequence(F.lit(0), F.size(words) - 1)))
+        .select(
+            F.col("product").alias("expanded"),
+            "categories",
+            F.get(words, gone - 1).alias("swallowing"),
+            rest.alias("rest"),
+            bag_of(_initials(rest)).alias("initials"),
         )
+        .join(short.select("initials").distinct(), "initials")
+        .withColumn("anchor", F.explode(F.array_append("rest", "")))
     )
+
+    left = F.array_except("rest", "written_out")
     fits = (
-        shortened.join(names.where("stem != ''"), ["stem", "rest"], "left_semi")
-        .groupBy("stem", "rest", "span")
-        .agg(F.min("signature").alias("expanded"), F.max("signature").alias("rival"))
+        short.join(full, ["initials", "anchor"])
+        .where(F.size(left) == F.size(stems))
+        .where(F.forall(left, lambda word: F.exists(stems, lambda stem: word.startswith(stem))))
+        .where(F.forall(stems, lambda stem: F.exists(left, lambda word: word.startswith(stem))))
+        .where(F.isnull("swallowing") | F.array_contains(left, F.col("swallowing")))
+        .where((_initials("rest") == F.col("order")) | F.arrays_overlap("wanted", "categories"))
+        .groupBy("product", F.isnotnull("swallowing").alias("second_best"))
+        .agg(F.min("expanded").alias("expanded"), F.max("expanded").alias("rival"))
     )
-    best = top_per_group(fits, ["stem", "rest"], ["span"])
-    return best.where("expanded = rival").select("stem", "rest", "expanded")
+    best = top_per_group(fits, ["product"], ["second_best"])
+    return best.where("expanded = rival").select("product", "expanded")
+
+
+def _initials(words: Column | str) -> Column:
+    return F.transform(words, lambda word: F.left(word, F.lit(1)))
