@@ -1,26 +1,37 @@
 """Weather for the sales that the daily match loses."""
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weathermart.operators.joins import join_lookup
 from weathermart.operators.ranking import top_per_group
+from weathermart.operators.rows import union_all
 from weathermart.operators.similarity import EDIT_DISTANCE, closest_spelling
-from weathermart.plans.neighbours import nearest_stations, neighbour_weather, reporting_stations
+from weathermart.plans.neighbours import nearest_stations, reporting_stations
 from weathermart.plans.sales import SALE_ID
 from weathermart.plans.silver import CITY_DAY, WeatherMatch
-from weathermart.plans.weather import WEATHER_COLUMNS
+from weathermart.plans.weather import daily_weather
 from weathermart.sources.scratch import materialize
 
-_FOUND = ["station_rank", "station_id", *WEATHER_COLUMNS]
+# The columns that come from one station together. The first says whether it measured them.
+_MEASURES = {
+    "temp": ["avg_temp", "max_temp", "min_temp", "temp_category"],
+    "rain": ["precipitation", "rain_category"],
+}
+_NEED = ["town", "capture_date", "measure"]
+# Each search looks at this many times the neighbours of the one before.
+_WIDENING = 8
 
 
-def recover_lost_sales(match: WeatherMatch, max_edits: int = 2, k: int = 5) -> DataFrame:
+def recover_lost_sales(match: WeatherMatch, max_edits: int = 2) -> DataFrame:
     """One row per numbered sale that silver lacks, with the best weather that can be found for it.
 
     A misspelt city becomes the ``town`` with sales whose name is closest, within ``max_edits``.
-    The weather is that of the town's chosen station, as ``station_rank`` 0, or else that of the
-    nearest of its ``k`` neighbours that reports on the day. What cannot be found is null.
+    Temperature and rain each come from the town's chosen station, as rank 0, if that measured them
+    on the day, or else from the nearest station that did, however far. The station and its rank
+    are given for both. What no eligible station measured is null, and so is its label.
     """
     covered = match.city_weather.select("city_clean", F.col("obs_day").alias("capture_date"))
     lost = join_lookup(match.sales.select(SALE_ID, *CITY_DAY), covered, CITY_DAY, "left_anti")
@@ -28,19 +39,54 @@ def recover_lost_sales(match: WeatherMatch, max_edits: int = 2, k: int = 5) -> D
     days = materialize(lost.select(CITY_DAY).distinct(), "lost_days")
     names = match.active_towns.select(F.col("city_clean").alias("town"))
     towns = closest_spelling(days.select("city_clean").distinct(), names, max_edits)
-    weather = _best_weather(match, k)
-    remedies = days.join(towns, "city_clean").join(weather, ["town", "capture_date"], "left")
-    return join_lookup(lost, materialize(remedies, "remedies"), CITY_DAY, "left").select(
-        SALE_ID, *CITY_DAY, "town", EDIT_DISTANCE, *_FOUND
-    )
-
-
-def _best_weather(match: WeatherMatch, k: int) -> DataFrame:
-    """Per ``town`` and ``capture_date``, the weather of the best station that reports."""
-    reporting = reporting_stations(match.stations, match.readings)
-    neighbours = nearest_stations(match.towns, reporting, k)
-    columns = ["city_clean", "obs_day", *_FOUND]
-    chosen = match.city_weather.withColumn("station_rank", F.lit(0)).select(columns)
-    nearby = neighbour_weather(neighbours, match.readings, match.rules).select(columns)
-    best = top_per_group(chosen.union(nearby), ["city_clean", "obs_day"], ["station_rank"])
-    return best.withColumnsRenamed({"city_clean": "town", "obs_day": "capture_date"})
+    remedies = materialize(days.join(towns, "city_clean"), "town_days")
+
+    found = _nearest_measurements(match, remedies.select("town", "capture_date").distinct())
+    columns = ["town", EDIT_DISTANCE]
+    for measure, values in _MEASURES.items():
+        source = {name: f"{measure}_{name}" for name in ("station_rank", "station_id")}
+        weather = found.where(F.col("measure") == measure).withColumnsRenamed(source)
+        weather = weather.select("town", "capture_date", *source.values(), *values)
+        remedies = remedies.join(weather, ["town", "capture_date"], "left")
+        columns += [*source.values(), *values]
+    recovered = join_lookup(lost, materialize(remedies, "remedies"), CITY_DAY, "left")
+    return recovered.select(SALE_ID, *CITY_DAY, *columns)
+
+
+def _nearest_measurements(match: WeatherMatch, town_days: DataFrame) -> DataFrame:
+    """For each town, day and measure, the weather of the best station that has it.
+
+    The search widens for those still open. Only what some station has measured is searched for, so
+    it ends at the latest when it takes in every station.
+    """
+    stations = reporting_stations(match.stations, match.readings)
+    measured = _measurements(match, stations)
+    located = match.towns.withColumn("town", F.col("city_clean"))
+    available = measured.select("capture_date", "measure").distinct()
+    needs = town_days.join(located, "town", "left_semi").join(available, "capture_date")
+    chosen = match.lookup.select("city_clean", F.lit(0).alias("station_rank"), "station_id")
+
+    found, k = [], _WIDENING
+    while not found or not needs.isEmpty():
+        neighbours = nearest_stations(located.join(needs, "town", "left_semi"), stations, k)
+        ranked = chosen.union(neighbours.select(chosen.columns))
+        offers = needs.join(ranked.withColumnRenamed("city_clean", "town"), "town")
+        offers = offers.join(measured, ["station_id", "capture_date", "measure"])
+        found.append(materialize(top_per_group(offers, _NEED, ["station_rank"]), "found"))
+        needs = materialize(needs.join(found[-1], _NEED, "left_anti"), "still_open")
+        k *= _WIDENING
+    return union_all(found)
+
+
+def _measurements(match: WeatherMatch, stations: DataFrame) -> DataFrame:
+    """The daily weather of ``stations``, once for each ``measure`` that was really taken."""
+
+    def if_taken(measure: str) -> Column:
+        return F.when(F.isnotnull(_MEASURES[measure][0]), measure)
+
+    ids = stations.select("station_id")
+    readings = join_lookup(match.readings, ids, ["station_id"], "left_semi")
+    weather = daily_weather(readings, replace(match.rules, missing_precipitation=None))
+    taken = F.explode(F.array_compact(F.array(*map(if_taken, _MEASURES))))
+    dated = weather.withColumnRenamed("obs_day", "capture_date")
+    return materialize(dated.withColumn("measure", taken), "measurements")

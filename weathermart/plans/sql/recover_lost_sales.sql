@@ -1,6 +1,6 @@
--- The sales without weather, each with its closest town name and that town's best weather.
+-- The sales without weather, each with its closest town name and that town's best measurements.
 -- uses: clean_sales, sales_weather, join_active_cities, stray_city_distances
--- uses: city_daily_weather, city_nearest_stations, daily_weather
+-- uses: city_station_lookup, city_station_distances, daily_weather, scale_tenths
 WITH towns AS (
     SELECT DISTINCT city_clean, city_clean AS town, 0 AS edit_distance FROM join_active_cities
     UNION ALL
@@ -8,16 +8,32 @@ WITH towns AS (
     FROM stray_city_distances
     WHERE edits <= 2 AND name IN (SELECT city_clean FROM join_active_cities)
     QUALIFY row_number() OVER (PARTITION BY city_clean ORDER BY edits, name) = 1
-), offers AS (
-    SELECT 0 AS station_rank, * FROM city_daily_weather
-    UNION ALL BY NAME
-    SELECT city_clean, station_rank, daily_weather.*
-    FROM city_nearest_stations JOIN daily_weather USING (station_id)
+), ranked AS (
+    SELECT city_clean AS town, 0 AS station_rank, station_id FROM city_station_lookup
+    UNION ALL
+    SELECT city_clean,
+           row_number() OVER (PARTITION BY city_clean ORDER BY distance_km, station_id)::INT,
+           station_id
+    FROM city_station_distances
+), temperatures AS (
+    SELECT town, obs_day AS capture_date, station_rank AS temp_station_rank,
+           station_id AS temp_station_id, avg_temp, max_temp, min_temp, temp_category
+    FROM ranked JOIN daily_weather USING (station_id)
+    WHERE avg_temp IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY town, obs_day ORDER BY station_rank) = 1
+), rain AS (
+    SELECT town, obs_day AS capture_date, station_rank AS rain_station_rank,
+           station_id AS rain_station_id, precipitation,
+           if(precipitation > 0, 'Rainy', 'Dry') AS rain_category
+    FROM ranked JOIN scale_tenths USING (station_id)
+    WHERE precipitation IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY town, obs_day ORDER BY station_rank) = 1
+)
+SELECT *
+FROM (
+    SELECT transc_id, city_clean, capture_date
+    FROM clean_sales ANTI JOIN sales_weather USING (transc_id)
 )
-SELECT transc_id, s.city_clean, capture_date, town, edit_distance, station_rank, station_id,
-       avg_temp, max_temp, min_temp, precipitation, temp_category, rain_category
-FROM clean_sales AS s
 LEFT JOIN towns USING (city_clean)
-LEFT JOIN offers ON offers.city_clean = town AND obs_day = capture_date
-WHERE transc_id NOT IN (SELECT transc_id FROM sales_weather)
-QUALIFY row_number() OVER (PARTITION BY transc_id ORDER BY station_rank) = 1
+LEFT JOIN temperatures USING (town, capture_date)
+LEFT JOIN rain USING (town, capture_date)
