@@ -8,7 +8,7 @@ WITH points AS (
 )
 SELECT category_name,
        count(*) AS station_days,
-       CASE WHEN count(DISTINCT avg_temp) > 1 AND count(DISTINCT revenue) > 1
+       CASE WHEN count(DISTINCT avg_temp) > 1 AND max(revenue) - min(revenue) > 1e-9
             THEN corr(avg_temp, revenue) END AS correlation
 FROM points
 GROUP BY category_name

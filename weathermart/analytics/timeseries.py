@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from weathermart.operators.joins import join_lookup
 from weathermart.plans.silver import CITY_DAY
+from weathermart.sources.scratch import materialize
 
 
 def weather_spells(city_days: DataFrame, city_weather: DataFrame) -> DataFrame:
@@ -101,4 +103,4 @@ def _pairs_reaching(cities: DataFrame, dates: DataFrame, product: float) -> Data
     lowest = size_class(product / F.col("city_sales"))
     asking = cities.withColumn("size_class", F.explode(F.sequence(lowest, F.lit(64))))
     classed = dates.withColumn("size_class", size_class(F.col("date_sales")))
-    return asking.join(classed, "size_class").drop("size_class")
+    return join_lookup(asking, materialize(classed, "dates"), ["size_class"]).drop("size_class")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weathermart.functions.dates import day_name, weekend_flag
-from weathermart.functions.stats import pearson
+from weathermart.functions.stats import pearson, sums_vary
 from weathermart.plans.sales import summed_totals
 from weathermart.plans.silver import CITY_DAY
 
@@ -23,13 +23,11 @@ def rain_effect(category_days: DataFrame) -> DataFrame:
 
 def temperature_correlation(category_days: DataFrame) -> DataFrame:
     """Per category, the correlation of a station-day's revenue with its mean temperature."""
+    correlation = F.when(sums_vary("revenue", "transactions"), pearson("avg_temp", "revenue"))
     return (
         category_days.where(F.isnotnull("avg_temp"))
         .groupBy("category_name")
-        .agg(
-            F.count("*").alias("station_days"),
-            pearson("avg_temp", "revenue").alias("correlation"),
-        )
+        .agg(F.count("*").alias("station_days"), correlation.alias("correlation"))
     )
 
 

@@ -1,12 +1,15 @@
 """Numeric helpers and aggregates that give null where Spark's own would raise."""
 
 import math
+import sys
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from weathermart.functions import ColumnOrName, as_column
 
+_LEAST_MAGNITUDE = 1e4
+
 
 def is_finite(value: ColumnOrName) -> Column:
     """True for ordinary numbers. Spark orders NaN above infinity, so NaN fails too."""
@@ -15,10 +18,20 @@ def is_finite(value: ColumnOrName) -> Column:
 
 
 def varies(value: ColumnOrName) -> Column:
-    """Aggregate: whether the group holds two different values, free of floating-point noise."""
+    """Aggregate: whether the group holds two different values, compared exactly."""
     return F.min(value) < F.max(value)
 
 
+def sums_vary(total: ColumnOrName, terms: ColumnOrName) -> Column:
+    """Aggregate: whether sums of so many ``terms`` differ by more than their rounding can explain.
+
+    A floating-point sum depends on the order of its terms, by up to one unit in the last place for
+    each. The floor covers sums in which terms of ordinary size cancel.
+    """
+    rounding = F.max(as_column(terms) * F.greatest(F.abs(total), F.lit(_LEAST_MAGNITUDE)))
+    return F.max(total) - F.min(total) > 2 * sys.float_info.epsilon * rounding
+
+
 def pearson(x: ColumnOrName, y: ColumnOrName) -> Column:
     """Aggregate: the correlation of two filled columns; null when either is constant."""
     ratio = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
