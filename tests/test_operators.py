@@ -12,7 +12,7 @@ from tests.support import configured, plan_of, rows_of
 from weathermart.operators import profiling
 from weathermart.operators.changes import rows_not_in, touched_by
 from weathermart.operators.components import component_roots
-from weathermart.operators.joins import join_lookup
+from weathermart.operators.joins import join_lookup, salts_of_hot_keys
 from weathermart.operators.numbering import assign_row_ids, next_id_number, running_sum
 from weathermart.operators.rows import distinct_without, drop_null_rows
 from weathermart.operators.sampling import stratified_sample
@@ -48,6 +48,18 @@ def test_a_table_that_is_small_only_on_disk_is_not_broadcast(spark):
         assert not can_broadcast(table)
 
 
+@pytest.mark.parametrize("value", ["name", "array(named_struct('a', name))", "map(1, name)"])
+def test_text_that_unpacks_over_a_hundredfold_is_measured(spark, value):
+    names = spark.range(140_000).selectExpr("int(id) AS id", "repeat('x', 2000) AS name")
+    assert not can_broadcast(materialize(names.selectExpr("id", f"{value} AS value")))
+
+
+def test_only_keys_above_a_fair_share_are_salted_and_in_proportion(spark, hot_rows):
+    assert salts_of_hot_keys(spark.range(50_000), ["id"]) == {}
+    assert salts_of_hot_keys(spark.range(50_000).selectExpr("id % 100 AS id"), ["id"]) == {}
+    assert list(salts_of_hot_keys(hot_rows, ["key"]).values()) == [11]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_gives_the_rows_of_a_plain_join(hot_rows, lookup, as_if_large, how):
     salted = join_lookup(hot_rows, lookup, ["key"], how)

@@ -13,6 +13,8 @@ from weathermart.operators.sizing import can_broadcast, shuffle_partitions, stor
 _SAMPLE_BYTES, _LEAST_SAMPLE_SHARE = 256 << 20, 0.01
 # A key that is counted less often may stand out by chance.
 _LEAST_HOT_COUNT = 32
+# Salts are hashed to partitions, where several may meet, so each carries only part of a share.
+_SALTS_PER_SHARE = 4
 
 
 def join_lookup(
@@ -26,8 +28,6 @@ def join_lookup(
     """
     if can_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    if rows.isStreaming:
-        return rows.join(table, list(on), how)
     return join_salted(rows, table, on, how)
 
 
@@ -46,15 +46,15 @@ def join_salted(
     key = _key_hash(rows, on)
     by_key = F.map_from_arrays(array_literal(hot, "bigint"), array_literal(hot.values(), "int"))
     salts = F.when(key.isin(list(hot)), by_key[key]).otherwise(1)
-    spread = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id()), salts))
+    spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
 def salts_of_hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
-    """For the hash of each key with more than a partition's fair share, the shares that it fills.
+    """For the hash of each key with more than a partition's fair share, salts in proportion.
 
-    There are fewer such keys than partitions, and fewer than two salts per partition in all.
+    There are fewer such keys than partitions, and only a few salts per partition in all.
     """
     partitions = shuffle_partitions(rows)
     share = max(_LEAST_SAMPLE_SHARE, _SAMPLE_BYTES / max(_SAMPLE_BYTES, stored_bytes(rows)))
@@ -65,7 +65,7 @@ def salts_of_hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     if not frequent:
         return {}
     fair = seen.get["rows"] / partitions
-    return {key: math.ceil(n / fair) for key, n in frequent.items() if n > fair}
+    return {key: math.ceil(_SALTS_PER_SHARE * n / fair) for key, n in frequent.items() if n > fair}
 
 
 def _key_hash(rows: DataFrame, on: Sequence[str]) -> Column:

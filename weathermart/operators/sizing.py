@@ -10,6 +10,8 @@ DEFAULT_BROADCAST_BYTES = 128 << 20
 
 # What Spark spends on each value of a row, and on each row of a hash table.
 _SLOT_BYTES, _ROW_BYTES = 8, 48
+# Less Parquet than this is measured by one task, which saves a shuffle.
+_ONE_TASK_BYTES = 2 << 20
 # Less Parquet than this is not worth a sorting task of its own.
 _SMALLEST_RANGE_BYTES = 256 << 10
 
@@ -21,7 +23,10 @@ def can_broadcast(table: DataFrame) -> bool:
     that repeats takes almost no room in Parquet and its full length in memory.
     """
     limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return stored_bytes(table) <= limit and _unpacked_bytes(table) <= limit
+    stored = stored_bytes(table)
+    if stored > limit:
+        return False
+    return _unpacked_bytes(table.coalesce(1) if stored < _ONE_TASK_BYTES else table) <= limit
 
 
 def range_count(table: DataFrame) -> int:

@@ -4,17 +4,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weathermart.functions import ColumnOrName
-
-_SALTS = 1024
+from weathermart.operators.sizing import shuffle_partitions
 
 
 def with_group_min(df: DataFrame, group: str, value: ColumnOrName, name: str) -> DataFrame:
     """Add ``name``, the least ``value`` in the row's group. ``group`` must be filled.
 
     A window or a plain join would send the whole group to one task. Here a hash of each row salts
-    it into pieces, and only one minimum per piece is brought together.
+    it into a piece per partition, and only one minimum per piece is brought together.
     """
-    salted = df.withColumn("_salt", F.pmod(F.hash(*df.columns), F.lit(_SALTS)))
+    salted = df.withColumn("_salt", F.pmod(F.hash(*df.columns), F.lit(shuffle_partitions(df))))
     minima = (
         salted.groupBy(group, "_salt")
         .agg(F.min(value).alias(name))
