@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from tests.support import QUERIES, defined_frame, great_circle_km, rows_of
+from tests.support import QUERIES, defined_frame, great_circle_km, recorded_plans, rows_of
 from weathermart.operators.matching import match_greedily
 from weathermart.operators.sites import group_into_sites
 from weathermart.operators.spatial import Points, candidate_pairs, nearest
@@ -42,9 +42,10 @@ def all_distances(left: list[Place], right: list[Place]) -> list[tuple[float, st
 
 
 @pytest.mark.parametrize("k", [1, 4])
-def test_nearest_everywhere_on_the_globe(spark, k):
+@pytest.mark.parametrize("count", [100, 900])
+def test_nearest_everywhere_on_the_globe(spark, k, count):
     crowd = [(f"crowd{n}", 51.5, 0.0) for n in range(100)]
-    probes, targets = scattered(1, "p", 150), scattered(2, "t", 200) + crowd + crowd[:3]
+    probes, targets = scattered(1, "p", 150), scattered(2, "t", count) + crowd + crowd[:3]
     expected, taken = {}, Counter()
     for km, probe, target in all_distances(probes, targets):
         taken[probe] += 1
@@ -66,6 +67,23 @@ def test_candidates_follow_the_density_and_not_the_table_size(spark):
     assert candidate_pairs(probes, points(spark, scattered(4, "t", 5000), "b")).count() < 300 * 20
 
 
+@pytest.mark.parametrize("k", [1, 3])
+def test_distant_clusters_are_searched_without_measuring_most_pairs(spark, k):
+    chance = random.Random(8)
+    probes, targets = (
+        [(f"{name}{n}", lat + chance.random(), lon + chance.random()) for n in range(400)]
+        for name, lat, lon in (("p", 51, 0), ("t", 35, 40))
+    )
+    sides = points(spark, probes, "a"), points(spark, targets, "b")
+    assert candidate_pairs(*sides, k).count() < 400 * 400 / 20
+
+    expected, taken = set(), Counter()
+    for _, probe, target in all_distances(probes, targets):
+        taken[probe] += 1
+        expected |= {(probe, target)} if taken[probe] <= k else set()
+    assert set(rows_of(nearest(*sides, k).select("a_id", "b_id"))) == expected
+
+
 def test_candidate_pairs_are_true_pairs_and_hold_every_nearest_town(spark, awkward_dir):
     columns = ["station_id", "city_clean", "distance_km"]
     pairs = QUERIES["join_candidate_pairs"](spark, awkward_dir).select(columns).collect()
@@ -78,6 +96,19 @@ def test_candidate_pairs_are_true_pairs_and_hold_every_nearest_town(spark, awkwa
         )
     )
     assert winners <= found < everything
+    assert {city for station, city, _ in found if station == "UK000000005"} == {"tie", "twin"}
+
+
+def test_a_chain_of_rivals_is_matched_in_a_few_passes(spark):
+    # The gaps grow along the line, so each city's first choice goes to the city before it.
+    line = [n / 100 + n * n / 1e5 for n in range(400)]
+    left = [(f"c{n:03}", lat, 0.0) for n, lat in enumerate(line[::2])]
+    right = [(f"s{n:03}", lat, 0.0) for n, lat in enumerate(line[1::2])]
+    with recorded_plans() as writes:
+        matched = match_greedily(points(spark, left, "a"), points(spark, right, "b"))
+    expected = [(f"c{n:03}", f"s{n:03}") for n in range(200)]
+    assert rows_of(matched.select("a_id", "b_id")) == Counter(expected)
+    assert len(writes) < 25
 
 
 @pytest.mark.parametrize(

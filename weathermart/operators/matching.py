@@ -1,23 +1,29 @@
 """One-to-one matching of two sets of points, closest pair first."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weathermart.operators.components import component_roots, with_root
 from weathermart.operators.ranking import top_per_group
 from weathermart.operators.rows import union_all
+from weathermart.operators.skew import with_group_min
 from weathermart.operators.spatial import DISTANCE, Points, nearest
 from weathermart.sources.scratch import materialize
 
+_WIDENING = 4
+
 
 def match_greedily(left: Points, right: Points, shortlist: int = 16) -> DataFrame:
     """Pair ids as if the closest free pair were taken again and again, until a side runs out.
 
-    Ties go to the smaller left id, then to the smaller right id. Put the smaller set on the left.
-    The result holds both ids and ``distance_km``.
+    Ties go to the smaller left id, then to the smaller right id. The result holds both ids and
+    ``distance_km``. Left ids that compete are settled in one task, so the left side must be of a
+    bounded size, like a gazetteer; the right side need not.
 
     Each left id is first matched among its ``shortlist`` nearest, which limits the work but never
     the result. An id that loses them all might have won a later pair, so the pairs before its last
-    loss are kept and everyone else searches again.
+    loss are kept and everyone else searches again, with a longer list.
     """
     turn = F.struct(DISTANCE, left.id, right.id)
     settled = []
@@ -30,23 +36,36 @@ def match_greedily(left: Points, right: Points, shortlist: int = 16) -> DataFram
         sure = materialize(matched.where(turn < last_losses.agg(F.min(turn)).scalar()), "settled")
         settled.append(sure)
         left, right = _without(left, sure), _without(right, sure)
+        shortlist *= _WIDENING
 
 
 def _match_among(offers: DataFrame, one: str, other: str) -> DataFrame:
     """The greedy matching within ``offers``.
 
-    Two ids that are each other's best offer can lose their turn to no other pair, so every pass
-    takes all such pairs at once.
+    Two ids that are each other's best offer can lose their turn to no other pair, so those are
+    taken at once. The other offers fall into groups that share no id, and each is settled alone.
     """
     order = [DISTANCE, one, other]
-    passes = []
-    while not passes or not offers.isEmpty():
-        first, second = (top_per_group(offers, [side], order) for side in (one, other))
-        mutual = materialize(first.join(second, [one, other], "left_semi"), "matched")
-        passes.append(mutual)
-        still_open = offers.join(mutual, one, "left_anti").join(mutual, other, "left_anti")
-        offers = materialize(still_open, "offers")
-    return union_all(passes)
+
+    def settle(group: pa.Table) -> pa.Table:
+        in_turn = group.drop_columns("_group").sort_by([(name, "ascending") for name in order])
+        ones, others, taken = set(), set(), []
+        for this, that in zip(in_turn[one].to_pylist(), in_turn[other].to_pylist()):
+            taken.append(this not in ones and that not in others)
+            if taken[-1]:
+                ones.add(this)
+                others.add(that)
+        return in_turn.filter(taken)
+
+    first, second = (top_per_group(offers, [side], order) for side in (one, other))
+    mutual = materialize(first.join(second, [one, other], "left_semi"), "matched")
+    contested = offers.join(mutual, one, "left_anti").join(mutual, other, "left_anti")
+    contested = materialize(contested.select(offers.columns), "offers")
+    rivals = with_group_min(contested.select(one, other), other, one, "_rival").drop(other)
+    roots = component_roots(rivals)
+    grouped = with_root(contested.withColumn("_group", F.col(one)), "_group", roots)
+    rest = grouped.groupBy("_group").applyInArrow(settle, contested.schema)
+    return mutual.unionByName(materialize(rest, "matched"))
 
 
 def _without(points: Points, matched: DataFrame) -> Points:

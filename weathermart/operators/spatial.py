@@ -9,18 +9,29 @@ import math
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weathermart.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector
+from weathermart.operators.joins import join_lookup
 from weathermart.operators.ranking import top_per_group
+from weathermart.operators.rows import union_all
+from weathermart.sources.scratch import materialize
 
 DISTANCE = "distance_km"
 
 _WORLD_SIDE = 2.5
 _FINEST_LEVEL = 14  # cubes of about one kilometre
+# Up to this many targets are sent to every task, and measuring them is cheaper than narrowing.
+_FEW_TARGETS = 256
+# A cell with this many more targets than are sought is opened, so many levels at a step.
+_CROWD, _STRIDE = 4, 2
 _AXES = ("_x", "_y", "_z")
 _SIDE_AT_LEVEL = f"({_WORLD_SIDE}D / shiftleft(1, _level))"
+# From a probe to the bounding box of a cell's targets.
+_SQUARED_GAP = "({})".format(
+    " + ".join(f"pow(greatest({a}_min - {a}, {a} - {a}_max, 0), 2)" for a in _AXES)
+)
 
 
 @dataclass(frozen=True)
@@ -46,18 +57,26 @@ def candidate_pairs(probes: Points, targets: Points, k: int = 1) -> DataFrame:
     """Pair each distinct probe row with a few target rows, among them its ``k`` nearest ids.
 
     There is no distance limit. Each probe searches a radius of its own, which is proved to hold
-    ``k`` targets, so the number of pairs follows the local density and not the table sizes. Of
-    the targets at one spot only the ``k`` smallest ids take part, as ties go to the smaller id.
+    ``k`` targets. Among more than a few hundred targets, crowded cells are opened only as far as
+    they could hold a winner, so few pairs are measured even if the two sets lie far apart. Of the
+    targets at one spot only the ``k`` smallest ids take part, as ties go to the smaller id.
 
     The result has the columns of both sides, whose names must differ, and ``distance_km``.
     """
     rows = targets.rows if k == 1 else targets.rows.distinct()
     thinned = top_per_group(rows, [targets.lat, targets.lon], [targets.id], k)
     sites = _with_vector(targets.with_rows(thinned))
-    one_per_id = sites if k == 1 else top_per_group(sites, [targets.id], _AXES)
-
-    searches = _cells_in_reach(_with_reach(_with_vector(probes), one_per_id, k))
-    pairs = searches.join(_at_every_level(sites), "_cell")
+    if len(targets.rows.select().take(_FEW_TARGETS + 1)) <= _FEW_TARGETS:
+        cells = F.broadcast(_cell_summaries(sites, targets.id, k))
+        around = _at_every_level(_with_vector(probes)).join(cells, "_cell")
+        searches = _cells_in_reach(_with_reach(around, probes, k))
+        pairs = searches.join(F.broadcast(_at_every_level(sites)), "_cell")
+    else:
+        sites = materialize(sites, "sites")
+        cells = materialize(_cell_summaries(sites, targets.id, k), "cells")
+        around = join_lookup(_at_every_level(_with_vector(probes)), cells, ["_cell"])
+        searches = _narrowed(_cells_in_reach(_with_reach(around, probes, k)), cells, probes, k)
+        pairs = join_lookup(searches, _at_every_level(sites), ["_cell"])
     distance = haversine_km(probes.lat, probes.lon, targets.lat, targets.lon)
     return (
         pairs.withColumn(DISTANCE, distance)
@@ -101,21 +120,67 @@ def _with_vector(points: Points) -> DataFrame:
     return points.rows.withColumns(dict(zip(_AXES, unit_vector(points.lat, points.lon))))
 
 
-def _with_reach(probes: DataFrame, targets: DataFrame, k: int) -> DataFrame:
-    """Give each distinct probe ``_reach``, a chord within which ``k`` targets are sure to lie.
+def _cell_summaries(sites: DataFrame, site_id: str, k: int) -> DataFrame:
+    """Per occupied ``_cell``: its ``_rows``, their bounding box, and the ``_outer`` cell.
 
-    The squared chords from a probe p to a cell's n targets add up to 2n - 2 p.s, where s is the
-    sum of their vectors. The k-th smallest is then at most that total over n - k + 1. The reach is
-    the best such bound among the cells that hold the probe, or the whole sphere if none has k.
+    ``_n`` counts, and the sums add up the vectors of, one row for each distinct id.
     """
-    sums = [F.expr(f"sum({axis}) AS {axis}_sum") for axis in _AXES]
-    cells = _at_every_level(targets).groupBy("_cell").agg(F.expr("count(*) AS _n"), *sums)
+    position = F.row_number().over(Window.partitionBy(site_id).orderBy(*_AXES))
+    counted = sites.withColumn("_counts", F.lit(True) if k == 1 else position == 1)
+    figures = ["count(*) AS _rows", "count_if(_counts) AS _n"]
+    for axis in _AXES:
+        figures += [f"sum(if(_counts, {axis}, 0)) AS {axis}_sum"]
+        figures += [f"{edge}({axis}) AS {axis}_{edge}" for edge in ("min", "max")]
+    steps = (f"shiftright(shiftright(_cell, {bits}) & 65535, {_STRIDE})" for bits in (32, 16, 0))
+    outer = _cell(steps, f"shiftright(_cell, 48) - {_STRIDE}", "_outer")
+    cells = _at_every_level(counted).groupBy("_cell").agg(*map(F.expr, figures))
+    return cells.selectExpr("*", outer)
+
 
+def _proven_reach(k: int) -> str:
+    """A chord from the probe within which ``k`` of a cell's targets lie.
+
+    The squared chords from a probe p to a cell's n targets add up to 2n - 2 p.s, where s is the
+    sum of their vectors. The first k - 1 reach at least to the targets' bounding box, so the k-th
+    is at most the rest of that total over n - k + 1.
+    """
     dot = " + ".join(f"{axis} * {axis}_sum" for axis in _AXES)
     float_margin = "1e-14 * _n * _n"
-    bound = f"sqrt((2 * (_n - ({dot})) + {float_margin}) / (_n - {k} + 1))"
-    reach = F.expr(f"min(if(_n >= {k}, {bound}, {_WORLD_SIDE}D)) AS _reach")
-    return _at_every_level(probes).join(cells, "_cell").groupBy(probes.columns).agg(reach)
+    rest = f"2 * (_n - ({dot})) - {k - 1} * {_SQUARED_GAP}"
+    bound = f"sqrt(({rest} + {float_margin}) / (_n - {k} + 1))"
+    return f"if(_n >= {k}, {bound}, {_WORLD_SIDE}D)"
+
+
+def _with_reach(around: DataFrame, probes: Points, k: int) -> DataFrame:
+    """Give each distinct probe the best ``_reach`` that the cells ``around`` it can prove."""
+    reach = F.expr(f"min({_proven_reach(k)}) AS _reach")
+    return around.groupBy(*probes.rows.columns, *_AXES).agg(reach)
+
+
+def _narrowed(searches: DataFrame, cells: DataFrame, probes: Points, k: int) -> DataFrame:
+    """Replace each search of a crowded cell by searches of those inner cells that still matter.
+
+    Every step proves a shorter reach from the smaller cells, and drops the cells beyond it.
+    """
+    probe = [*probes.rows.columns, *_AXES]
+    crowded = F.expr(f"_rows > {_CROWD + k} AND shiftright(_cell, 48) <= {_FINEST_LEVEL - _STRIDE}")
+    to_one, to_all = (F.expr(f"least(_reach, {_proven_reach(n)})") for n in (1, k))
+    cells_of_probe = Window.partitionBy(*probe).orderBy(to_one)
+    every = cells_of_probe.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # The k targets may lie in one cell, or one each in k cells.
+    shortest = F.least(F.min(to_all).over(every), F.nth_value(to_one, k).over(every))
+
+    settled = []
+    opened = join_lookup(searches.select(*probe, "_reach", "_cell"), cells, ["_cell"])
+    while True:
+        near = opened.withColumn("_reach", shortest).where(f"sqrt({_SQUARED_GAP}) <= _reach")
+        near = near.select(*probe, "_reach", "_cell", crowded.alias("_crowded"))
+        near = materialize(near, "searches")
+        settled.append(near.where("NOT _crowded"))
+        unsettled = near.where("_crowded").select(*probe, "_reach", F.col("_cell").alias("_outer"))
+        if unsettled.isEmpty():
+            return union_all(settled)
+        opened = join_lookup(unsettled, cells, ["_outer"])
 
 
 def _cells_in_reach(probes: DataFrame) -> DataFrame:
@@ -145,12 +210,12 @@ def _step(coordinate: str, side: str = _SIDE_AT_LEVEL) -> str:
     return f"floor(({coordinate} + {_WORLD_SIDE / 2}D) / {side})"
 
 
-def _cell(steps: Iterable[str]) -> str:
+def _cell(steps: Iterable[str], level: str = "_level", name: str = "_cell") -> str:
     """Pack the level and the three steps, which each fit 16 bits, into one join key."""
-    key = "bigint(_level)"
+    key = f"bigint({level})"
     for step in steps:
         key = f"shiftleft({key}, 16) + {step}"
-    return f"{key} AS _cell"
+    return f"{key} AS {name}"
 
 
 def _chord(km: float) -> float:

@@ -37,14 +37,13 @@ def join_active_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The station and town pairs that the nearest-city search has to measure."""
-    match = _cities(spark, data_dir)
-    return stations.join_candidate_pairs(match.stations, match.towns)
+    """Each station position with its nearest towns, ties included; one name per town position."""
+    return stations.closest_pairs(_candidates(spark, data_dir))
 
 
 def station_nearest_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every UK station's nearest city with sales."""
-    return stations.nearest_city_per_station(join_candidate_pairs(spark, data_dir))
+    return stations.nearest_city_per_station(_candidates(spark, data_dir))
 
 
 def city_station_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,6 +174,11 @@ def _cities(spark: SparkSession, data_dir: str) -> WeatherMatch:
     return WeatherMatch.of_complete_rows(Sources.from_tables(spark, data_dir))
 
 
+def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    match = _cities(spark, data_dir)
+    return stations.join_candidate_pairs(match.stations, match.towns)
+
+
 def _numbered(spark: SparkSession, data_dir: str) -> WeatherMatch:
     return WeatherMatch.of_clean_sales(Sources.from_tables(spark, data_dir))
 

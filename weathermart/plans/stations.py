@@ -1,6 +1,7 @@
 """Which weather station speaks for which city."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from weathermart.config import UK_RULES, Rules
 from weathermart.functions.stats import is_finite
@@ -40,6 +41,12 @@ def join_candidate_pairs(stations: DataFrame, towns: DataFrame) -> DataFrame:
     return candidate_pairs(station_points(stations), Points(towns, "city", "lat", "lng"))
 
 
+def closest_pairs(pairs: DataFrame) -> DataFrame:
+    """Keep, for each position of each station, all its pairs at the least distance."""
+    position = Window.partitionBy("station_id", "latitude", "longitude").orderBy(DISTANCE)
+    return pairs.withColumn("_rank", F.rank().over(position)).where("_rank = 1").drop("_rank")
+
+
 def nearest_city_per_station(pairs: DataFrame) -> DataFrame:
     """Keep each station's closest pair. Ties go to the first town name, then by position."""
     order = [DISTANCE, "city", "lat", "lng", "latitude", "longitude"]
