@@ -2,9 +2,12 @@
 
 import math
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
+from decimal import Decimal
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 
@@ -12,7 +15,7 @@ from tests.support import configured, rows_of
 from weathermart.session import run_together
 from weathermart.sources import files, filesystem, schemas, scratch
 from weathermart.sources.files import SourceFormatError
-from weathermart.sources.landing import read_landed_weather
+from weathermart.sources.landing import read_landed_retail, read_landed_weather
 from weathermart.sources.sinks import sink_parquet
 from weathermart.sources.sniffing import read_by_content
 
@@ -46,6 +49,45 @@ def test_header_csv_refuses_parts_whose_columns_are_in_another_order(spark, tmp_
         towns.collect()
 
 
+@pytest.mark.parametrize("record", ['"two\nlines",1.0,2.0', '1.0,2.0,"two\nlines"'])
+def test_a_line_break_in_a_value_fails_the_read_unless_it_is_expected(spark, tmp_path, record):
+    (tmp_path / "towns.csv").write_text(f"a,b,c\n{record}\n")
+    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
+        files.scan_csv_header(spark, str(tmp_path), ["b"], schemas.TOWNS).collect()
+    (row,) = rows_of(files.scan_csv_header(spark, str(tmp_path), multiline=True))
+    assert "two\nlines" in row
+
+
+def test_a_header_is_read_to_its_end(spark, tmp_path):
+    extras = ",".join(f"{n}{'x' * 1000}" for n in range(100))
+    row = "Zed,milk,dairy,l,1.0,1.0,2024-01-06,Ash"
+    (tmp_path / "wide.csv").write_text(f"{extras},{RETAIL_HEADER}\n{',' * 100}{row}\n")
+    assert read_by_content(spark, str(tmp_path), schemas.RETAIL).first().city == "Ash"
+
+
+def test_parquet_files_are_converted_from_their_own_types(spark, tmp_path):
+    row = ("Zed", "milk", "dairy", "l", 2.1, 0.7, date(2024, 1, 6), "Ash")
+    sale = dict(zip(schemas.RETAIL.names, row))
+    shouted = {name.upper(): value for name, value in reversed(sale.items())}
+    layouts = {
+        "text": [shouted | {"CAPTURE_DATE": day} for day in ("2024-01-06", "2024-02-30", "2024")],
+        "evening": [sale | {"capture_date": datetime(2024, 1, 6, 23, 30), "line_no": "extra"}],
+        "decimal": [sale | {"price_gbp": Decimal("2.10")}],
+    }
+    for name, records in layouts.items():
+        pq.write_table(pa.Table.from_pylist(records), tmp_path / name)
+    expected = Counter({row: 3, (*row[:6], None, "Ash"): 2})
+    landed = read_landed_retail(spark, str(tmp_path))
+    assert landed.dtypes == spark.createDataFrame([], schemas.RETAIL_DELIVERIES).dtypes
+    for rows in (landed, read_by_content(spark, str(tmp_path), schemas.RETAIL)):
+        assert rows_of(rows.select(schemas.RETAIL.names)) == expected
+
+    sale["town"] = sale.pop("city")
+    pq.write_table(pa.Table.from_pylist([sale]), tmp_path / "renamed")
+    with pytest.raises(SourceFormatError, match="renamed lacks the column.* city"):
+        read_landed_retail(spark, str(tmp_path))
+
+
 def test_headerless_csv_checks_the_number_of_inferred_columns(spark, tmp_path):
     path = tmp_path / "readings.csv"
     path.write_text("UK1,20240106\n")

@@ -11,6 +11,7 @@ from weathermart.functions.text import normalize_key
 from weathermart.operators.numbering import assign_row_ids
 from weathermart.operators.rows import COPIES, count_copies, distinct_without, drop_null_rows
 from weathermart.operators.sizing import range_count
+from weathermart.sources.schemas import RETAIL
 
 SALE_ID = "transc_id"
 SALE_ID_PREFIX = "transc_"
@@ -22,8 +23,12 @@ DESCRIPTIONS = ("supermarket_name", "product_name", "category_name", "unit")
 
 
 def sale_order(retail: DataFrame) -> list[str]:
-    """The order of sales: by date, then by the other columns from left to right."""
-    return ["capture_date", *[name for name in retail.columns if name != "capture_date"]]
+    """The order of sales: by date, by the other retail columns, then by any extra ones.
+
+    It goes by names alone, so the order of the columns in a file does not change any id.
+    """
+    extras = sorted(name for name in map(str.lower, retail.columns) if name not in RETAIL.names)
+    return ["capture_date", *[name for name in RETAIL.names if name != "capture_date"], *extras]
 
 
 def with_sale_fields(rows: DataFrame) -> DataFrame:

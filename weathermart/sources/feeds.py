@@ -27,6 +27,13 @@ class FeedFiles:
 STANDARD_NAMES = FeedFiles()
 
 
+def scan_gazetteer(spark: SparkSession, path: str) -> DataFrame:
+    """Read a gazetteer CSV. It is small enough for one task, so names may hold line breaks."""
+    towns = files.scan_csv_header(spark, path, schema=schemas.GAZETTEER, multiline=True)
+    files.require_columns(path, towns.columns, schemas.TOWNS.names)
+    return towns
+
+
 @dataclass(frozen=True)
 class Sources:
     """One full snapshot of the raw data."""
@@ -42,15 +49,17 @@ class Sources:
         return cls(**{name: read_table(spark, data_dir, name) for name in vars(STANDARD_NAMES)})
 
     @classmethod
-    def from_files(cls, spark: SparkSession, folder: str) -> "Sources":
+    def from_files(
+        cls, spark: SparkSession, folder: str, names: FeedFiles = STANDARD_NAMES
+    ) -> "Sources":
         """Read the snapshot from a folder that holds each source in its native format."""
-        paths = STANDARD_NAMES.under(folder)
+        paths = names.under(folder)
         weather = schemas.OBSERVATIONS
         return cls(
             files.scan_parquet(spark, paths.retail_transactions, schemas.RETAIL.names),
             files.scan_csv_headerless(spark, paths.weather_observations, weather.names, weather),
             files.scan_lines(spark, paths.station_lines),
-            files.scan_csv_header(spark, paths.city_gazetteer, schema=schemas.GAZETTEER),
+            scan_gazetteer(spark, paths.city_gazetteer),
         )
 
     @property

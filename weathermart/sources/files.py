@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from weathermart.functions.text import fixed_field
 from weathermart.sources.schemas import TEXT_LINES, FixedField
@@ -42,16 +42,21 @@ def scan_csv_header(
     path: str | list[str],
     columns: Sequence[str] | None = None,
     schema: StructType | None = None,
-    multiline: bool = True,
+    multiline: bool = False,
 ) -> DataFrame:
     """Read a CSV with a header, finding ``columns`` by name; by default all are kept.
 
     Types come from ``schema``, where a value that does not fit becomes null and a column it does
     not mention stays text. Without a schema Spark infers them, at the cost of another pass.
-    Turn ``multiline`` off to split one huge file over many tasks, if no value holds a line break.
+
+    A large file is split over many tasks at its line breaks. A record with the wrong number of
+    fields, as a line break within a value leaves behind, fails the read and is quoted in the
+    error. Set ``multiline`` to accept such values; each file is then read by one task.
     """
-    # By default Spark would read every part by the first header, whatever its own says.
-    reader = spark.read.options(**CSV_READ_OPTIONS, enforceSchema=False)
+    # By default Spark would read every part by the first header, whatever its own says, and would
+    # count a record's fields only if all of them were asked for.
+    strict = {"enforceSchema": False, "mode": "FAILFAST", "columnPruning": False}
+    reader = spark.read.options(**CSV_READ_OPTIONS, **strict)
     table = reader.csv(path, header=True, multiLine=multiline, inferSchema=schema is None)
     require_columns(path, table.columns, columns or [])
     typed = with_types(table, schema) if schema else table
@@ -59,10 +64,17 @@ def scan_csv_header(
 
 
 def with_types(table: DataFrame, schema: StructType) -> DataFrame:
-    """Cast the columns that ``schema`` names; a value that does not fit becomes null."""
-    found = {name.lower() for name in table.columns}
-    declared = [field for field in schema if field.name.lower() in found]
-    return table.withColumns({f.name: F.col(f.name).try_cast(f.dataType) for f in declared})
+    """Give the columns that ``schema`` names its types; a value that does not fit becomes null."""
+
+    def converted(field: StructField) -> Column:
+        value = F.col(field.name)
+        if (found[field.name.lower()], field.dataType) == ("string", DateType()):
+            # A cast alone would take a bare year or month for its first day.
+            value = F.when(value.rlike(r"\d-\d+-\d"), value)
+        return value.try_cast(field.dataType)
+
+    found = {name.lower(): kind for name, kind in table.dtypes}
+    return table.withColumns({f.name: converted(f) for f in schema if f.name.lower() in found})
 
 
 def scan_csv_headerless(
@@ -102,6 +114,12 @@ def write_csv(df: DataFrame, path: str, header: bool = False) -> None:
     df.write.options(**CSV_WRITE_OPTIONS).csv(path, mode="overwrite", header=header)
 
 
+def has_line_breaks(df: DataFrame) -> bool:
+    """Whether a CSV of these rows would have to be read as ``multiline``."""
+    text = F.concat_ws("", *[name for name, kind in df.dtypes if kind == "string"])
+    return not df.where(text.contains("\n") | text.contains("\r")).isEmpty()
+
+
 def write_lines(lines: DataFrame, path: str) -> None:
     """Overwrite ``path`` with one line of text per row."""
     lines.write.mode("overwrite").text(path)

@@ -55,12 +55,18 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder within one file system."""
-    system, location = _resolve(spark, source)
-    if not system.rename(location, _resolve(spark, target)[1]):
+    """Rename a file or folder within one file system. Nothing is ever replaced."""
+    (system, location), (_, destination) = _resolve(spark, source), _resolve(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(location, destination):
         raise OSError(f"could not move {source} to {target}")
 
 
+def same_system(spark: SparkSession, one: str, other: str) -> bool:
+    """Tell whether two paths are on one file system."""
+    return _resolve(spark, one)[0].getUri().equals(_resolve(spark, other)[0].getUri())
+
+
 def write_marker(spark: SparkSession, path: str, note: str = "") -> None:
     """Create or replace a small file that records the state of a job."""
     system, location = _resolve(spark, path)

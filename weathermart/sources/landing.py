@@ -6,11 +6,17 @@ from pyspark.sql import functions as F
 from weathermart.operators.joins import join_lookup
 from weathermart.sources.schemas import RETAIL, TEXT_LINES, WEATHER_DELIVERIES
 from weathermart.sources.scratch import materialize
+from weathermart.sources.sniffing import read_conformed
 
 
 def read_landed_retail(spark: SparkSession, *paths: str) -> DataFrame:
-    """Read retail Parquet files, or folders of them, as ``RETAIL_DELIVERIES``."""
-    return with_arrival(spark.read.schema(RETAIL).parquet(*paths))
+    """Read retail Parquet files, or folders of them, as ``RETAIL_DELIVERIES``.
+
+    Each file is checked for the retail columns and converted from its own types.
+    """
+    file_name, landed_at = _origin()
+    line_no = (F.col("_metadata.row_index") + 1).alias("line_no")
+    return read_conformed(spark, paths, RETAIL, [file_name, line_no, landed_at])
 
 
 def read_landed_weather(spark: SparkSession, *paths: str) -> DataFrame:
@@ -18,13 +24,6 @@ def read_landed_weather(spark: SparkSession, *paths: str) -> DataFrame:
     return number_lines(with_split(spark.read.schema(TEXT_LINES).text(list(paths))))
 
 
-def with_arrival(landed: DataFrame) -> DataFrame:
-    """Put ``file_name``, ``line_no`` and ``landed_at`` before a table or stream of Parquet rows."""
-    file_name, landed_at = _origin()
-    line_no = (F.col("_metadata.row_index") + 1).alias("line_no")
-    return landed.select(file_name, line_no, landed_at, *landed.columns)
-
-
 def with_split(lines: DataFrame) -> DataFrame:
     """Mark a table or stream of text lines with the file, and the part of it, that each is in."""
     return lines.select("*", *_origin(), F.col("_metadata.file_block_start").alias("_start"))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from weathermart.operators.rows import drop_null_rows
 from weathermart.session import run_together
@@ -13,15 +14,13 @@ from weathermart.sources.tables import read_observations, read_retail, read_tabl
 
 def read_gazetteer_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The towns' names and coordinates, read from CSV with declared types."""
-    towns = schemas.TOWNS
-    return files.scan_csv_header(spark, _gazetteer_file(spark, data_dir), towns.names, towns)
+    return _delivered_towns(spark, data_dir, schemas.TOWNS)
 
 
 def scan_csv_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """The towns' names and coordinates, read from CSV with inferred types."""
-    inferred = files.scan_csv_header(spark, _gazetteer_file(spark, data_dir), schemas.TOWNS.names)
     # Inference takes a column without values for text.
-    return files.with_types(inferred, schemas.TOWNS)
+    return files.with_types(_delivered_towns(spark, data_dir, None), schemas.TOWNS)
 
 
 def scan_csv_headerless(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +58,7 @@ def read_retail_by_content(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: files.write_csv(retail, f"{folder}/second.parquet", header=True),
     ]
     run_together(spark, deliveries)
-    return read_by_content(spark, folder, schemas.RETAIL)
+    return read_by_content(spark, folder, schemas.RETAIL, files.has_line_breaks(retail))
 
 
 def parse_weather_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +74,8 @@ def parse_weather_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _gazetteer_file(spark: SparkSession, data_dir: str) -> str:
-    path = scratch_path(spark, "gazetteer")
-    files.write_csv(read_table(spark, data_dir, "city_gazetteer"), path, header=True)
-    return path
+def _delivered_towns(spark: SparkSession, data_dir: str, schema: StructType | None) -> DataFrame:
+    gazetteer, path = read_table(spark, data_dir, "city_gazetteer"), scratch_path(spark, "towns")
+    files.write_csv(gazetteer, path, header=True)
+    multiline = files.has_line_breaks(gazetteer)
+    return files.scan_csv_header(spark, path, schemas.TOWNS.names, schema, multiline)

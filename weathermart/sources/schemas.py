@@ -3,6 +3,7 @@
 from typing import NamedTuple
 
 from pyspark.sql.types import (
+    BinaryType,
     DataType,
     DateType,
     DoubleType,
@@ -12,6 +13,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
+    TimestampType,
 )
 
 
@@ -64,6 +66,11 @@ TOWNS = StructType([GAZETTEER["city"], GAZETTEER["lat"], GAZETTEER["lng"]])
 
 TEXT_LINES = _struct(raw_line=StringType())
 
+# The fixed layout of Spark's binaryFile source. The content is read only if it is selected.
+FILE_LISTING = _struct(
+    path=StringType(), modificationTime=TimestampType(), length=LongType(), content=BinaryType()
+)
+
 # Where a delivered row came from, and when.
 DELIVERY = _struct(file_name=StringType(), line_no=LongType(), landed_at=TimestampNTZType())
 ARRIVAL_ORDER = ("landed_at", "file_name", "line_no")

@@ -72,20 +72,25 @@ class CatalogWarehouse:
 
 @dataclass(frozen=True)
 class ConnectorWarehouse:
-    """Tables behind ``jdbc`` or a vendor's Spark connector that takes a ``dbtable`` option.
+    """Tables behind ``jdbc`` or any other Spark connector that is told a table by an option.
 
     ``options`` carries the address and credentials, and is left out of ``repr`` for that reason.
+    ``table_prefix``, such as a schema and a dot, goes before each table's name.
     """
 
     format: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    table_option: str = "dbtable"
+    table_prefix: str = ""
 
     def overwrite(self, name: str, table: DataFrame) -> None:
-        writer = table.write.format(self.format).options(**self.options)
-        writer.option("dbtable", name).mode("overwrite").save()
+        table.write.format(self.format).options(**self._options_for(name)).mode("overwrite").save()
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        return spark.read.format(self.format).options(**self.options).option("dbtable", name).load()
+        return spark.read.format(self.format).options(**self._options_for(name)).load()
+
+    def _options_for(self, name: str) -> dict[str, str]:
+        return {**self.options, self.table_option: self.table_prefix + name}
 
 
 def sink_tables(spark: SparkSession, tables: Mapping[str, DataFrame], target: Warehouse) -> None:

@@ -1,80 +1,117 @@
-"""Read files whose names cannot be trusted, telling Parquet from CSV by their content."""
+"""Read files whose names and layouts cannot be trusted, going by the content of each."""
 
 import csv
+import io
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyarrow.parquet import read_schema
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weathermart.operators.rows import union_all
-from weathermart.sources.files import SourceFormatError, require_columns, scan_csv_header
+from weathermart.sources.files import (
+    SourceFormatError,
+    require_columns,
+    scan_csv_header,
+    with_types,
+)
 from weathermart.sources.filesystem import literal_path
 
 FORMAT = "detected_format"
 
 _PARQUET_MAGIC = b"PAR1"
-_HEADER_BYTES = 1 << 16
 
 
 def read_by_content(
-    spark: SparkSession, path: str, schema: StructType, multiline: bool = True
+    spark: SparkSession, path: str, schema: StructType, multiline: bool = False
 ) -> DataFrame:
     """Read every file under ``path`` as ``schema``, with ``detected_format`` as first column.
 
     Each file may be Parquet or UTF-8 CSV with a header, with its columns in any order. A file
     that is neither, or lacks a column, raises ``SourceFormatError`` before any row is read.
+    ``multiline`` is as in ``scan_csv_header``.
     """
-    layouts: dict[tuple[str, tuple[str, ...]], list[str]] = {}
-    # One short row per file: the listing that Spark needs in any case to plan the scan.
-    for file, file_format, columns in describe_files(spark, path).collect():
-        if file_format is None:
-            raise SourceFormatError(f"{file} is neither Parquet nor UTF-8 CSV with a header")
-        require_columns(file, columns, schema.names)
-        layouts.setdefault((file_format, tuple(columns)), []).append(literal_path(file))
-    if not layouts:
-        raise SourceFormatError(f"{path} holds no file with any content")
-
     parts = []
-    for (file_format, _), paths in layouts.items():
+    for file_format, paths in _layouts(spark, [path], schema):
         if file_format == "parquet":
-            rows = spark.read.schema(schema).parquet(*paths)
+            rows = _conformed(spark, paths, schema)
         else:
             rows = scan_csv_header(spark, paths, schema.names, schema, multiline)
         parts.append(rows.select(F.lit(file_format).alias(FORMAT), "*"))
+    if not parts:
+        raise SourceFormatError(f"{path} holds no file with any content")
     return union_all(parts)
 
 
-def describe_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file under ``path``: its ``detected_format``, null if unknown, and ``columns``.
+def read_conformed(
+    spark: SparkSession, paths: Sequence[str], schema: StructType, leading: Sequence[Column] = ()
+) -> DataFrame:
+    """Read Parquet files, or folders of them, converting each from its own types to ``schema``.
+
+    Columns are found by name in any order and case, and a value that does not fit becomes null.
+    A file that lacks a column, or is not Parquet, raises ``SourceFormatError``. The ``leading``
+    columns come first and may use ``_metadata``.
+    """
+    parts = []
+    for file_format, alike in _layouts(spark, paths, schema):
+        if file_format != "parquet":
+            raise SourceFormatError(f"{alike[0]} is not Parquet")
+        parts.append(_conformed(spark, alike, schema, leading))
+    return union_all(parts or [spark.read.schema(schema).parquet().select(*leading, *schema.names)])
+
+
+def describe_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each file under ``paths`` with its ``detected_format``, ``columns`` and their ``types``.
 
     The executors open the files through Arrow and read only a Parquet footer or a header line.
+    The format is null if it is unknown.
     """
+    details = pa.schema({FORMAT: "string", "columns": pa.list_(pa.string()), "types": "string"})
 
     # Both helpers are nested so that they travel by value: executors need not import this package.
-    def inspect(file: str) -> tuple[str | None, list[str] | None]:
+    def inspect(file: str) -> tuple:
         system, name = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", file), safe="/:@"))
         with system.open_input_file(name) as content:
-            head = content.read(_HEADER_BYTES)
             try:
-                if head.startswith(_PARQUET_MAGIC):
-                    return "parquet", read_schema(content).names
-                return "csv", next(csv.reader([head.splitlines()[0].decode("utf-8-sig")]))
+                if content.read(len(_PARQUET_MAGIC)) == _PARQUET_MAGIC:
+                    footer = read_schema(content)
+                    return "parquet", footer.names, str(footer.types)
+                content.seek(0)
+                lines = io.TextIOWrapper(content, "utf-8-sig", newline="")
+                return "csv", next(csv.reader(lines), []), None
             except (pa.ArrowInvalid, UnicodeDecodeError, csv.Error):
-                return None, None
+                return None, None, None
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [inspect(file) for file in batch["path"].to_pylist()]
-            formats = pa.array([file_format for file_format, _ in found], pa.string())
-            columns = pa.array([names for _, names in found], pa.list_(pa.string()))
-            yield batch.append_column(FORMAT, formats).append_column("columns", columns)
-
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    layout = f"path string, {FORMAT} string, columns array<string>"
-    return listing.select("path").mapInArrow(describe, layout)
+            found = pa.array(map(inspect, batch["path"].to_pylist()), pa.struct(details))
+            yield pa.record_batch([batch["path"], *found.flatten()], ["path", *details.names])
+
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    layout = f"path string, {FORMAT} string, columns array<string>, types string"
+    return reader.load(list(paths)).select("path").mapInArrow(describe, layout)
+
+
+def _layouts(
+    spark: SparkSession, paths: Sequence[str], schema: StructType
+) -> list[tuple[str, list[str]]]:
+    """The format and the files of each layout, once every file is known to have all columns."""
+    layouts: dict[tuple, list[str]] = {}
+    # One short row per file: the listing that Spark needs in any case to plan the scan.
+    for file, file_format, columns, types in describe_files(spark, paths).collect():
+        if file_format is None:
+            raise SourceFormatError(f"{file} is neither Parquet nor UTF-8 CSV with a header")
+        require_columns(file, columns, schema.names)
+        layouts.setdefault((file_format, types, *columns), []).append(literal_path(file))
+    return [(layout[0], alike) for layout, alike in layouts.items()]
+
+
+def _conformed(
+    spark: SparkSession, alike: list[str], schema: StructType, leading: Sequence[Column] = ()
+) -> DataFrame:
+    return with_types(spark.read.parquet(*alike).select(*leading, *schema.names), schema)
