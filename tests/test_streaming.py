@@ -11,8 +11,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, defined, rows_of
+from tests.support import assert_same_table, defined, recorded_plans, rows_of
 from weathermart import cli
 from weathermart.jobs.streams import STREAM_JOBS
 from weathermart.plans.silver import WeatherMatch
@@ -20,14 +22,19 @@ from weathermart.plans.weather import STATION_DAY, WEATHER_COLUMNS
 from weathermart.sources.feeds import Sources
 from weathermart.sources.schemas import OBSERVATIONS, RETAIL, RETAIL_DELIVERIES
 from weathermart.sources.stored import AppendTable
+from weathermart.sources.tables import read_table
 from weathermart.streaming import enrich, sales, weather
+from weathermart.streaming.replay import Recording, replay
 from weathermart.streaming.runtime import StreamRun, watch_folder
+from weathermart.streaming.tables import DatedLog, MergedTable
 
+SALE = dict(zip(RETAIL.names, ("Zed", "milk", "dairy", "l", 1.0, 1.0, date(2024, 1, 6), "Ash")))
 
-def stream(job: str, source: Path, output: Path) -> None:
+
+def stream(job: str, source: Path, output: Path, *options: str) -> None:
     """Run a job from the command line, with its checkpoint beside its output."""
     folders = [f"--landing={source}", f"--output={output}", f"--checkpoint={output.parent / job}"]
-    cli.main(["stream", job, *folders])
+    cli.main(["stream", job, *folders, *options])
 
 
 @pytest.fixture
@@ -69,7 +76,7 @@ def match(spark, awkward_dir) -> WeatherMatch:
 
 
 def test_clean_sales(spark, awkward_dir, run_job):
-    rows = AppendTable(spark, run_job("clean-sales")).read()
+    rows = DatedLog(spark, run_job("clean-sales")).read()
     assert_same_table(rows.toArrow(), defined(awkward_dir, "stream_clean_sales"))
 
 
@@ -83,7 +90,7 @@ def test_city_revenue(spark, awkward_dir, run_job):
 
 
 def test_current_prices(spark, awkward_dir, run_job):
-    prices = sales.price_table(spark, run_job("prices")).read().drop("bucket")
+    prices = sales.price_table(spark, run_job("prices")).read().drop("arrival")
     assert_same_table(prices.toArrow(), defined(awkward_dir, "stream_current_prices"))
 
 
@@ -98,7 +105,7 @@ def test_daily_weather(spark, awkward_dir, run_job):
     assert Counter(row.status for row in quarantined) == statuses - Counter(ok=statuses["ok"])
 
 
-def test_enriched_sales(spark, awkward_dir, match, run_with_a_stop, tmp_path):
+def test_enriched_sales(spark, awkward_dir, match, run_with_a_stop, tmp_path, as_if_large):
     matched, unmatched = (AppendTable(spark, str(tmp_path / name)) for name in ("yes", "no"))
 
     def start(run: StreamRun):
@@ -106,7 +113,9 @@ def test_enriched_sales(spark, awkward_dir, match, run_with_a_stop, tmp_path):
         known = (match.lookup, match.city_weather)
         return enrich.enrich_sales(landed, *known, matched, unmatched, run)
 
-    run_with_a_stop(start, "retail_deliveries")
+    with recorded_plans() as plans:
+        run_with_a_stop(start, "retail_deliveries")
+    assert any("_salt" in plan for plan in plans)
     assert set(rows_of(matched.read().select("outcome"))) == {("matched",)}
     both = matched.read().union(unmatched.read())
     assert_same_table(both.toArrow(), defined(awkward_dir, "stream_enrich_sales"))
@@ -129,11 +138,10 @@ def test_sales_and_rain_meet_whichever_comes_first(
 def test_plain_files_are_ingested_once_and_feed_the_next_stream(spark, tmp_path):
     landing, staged, clean = (tmp_path / name for name in ("landing", "staged", "clean"))
     landing.mkdir()
-    sale = dict(zip(RETAIL.names, ("Zed", "milk", "dairy", "l", 1.0, 1.0, date(2024, 1, 6), "Ash")))
     noon = datetime(2024, 1, 7, 12)
 
     for name in ("first", "again"):
-        pq.write_table(pa.Table.from_pylist([sale, sale]), landing / name)
+        pq.write_table(pa.Table.from_pylist([SALE, SALE]), landing / name)
         os.utime(landing / name, (noon.replace(tzinfo=UTC).timestamp(),) * 2)
         stream("ingest", landing, staged)
     stream("ingest", landing, staged)
@@ -142,7 +150,7 @@ def test_plain_files_are_ingested_once_and_feed_the_next_stream(spark, tmp_path)
     found = sorted((Path(row.file_name).name, row.line_no, row.landed_at) for row in arrivals)
     assert found == [(name, line, noon) for name in ("again", "first") for line in (1, 2)]
     stream("clean-sales", staged, clean)
-    assert AppendTable(spark, str(clean)).read().count() == 1
+    assert DatedLog(spark, str(clean)).read().count() == 1
 
 
 def test_plain_weather_files_are_numbered_and_feed_the_daily_weather(spark, tmp_path):
@@ -157,3 +165,80 @@ def test_plain_weather_files_are_numbered_and_feed_the_daily_weather(spark, tmp_
     stream("daily-weather", lines, output)
     days = weather.daily_weather_table(spark, f"{output}/days").read()
     assert rows_of(days.select("station_id", "precipitation")) == Counter([("UK1", 1.2)])
+
+
+def test_ingest_refuses_a_file_that_lacks_a_column_and_casts_text_dates(spark, tmp_path):
+    landing, staged = tmp_path / "landing", tmp_path / "staged"
+    landing.mkdir()
+    rows = pa.Table.from_pylist([SALE | {"capture_date": "2024-01-06"}])
+    pq.write_table(rows.rename_columns({"city": "town"}), landing / "day [1]")
+    with pytest.raises(StreamingQueryException, match="lacks the column.* city"):
+        stream("ingest", landing, staged)
+    pq.write_table(rows, landing / "day [1]")
+    stream("ingest", landing, staged)
+    loaded = AppendTable(spark, str(staged)).read().select(RETAIL.names)
+    assert rows_of(loaded) == Counter([tuple(SALE.values())])
+
+
+def land_sales(folder: Path, name: str, sales_rows: list[dict]) -> None:
+    arrival = {"file_name": name, "landed_at": datetime(2024, 2, 1)}
+    rows = [arrival | {"line_no": line} | sale for line, sale in enumerate(sales_rows)]
+    folder.mkdir(exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(rows), folder / name)
+
+
+def test_a_small_batch_writes_only_its_own_prices(spark, tmp_path):
+    landing, output = tmp_path / "landing", tmp_path / "output"
+    land_sales(landing, "all", [SALE | {"product_name": str(n)} for n in range(500)])
+    stream("prices", landing, output)
+    before = set(output.rglob("*.parquet"))
+    land_sales(landing, "one", [SALE | {"product_name": "7", "price_unit_gbp": 2.0}])
+    stream("prices", landing, output)
+
+    after = set(output.rglob("*.parquet"))
+    assert before < after
+    assert sum(pq.read_metadata(file).num_rows for file in after - before) == 1
+    prices = sales.price_table(spark, str(output)).read().select("current_price", "rows_seen")
+    assert rows_of(prices) == Counter({(1.0, 1): 499, (2.0, 2): 1})
+
+
+def test_merged_batches_are_folded_into_a_few_loads(spark, tmp_path):
+    def total(rows):
+        return rows.agg(F.sum("id").alias("id"))
+
+    table = MergedTable(AppendTable(spark, str(tmp_path)), total, fan_in=3)
+    for batch in range(11):
+        for _ in range(2):
+            table.upsert(spark.range(batch, batch + 1), batch)
+        assert table.read().first().id == sum(range(batch + 1))
+    assert table.live_loads(11) == [10, 9, 8]
+    assert len(table.live_loads(10**6)) < 20
+
+
+def test_a_batch_opens_no_file_of_another_date(spark, tmp_path):
+    landing, output = tmp_path / "landing", tmp_path / "output"
+    next_day = SALE | {"capture_date": date(2024, 1, 7)}
+    land_sales(landing, "first", [SALE, next_day])
+    stream("clean-sales", landing, output)
+    (other,) = output.glob("capture_date=2024-01-06/*/*.parquet")
+    content = other.read_bytes()
+    # Deliberately corrupted for a while, so that opening it would fail.
+    other.write_bytes(b"not Parquet")
+
+    land_sales(landing, "second", [next_day])
+    land_sales(landing, "third", [next_day | {"city": "Birch"}])
+    stream("clean-sales", landing, output, "--max-batch-bytes=1")
+    other.write_bytes(content)
+    assert DatedLog(spark, str(output)).read().count() == 3
+    assert (output / "capture_date=2024-01-07").exists() and (output / "_finished" / "2").exists()
+
+
+def test_a_replay_lands_one_file_per_name(spark, awkward_dir):
+    deliveries, landed = read_table(spark, awkward_dir, "retail_deliveries"), set()
+
+    def job(rows, run: StreamRun):
+        origins = rows.select("file_name", "_metadata.file_path")
+        return run.for_each_batch(origins, lambda batch, _: landed.update(batch.collect()))
+
+    replay(job, [Recording(deliveries.repartition(8))])
+    assert len(landed) == deliveries.select("file_name").distinct().count()

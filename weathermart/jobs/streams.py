@@ -4,56 +4,61 @@
 the landing folder of the other streams, which need that record to settle ties and lateness.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from weathermart.sources.landing import with_arrival
-from weathermart.sources.schemas import RETAIL, RETAIL_DELIVERIES, TEXT_LINES, WEATHER_DELIVERIES
+from weathermart.sources.schemas import (
+    FILE_LISTING,
+    RETAIL_DELIVERIES,
+    TEXT_LINES,
+    WEATHER_DELIVERIES,
+)
 from weathermart.sources.stored import AppendTable
 from weathermart.streaming import sales, weather
-from weathermart.streaming.ingest import ingest_landing, ingest_lines
-from weathermart.streaming.runtime import StreamRun, watch_folder
+from weathermart.streaming.ingest import ingest_lines, ingest_retail
+from weathermart.streaming.runtime import StreamRun
+from weathermart.streaming.tables import DatedLog
 
 
 def ingest(spark: SparkSession, landing: str, output: str, run: StreamRun) -> StreamingQuery:
     """Load each new retail Parquet file once, with its name, line numbers and landing time."""
-    return ingest_landing(with_arrival(watch_folder(spark, landing, RETAIL)), output, run)
+    listing = run.watch(spark, landing, FILE_LISTING, "binaryFile")
+    return ingest_retail(listing, AppendTable(spark, output), run)
 
 
 def ingest_text(spark: SparkSession, landing: str, output: str, run: StreamRun) -> StreamingQuery:
     """Load each new weather CSV file once, as unparsed lines with the same record."""
-    lines = watch_folder(spark, landing, TEXT_LINES, "text")
+    lines = run.watch(spark, landing, TEXT_LINES, "text")
     return ingest_lines(lines, AppendTable(spark, output), run)
 
 
 def clean_sales(spark: SparkSession, landing: str, output: str, run: StreamRun) -> StreamingQuery:
     """Append each distinct complete row once."""
-    return sales.append_clean_sales(_deliveries(spark, landing), AppendTable(spark, output), run)
+    deliveries = run.watch(spark, landing, RETAIL_DELIVERIES)
+    return sales.append_clean_sales(deliveries, DatedLog(spark, output), run)
 
 
 def city_revenue(spark: SparkSession, landing: str, output: str, run: StreamRun) -> StreamingQuery:
     """Keep ``totals`` per city and day, and set ``late_rows`` aside."""
     totals = sales.revenue_table(spark, f"{output}/totals")
     late_rows = AppendTable(spark, f"{output}/late_rows")
-    return sales.track_city_revenue(_deliveries(spark, landing), totals, late_rows, run)
+    deliveries = run.watch(spark, landing, RETAIL_DELIVERIES)
+    return sales.track_city_revenue(deliveries, totals, late_rows, run)
 
 
 def prices(spark: SparkSession, landing: str, output: str, run: StreamRun) -> StreamingQuery:
     """Keep each listing's current unit price."""
-    return sales.track_prices(_deliveries(spark, landing), sales.price_table(spark, output), run)
+    deliveries = run.watch(spark, landing, RETAIL_DELIVERIES)
+    return sales.track_prices(deliveries, sales.price_table(spark, output), run)
 
 
 def daily_weather(spark: SparkSession, landing: str, output: str, run: StreamRun) -> StreamingQuery:
     """Keep station ``days`` current from numbered weather lines, and ``quarantine`` bad lines."""
     days = weather.daily_weather_table(spark, f"{output}/days")
-    lines = watch_folder(spark, landing, WEATHER_DELIVERIES)
+    lines = run.watch(spark, landing, WEATHER_DELIVERIES)
     return weather.track_daily_weather(lines, days, AppendTable(spark, f"{output}/quarantine"), run)
 
 
-def _deliveries(spark: SparkSession, landing: str) -> DataFrame:
-    return watch_folder(spark, landing, RETAIL_DELIVERIES)
-
-
 STREAM_JOBS = {
     "ingest": ingest,
     "ingest-weather": ingest_text,

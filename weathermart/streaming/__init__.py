@@ -1,7 +1,6 @@
 """Structured Streaming jobs over landing files, which lose and double nothing across restarts.
 
-No row is ever too late for these jobs, so no watermark could bound their state. What grows with
-time is therefore kept in the jobs' own tables, of which a batch reads only the dates it touches;
-only the current prices, one row per listing, live in Spark's state store. A checkpoint and the
-tables that it feeds belong together: start both afresh, or neither.
+No row is ever too late for these jobs, so no watermark could bound Spark's state store. Their own
+tables are their only state, and a batch reads at most the dates or months that it touches. A
+checkpoint and the tables that it feeds belong together: start both afresh, or neither.
 """

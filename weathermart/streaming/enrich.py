@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weathermart.functions.weather import rain_category, scale_tenths
-from weathermart.operators.changes import touched_by
 from weathermart.operators.joins import join_lookup
 from weathermart.operators.rows import COPIES, count_copies
 from weathermart.plans.sales import complete_rows
 from weathermart.plans.silver import CITY_DAY, MATCHED, with_match_outcome
 from weathermart.plans.weather import join_weather_city, with_obs_day
+from weathermart.sources.scratch import materialize, scratch_scope
 from weathermart.sources.stored import AppendTable
 from weathermart.streaming.runtime import StreamRun, cached
+from weathermart.streaming.tables import DatedLog
 
 _SALE_COLUMNS = ["file_name", "line_no", *CITY_DAY, "price_gbp"]
 _RAIN_COLUMNS = ["station_id", "precipitation", "rain_category"]
@@ -28,16 +29,18 @@ def enrich_sales(
 ) -> StreamingQuery:
     """Give each complete delivered row its station and stored weather, or say which it lacks."""
     sales = complete_rows(deliveries).select(_SALE_COLUMNS)
-    enriched = with_match_outcome(sales, lookup, city_weather)
 
+    # Joined batch by batch, so that a lookup too large to broadcast can have its hot keys salted.
     def load(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            matched.write_load(batch.where(F.col("outcome") == MATCHED), batch_id)
-            unmatched.write_load(batch.where(F.col("outcome") != MATCHED), batch_id)
+        with cached(with_match_outcome(batch, lookup, city_weather)) as enriched:
+            matched.write_load(enriched.where(F.col("outcome") == MATCHED), batch_id)
+            unmatched.write_load(enriched.where(F.col("outcome") != MATCHED), batch_id)
 
-    matched.declare(enriched.schema)
-    unmatched.declare(enriched.schema)
-    return run.for_each_batch(enriched, load)
+    no_sales = lookup.sparkSession.createDataFrame([], sales.schema).limit(0)
+    layout = with_match_outcome(no_sales, lookup.limit(0), city_weather.limit(0)).schema
+    matched.declare(layout)
+    unmatched.declare(layout)
+    return run.for_each_batch(sales, load)
 
 
 def join_sales_rain(
@@ -49,38 +52,40 @@ def join_sales_rain(
 ) -> StreamingQuery:
     """Append every pair of a sale and a rain reading of its city and day, whichever came first.
 
-    Both streams advance in one query, and each is logged beside the checkpoint. A batch pairs its
-    new sales with all readings so far, and its new readings with the earlier sales, so every pair
-    is made exactly once.
+    Both streams advance in one query, and each is logged by date beside the checkpoint. A batch
+    pairs its new sales with all readings so far, and its new readings with the earlier sales, so
+    every pair is made exactly once.
     """
     sales = complete_rows(deliveries).select(_SALE_COLUMNS)
-    rain = _city_rain(observations, lookup)
-    sales_log = AppendTable(pairs.spark, f"{run.checkpoint}/seen_sales")
-    rain_log = AppendTable(pairs.spark, f"{run.checkpoint}/seen_rain")
+    readings = _rain_readings(observations)
+    sales_log = DatedLog(pairs.spark, f"{run.checkpoint}/seen_sales")
+    rain_log = DatedLog(pairs.spark, f"{run.checkpoint}/seen_rain")
 
     def load(batch: DataFrame, batch_id: int) -> None:
         is_sale = F.isnull("station_id")
-        with cached(batch):
-            sales_log.write_load(batch.where(is_sale).select(sales.columns), batch_id)
-            rain_log.write_load(count_copies(batch.where(~is_sale).select(rain.columns)), batch_id)
-        new_sales, new_rain = sales_log.read([batch_id]), rain_log.read([batch_id])
-        all_rain = touched_by(rain_log.read_before(batch_id + 1), new_sales, "capture_date")
-        earlier_sales = touched_by(sales_log.read_before(batch_id), new_rain, "capture_date")
-        pairs.write_load(_pair(new_sales, all_rain).union(_pair(earlier_sales, new_rain)), batch_id)
-
-    both = sales.unionByName(rain, allowMissingColumns=True)
+        rain = join_weather_city(batch.where(~is_sale).select(readings.columns), lookup)
+        with scratch_scope(pairs.spark):
+            new_sales = materialize(batch.where(is_sale).select(sales.columns), "new_sales")
+            new_rain = materialize(count_copies(rain), "new_rain")
+            sales_log.write_batch(new_sales, batch_id)
+            rain_log.write_batch(new_rain, batch_id)
+            all_rain = rain_log.on_dates_of(new_sales, before=batch_id + 1)
+            earlier_sales = sales_log.on_dates_of(new_rain, before=batch_id)
+            new_pairs = _pair(new_sales, all_rain).union(_pair(earlier_sales, new_rain))
+            pairs.write_load(new_pairs, batch_id)
+
+    both = sales.unionByName(readings, allowMissingColumns=True)
     pairs.declare(both.schema)
     return run.for_each_batch(both, load)
 
 
-def _city_rain(observations: DataFrame, lookup: DataFrame) -> DataFrame:
+def _rain_readings(observations: DataFrame) -> DataFrame:
     readings = observations.where("element_code = 'PRCP' AND obs_value IS NOT NULL")
     millimetres = scale_tenths("obs_value")
     return (
-        with_obs_day(join_weather_city(readings, lookup))
-        .where(F.isnotnull("obs_day"))
+        with_obs_day(readings)
+        .where(F.isnotnull("obs_day") & F.isnotnull("station_id"))
         .select(
-            "city_clean",
             F.col("obs_day").alias("capture_date"),
             "station_id",
             millimetres.alias("precipitation"),

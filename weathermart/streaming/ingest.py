@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from weathermart.sources.landing import number_lines, with_split
-from weathermart.sources.schemas import WEATHER_DELIVERIES
+from weathermart.sources.filesystem import literal_path
+from weathermart.sources.landing import number_lines, read_landed_retail, with_split
+from weathermart.sources.schemas import RETAIL_DELIVERIES, WEATHER_DELIVERIES
 from weathermart.sources.scratch import scratch_scope
 from weathermart.sources.stored import AppendTable
 from weathermart.streaming.runtime import StreamRun
@@ -19,6 +20,21 @@ def ingest_landing(landed: DataFrame, staging_path: str, run: StreamRun) -> Stre
     return run.start(landed.writeStream.format("parquet").option("path", staging_path))
 
 
+def ingest_retail(listing: DataFrame, table: AppendTable, run: StreamRun) -> StreamingQuery:
+    """Append the rows of each retail file whose ``path`` arrives, as ``read_landed_retail`` does.
+
+    A file that lacks a column stops the stream. Once it is replaced, its batch is loaded.
+    """
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        # The names of one batch's files, which the stream has listed on this machine already.
+        paths = [literal_path(path) for (path,) in batch.collect()]
+        table.write_load(read_landed_retail(table.spark, *paths), batch_id)
+
+    table.declare(RETAIL_DELIVERIES)
+    return run.for_each_batch(listing.select("path"), load)
+
+
 def ingest_lines(landed: DataFrame, table: AppendTable, run: StreamRun) -> StreamingQuery:
     """Append the lines of each new text file, with its name, their numbers and its landing time."""
 

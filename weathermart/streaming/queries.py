@@ -17,6 +17,7 @@ from weathermart.sources.tables import read_observations, read_table
 from weathermart.streaming import enrich, ingest, sales, weather
 from weathermart.streaming.replay import Recording, replay
 from weathermart.streaming.runtime import StreamRun, watch_folder
+from weathermart.streaming.tables import DatedLog
 
 
 def ingest_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +39,7 @@ def stream_ingest_retail_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct, complete sales among the landed retail rows."""
-    table = _new_table(spark, "sales")
+    table = DatedLog(spark, scratch_path(spark, "sales"))
     replay(partial(sales.append_clean_sales, table=table), [_retail(spark, data_dir)])
     return table.read()
 
@@ -55,7 +56,7 @@ def stream_current_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's current, lowest and highest unit price in the landed retail rows."""
     table = sales.price_table(spark, scratch_path(spark, "prices"))
     replay(partial(sales.track_prices, table=table), [_retail(spark, data_dir)])
-    return table.read().drop(table.partition)
+    return table.read().drop("arrival")
 
 
 def stream_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ class _Sender:
         self._spark = feed.rows.sparkSession
         outbox = scratch_path(self._spark, "outbox")
         addressed = feed.rows.withColumn("delivery", _safe_name(feed.file))
-        sink_parquet(addressed, outbox, ["delivery"], clustered=True)
+        sink_parquet(addressed, outbox, ["delivery"])
         self._waiting = filesystem.glob(self._spark, outbox, "delivery=*")
 
         self._landing = scratch_path(self._spark, "landing")

@@ -15,11 +15,20 @@ from weathermart.sources.files import CSV_READ_OPTIONS
 class StreamRun:
     """Where a stream records its progress, and how often it looks for files.
 
-    Without an ``interval``, such as ``"1 minute"``, it loads what has landed and then ends.
+    Without an ``interval``, such as ``"1 minute"``, it loads what has landed and then ends. A
+    backlog is worked off in batches of about ``max_batch_bytes`` of files.
     """
 
     checkpoint: str
     interval: str | None = None
+    max_batch_bytes: int = 64 << 30
+
+    def watch(
+        self, spark: SparkSession, folder: str, schema: StructType, file_format: str = "parquet"
+    ) -> DataFrame:
+        """``watch_folder`` with this run's bound on a batch."""
+        bound = {"maxBytesPerTrigger": self.max_batch_bytes}
+        return watch_folder(spark, folder, schema, file_format, **bound)
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start or resume the stream."""
@@ -27,10 +36,10 @@ class StreamRun:
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def for_each_batch(
-        self, stream: DataFrame, load: Callable[[DataFrame, int], None], mode: str = "append"
+        self, stream: DataFrame, load: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
         """Pass each batch and its number to ``load``. After a stop the last may come again."""
-        return self.start(stream.writeStream.outputMode(mode).foreachBatch(load))
+        return self.start(stream.writeStream.foreachBatch(load))
 
 
 @contextmanager

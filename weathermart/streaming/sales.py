@@ -5,27 +5,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weathermart.functions.dates import month_start
-from weathermart.operators.changes import rows_not_in, touched_by
+from weathermart.operators.changes import rows_not_in
 from weathermart.operators.rows import drop_null_rows
 from weathermart.plans.sales import LISTING, complete_rows, delay_days, summed_totals
 from weathermart.plans.silver import CITY_DAY
 from weathermart.sources.schemas import ARRIVAL_ORDER, RETAIL
 from weathermart.sources.stored import AppendTable, PartitionedTable
 from weathermart.streaming.runtime import StreamRun, cached
+from weathermart.streaming.tables import DatedLog, MergedTable
 
 DAYS_UNTIL_CLOSED = 7
-PRICE_BUCKETS = 16
 
 
-def append_clean_sales(deliveries: DataFrame, table: AppendTable, run: StreamRun) -> StreamingQuery:
+def append_clean_sales(deliveries: DataFrame, table: DatedLog, run: StreamRun) -> StreamingQuery:
     """Append each distinct complete retail row once, however late its copies arrive."""
     sales = complete_rows(deliveries.select(RETAIL.names))
     table.declare(sales.schema)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         with cached(batch.distinct()) as arrivals:
-            earlier = touched_by(table.read_before(batch_id), arrivals, "capture_date")
-            table.write_load(rows_not_in(arrivals, earlier, RETAIL.names), batch_id)
+            earlier = table.on_dates_of(arrivals, before=batch_id)
+            table.write_batch(rows_not_in(arrivals, earlier, RETAIL.names), batch_id)
 
     return run.for_each_batch(sales, load)
 
@@ -74,31 +74,39 @@ def track_city_revenue(
     return run.for_each_batch(rows, load)
 
 
-def price_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """The stored current prices, by a hash ``bucket`` of the listing."""
-    return PartitionedTable(spark, path, "bucket")
+def price_table(spark: SparkSession, path: str) -> MergedTable:
+    """The stored current prices. Each also holds the ``arrival`` of the row that set it."""
+    return MergedTable(AppendTable(spark, path), _merge_prices)
 
 
-def track_prices(deliveries: DataFrame, table: PartitionedTable, run: StreamRun) -> StreamingQuery:
+def track_prices(deliveries: DataFrame, table: MergedTable, run: StreamRun) -> StreamingQuery:
     """Keep each listing's current unit price, its price range and its number of rows current.
 
     The current price is that of the latest sale date, and within that date of the last arrival,
     so an old row that lands late never overwrites a newer one.
     """
-    priced = drop_null_rows(deliveries, RETAIL.names).where(F.col("price_unit_gbp") > 0)
-    newest = F.max(F.struct("capture_date", *ARRIVAL_ORDER, "price_unit_gbp"))
-    prices = priced.groupBy(LISTING).agg(
-        newest["price_unit_gbp"].alias("current_price"),
-        newest["capture_date"].alias("price_day"),
-        F.min("price_unit_gbp").alias("lowest_price"),
-        F.max("price_unit_gbp").alias("highest_price"),
-        F.count("*").alias("rows_seen"),
+    price = F.col("price_unit_gbp")
+    priced = drop_null_rows(deliveries, RETAIL.names).where(price > 0)
+    changes = priced.select(
+        *LISTING,
+        price.alias("current_price"),
+        F.col("capture_date").alias("price_day"),
+        price.alias("lowest_price"),
+        price.alias("highest_price"),
+        F.lit(1).cast("bigint").alias("rows_seen"),
+        F.struct(*ARRIVAL_ORDER).alias("arrival"),
+    )
+    table.loads.declare(changes.schema)
+    return run.for_each_batch(changes, table.upsert)
+
+
+def _merge_prices(versions: DataFrame) -> DataFrame:
+    newest = F.max(F.struct("price_day", "arrival", "current_price"))
+    return versions.groupBy(LISTING).agg(
+        newest["current_price"].alias("current_price"),
+        newest["price_day"].alias("price_day"),
+        F.min("lowest_price").alias("lowest_price"),
+        F.max("highest_price").alias("highest_price"),
+        F.sum("rows_seen").alias("rows_seen"),
+        newest["arrival"].alias("arrival"),
     )
-    bucket = F.pmod(F.hash(*LISTING), F.lit(PRICE_BUCKETS))
-
-    def load(changed: DataFrame, _: int) -> None:
-        with cached(changed.withColumn(table.partition, bucket)) as changes:
-            table.upsert(changes, LISTING)
-
-    table.declare(prices.withColumn(table.partition, bucket).schema)
-    return run.for_each_batch(prices, load, "update")
