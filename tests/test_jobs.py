@@ -1,25 +1,40 @@
 """The daily run on a delivery small enough to check by hand. Its content is made up."""
 
 import json
+import pickle
 import shutil
 from collections import Counter
 from dataclasses import dataclass, field, replace
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
+from pyspark.sql import functions as F
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceWriter,
+    WriterCommitMessage,
+)
 
 from tests.awkward import station_line
-from tests.support import assert_same_table, defined, rows_of
+from tests.support import assert_same_table, configured, defined, rows_of
 from weathermart import cli
 from weathermart.audits.publishing import publish_checks
 from weathermart.audits.sources import source_quality_report
 from weathermart.definitions import has_sql_definition
 from weathermart.jobs import refresh, staging
-from weathermart.jobs.gold import PublishBlockedError, build_gold, publish, publish_if_sound
+from weathermart.jobs.gold import (
+    PublishBlockedError,
+    PublishMismatchError,
+    build_gold,
+    publish,
+    publish_if_sound,
+    read_back,
+)
 from weathermart.jobs.marts import MARTS
 from weathermart.jobs.refresh import DailyRefresh
 from weathermart.jobs.rolling import MALFORMED_LINES, RollingWarehouse
@@ -31,7 +46,9 @@ from weathermart.jobs.silver import (
     read_silver,
 )
 from weathermart.jobs.staging import MissingSourceError, read_staged, stage_sources
+from weathermart.plans.sales import clean_sales
 from weathermart.plans.star import NAME_AND_CATEGORY, build_star
+from weathermart.sources import filesystem
 from weathermart.sources.schemas import RETAIL
 from weathermart.sources.sinks import CatalogWarehouse, ConnectorWarehouse, FolderWarehouse
 
@@ -97,7 +114,7 @@ def stop(*_):
 
 
 def land(folder: Path) -> str:
-    folder.mkdir()
+    folder.mkdir(exist_ok=True)
     for name, content in DELIVERY.items():
         (folder / name).write_text(content)
     return str(folder)
@@ -166,18 +183,85 @@ def test_staging_names_every_missing_source_and_touches_nothing(spark, tmp_path)
     assert not (tmp_path / "staging").exists()
 
 
-def test_a_half_staged_delivery_is_refused_until_it_is_staged_again(spark, tmp_path, monkeypatch):
+def staged_sizes(spark, zone: str) -> list[int]:
+    return [table.count() for table in vars(read_staged(spark, zone)).values()]
+
+
+@pytest.mark.parametrize("moves", [None, 0, 1, 3], ids="copying first second last".split())
+def test_a_half_staged_delivery_is_refused_until_it_is_staged_again(
+    spark, tmp_path, monkeypatch, moves
+):
     landing, zone = land(tmp_path / "landing"), str(tmp_path / "staging")
     stage_sources(spark, landing, zone, retail_format="csv")
+    land(tmp_path / "landing")
+    (tmp_path / "landing" / "station_lines.txt").write_text("only one\n")
 
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(staging, "sink_parquet", stop)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        if moves is None:
+            patch.setattr(staging, "sink_parquet", stop)
+        else:
+            steps = iter([filesystem.move] * moves)
+            patch.setattr(filesystem, "move", lambda *args: next(steps, stop)(*args))
         stage_sources(spark, landing, zone, retail_format="csv")
     with pytest.raises(MissingSourceError, match="not finished"):
         read_staged(spark, zone)
 
     stage_sources(spark, landing, zone, retail_format="csv")
-    assert [table.count() for table in vars(read_staged(spark, zone)).values()] == [8, 9, 5, 4]
+    assert staged_sizes(spark, zone) == [8, 9, 1, 4]
+
+
+@pytest.mark.parametrize("one_system", [True, False])
+def test_staging_consumes_its_delivery(spark, tmp_path, monkeypatch, one_system):
+    monkeypatch.setattr(filesystem, "same_system", lambda *_: one_system)
+    landing, zone = Path(land(tmp_path / "landing")), tmp_path / "staging"
+    weather = (landing / "weather_observations.csv").stat().st_ino
+    stage = partial(stage_sources, spark, str(landing), str(zone), retail_format="csv")
+    stage()
+    staged = set(zone.rglob("*"))
+    assert (weather in {file.stat().st_ino for file in staged}) == one_system
+    assert not any((landing / name).exists() for name in DELIVERY)
+
+    stage()
+    for name in DELIVERY.keys() - {"weather_observations.csv"}:
+        (landing / name).write_text(DELIVERY[name])
+    with pytest.raises(MissingSourceError, match=r"source\(s\): weather_observations [^,]*$"):
+        stage()
+    assert set(zone.rglob("*")) == staged
+    assert staged_sizes(spark, str(zone)) == [8, 9, 5, 4]
+
+
+@pytest.mark.parametrize("retail_format", ["csv", "detect"])
+def test_one_large_csv_is_staged_by_several_tasks(spark, tmp_path, retail_format):
+    landing, zone = land(tmp_path / "landing"), str(tmp_path / "staging")
+    with open(f"{landing}/retail_transactions.parquet", "a") as retail:
+        retail.write('Alpha,"milk, whole",dairy,l,2.10,0.70,2024-01-06,A\n' * 1000)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        stage_sources(spark, landing, zone, retail_format=retail_format)
+    staged = read_staged(spark, zone).retail_transactions
+    assert staged.count() == 1008
+    assert len(staged.inputFiles()) > 3
+
+
+def test_the_order_of_the_columns_changes_no_sale_id(spark, lake):
+    retail = read_staged(spark, str(lake / "staging")).retail_transactions
+    sales = clean_sales(retail)
+    reordered = clean_sales(retail.select(retail.columns[::-1]))
+    assert rows_of(reordered.select(sales.columns)) == rows_of(sales)
+
+
+def test_failed_checks_are_not_retried(spark, monkeypatch):
+    attempts = []
+
+    def blocked(*_):
+        attempts.append("gold")
+        raise PublishBlockedError
+
+    monkeypatch.setattr(refresh, "stage_sources", lambda *_: None)
+    monkeypatch.setattr(refresh, "build_silver", lambda *_: None)
+    monkeypatch.setattr(refresh, "build_gold", blocked)
+    job = DailyRefresh("landing", "staging", "silver", RecordingWarehouse(), retry_seconds=0)
+    pytest.raises(PublishBlockedError, job.run, spark)
+    assert attempts == ["gold"]
 
 
 @pytest.mark.parametrize(
@@ -248,32 +332,59 @@ def test_publishing_twice_to_the_catalog_leaves_one_copy(spark, star):
     assert rows_of(warehouse.read(spark, "fact_sales")) == FACT
 
 
-def test_a_connector_gets_the_table_name_the_options_and_overwrite_mode(spark, star, tmp_path):
-    # A stand-in for a warehouse connector. The classes are local so that they travel by value.
-    class Receipt(DataSourceWriter):
-        def __init__(self, options, overwrite):
-            self.options, self.overwrite = dict(options), overwrite
+def test_the_star_survives_a_round_trip_through_a_connector(spark, star, tmp_path):
+    # A stand-in for a warehouse connector, which answers with upper-case column names. The classes
+    # are local so that they travel by value.
+    class Writer(DataSourceWriter):
+        def __init__(self, table, schema):
+            self.table, self.schema = table, schema
 
         def write(self, rows):
             message = WriterCommitMessage()
-            message.rows = sum(1 for _ in rows)
+            message.rows = list(map(tuple, rows))
             return message
 
         def commit(self, messages):
-            receipt = [self.overwrite, sum(message.rows for message in messages)]
-            Path(self.options["address"], self.options["dbtable"]).write_text(json.dumps(receipt))
+            rows = [row for message in messages for row in message.rows]
+            self.table.write_bytes(pickle.dumps((self.schema.simpleString().upper(), rows)))
+
+    class Reader(DataSourceReader):
+        def __init__(self, rows):
+            self.rows = rows
+
+        def read(self, partition):
+            return iter(self.rows)
 
     class StandIn(DataSource):
+        def table(self):
+            return Path(self.options["address"], self.options["dbtable"])
+
         def writer(self, schema, overwrite):
-            return Receipt(self.options, overwrite)
+            assert overwrite
+            return Writer(self.table(), schema)
+
+        def schema(self):
+            return pickle.loads(self.table().read_bytes())[0]
+
+        def reader(self, schema):
+            return Reader(pickle.loads(self.table().read_bytes())[1])
 
     spark.dataSource.register(StandIn)
-    warehouse = ConnectorWarehouse("StandIn", {"address": str(tmp_path)})
-    warehouse.overwrite("fact_sales", star.fact_sales)
-    assert json.loads((tmp_path / "fact_sales").read_text()) == [True, len(FACT)]
+    warehouse = ConnectorWarehouse("StandIn", {"address": str(tmp_path)}, table_prefix="gold.")
+    publish(star, warehouse)
+    assert (tmp_path / "gold.fact_sales").exists()
+    assert rows_of(read_back(star, warehouse).fact_sales) == FACT
     assert str(tmp_path) not in repr(warehouse)
 
 
+def test_reading_back_names_the_table_that_changed(star, tmp_path):
+    warehouse = FolderWarehouse(str(tmp_path))
+    trimmed = star.dim_station.withColumn("nearest_city", F.trim("nearest_city"))
+    publish(replace(star, dim_station=trimmed), warehouse)
+    with pytest.raises(PublishMismatchError, match="dim_station"):
+        read_back(star, warehouse)
+
+
 def test_late_files_update_only_their_dates_and_keep_every_key(spark, lake, tmp_path, monkeypatch):
     store, retail, weather = tmp_path / "store", tmp_path / "sales.parquet", tmp_path / "rain.csv"
     start = ["start", f"--staging={lake / 'staging'}", f"--store={store}"]
@@ -303,6 +414,7 @@ def test_late_files_update_only_their_dates_and_keep_every_key(spark, lake, tmp_
     checks = publish_checks(warehouse.star.read(), read_silver(spark, str(store)))
     assert checks.where("blocking AND NOT passed").isEmpty()
     assert set(store.glob("fact_sales/date_id=20240106/*")) == untouched != set()
+    cli.main(["update", f"--store={store}", f"--retail={retail}"])
     assert pq.read_table(store / MALFORMED_LINES)["line_no"].to_pylist() == [2]
     with pytest.raises(FileExistsError):
         cli.main(start)

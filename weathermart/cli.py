@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from weathermart.catalog import named_queries
 from weathermart.config import UK_RULES, Rules
-from weathermart.jobs.gold import build_gold
+from weathermart.jobs.gold import build_gold, read_back
 from weathermart.jobs.marts import build_marts
 from weathermart.jobs.refresh import DailyRefresh
 from weathermart.jobs.rolling import RollingWarehouse
@@ -45,8 +45,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Bring the four landed sources into the staging zone."""
-    stage_sources(spark, args.landing, args.staging, _feed_files(args), args.retail_format)
+    """Move the four landed sources into the staging zone."""
+    names = _feed_files(args)
+    stage_sources(spark, args.landing, args.staging, names, args.retail_format, args.multiline)
 
 
 def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -57,7 +58,9 @@ def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the star schema from the silver datasets."""
-    build_gold(spark, args.silver, _warehouse(args), args.checks)
+    published = build_gold(spark, args.silver, _warehouse(args), args.checks)
+    if args.verify:
+        read_back(published, _warehouse(args))
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -70,6 +73,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
         checks_path=args.checks,
         names=_feed_files(args),
         retail_format=args.retail_format,
+        multiline=args.multiline,
         rules=_rules(args),
         retries=args.retries,
         retry_seconds=args.retry_seconds,
@@ -96,7 +100,7 @@ def _update(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the files that have landed since the last run, or keep watching for more."""
-    run = StreamRun(args.checkpoint, args.interval)
+    run = StreamRun(args.checkpoint, args.interval, args.max_batch_bytes)
     STREAM_JOBS[args.job](spark, args.landing, args.output, run).awaitTermination()
 
 
@@ -117,7 +121,7 @@ def _parser() -> argparse.ArgumentParser:
     options_by_command = {
         _stage: [_landing_options, _staging_option],
         _silver: to_silver,
-        _gold: [_silver_option, _publish_options],
+        _gold: [_silver_option, _publish_options, _verify_option],
         _refresh: [_landing_options, *to_silver, _publish_options, _retry_options],
         _marts: [_silver_option, _warehouse_options],
         _start: [_staging_option, _store_option, _rules_option],
@@ -136,6 +140,7 @@ def _parser() -> argparse.ArgumentParser:
 def _landing_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--landing", required=True, help="folder in which the sources land")
     command.add_argument("--retail-format", choices=RETAIL_FORMATS, default="parquet")
+    command.add_argument("--multiline", action="store_true", help="CSV values hold line breaks")
     for source, name in vars(STANDARD_NAMES).items():
         option = f"--{source.replace('_', '-')}"
         command.add_argument(option, default=name, metavar="FILE", help=f"default: {name}")
@@ -166,6 +171,10 @@ def _publish_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--checks", help="check the tables first and store the results here")
 
 
+def _verify_option(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--verify", action="store_true", help="read the tables back and compare")
+
+
 def _retry_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--retries", type=int, default=DailyRefresh.retries)
     command.add_argument("--retry-seconds", type=float, default=DailyRefresh.retry_seconds)
@@ -187,6 +196,7 @@ def _stream_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--output", required=True, help="folder of the job's tables")
     command.add_argument("--checkpoint", required=True, help="folder that records its progress")
     command.add_argument("--interval", help="keep running and look this often, such as '1 minute'")
+    command.add_argument("--max-batch-bytes", type=int, default=StreamRun.max_batch_bytes)
 
 
 def _query_options(command: argparse.ArgumentParser) -> None:

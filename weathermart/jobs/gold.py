@@ -1,13 +1,16 @@
 """Silver datasets to the five warehouse tables."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weathermart.audits.publishing import publish_checks
 from weathermart.jobs.silver import CITY_STATION, read_silver
 from weathermart.plans.star import FACT_TABLE, StarSchema, build_star
-from weathermart.sources.files import scan_parquet
+from weathermart.session import run_together
+from weathermart.sources.files import scan_parquet, with_types
 from weathermart.sources.scratch import materialize
 from weathermart.sources.sinks import Warehouse, sink_parquet, sink_tables
 
@@ -16,9 +19,13 @@ class PublishBlockedError(RuntimeError):
     """The star schema failed a blocking check, so the warehouse keeps its earlier tables."""
 
 
+class PublishMismatchError(RuntimeError):
+    """The warehouse does not give back what was published to it."""
+
+
 def build_gold(
     spark: SparkSession, silver_dir: str, warehouse: Warehouse, checks_path: str | None = None
-) -> None:
+) -> StarSchema:
     """Model the stored silver datasets as a star and overwrite the warehouse tables.
 
     With ``checks_path`` the tables are checked first; see ``publish_if_sound``.
@@ -29,6 +36,7 @@ def build_gold(
         publish(star, warehouse)
     else:
         publish_if_sound(star, silver, warehouse, checks_path)
+    return star
 
 
 def publish(star: StarSchema, warehouse: Warehouse) -> None:
@@ -52,3 +60,30 @@ def publish_if_sound(
     if violations := dict(failed.select("check_name", "violations").collect()):
         raise PublishBlockedError(f"blocking checks failed: {violations}")
     publish(star, warehouse)
+
+
+def read_back(star: StarSchema, warehouse: Warehouse) -> StarSchema:
+    """Fetch the five tables, or raise ``PublishMismatchError`` naming one that is not as published.
+
+    Rows are compared by their number and a checksum that ignores their order. The warehouse may
+    change the case of column names, and may widen types as long as the values survive.
+    """
+    spark = star.fact_sales.sparkSession
+
+    def fetch(name: str, published: DataFrame) -> DataFrame:
+        returned = warehouse.read(spark, name)
+        if sorted(map(str.lower, returned.columns)) != sorted(published.columns):
+            raise PublishMismatchError(f"{name} came back with the columns {returned.columns}")
+        typed = with_types(returned, published.schema).select(published.columns)
+        stored = materialize(typed, name)
+        if _checksum(stored) != _checksum(published):
+            raise PublishMismatchError(f"{name} came back with other rows than were published")
+        return stored
+
+    return StarSchema(*run_together(spark, [partial(fetch, *item) for item in vars(star).items()]))
+
+
+def _checksum(table: DataFrame) -> tuple:
+    # A hash skips nulls, so their places are hashed too.
+    row = F.xxhash64(*table.columns, *map(F.isnull, table.columns))
+    return tuple(table.agg(F.count("*"), F.sum(row.cast("decimal(28, 0)"))).first())

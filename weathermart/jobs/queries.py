@@ -5,7 +5,13 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 
 from weathermart.audits.sources import source_sizes
-from weathermart.jobs.gold import PublishBlockedError, build_gold, publish, publish_if_sound
+from weathermart.jobs.gold import (
+    PublishBlockedError,
+    build_gold,
+    publish,
+    publish_if_sound,
+    read_back,
+)
 from weathermart.jobs.marts import build_marts
 from weathermart.jobs.measures import measure_gold, measure_marts
 from weathermart.jobs.refresh import DailyRefresh
@@ -13,11 +19,11 @@ from weathermart.jobs.rolling import RollingWarehouse
 from weathermart.jobs.silver import build_silver, read_silver, write_silver
 from weathermart.jobs.staging import read_staged, stage_sources
 from weathermart.plans.silver import WeatherMatch
-from weathermart.plans.star import FACT_TABLE, build_star
+from weathermart.plans.star import FACT_TABLE, build_star, resolved_sales
 from weathermart.sources.feeds import Sources
 from weathermart.sources.files import scan_parquet
 from weathermart.sources.scratch import scratch_path
-from weathermart.sources.sinks import FolderWarehouse
+from weathermart.sources.sinks import ConnectorWarehouse, FolderWarehouse
 from weathermart.sources.tables import read_table
 
 
@@ -42,6 +48,14 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(spark, FACT_TABLE)
 
 
+def warehouse_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish through a connector and verify the load; return the sales as rebuilt from it."""
+    folder = scratch_path(spark, "warehouse")
+    warehouse = ConnectorWarehouse("parquet", table_option="path", table_prefix=f"{folder}/")
+    published = build_gold(spark, _stored_silver(spark, data_dir), warehouse)
+    return resolved_sales(read_back(published, warehouse))
+
+
 def sink_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the star schema; return the size of each of the five tables."""
     match, warehouse = _silver(spark, data_dir), _new_warehouse(spark)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from weathermart.config import UK_RULES, Rules
-from weathermart.jobs.gold import build_gold
+from weathermart.jobs.gold import PublishBlockedError, build_gold
 from weathermart.jobs.measures import measure_gold, measure_silver
 from weathermart.jobs.silver import build_silver
 from weathermart.jobs.staging import stage_sources
@@ -25,7 +25,7 @@ class DailyRefresh:
 
     The fields up to ``rules`` are passed on to ``stage_sources``, ``build_silver`` and
     ``build_gold``. A stage that fails is tried ``retries`` more times, ``retry_seconds`` apart,
-    which also gives a late file time to land.
+    which also gives a late file time to land. Failed checks would only fail again, and are final.
     """
 
     landing: str
@@ -35,6 +35,7 @@ class DailyRefresh:
     checks_path: str | None = None
     names: FeedFiles = STANDARD_NAMES
     retail_format: str = "parquet"
+    multiline: bool = False
     rules: Rules = UK_RULES
     retries: int = 2
     retry_seconds: float = 60.0
@@ -43,7 +44,7 @@ class DailyRefresh:
         """Run each stage once the one before has succeeded, and measure the seven datasets."""
         stages = {
             "staging": lambda: stage_sources(
-                spark, self.landing, self.staging, self.names, self.retail_format
+                spark, self.landing, self.staging, self.names, self.retail_format, self.multiline
             ),
             "silver": lambda: build_silver(spark, self.staging, self.silver_dir, self.rules),
             "gold": lambda: build_gold(spark, self.silver_dir, self.warehouse, self.checks_path),
@@ -57,8 +58,8 @@ class DailyRefresh:
             try:
                 with scratch_scope(spark):
                     stage()
-            except Exception:
-                if not retries_left:
+            except Exception as error:
+                if not retries_left or isinstance(error, PublishBlockedError):
                     raise
                 log.exception("%s failed; trying again in %g s", name, self.retry_seconds)
                 time.sleep(self.retry_seconds)

@@ -1,17 +1,27 @@
-"""Landing folder to staging zone."""
+"""Landing folder to staging zone.
+
+The zone holds a numbered folder per delivery, and readers use only the newest. It counts once it is
+marked as complete, so a stop never passes on half a file or a mix of two days. No delivered file is
+ever deleted: how long earlier deliveries are kept is left to the zone's owner.
+"""
+
+import json
+import logging
+import uuid
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from weathermart.session import run_together
 from weathermart.sources import files, filesystem, schemas
-from weathermart.sources.feeds import STANDARD_NAMES, FeedFiles, Sources
+from weathermart.sources.feeds import STANDARD_NAMES, FeedFiles, Sources, scan_gazetteer
 from weathermart.sources.sinks import sink_parquet
 from weathermart.sources.sniffing import FORMAT, read_by_content
 
 RETAIL_FORMATS = ("parquet", "csv", "detect")
 
-_STATUS_FILE = "_STATUS"
-_COPYING, _COMPLETE = "copying", "complete"
+log = logging.getLogger(__name__)
 
 
 class MissingSourceError(FileNotFoundError):
@@ -24,63 +34,100 @@ def stage_sources(
     staging: str,
     names: FeedFiles = STANDARD_NAMES,
     retail_format: str = "parquet",
+    multiline: bool = False,
 ) -> None:
-    """Bring the four landed sources into the staging zone, replacing the earlier delivery.
+    """Move the four landed sources into the staging zone, where they replace the last delivery.
 
-    The executors copy the data, so the two folders may be on different file systems. Nothing is
-    touched unless all four sources have landed, and the landed files are left to their sender.
-    Until the last copy has ended the zone is marked as unfinished and ``read_staged`` refuses it,
-    so a stop never passes on half a file or a mix of two days.
+    Nothing is touched unless all four have landed, and they leave the landing folder, so none can
+    be taken for the next day's. If none has landed since the last run, nothing changes. After a
+    stop, run it again: it goes on with the same delivery.
+
+    A source in its native format is renamed. One that must be converted, or lies on another file
+    system, is copied by the executors and then set aside in the landing folder's ``_staged``.
 
     Args:
-        names: what the landed files are called; in staging they take the standard names.
+        names: what the landed files are called.
         retail_format: one of ``RETAIL_FORMATS``; ``detect`` decides from each file's content.
+        multiline: whether values in retail CSV hold line breaks; a file is then read by one task.
     """
-    landed, staged = names.under(landing), STANDARD_NAMES.under(staging)
-    _require_all(spark, landed)
-    retail = _read_retail(spark, landed.retail_transactions, retail_format)
-    gazetteer = files.scan_csv_header(spark, landed.city_gazetteer, schema=schemas.TOWNS)
-    files.require_columns(landed.city_gazetteer, gazetteer.columns, schemas.TOWNS.names)
-
-    def copy_lines(source: str, target: str) -> None:
-        files.write_lines(files.scan_lines(spark, source), target)
-
-    copies = [
-        lambda: sink_parquet(retail, staged.retail_transactions),
-        lambda: copy_lines(landed.weather_observations, staged.weather_observations),
-        lambda: copy_lines(landed.station_lines, staged.station_lines),
-        lambda: files.write_csv(gazetteer, staged.city_gazetteer, header=True),
-    ]
-    filesystem.write_marker(spark, f"{staging}/{_STATUS_FILE}", _COPYING)
-    run_together(spark, copies)
-    filesystem.write_marker(spark, f"{staging}/{_STATUS_FILE}", _COMPLETE)
+    deliveries = _deliveries(spark, staging)
+    landed = vars(names.under(landing))
+    if deliveries and not filesystem.is_complete(spark, deliveries[-1]):
+        delivery = deliveries[-1].rsplit("/", 1)[-1]
+    elif deliveries and _missing(spark, landed) == landed:
+        log.warning("nothing new has landed in %s; %s stays current", landing, deliveries[-1])
+        return
+    else:
+        number = max(map(_number, deliveries), default=0) + 1
+        delivery = f"delivery-{number:06}-{uuid.uuid4().hex}"
+
+    folder = f"{staging}/{delivery}"
+    staged, aside = vars(names.under(folder)), vars(names.under(f"{landing}/_staged/{delivery}"))
+    copied = set() if filesystem.same_system(spark, landing, staging) else set(landed)
+    copied |= set() if retail_format == "parquet" else {"retail_transactions"}
+    due = _missing(spark, {name: (aside if name in copied else staged)[name] for name in landed})
+    _require_all(spark, {source: landed[source] for source in due})
+    writers = {name: _open(spark, name, landed[name], retail_format, multiline) for name in due}
+
+    filesystem.make_folder(spark, folder)
+    run_together(spark, [partial(writers[name], staged[name]) for name in due if name in copied])
+    for source, target in due.items():
+        filesystem.move(spark, landed[source], target)
+    filesystem.write_marker(spark, f"{folder}/_NAMES", json.dumps(vars(names)))
+    filesystem.write_marker(spark, f"{folder}/{filesystem.SUCCESS_MARKER}")
 
 
 def read_staged(spark: SparkSession, staging: str) -> Sources:
-    """Read the staging zone, or raise ``MissingSourceError`` naming what is not there."""
-    _require_all(spark, STANDARD_NAMES.under(staging))
-    if filesystem.read_marker(spark, f"{staging}/{_STATUS_FILE}") not in (None, _COMPLETE):
-        raise MissingSourceError(f"the last delivery to {staging} was not finished")
-    return Sources.from_files(spark, staging)
-
-
-def _require_all(spark: SparkSession, paths: FeedFiles) -> None:
-    missing = [
-        f"{source} ({path})"
-        for source, path in vars(paths).items()
-        if not filesystem.exists(spark, path)
-    ]
-    if missing:
+    """Read the newest delivery, or raise ``MissingSourceError`` naming what is not there.
+
+    A folder that directly holds the four sources under their standard names will do as well.
+    """
+    folder, names = staging, STANDARD_NAMES
+    if deliveries := _deliveries(spark, staging):
+        folder = deliveries[-1]
+        if not filesystem.is_complete(spark, folder):
+            raise MissingSourceError(f"the last delivery to {staging} was not finished")
+        names = FeedFiles(**json.loads(filesystem.read_marker(spark, f"{folder}/_NAMES")))
+    _require_all(spark, vars(names.under(folder)))
+    return Sources.from_files(spark, folder, names)
+
+
+def _deliveries(spark: SparkSession, staging: str) -> list[str]:
+    return sorted(filesystem.glob(spark, staging, "delivery-*"), key=_number)
+
+
+def _number(delivery: str) -> int:
+    return int(delivery.rsplit("/", 1)[-1].split("-")[1])
+
+
+def _missing(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, str]:
+    return {source: path for source, path in paths.items() if not filesystem.exists(spark, path)}
+
+
+def _require_all(spark: SparkSession, paths: Mapping[str, str]) -> None:
+    if missing := [f"{source} ({path})" for source, path in _missing(spark, paths).items()]:
         raise MissingSourceError(f"missing source(s): {', '.join(missing)}")
 
 
-def _read_retail(spark: SparkSession, path: str, retail_format: str) -> DataFrame:
+def _open(
+    spark: SparkSession, source: str, path: str, retail_format: str, multiline: bool
+) -> Callable[[str], None]:
+    """Check a landed source's columns, and return a function that copies it to a given path."""
+    match source:
+        case "retail_transactions":
+            return partial(sink_parquet, _read_retail(spark, path, retail_format, multiline))
+        case "city_gazetteer":
+            return partial(files.write_csv, scan_gazetteer(spark, path), header=True)
+    return partial(files.write_lines, files.scan_lines(spark, path))
+
+
+def _read_retail(spark: SparkSession, path: str, retail_format: str, multiline: bool) -> DataFrame:
     retail = schemas.RETAIL
     match retail_format:
         case "parquet":
             return files.scan_parquet(spark, path, retail.names)
         case "csv":
-            return files.scan_csv_header(spark, path, retail.names, retail)
+            return files.scan_csv_header(spark, path, retail.names, retail, multiline)
         case "detect":
-            return read_by_content(spark, path, retail).drop(FORMAT)
+            return read_by_content(spark, path, retail, multiline).drop(FORMAT)
     raise ValueError(f"retail_format must be one of {RETAIL_FORMATS}, not {retail_format!r}")

@@ -114,23 +114,44 @@ def fact_sales(
 
     Pass ``NAME_AND_CATEGORY`` as ``product_keys`` to reconcile with a fact loaded that way.
     """
-    keyed = join_station_key(silver, dimensions["dim_station"])
+    # First, because it is the one join that may have to count its keys: so that reads only silver.
+    keyed = join_product_key(silver, dimensions["dim_product"], product_keys)
+    keyed = join_station_key(keyed, dimensions["dim_station"])
     keyed = join_date_key(keyed, dimensions["dim_date"])
-    keyed = join_supermarket_key(keyed, dimensions["dim_supermarket"])
-    # Last, because it is the one join that may shuffle: by now most text columns are gone.
-    keyed = join_product_key(keyed, dimensions["dim_product"], product_keys)
-    return keyed.select(FACT_COLUMNS)
+    return join_supermarket_key(keyed, dimensions["dim_supermarket"]).select(FACT_COLUMNS)
 
 
 def build_star(
     silver: DataFrame, lookup: DataFrame, product_keys: Sequence[str] = PRODUCT_KEY
 ) -> StarSchema:
     """Model the two silver tables as four new dimensions and their ``fact_sales``."""
-    builds = [partial(build, silver) for build in (dim_date, dim_product, dim_supermarket)]
-    tables = [*run_together(silver.sparkSession, builds), dim_station(lookup)]
-    dimensions = dict(zip(DIMENSION_KEYS, tables))
+
+    def dates_and_chains() -> tuple[DataFrame, DataFrame]:
+        trading = silver.select("capture_date", "supermarket_name").distinct()
+        trading = materialize(trading, "trading_days")
+        return dim_date(trading), dim_supermarket(trading)
+
+    builds = [partial(dim_product, silver), dates_and_chains]
+    products, (dates, chains) = run_together(silver.sparkSession, builds)
+    dimensions = dict(zip(DIMENSION_KEYS, (dates, products, chains, dim_station(lookup))))
     return StarSchema(**dimensions, fact_sales=fact_sales(silver, dimensions, product_keys))
 
 
+def resolved_sales(star: StarSchema) -> DataFrame:
+    """Each fact row with the values of its four dimensions in place of their keys."""
+    described = {
+        "dim_product": ["product_name", "category_name", "unit"],
+        "dim_date": ["full_date", "day_name", "is_weekend"],
+        "dim_supermarket": ["supermarket_name"],
+        "dim_station": ["city_clean", "latitude", "longitude"],
+    }
+    sales = star.fact_sales
+    for name, columns in described.items():
+        key = DIMENSION_KEYS[name]
+        sales = join_lookup(sales, star.dimensions[name].select(key, *columns), [key])
+    product, day, chain, place = described.values()
+    return sales.select(SALE_ID, *day, *product, *chain, "station_id", *place, *FACT_MEASURES)
+
+
 def _with_key(sales: DataFrame, dimension: DataFrame, on: Sequence[str], key: str) -> DataFrame:
     return join_lookup(sales, dimension.select(*on, key), on)

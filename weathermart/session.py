@@ -36,9 +36,15 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     """Run a few independent actions at once, so that a small one does not idle the cluster.
 
     Every action has ended by the time this returns or raises, which makes a retry safe. Each
-    inherits the caller's job group and scratch scope.
+    inherits the caller's session, job group and scratch scope.
     """
+
+    def in_session(action: Callable[[], T]) -> T:
+        # A new thread has no active session, and would not find the session's own data sources.
+        spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
+        return action()
+
     inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(copy_context().run, inheriting(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheriting(in_session), one) for one in actions]
     return [action.result() for action in running]
