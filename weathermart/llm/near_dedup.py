@@ -1,9 +1,9 @@
 """Group near-duplicate documents by SimHash fingerprints that differ in only a few bits.
 
-The distinct fingerprints are cut into shards of bounded size, and each shard becomes a BK-tree.
-A tree is sent only to the fingerprints that could match it: two that differ in at most r bits
-agree on all but r blocks of bits, so they share a cell for one choice of blocks. Trees travel from
-executor to executor, since together they hold every fingerprint and outgrow any one machine.
+Two fingerprints that differ in at most r bits agree on all but r blocks of bits, so they share a
+cell for one choice of blocks. Each cell is cut into shards of bounded size, and each shard becomes
+a BK-tree. A lone shard searches its own tree. The trees of a crowded cell are broadcast to all its
+shards if they pass the size check, and are sent to them by a shuffle if not.
 """
 
 from collections.abc import Iterator
@@ -33,6 +33,7 @@ from weathermart.llm.documents import LAST_ID, document_key, enveloped, id_rank
 from weathermart.llm.words import Words
 from weathermart.operators.components import component_roots, with_root
 from weathermart.operators.joins import join_lookup
+from weathermart.operators.sizing import shuffle_partitions
 from weathermart.sources.scratch import materialize
 
 SHINGLE_WORDS, MAX_DISTANCE, SHARD_SIZE = 4, 4, 1024
@@ -100,16 +101,17 @@ def link_fingerprints(
     grown = shards.mapInArrow(_grow_trees, f"{shards.schema.toDDL()}, parents array<int>")
     trees = materialize(grown, "trees")
 
-    # Each meeting of a tree with a shard of its cell is a key of its own, so a hot cell spreads.
+    # The trees of a crowded cell go to all its shards, and each meeting is spread on its own.
     split = trees.where("shards > 1")
-    sent = split.withColumn("to", F.explode(F.sequence("shard", F.col("shards") - 1)))
     probes = split.select(
         "cell",
         F.explode(F.sequence(F.lit(0), "shard")).alias("shard"),
-        F.col("shard").alias("to"),
+        F.col("shard").alias("from"),
         F.col("nodes").alias("probes"),
     )
-    abroad = sent.join(probes, ["cell", "shard", "to"]).select("nodes", "parents", "probes")
+    meetings = join_lookup(probes, split.drop("shards"), ["cell", "shard"])
+    spread = meetings.repartition(shuffle_partitions(trees), "cell", "shard", "from")
+    abroad = spread.select("nodes", "parents", "probes")
     at_home = trees.where("shards = 1").select("nodes", "parents", F.col("nodes").alias("probes"))
     search = partial(_search_trees, max_distance)
     return at_home.union(abroad).mapInArrow(search, "node bigint, root bigint")
