@@ -2,7 +2,7 @@
 
 A reference is measured for each language of the corpus. A document is then compared with the one
 that it is closest to, by the Jensen-Shannon distance of two histograms: its character classes, and
-the language's common words against all other words.
+the language's most common short words against all other words.
 """
 
 from collections.abc import Iterator, Sequence
@@ -25,6 +25,9 @@ _CLASSES = (*CHARACTER_CLASSES, "space")
 _SHARE_STEPS = 1000
 # In the tallies, this step marks the count of a word.
 _WORD_STEP = -1
+# The words that mark a language are short. Longer ones are tallied together, as the term "", which
+# keeps nearly all of a corpus's vocabulary out of the shuffle.
+_COMMON_WORD_LETTERS = 5
 _TALLY_COLUMNS = ["language", "term", "step", "n"]
 _VERDICT = (
     *(f"{name} bigint" for name in COUNTS),
@@ -93,7 +96,8 @@ def fit_references(
         raise ValueError(f"the column lang holds more than {max_languages} languages")
 
     common: dict[str, dict[str, int]] = {row.language: {} for row in languages}
-    words = tallies.where((F.col("step") == _WORD_STEP) & F.col("language").isin(list(common)))
+    words = tallies.where((F.col("step") == _WORD_STEP) & (F.col("term") != ""))
+    words = words.where(F.col("language").isin(list(common)))
     rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("n"), "term"))
     for row in words.withColumn("rank", rank).where(F.col("rank") <= common_words).collect():
         common[row.language][row.term] = row.n
@@ -218,7 +222,8 @@ def _tally(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]
         steps, n = np.unique(np.rint(_SHARE_STEPS * shares).astype(np.int64), return_counts=True)
         yield pa.repeat(name, len(n)), steps, n
     bare = words.stripped()
-    terms = pc.utf8_lower(bare.vocabulary).dictionary_encode()
+    short = pc.less_equal(pc.utf8_length(bare.vocabulary), _COMMON_WORD_LETTERS)
+    terms = pc.utf8_lower(pc.if_else(short, bare.vocabulary, "")).dictionary_encode()
     uses = np.bincount(as_numpy(terms.indices)[bare.ids])
     used = np.flatnonzero(uses)
     yield terms.dictionary.take(used), np.full(len(used), _WORD_STEP), uses[used]
