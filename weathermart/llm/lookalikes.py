@@ -21,7 +21,7 @@ _SETS = (
     "αεηιουωάέήίόύώ",
     "βγδζθκλμνξπρστφχ",
 )
-# Any other letter is replaced from this stretch of its script.
+# Any other letter or numeral is replaced from this stretch of its script, or else of its category.
 _SCRIPTS = {
     "Cyrillic": "ая",
     "Greek": "αρ",
@@ -33,7 +33,8 @@ _SCRIPTS = {
     "Katakana": "アン",
     "Hangul": "가걓",
     "Han": "一乓",
-    "Letter": "az",
+    "L": "az",
+    "N": "09",
 }
 # Endings of Slavic and Greek surnames that show the bearer's gender.
 _GENDERED_ENDING = r"(?<=..)(?:ов|ев|ин|ский|ова|ева|ина|ская|[οηαόήά]ς|ου|ská|ová|ski|ska)\z"
@@ -61,7 +62,7 @@ def lookalike(kind: Column, value: Column, secret: bytes, attempt: int, extra: i
         def draw(place: Column, choices: Column) -> Column:
             return F.pmod(F.xxhash64(seed, place), choices).cast("int")
 
-        padded = F.concat(F.repeat(F.regexp_extract(value, r"[\p{L}\d]", 0), extra), value)
+        padded = F.concat(F.repeat(F.regexp_extract(value, r"[\p{L}\p{N}]", 0), extra), value)
         ending = F.regexp_extract(padded, _GENDERED_ENDING, 0)
         stem = F.regexp_replace(padded, _GENDERED_ENDING, "")
         is_hex = (kind == "secret") & value.rlike(r"\A[0-9a-f]{16,}\z")
