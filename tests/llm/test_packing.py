@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import documents, odd_rows, prose
-from tests.support import rows_of
+from tests.support import configured, rows_of
+from weathermart.llm import tokens
 from weathermart.llm.packing import assemble_sequences, pack_pieces
 from weathermart.llm.packing_plan import best_fit, plan_patterns
 from weathermart.llm.tokens import tokenize_pieces
@@ -86,6 +87,17 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark, name, by_word):
     assert rows_of(tokenize_pieces(documents(spark, rows), file, 64, by_word=by_word)) == expected
 
 
+def test_word_by_word_ids_survive_odd_characters_and_a_full_memory(spark, monkeypatch):
+    monkeypatch.setattr(tokens, "_MEMO_BYTES", 20_000)
+    draw = random.Random(0)
+    blocks = [(0, 0x500), (0x900, 0x980), (0x1100, 0x1200), (0x1E00, 0x2200), (0x1F600, 0x1F610)]
+    alphabet = [*"'st .\n" * 300, *(chr(point) for block in blocks for point in range(*block))]
+    docs = documents(spark, [(n, "".join(draw.choices(alphabet, k=60))) for n in range(3000)])
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        fast, plain = (tokenize_pieces(docs, tokenizer_file(), 64, 0, way) for way in (True, False))
+        assert rows_of(fast) == rows_of(plain)
+
+
 def test_sequences_give_every_piece_back(spark, as_if_large):
     rows = [(n, prose(n, n % 50)) for n in range(200)] + [(7, "one hot length")] * 100
     docs = documents(spark, rows + odd_rows()[:-1])

@@ -1,5 +1,8 @@
 """Turn documents into token ids, cut into pieces that fit a training sequence."""
 
+from collections.abc import Sequence
+from itertools import pairwise
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -70,22 +73,32 @@ class _Encoder:
 
     def by_word(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, put together from those of its words."""
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
         words = Words.of(texts)
-        vocabulary = as_numpy(words.vocabulary).tolist()
-        new = [word for word in vocabulary if word not in self._memo]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[first : first + _WORDS_PER_CALL])
-        ids = pa.array([self._memo[word] for word in vocabulary], pa.binary())
+        vocabulary = as_numpy(words.vocabulary)
+        known = pa.array(list(map(self._memo.get, vocabulary)), pa.binary())
+        new = vocabulary[as_numpy(known.is_null())]
+        calls = np.split(new, range(_WORDS_PER_CALL, len(new), _WORDS_PER_CALL))
+        learnt = [ids for some in calls for ids in self._encode(some)]
+        self._remember(new, learnt)
+        ids = pc.replace_with_mask(known, known.is_null(), pa.array(learnt, pa.binary()))
         return pc.binary_join(as_lists(ids.take(words.ids), words.sizes), pa.scalar(b""))
 
-    def _learn(self, words: list[str]) -> None:
-        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+    def _encode(self, words: Sequence[str]) -> list[bytes]:
+        """The ids of each word. One text of all of them costs half as much as each alone."""
+        encoded = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
         ids = np.array(encoded.ids, ID_TYPE).tobytes()
-        bounds = (np.searchsorted(encoded.word_ids, np.arange(len(words) + 1)) * ID_BYTES).tolist()
-        self._memo.update(zip(words, (ids[a:b] for a, b in zip(bounds, bounds[1:]))))
-        self._memo_bytes += len(ids) + sum(map(len, words)) + _ENTRY_BYTES * len(words)
+        token_starts = np.fromiter(map(itemgetter(0), encoded.offsets), np.int64)
+        word_starts = offsets_of(np.fromiter(map(len, words), np.int64) + 1)
+        bounds = (np.searchsorted(token_starts, word_starts) * ID_BYTES).tolist()
+        return [ids[start:end] for start, end in pairwise(bounds)]
+
+    def _remember(self, words: Sequence[str], ids: Sequence[bytes]) -> None:
+        """When the memory is full, the latest words go, because frequent ones are met early."""
+        self._memo.update(zip(words, ids))
+        self._memo_bytes += sum(map(len, words)) + sum(map(len, ids)) + _ENTRY_BYTES * len(ids)
+        if self._memo_bytes > _MEMO_BYTES:
+            while self._memo_bytes > _MEMO_BYTES * 3 // 4:
+                self._memo_bytes -= sum(map(len, self._memo.popitem())) + _ENTRY_BYTES
 
 
 def _cut(doc_ids: pa.Array, ids: pa.Array, capacity: int) -> pa.RecordBatch:
