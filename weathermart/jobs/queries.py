@@ -1,10 +1,14 @@
 """The jobs, run end to end on the raw tables in scratch space, with what they wrote read back."""
 
 from contextlib import suppress
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from weathermart.audits.sources import source_sizes
+from weathermart.incremental.weather import corrected, latest_readings
+from weathermart.jobs.crosswalk import Refresh, key_crosswalk
 from weathermart.jobs.gold import (
     PublishBlockedError,
     build_gold,
@@ -20,9 +24,11 @@ from weathermart.jobs.silver import build_silver, read_silver, write_silver
 from weathermart.jobs.staging import read_staged, stage_sources
 from weathermart.plans.silver import WeatherMatch
 from weathermart.plans.star import FACT_TABLE, build_star, resolved_sales
+from weathermart.session import run_together
 from weathermart.sources.feeds import Sources
 from weathermart.sources.files import scan_parquet
-from weathermart.sources.scratch import scratch_path
+from weathermart.sources.schemas import RETAIL
+from weathermart.sources.scratch import materialize, scratch_path
 from weathermart.sources.sinks import ConnectorWarehouse, FolderWarehouse
 from weathermart.sources.tables import read_table
 
@@ -79,6 +85,26 @@ def daily_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return DailyRefresh(landing, staging, silver_dir, warehouse, retry_seconds=1).run(spark)
 
 
+def refresh_key_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that change when a full refresh takes in the delivered sales and weather."""
+    snapshot = Sources.from_tables(spark, data_dir)
+    delivered = read_table(spark, data_dir, "retail_deliveries").select(RETAIL.names)
+    corrections = latest_readings(read_table(spark, data_dir, "weather_delivery_lines"))
+    later = replace(
+        snapshot,
+        retail_transactions=snapshot.retail_transactions.union(delivered),
+        weather_observations=corrected(snapshot.weather_observations, corrections),
+    )
+
+    def refreshed(sources: Sources) -> Refresh:
+        match = WeatherMatch.of_clean_sales(sources)
+        silver = match.sales_weather
+        return Refresh(silver, build_star(silver, match.lookup).dimensions)
+
+    both = run_together(spark, [partial(refreshed, sources) for sources in (snapshot, later)])
+    return materialize(key_crosswalk(*both), "key_crosswalk")
+
+
 def rolling_warehouse_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the snapshot, then apply the delivered sales and weather; return the fact afterwards."""
     warehouse = RollingWarehouse(spark, scratch_path(spark, "rolling"))
