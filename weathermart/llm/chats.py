@@ -32,6 +32,7 @@ def link_replies(messages: DataFrame) -> DataFrame:
 
     Identical rows count once, and a null text as empty. Rows without a ``conv_id`` form one
     conversation. A null turn comes last, and equal turns are ordered by a hash of their content.
+    Long texts are parsed whole, other columns are ignored, and an empty table gives no rows.
     """
     parsed = materialize(_parsed(messages), "messages")
     links = (

@@ -71,7 +71,10 @@ def find_contamination(
     The columns are ``doc_id``, ``contaminated``, ``n_items``, and for the item that is covered
     best its ``item_id``, its ``coverage`` and whether it was ``reparameterised``. Ties go to the
     least id, and items with the same text count once. Case and the punctuation around words are
-    ignored. Null and empty texts match nothing, on either side.
+    ignored. Null and empty texts match nothing, on either side, and long ones are read whole.
+
+    Every row is reported, also a repeated one or one without an id, and other columns are ignored.
+    No documents give no rows, and an empty benchmark flags none.
     """
     closest = F.struct(-F.col("coverage"), "item_id", "reparameterised")
     best = F.min_by(F.struct("item_id", "coverage", "reparameterised"), closest)
@@ -91,7 +94,7 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()
 ) -> DataFrame:
-    """The rows of ``docs`` in which ``find_contamination`` finds no item."""
+    """The rows of ``docs``, with all columns, in which ``find_contamination`` finds no item."""
     found = materialize(item_matches(docs, benchmark, rules).select("document"), "contaminated")
     rows = enveloped(docs, document=text_key())
     return join_lookup(rows, found, ["document"], "left_anti").select("row.*")

@@ -36,7 +36,11 @@ def scan_licenses(
     ``label`` and its ``score``: 1 less the edit distance from the template, as a share of the
     longer. A phrase must score 1 and a notice ``min_score``; diagonals of a notice merge across up
     to ``max_drift`` words. Of notices that start within that many words of each other, the best
-    stay. A text without spans, such as a null or empty one, has empty lists and the score 0.
+    stay, all of them in a tie. A text without spans, such as a null or empty one, has empty lists
+    and the score 0.
+
+    Long texts are scanned whole. Every row is reported, also a repeated one or one without an id.
+    Other columns are ignored, and an empty table gives no rows.
     """
     table = _template_table(docs.sparkSession, templates)
     candidates = materialize(_candidate_spans(docs, table, max_drift), "license-candidates")

@@ -31,7 +31,8 @@ def dedup_lines(
     A line's key is the line without ASCII white space at its ends and with A-Z in lower case. A
     key of at least ``min_length`` code points keeps all its lines in the smallest ``doc_id`` that
     has it and loses them elsewhere. A null or empty text is one empty line. Rows with the same id
-    are one document, and so are all rows without an id, which rank last.
+    are one document, and so are all rows without an id, which rank last. Each row is reported
+    whatever its length, other columns are ignored, and an empty table gives no rows.
 
     The twice-seen filter is broadcast and grows with the number of repeated keys, up to
     ``max_filter_bytes``. Beyond about one key per byte, more and more unique lines are shuffled.

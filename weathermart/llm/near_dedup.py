@@ -60,6 +60,9 @@ def near_duplicate_groups(
 
     Fingerprints link at up to ``max_distance`` differing bits, so all texts without words are one
     group. A row without an id links like any other; a group of only such rows has a null id.
+
+    Long texts are hashed whole, each repeated row is reported, other columns are ignored, and an
+    empty table gives no rows.
     """
     grouped = _with_first_of_group(docs, shingle_words, max_distance)
     component = F.nullif("first.rank", F.lit(LAST_ID))
@@ -71,7 +74,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each group: that with the least id, null last.
 
-    Among rows with the same id the content decides, so the choice is repeatable.
+    Among rows with the same id the content decides, so the choice is repeatable. Of repeated rows
+    one stays, and so does one of all null and empty texts. Every column is returned as it came.
     """
     fates = (
         _with_first_of_group(docs, shingle_words, max_distance)

@@ -24,7 +24,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
     ``pieces`` has ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``, as made by
     ``tokenize_pieces``. Its other columns are carried along, except ones with the two new names.
-    Every row gets a place of its own, also if it is repeated or has no id.
+    Every row gets a place of its own, also if it is repeated or has no id; pieces of one length
+    take their places in the order of their ids. An empty table gives no rows.
     """
     order = {name: F.col(name) for name in ("length", "doc_id", "piece")}
     order["copy"] = F.monotonically_increasing_id()

@@ -39,7 +39,8 @@ def fit_quality_model(
     """Learn from the ``labelled_sample`` of at most ``max_documents`` documents.
 
     Only their passages' features are collected, for at most ``max_passages`` passages; the longest
-    documents give way first. Documents without words teach nothing.
+    documents give way first. Documents without words teach nothing, and without any labels every
+    text with words scores 0.5.
     """
     sample = labelled_sample(docs, labels, max_documents)
     bags = sample.select("doc_id", "label", of_text(_flat_features, "array<float>").alias("bag"))
@@ -56,7 +57,10 @@ def score_quality(docs: DataFrame, model: GatedAttention) -> DataFrame:
     """Report ``doc_id``, a ``score`` from 0 to 1 and the ``attention`` that each passage got.
 
     A text is cut evenly into the fewest passages of at most ``PASSAGE_WORDS`` words. Only the text
-    is looked at. Without words it has no passages and the score 0.
+    is looked at. Without words it has no passages and the score 0, as has a null text.
+
+    Every row is reported, also one without an id, and equal texts get equal scores. An empty table
+    gives no rows.
     """
     scored = of_text(partial(_score, model), "score double, attention array<float>")
     return docs.select("doc_id", scored.alias("scored")).select("doc_id", "scored.*")

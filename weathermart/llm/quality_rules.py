@@ -113,6 +113,9 @@ def judge_quality(
     a row is never kept. The evidence is the closest ``language``, the first by name in a tie, with
     ``character_distance`` and ``word_distance``. A distance is null, and counts as passed, where
     the text is too short for it or there is no reference. A row's own ``lang`` is not consulted.
+
+    Long texts are judged whole. Every row is reported, also a repeated one or one without an id.
+    Other columns are ignored, and an empty table gives no rows.
     """
     return docs.select("doc_id", _verdict(references, rules).alias("v")).select("doc_id", "v.*")
 
@@ -120,7 +123,7 @@ def judge_quality(
 def drop_low_quality(
     docs: DataFrame, references: Sequence[Reference], rules: QualityRules = QualityRules()
 ) -> DataFrame:
-    """The rows of ``docs`` that ``judge_quality`` keeps."""
+    """The rows of ``docs``, with all their columns, that ``judge_quality`` keeps."""
     return docs.where(_verdict(references, rules)["kept"])
 
 

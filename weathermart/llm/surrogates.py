@@ -26,7 +26,9 @@ def replace_personal_data(docs: DataFrame, secret: bytes) -> DataFrame:
 
     It finds e-mail and IPv4 addresses, phone, card, account and national id numbers, credentials,
     and names that start with a title or a common given name. Everything else in a text stays as
-    it is, and a null text stays null. Copies of a text get the same result.
+    it is, however long, and a null text stays null. Every row is reported, also one without an id,
+    and copies of a text get the same result. Other columns are ignored, and an empty table gives
+    no rows.
 
     Whoever holds ``secret`` can test guesses at the real values. It shows in Spark's plans, and
     the values that were found are kept in scratch space, so protect both like the corpus.

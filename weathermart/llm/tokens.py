@@ -37,7 +37,8 @@ def tokenize_pieces(
     """One row per piece: ``doc_id``, ``piece`` from 0, ``start``, ``length`` and its ``ids``.
 
     Every row's ids end with ``end_id``, so a null or empty text gives a piece of length 1. Only a
-    document of more than ``capacity`` ids is cut, and only its last piece can be shorter.
+    document of more than ``capacity`` ids is cut, and only its last piece can be shorter. Repeated
+    rows and rows without an id get their pieces like any other, and other columns are ignored.
 
     Set ``by_word`` if the tokenizer drops white space and no token spans any. Each distinct word
     is then encoded only once, which gives the same ids several times faster.

@@ -98,6 +98,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, significance: float =
     A passage has its ``start`` and exclusive ``end`` in words, its ``score``, its ``p_value`` and
     its ``words`` without punctuation. Only the text is looked at. Without any segment, as when it
     is null or empty, its score is 0.
+
+    Long texts are scanned whole. Every row is reported, also one without an id, and equal texts
+    get equal scores. An empty table gives no rows.
     """
     shared = broadcast_with_code(docs.sparkSession, model)
     scored = of_text(
