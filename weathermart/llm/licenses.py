@@ -44,8 +44,9 @@ def scan_licenses(
     """
     table = _template_table(docs.sparkSession, templates)
     candidates = materialize(_candidate_spans(docs, table, max_drift), "license-candidates")
-    rows = docs.select("doc_id", computed_once(document=text_key(), words=_words(whole_text())))
+    rows = docs.select("doc_id", "text", text_key().alias("document"))
     rows = join_lookup(rows, candidates, ["document"], "left")
+    rows = rows.select("doc_id", "candidates", computed_once(words=_words(whole_text())))
 
     def passes(span: Column) -> Column:
         return span.score >= F.when(span.exact, 1.0).otherwise(min_score)
