@@ -220,10 +220,12 @@ def _evidence(surprises: np.ndarray, owners: np.ndarray, texts: int) -> np.ndarr
 
 def _logistic_line(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Intercept and slope by Newton's method, with a ridge that keeps them finite."""
-    inputs, line, ridge = np.column_stack([np.ones(len(evidence)), evidence]), np.zeros(2), 0.1
+    inputs, line = np.column_stack([np.ones(len(evidence)), evidence]), np.zeros(2)
+    # Shrinking the intercept as much as the slope would drag the boundary towards clean texts.
+    ridge = np.array([0.001, 0.1])
     for _ in range(30):
         chance = sigmoid(inputs @ line)
-        curvature = inputs.T * (chance * (1 - chance)) @ inputs + ridge * np.eye(2)
+        curvature = inputs.T * (chance * (1 - chance)) @ inputs + np.diag(ridge)
         line -= np.linalg.solve(curvature, inputs.T @ (chance - toxic) + ridge * line)
     return line
 
