@@ -147,3 +147,16 @@ def test_sites_equal_linking_every_close_pair(spark):
 
     found = group_into_sites(points(spark, places, "a"), 0.5, "site")
     assert rows_of(found) == Counter(site.items())
+
+
+def test_two_crowds_are_one_site_only_if_a_single_step_joins_them(spark):
+    chance, per_km = random.Random(9), 1 / great_circle_km(0, 0, 1, 0)
+
+    def crowd(name: str, lon: float, edge_km: float, away: int) -> list[Place]:
+        offsets = [0, *(away * chance.uniform(0.002, 0.1) for _ in range(1000))]
+        return [(f"{name}{n}", (edge_km + km) * per_km, lon) for n, km in enumerate(offsets)]
+
+    joined = crowd("a", 0.0, 0, -1) + crowd("b", 0.0, 0.4995, 1)
+    apart = crowd("c", 9.0, 0, -1) + crowd("d", 9.0, 0.5005, 1)
+    found = group_into_sites(points(spark, joined + apart, "a"), 0.5, "site")
+    assert rows_of(found.select("site")) == {("a0",): 2002, ("c0",): 1001, ("d0",): 1001}

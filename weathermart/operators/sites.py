@@ -5,18 +5,21 @@ from pyspark.sql import functions as F
 
 from weathermart.functions.geo import haversine_km
 from weathermart.operators.components import component_roots, with_root
+from weathermart.operators.rows import union_all
 from weathermart.operators.skew import with_group_min
 from weathermart.operators.spatial import DISTANCE, Points, pairs_within, with_patch
 from weathermart.sources.scratch import materialize
 
+_FINER = 4
+
 
 def group_into_sites(points: Points, km: float, name: str) -> DataFrame:
     """One row per id, with ``name``: the smallest id reached by steps of at most ``km``.
 
     The map is cut into patches narrower than half a step, and each patch's first point is its hub.
     Points link to their hub, and hubs to the hubs within a step; geometry limits how many those
-    are, however crowded the place. Single points are compared only between nearby patches that
-    these links have left unconnected.
+    are, however crowded the place. Only nearby patches that these links have left unconnected are
+    looked at more closely.
     """
     width = 0.49 * km
     rows = points.rows.select(points.id, points.lat, points.lon).toDF("id", "lat", "lon").distinct()
@@ -37,9 +40,30 @@ def group_into_sites(points: Points, km: float, name: str) -> DataFrame:
 
 
 def _bridged(patch_pairs: DataFrame, spots: DataFrame, km: float, width: float) -> DataFrame:
-    """The id pairs of those patches in which some two spots are at most ``km`` apart."""
+    """The id pairs of those patches in which some two spots are at most ``km`` apart.
+
+    Both patches are cut into ever finer cells, and only one spot of each cell is measured. A pair
+    of cells is cut again only while its other spots could still close the gap.
+    """
+    cells = [F.xxhash64(f"patch{side}").alias(f"cell{side}") for side in ("", "_b")]
+    pairs = materialize(patch_pairs.select("id", "id_b", *cells), "cell_pairs")
+    spots = spots.select(cells[0], "lat", "lon")
     distance = haversine_km("lat", "lon", "lat_b", "lon_b")
-    facing = patch_pairs.drop("lat", "lon").join(spots, "patch").where(distance <= km + width)
-    far_spots = spots.toDF("patch_b", "lat_b", "lon_b")
-    touching = facing.drop("lat_b", "lon_b").join(far_spots, "patch_b").where(distance <= km)
-    return touching.select("id", "id_b")
+    bridges = [pairs.select("id", "id_b").limit(0)]
+    while not pairs.isEmpty():
+        width /= _FINER
+        in_play = pairs.select(F.explode(F.array("cell", "cell_b")).alias("cell")).distinct()
+        spots = spots.join(in_play, "cell")
+        spots = with_patch(Points(spots, "cell", "lat", "lon"), "inner", width)
+        spots = materialize(spots.withColumn("inner", F.xxhash64("cell", "inner")), "spots")
+        slack = F.when(F.count("*") > 1, width).otherwise(0.0).alias("slack")
+        hubs = spots.groupBy("cell", "inner").agg(F.min(F.struct("lat", "lon")).alias("hub"), slack)
+        hubs = Points(hubs.select("cell", "inner", "slack", "hub.*"), "inner", "lat", "lon")
+        finer = pairs.join(hubs.rows, "cell").join(hubs.renamed("_b").rows, "cell_b")
+        finer = materialize(finer.where(distance <= km + F.expr("slack + slack_b")), "cell_pairs")
+
+        bridges.append(finer.where(distance <= km).select("id", "id_b").distinct())
+        undecided = finer.join(bridges[-1], ["id", "id_b"], "left_anti")
+        pairs = undecided.selectExpr("id", "id_b", "inner AS cell", "inner_b AS cell_b")
+        spots = spots.selectExpr("inner AS cell", "lat", "lon")
+    return union_all(bridges)
