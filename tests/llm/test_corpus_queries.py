@@ -14,6 +14,7 @@ import corpus_pipeline
 from tests.llm.corpus import CLASHING, documents, odd_rows, prose
 from tests.support import assert_same_table, defined, recorded_plans
 from weathermart.llm import queries
+from weathermart.llm.__main__ import main
 
 PER_DOCUMENT = [
     queries.benchmark_contamination,
@@ -97,6 +98,39 @@ def test_no_python_runs_on_the_executors(spark, folders, query):
         assert node not in plan
 
 
+@pytest.mark.parametrize(
+    "query, label, fold, folds",
+    [(queries.quality_scores, "quality", 2, 4), (queries.toxicity_scores, "toxic", 0, 5)],
+)
+def test_held_out_labels_and_other_columns_change_no_score(
+    spark, result, medium_dir, tmp_path, query, label, fold, folds
+):
+    labels = pd.read_parquet(f"{medium_dir}/labels.parquet")
+    labels[label] ^= pd.Series([zlib.crc32(b"%d" % n) % folds == fold for n in labels.doc_id])
+    labels.to_parquet(tmp_path / "labels.parquet")
+    texts = pd.read_parquet(f"{medium_dir}/documents.parquet", columns=["doc_id", "text"])
+    texts[::-1].to_parquet(tmp_path / "documents.parquet", index=False)
+    scores = query(spark, str(tmp_path)).select("doc_id", "score").toArrow()
+    assert_same_table(scores, result(query).select(["doc_id", "score"]))
+
+
+def test_the_command_line_writes_base_phrases_beside_all_labels(spark, tmp_path):
+    texts = ["CC BY-NC. All rights reserved, or under the MIT license; cc by nc", None]
+    pq.write_table(pa.table({"doc_id": [1, 2], "text": texts}), tmp_path / "documents.parquet")
+    main(["license_labels", f"--data={tmp_path}", f"--output={tmp_path / 'found'}"])
+    rows = pq.read_table(tmp_path / "found").sort_by("doc_id").to_pylist()
+    assert [tuple(row.values()) for row in rows] == [
+        (1, 14, 3, 0, 11, "cc-by-nc,mit", "all-rights-reserved,cc-by-nc,mit", 1.0),
+        (2, 0, 0, None, None, "", "", 0.0),
+    ]
+
+
+def test_fingerprints_have_sixteen_hexadecimal_digits(result):
+    spelt = result(queries.near_duplicates, "odd").to_pandas().fingerprint
+    assert spelt.str.fullmatch("[0-9a-f]{16}").all()
+    assert "0" * 16 in set(spelt)
+
+
 def test_each_stage_removes_what_it_is_for(spark, medium_dir):
     item = pq.read_table(f"{medium_dir}/benchmark.parquet")["text"][2].as_py()
     footer = "A footer that many pages share"

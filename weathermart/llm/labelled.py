@@ -10,11 +10,11 @@ from weathermart.sources.scratch import materialize
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int) -> DataFrame:
     """At most ``max_documents`` stored rows of ``doc_id``, ``label`` and ``text``.
 
-    ``labels`` has ``doc_id`` and a ``label`` of 0 or 1; other rows, and ids that no document has,
-    are ignored. An id with both labels counts as 1, and an id with several texts gives the last in
-    sort order. The sample is drawn by a hash of the id, so every run gets the same one.
+    ``labels`` has ``doc_id`` and a ``label`` of 0 or 1, or a boolean; other rows, and ids that no
+    document has, are ignored. An id with both labels counts as 1, and an id with several texts
+    gives the last in sort order. The sample is drawn by a hash of the id, so it is repeatable.
     """
-    known = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id")
+    known = labels.where(F.col("label").try_cast("double").isin(0, 1)).groupBy("doc_id")
     chosen = (
         known.agg(F.max("label").cast("int").alias("label"))
         .join(docs.select("doc_id").distinct(), "doc_id")
