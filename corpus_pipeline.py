@@ -12,6 +12,7 @@ from weathermart.llm.line_dedup import drop_repeated_lines
 from weathermart.llm.near_dedup import drop_near_duplicates
 from weathermart.llm.quality_rules import drop_low_quality, fit_references
 from weathermart.llm.queries import packing_manifest, read_corpus_table
+from weathermart.sources.filesystem import OwnFolder
 from weathermart.sources.scratch import scratch_path, scratch_scope
 
 
@@ -56,12 +57,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``.
 
     Each stage's result is written to the shared scratch folder and read back, so a lost executor
-    never repeats an earlier stage. A stage's working tables are freed as soon as it has ended.
+    never repeats an earlier stage. A stage's working tables are freed as soon as it has ended, and
+    its result as soon as the next has, so the folder holds about two copies of the corpus at most.
     """
-    docs = read_corpus_table(spark, sf_dir)
+    docs, results, previous = read_corpus_table(spark, sf_dir), scratch_path(spark, "corpus"), None
     for name, stage in STAGES:
-        path = scratch_path(spark, name)
+        folder = OwnFolder(spark, results, name)
         with scratch_scope(spark):
-            stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+            stage(spark, docs, sf_dir).write.parquet(f"{folder.path}/rows")
+        if previous:
+            previous.remove()
+        docs, previous = spark.read.parquet(f"{folder.path}/rows"), folder
     return docs
