@@ -1,4 +1,4 @@
-"""Run numpy and Arrow code inside tasks, on a few megabytes of whole texts at a time."""
+"""Run numpy and Arrow code inside tasks, on about a megabyte of whole texts at a time."""
 
 import pickle
 from collections.abc import Callable, Iterator
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from weathermart.llm.documents import whole_text
 
 # A slice's working arrays take some twenty times its text. Short rows count for their overhead.
-_SLICE_BYTES, _ROW_BYTES = 2 << 20, 256
+_SLICE_BYTES, _ROW_BYTES = 1 << 20, 256
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def of_text(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
@@ -22,6 +23,7 @@ def of_text(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column
     def over_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[rows]) for rows in _text_slices(texts)])
 
+    _bound_batches(SparkSession.active())
     return F.arrow_udf(over_slices, result_type)(whole_text())
 
 
@@ -34,6 +36,7 @@ def map_texts(
         for batch in batches:
             yield from (compute(batch[rows]) for rows in _text_slices(batch["text"]))
 
+    _bound_batches(df.sparkSession)
     return df.withColumn("text", whole_text()).mapInArrow(over_slices, schema)
 
 
@@ -104,5 +107,15 @@ def concatenated(values: pa.Array, separator: bytes = b"") -> bytes:
     return pc.binary_join(whole, pa.scalar(separator))[0].as_py()
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    """Have Spark send texts in small batches, unless the session has chosen a size.
+
+    The JVM and the worker each hold several copies of a batch, so the default costs an executor
+    hundreds of megabytes outside its heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def _text_slices(texts: pa.Array) -> Iterator[slice]:
     return slices(as_numpy(pc.binary_length(texts)) + _ROW_BYTES, _SLICE_BYTES)

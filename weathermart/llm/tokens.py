@@ -27,7 +27,7 @@ from weathermart.llm.words import Words
 # Ids are held as bytes: little-endian unsigned 32-bit integers.
 ID_TYPE, ID_BYTES = "<u4", 4
 # What a worker may spend on remembering words, and what each costs beyond its own bytes.
-_MEMO_BYTES, _ENTRY_BYTES = 96 << 20, 120
+_MEMO_BYTES, _ENTRY_BYTES = 64 << 20, 120
 _WORDS_PER_CALL = 1024
 
 
