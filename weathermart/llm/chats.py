@@ -19,6 +19,7 @@ _MARKERS = r"\A[ \t]*+>[> \t]*+"
 # The line with which mail programs introduce a quote, in English, German, French and Spanish.
 _ATTRIBUTION = r"\A[^\n]{0,200}(?: wrote| writes| schrieb[^\n:]{0,100}| a écrit ?| escribió):\s*\z"
 _SENTENCE_END = r"(?<=[.!?])\s+|(?<=[。！？])|\n\s*\n"
+_MESSAGE = ["thread", "place"]
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
@@ -36,17 +37,18 @@ def link_replies(messages: DataFrame) -> DataFrame:
     """
     parsed = materialize(_parsed(messages), "messages")
     links = (
-        with_previous(parsed.select("thread", "place"), ["thread"], "previous")
-        .join(_quoted_messages(parsed), ["thread", "place"], "left")
+        with_previous(parsed.select(_MESSAGE).distinct(), ["thread"], "previous")
+        .join(_quoted_messages(parsed), _MESSAGE, "left")
         .withColumn("parent", F.coalesce(F.get("sources", 0), "previous"))
     )
     links = materialize(links.drop("previous"), "reply-links")
-    placed = links.join(reply_positions(links), ["thread", "place"])
+    placed = links.join(reply_positions(links), _MESSAGE)
+    bodies = parsed.drop("passages").dropDuplicates(_MESSAGE)
 
     def turn_of(place: Column) -> Column:
         return F.when(place.turn != LAST_ID, place.turn)
 
-    return parsed.join(placed, ["thread", "place"]).select(
+    return bodies.join(placed, _MESSAGE).select(
         "thread.conv_id",
         "position",
         "depth",
@@ -80,7 +82,7 @@ def format_chats(linked: DataFrame, messages_per_part: int = 256) -> DataFrame:
 
 
 def _parsed(messages: DataFrame) -> DataFrame:
-    """Each distinct message with its own ``text`` and the ``passages`` of every level."""
+    """Each message with its own ``text`` and the ``passages`` of every level."""
 
     def with_level(line: Column) -> Column:
         level = F.regexp_count(F.regexp_extract(line, _MARKERS, 0), F.lit(">"))
@@ -99,7 +101,6 @@ def _parsed(messages: DataFrame) -> DataFrame:
     own = F.array_join(F.filter("lines", is_own)["body"], "\n")
     return (
         messages.select("conv_id", "turn", "role", whole_text().alias("text"))
-        .distinct()
         .select("conv_id", "role", computed_once(place=F.struct(turn, content), lines=lines))
         .select(
             F.struct("conv_id").alias("thread"),
@@ -112,17 +113,18 @@ def _parsed(messages: DataFrame) -> DataFrame:
 
 
 def _passages(level: Column) -> Column:
-    """Hash a level's sentences, which survive rewrapping, and its lines, which survive trimming."""
+    """Hash a level's sentences, for rewrapped quotes, and their lines, for trimmed ones."""
 
     def normalised(passage: Column) -> Column:
-        return F.trim(F.regexp_replace(passage, r"[^\p{L}\p{N}]+", " "))
+        """Only letters and digits. Removing the spaces first spares the pattern most matches."""
+        return F.regexp_replace(F.replace(passage, F.lit(" ")), r"[^\p{L}\p{N}]+", "")
 
     def hashed(passage: Column) -> Column:
         weight = F.length(passage).alias("weight")
         return F.struct(level.alias("level"), F.xxhash64(passage).alias("passage"), weight)
 
     def cut(text: Column) -> Column:
-        return F.array_union(F.split(text, _SENTENCE_END), F.split(text, "\n"))
+        return F.array_union(F.split(text, _SENTENCE_END), F.split(text, rf"{_SENTENCE_END}|\n"))
 
     bodies = F.transform("lines", lambda line: F.when(line.level == level, line.body).otherwise(""))
     pieces = F.flatten(F.transform(F.array(F.lower(F.array_join(bodies, "\n"))), cut))
