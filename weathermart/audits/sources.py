@@ -25,19 +25,34 @@ from weathermart.sources.feeds import Sources
 SPARSE_WEATHER_COLUMNS = ("m_flag", "q_flag", "obs_time")
 
 
-def source_quality_report(sources: Sources, counted_sales: DataFrame | None = None) -> DataFrame:
+def source_quality_report(sources: Sources) -> DataFrame:
     """Nulls and duplicate rows of weather, stations and retail, before and after cleaning.
 
-    Each source is read once. A job that has stored the complete retail rows with their ``COPIES``
-    passes them as ``counted_sales``, and then only the few incomplete rows are shuffled.
+    Each source is read once.
     """
-    return union_all(
-        [
-            _weather_report(sources.weather_observations),
-            quality_report(sources.stations, "stations_raw"),
-            _retail_report(sources.retail_transactions, counted_sales),
-        ]
-    )
+    return climate_report(sources).unionByName(retail_report(sources.retail_transactions))
+
+
+def climate_report(sources: Sources) -> DataFrame:
+    """The part of ``source_quality_report`` on the readings and the stations."""
+    stations = quality_report(sources.stations, "stations_raw")
+    return _weather_report(sources.weather_observations).unionByName(stations)
+
+
+def retail_report(retail: DataFrame, counted_sales: DataFrame | None = None) -> DataFrame:
+    """The part of ``source_quality_report`` on the retail rows.
+
+    A job that has stored the complete retail rows with their ``COPIES`` passes them as
+    ``counted_sales``, and then only the few incomplete rows are shuffled.
+    """
+    complete = is_complete(retail)
+    if counted_sales is None:
+        counted = count_copies(retail)
+    else:
+        incomplete = count_copies(retail.where(~complete))
+        counted = incomplete.union(counted_sales.select(incomplete.columns))
+    copies = {"retail_raw": F.col(COPIES), "retail_clean": complete.cast("bigint")}
+    return report_on_copies(counted, retail.columns, copies)
 
 
 def source_sizes(sources: Sources) -> DataFrame:
@@ -71,14 +86,3 @@ def _weather_report(observations: DataFrame) -> DataFrame:
     report = report_on_copies(counted, observations.columns, copies)
     sparse = F.col("column_name").isin(*SPARSE_WEATHER_COLUMNS)
     return report.where(~sparse | (F.col("dataset") == "weather_raw"))
-
-
-def _retail_report(retail: DataFrame, counted_sales: DataFrame | None) -> DataFrame:
-    complete = is_complete(retail)
-    if counted_sales is None:
-        counted = count_copies(retail)
-    else:
-        incomplete = count_copies(retail.where(~complete))
-        counted = incomplete.union(counted_sales.select(incomplete.columns))
-    copies = {"retail_raw": F.col(COPIES), "retail_clean": complete.cast("bigint")}
-    return report_on_copies(counted, retail.columns, copies)

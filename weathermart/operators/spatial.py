@@ -63,10 +63,12 @@ def candidate_pairs(probes: Points, targets: Points, k: int = 1) -> DataFrame:
 
     The result has the columns of both sides, whose names must differ, and ``distance_km``.
     """
-    rows = targets.rows if k == 1 else targets.rows.distinct()
+    few = len(targets.rows.select().take(_FEW_TARGETS + 1)) <= _FEW_TARGETS
+    rows = targets.rows.coalesce(1) if few else targets.rows
+    rows = rows if k == 1 else rows.distinct()
     thinned = top_per_group(rows, [targets.lat, targets.lon], [targets.id], k)
     sites = _with_vector(targets.with_rows(thinned))
-    if len(targets.rows.select().take(_FEW_TARGETS + 1)) <= _FEW_TARGETS:
+    if few:
         cells = F.broadcast(_cell_summaries(sites, targets.id, k))
         around = _at_every_level(_with_vector(probes)).join(cells, "_cell")
         searches = _cells_in_reach(_with_reach(around, probes, k))
