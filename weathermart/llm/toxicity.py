@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weathermart.llm.attention import sigmoid
@@ -113,12 +113,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, significance: float =
 def _without_copies(sample: DataFrame) -> DataFrame:
     """Drop the documents that share a MinHash value with an earlier one of the same label."""
     signed = sample.select("doc_id", "label", of_text(_signatures, "array<bigint>").alias("all"))
-    first = F.min("doc_id").over(Window.partitionBy("label", "signature"))
-    copies = (
-        signed.select("doc_id", "label", F.explode_outer("all").alias("signature"))
-        .withColumn("first", first)
-        .where("doc_id > first AND signature IS NOT NULL")
-    )
+    signed = materialize(signed, "signatures").withColumn("signature", F.explode("all"))
+    firsts = signed.groupBy("label", "signature").agg(F.min("doc_id").alias("first"))
+    # The size of the sample bounds both broadcasts.
+    copies = signed.join(F.broadcast(firsts), ["label", "signature"]).where("doc_id > first")
     copies = materialize(copies.select("doc_id"), "sample-copies")
     return sample.join(F.broadcast(copies), "doc_id", "left_anti")
 
