@@ -18,7 +18,8 @@ _LINE = r"(?dms)^```.*?^```[^\n]*|^[^\n]*"
 _MARKERS = r"\A[ \t]*+>[> \t]*+"
 # The line with which mail programs introduce a quote, in English, German, French and Spanish.
 _ATTRIBUTION = r"\A[^\n]{0,200}(?: wrote| writes| schrieb[^\n:]{0,100}| a écrit ?| escribió):\s*\z"
-_SENTENCE_END = r"(?<=[.!?])\s+|(?<=[。！？])|\n\s*\n"
+# A stop before white space, a full-width stop or a blank line. Most places fail on the first class.
+_SENTENCE_END = r"[.!?\n。！？](?:(?<=[.!?])\s|(?<=[。！？])|(?<=\n)\s*\n)"
 _MESSAGE = ["thread", "place"]
 
 
@@ -115,20 +116,27 @@ def _parsed(messages: DataFrame) -> DataFrame:
 def _passages(level: Column) -> Column:
     """Hash a level's sentences, for rewrapped quotes, and their lines, for trimmed ones."""
 
-    def normalised(passage: Column) -> Column:
-        """Only letters and digits. Removing the spaces first spares the pattern most matches."""
-        return F.regexp_replace(F.replace(passage, F.lit(" ")), r"[^\p{L}\p{N}]+", "")
-
     def hashed(passage: Column) -> Column:
         weight = F.length(passage).alias("weight")
         return F.struct(level.alias("level"), F.xxhash64(passage).alias("passage"), weight)
 
     def cut(text: Column) -> Column:
-        return F.array_union(F.split(text, _SENTENCE_END), F.split(text, rf"{_SENTENCE_END}|\n"))
+        sentences = F.replace(text, F.lit("\n"))
+        lines = F.replace(text, F.lit("\f"), F.lit("\n"))
+        return F.concat(F.split(sentences, "\f"), F.split(lines, "\n"))
 
     bodies = F.transform("lines", lambda line: F.when(line.level == level, line.body).otherwise(""))
-    pieces = F.flatten(F.transform(F.array(F.lower(F.array_join(bodies, "\n"))), cut))
-    return F.transform(F.array_except(F.transform(pieces, normalised), F.array(F.lit(""))), hashed)
+    pieces = F.flatten(F.transform(F.array(_normalised(F.array_join(bodies, "\n"))), cut))
+    return F.transform(F.array_except(pieces, F.array(F.lit(""))), hashed)
+
+
+def _normalised(text: Column) -> Column:
+    """Only lower-case letters, digits and line breaks, with a form feed after each sentence.
+
+    Removing the spaces first spares the last pattern most of its matches.
+    """
+    marked = F.regexp_replace(F.lower(text), _SENTENCE_END, "\f")
+    return F.regexp_replace(F.replace(marked, F.lit(" ")), r"[^a-z\n\f\p{L}\p{N}]", "")
 
 
 def _quoted_messages(parsed: DataFrame) -> DataFrame:
