@@ -70,6 +70,7 @@ def lookalike(kind: Column, value: Column, secret: bytes, attempt: int, extra: i
             F.when(kind == "given_name", _name_cycle(secret)[value])
             .when((kind == "ip") & F.lit(extra < 2), _address(value, draw, any_width=extra > 0))
             .when(kind == "card", _card(padded, draw))
+            .when(kind == "account", _account(padded, draw))
             .when(kind == "surname", F.concat(_scrambled(stem, draw, _set_of), ending))
             .when(is_hex, _scrambled(padded, draw, lambda _: F.lit("0123456789abcdef")))
             .otherwise(_scrambled(padded, draw, _set_of))
@@ -168,3 +169,24 @@ def _card(value: Column, draw: _Draw) -> Column:
 
     middle = _scrambled(F.substring(value, F.lit(2), F.length(value) - 2), draw, _set_of)
     return _bound(F.concat(F.left(value, F.lit(1)), middle), with_check_digit)
+
+
+def _account(value: Column, draw: _Draw) -> Column:
+    """Another IBAN, without its country, which passes the mod-97 check if this one does.
+
+    The country adds the same to both remainders, so it need not be known.
+    """
+
+    def remainder(account: Column) -> Column:
+        def appended(total: Column, character: Column) -> Column:
+            return F.concat(total.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+        # In the check, four digits for the country and the two check digits follow the account.
+        return F.aggregate(F.split(F.concat(account, F.lit("000000")), ""), F.lit(0), appended)
+
+    def with_check_digits(new: Column) -> Column:
+        check = F.left(value, F.lit(2)).cast("int") + remainder(old) - remainder(new)
+        return F.format_string("%02d%s", F.pmod(check - 2, F.lit(97)) + 2, new)
+
+    old = F.substr(value, F.lit(3))
+    return _bound(_scrambled(old, draw, _set_of), with_check_digits)
