@@ -68,6 +68,23 @@ def test_nulls_ties_repeats_and_long_texts(conversation):
     assert conversation(None)[::2] == [(0, 0, 0, None, [], LONG), (2, 1, 2, 0, [0], "")]
 
 
+def test_grouping_and_pointer_doubling_give_the_same_order(spark, linked):
+    partly_doubled = link_replies(spark.createDataFrame(MESSAGES, SCHEMA), max_grouped=2)
+    assert sorted(map(repr, partly_doubled.collect())) == sorted(map(repr, linked.collect()))
+
+
+def test_sentences_end_at_stops_and_blank_lines_but_not_inside_a_number(spark):
+    original = "It costs 3.50 today!\tPay now?\nNo stop here\r\n \r\nnor here\n\n你好。再见！"
+    quotes = ["Pay\n> now", "No stop\n> here", "再见", "it costs 3.50\n> today", "50 today"]
+    rows = [
+        (number, turn, "user", text)
+        for number, quote in enumerate(quotes)
+        for turn, text in enumerate([original, f"> {quote}\nQuite."])
+    ]
+    replies = link_replies(spark.createDataFrame(rows, SCHEMA)).where("turn = 1")
+    assert [row.quoted_turns for row in sorted(replies.collect())] == [[0], [0], [0], [0], []]
+
+
 def test_conversations_are_rendered_in_bounded_parts(linked):
     parts = {(row.conv_id, row.part): row[2:] for row in format_chats(linked, 2).collect()}
     assert parts[1, 1] == ([2, 4], [1, 2], "<|user|>\nWhich exit?\n<|assistant|>\nNorth exit.")
@@ -75,7 +92,8 @@ def test_conversations_are_rendered_in_bounded_parts(linked):
     assert sum(len(turns) for turns, _, _ in parts.values()) == len(set(MESSAGES))
 
 
-def test_a_large_conversation_is_ordered_like_a_depth_first_walk(spark, as_if_large):
+@pytest.mark.parametrize("max_grouped", [2999, 3000])
+def test_a_large_conversation_is_ordered_like_a_depth_first_walk(spark, as_if_large, max_grouped):
     draw = random.Random(0)
     parents = [None] + [draw.choice([0, n - 1, draw.randrange(n)]) for n in range(1, 3000)]
     rows = [(1, n, "user", f"> Message {p}.\nMessage {n}.") for n, p in enumerate(parents)]
@@ -84,5 +102,5 @@ def test_a_large_conversation_is_ordered_like_a_depth_first_walk(spark, as_if_la
         turn, depth = stack.pop()
         expected.append((len(expected), depth, turn, parents[turn]))
         stack += [(n, depth + 1) for n in range(2999, turn, -1) if parents[n] == turn]
-    linked = link_replies(spark.createDataFrame(rows, SCHEMA))
+    linked = link_replies(spark.createDataFrame(rows, SCHEMA), max_grouped)
     assert sorted(row[1:5] for row in linked.collect()) == expected

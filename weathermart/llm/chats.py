@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weathermart.llm.documents import LAST_ID, computed_once, whole_text
-from weathermart.llm.reply_order import reply_positions, with_previous
+from weathermart.llm.reply_order import MAX_GROUPED_MESSAGES, in_reply_order
 from weathermart.operators.joins import join_salted
 from weathermart.sources.scratch import materialize
 
@@ -23,7 +23,7 @@ _SENTENCE_END = r"[.!?\n。！？](?:(?<=[.!?])\s|(?<=[。！？])|(?<=\n)\s*\n)
 _MESSAGE = ["thread", "place"]
 
 
-def link_replies(messages: DataFrame) -> DataFrame:
+def link_replies(messages: DataFrame, max_grouped: int = MAX_GROUPED_MESSAGES) -> DataFrame:
     """Order messages (``conv_id``, integer ``turn``, ``role``, ``text``) by what they reply to.
 
     The result has those columns, with the ``text`` freed of quotes and their attribution lines,
@@ -35,15 +35,12 @@ def link_replies(messages: DataFrame) -> DataFrame:
     Identical rows count once, and a null text as empty. Rows without a ``conv_id`` form one
     conversation. A null turn comes last, and equal turns are ordered by a hash of their content.
     Long texts are parsed whole, other columns are ignored, and an empty table gives no rows.
+
+    No group gathers more than ``max_grouped`` messages. The result does not depend on it.
     """
     parsed = materialize(_parsed(messages), "messages")
-    links = (
-        with_previous(parsed.select(_MESSAGE).distinct(), ["thread"], "previous")
-        .join(_quoted_messages(parsed), _MESSAGE, "left")
-        .withColumn("parent", F.coalesce(F.get("sources", 0), "previous"))
-    )
-    links = materialize(links.drop("previous"), "reply-links")
-    placed = links.join(reply_positions(links), _MESSAGE)
+    links = parsed.select(_MESSAGE).distinct().join(_quoted_messages(parsed), _MESSAGE, "left")
+    placed = in_reply_order(materialize(links, "quote-links"), max_grouped)
     bodies = parsed.drop("passages").dropDuplicates(_MESSAGE)
 
     def turn_of(place: Column) -> Column:

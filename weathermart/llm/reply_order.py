@@ -6,12 +6,72 @@ Messages are rows with a ``thread`` and a ``place`` in it: a struct that starts
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from weathermart.operators.joins import join_lookup
 from weathermart.sources.scratch import materialize
 
+MAX_GROUPED_MESSAGES = 1024
 _TURNS_PER_BLOCK = 1024
 
 
-def with_previous(messages: DataFrame, group: list[str], name: str) -> DataFrame:
+def in_reply_order(messages: DataFrame, max_grouped: int = MAX_GROUPED_MESSAGES) -> DataFrame:
+    """Add the place of each message's ``parent``, and its ``position`` and ``depth``, both from 0.
+
+    ``messages`` is a stored table with each message once. Its ``sources`` are null or the places of
+    earlier messages. The first of them is the parent; without any, the message before is. A
+    message is followed by its replies, earliest first, each with its own replies.
+
+    A thread of up to ``max_grouped`` messages is ordered in one group. A longer one stays spread
+    over the cluster and gets the same order by pointer doubling.
+    """
+    sizes = messages.groupBy("thread").count()
+    long = materialize(sizes.where(F.col("count") > max_grouped).drop("count"), "long-threads")
+    ordered = _ordered_in_groups(join_lookup(messages, long, ["thread"], "left_anti"))
+    if long.isEmpty():
+        return ordered
+    rest = join_lookup(messages, long, ["thread"], "left_semi")
+    return ordered.unionByName(_ordered_by_doubling(materialize(rest, "long-thread-messages")))
+
+
+def _ordered_in_groups(messages: DataFrame) -> DataFrame:
+    """Sort each thread by its messages' paths: the numbers of their ancestors, then their own."""
+    members = F.col("members")
+
+    def parent_number(member: Column, number: Column) -> Column:
+        return F.coalesce(F.array_position("places", F.get(member.sources, 0)), number) - 1
+
+    def extended(paths: Column, parent: Column) -> Column:
+        ancestors = F.coalesce(F.get(paths, parent.cast("int")), F.array())
+        return F.array_append(paths, F.array_append(ancestors, F.size(paths)))
+
+    def placed(path: Column, position: Column) -> Column:
+        depth = F.size(path) - 1
+        member, parent = members[path[depth]], F.get(members, F.get(path, depth - 1))
+        return F.struct(
+            member.place.alias("place"),
+            member.sources.alias("sources"),
+            parent.place.alias("parent"),
+            position.cast("bigint").alias("position"),
+            depth.cast("bigint").alias("depth"),
+        )
+
+    no_paths = F.array().cast("array<array<int>>")
+    paths = F.aggregate(F.transform(members, parent_number), no_paths, extended)
+    return (
+        messages.groupBy("thread")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "sources"))).alias("members"))
+        .withColumn("places", members.place)
+        .select("thread", F.inline_outer(F.transform(F.sort_array(paths), placed)))
+    )
+
+
+def _ordered_by_doubling(messages: DataFrame) -> DataFrame:
+    links = _with_previous(messages, ["thread"], "parent")
+    links = links.withColumn("parent", F.coalesce(F.get("sources", 0), "parent"))
+    links = materialize(links, "reply-links")
+    return links.join(_ranked_walk(links), ["thread", "place"])
+
+
+def _with_previous(messages: DataFrame, group: list[str], name: str) -> DataFrame:
     """Add ``name``, the place of the message before in the same ``group``; null for the first.
 
     A window covers one block of turns. Only each block's last place meets the other blocks'.
@@ -24,11 +84,8 @@ def with_previous(messages: DataFrame, group: list[str], name: str) -> DataFrame
     return linked.select(*messages.columns, F.coalesce(name, "carried").alias(name))
 
 
-def reply_positions(messages: DataFrame) -> DataFrame:
-    """The ``position`` and ``depth``, both from 0, of each ``thread`` and ``place``.
-
-    Every message but the first of a thread has the place of an earlier one as ``parent``. A
-    message is followed by its replies, earliest first, each with its own replies.
+def _ranked_walk(messages: DataFrame) -> DataFrame:
+    """The ``position`` and ``depth`` of each ``thread`` and ``place``, given its ``parent``.
 
     A walk around the reply tree enters and leaves each message once. Its steps form a list, which
     pointer doubling ranks in a logarithmic number of joins, all on unique keys.
@@ -56,7 +113,7 @@ def _walk(messages: DataFrame) -> DataFrame:
     links = messages.select("thread", "place", "parent")
     replies = links.where("parent IS NOT NULL")
     first = links.where("parent IS NULL").withColumn("sibling", F.col("parent"))
-    entries = first.union(with_previous(replies, ["thread", "parent"], "sibling")).select(
+    entries = first.union(_with_previous(replies, ["thread", "parent"], "sibling")).select(
         "thread",
         step("place", True).alias("step"),
         F.coalesce(step("sibling", False), step("parent", True)).alias("back"),
