@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import CLASHING, documents, odd_rows, prose
-from tests.support import assert_same_table, defined, recorded_plans
+from tests.support import assert_same_table, configured, defined, recorded_plans
 from weathermart.llm import queries
 from weathermart.llm.__main__ import main
 
@@ -125,6 +125,19 @@ def test_the_command_line_writes_base_phrases_beside_all_labels(spark, tmp_path)
     ]
 
 
+def test_the_command_line_writes_stand_ins_only_under_a_key_of_its_own(spark, tmp_path):
+    # The address and the key are made up for the test.
+    rows = pa.table({"doc_id": [1], "text": ["write to jo@example.com"]})
+    pq.write_table(rows, tmp_path / "documents.parquet")
+    arguments = ["pseudonymised_documents", f"--data={tmp_path}", f"--output={tmp_path / 'safe'}"]
+    with pytest.raises(SystemExit):
+        main(arguments)
+    assert not (tmp_path / "safe").exists()
+    with configured(spark, {queries.SECRET_SETTING: "made up"}):
+        main(arguments)
+    assert pq.read_table(tmp_path / "safe")["kinds"].to_pylist() == [["email"]]
+
+
 def test_fingerprints_have_sixteen_hexadecimal_digits(result):
     spelt = result(queries.near_duplicates, "odd").to_pandas().fingerprint
     assert spelt.str.fullmatch("[0-9a-f]{16}").all()

@@ -32,7 +32,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--output", required=True, help="where to write the result")
     args = parser.parse_args(arguments)
     spark = build_session(f"weathermart {args.name}")
-    sink_parquet(QUERIES[args.name](spark, args.data), args.output)
+    query = QUERIES[args.name]
+    if query is queries.pseudonymised_documents and not spark.conf.get(queries.SECRET_SETTING, ""):
+        parser.error(f"set {queries.SECRET_SETTING}: anyone can test guesses under the default key")
+    sink_parquet(query(spark, args.data), args.output)
 
 
 if __name__ == "__main__":
