@@ -14,6 +14,7 @@ from weathermart.operators.large_lookups import join_popular, join_sifted
 from weathermart.operators.ranges import count_copies_in_ranges
 from weathermart.operators.rows import count_copies
 from weathermart.operators.sizing import BROADCAST_SETTING
+from weathermart.plans import star
 from weathermart.plans.sales import clean_sales
 from weathermart.sources.scratch import materialize
 from weathermart.sources.sinks import sink_parquet
@@ -110,3 +111,36 @@ def test_tables_are_packed_with_zstandard_unless_a_codec_is_set(spark, retail, t
         sink_parquet(clean_sales(retail), str(tmp_path))
     column = pq.read_metadata(max(tmp_path.glob("*.parquet"))).row_group(0).column(0)
     assert column.compression.lower() == (chosen or "zstd")
+
+
+@pytest.mark.parametrize("range_days", [50_000, 160])
+def test_sales_stored_by_product_get_the_same_ids(retail, monkeypatch, range_days):
+    expected = rows_of(clean_sales(retail))
+    monkeypatch.setattr("weathermart.plans.sales.range_count", lambda _: 16)
+    monkeypatch.setattr("weathermart.plans.sales._RANGE_DAYS", range_days)
+    sales = clean_sales(retail.union(retail.where("price_gbp < 9")))
+    assert rows_of(sales) == expected
+    assert shuffled_rows(sales) == 0
+    files = [pq.read_table(path) for path in sales.inputFiles() if "numbered" in path]
+    popular = [{f"item {n}" for n in range(20)} & set(f["product_name"].to_pylist()) for f in files]
+    assert sum(map(len, popular)) < 12 * len(files)
+
+
+@pytest.fixture(scope="module")
+def silver(retail):
+    weather = {name: F.lit(1.0) for name in star.WEATHER_COLUMNS}
+    return materialize(clean_sales(retail).withColumns({"station_id": F.lit("UK1"), **weather}))
+
+
+@pytest.fixture(scope="module")
+def stored_star(spark, silver):
+    lookup = spark.range(1).select([F.lit("UK1").alias(name) for name in star.LOOKUP_COLUMNS])
+    return star.StarSchema(*map(materialize, vars(star.build_star(silver, lookup)).values()))
+
+
+def test_facts_of_popular_products_are_resolved_where_they_lie(stored_star, request):
+    expected = rows_of(star.resolved_sales(stored_star))
+    request.getfixturevalue("small_broadcasts")
+    resolved = star.resolved_sales(stored_star)
+    assert rows_of(resolved) == expected
+    assert 0 < shuffled_rows(resolved) < 5000

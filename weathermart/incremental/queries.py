@@ -27,7 +27,7 @@ def merge_weather_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_delivered_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored clean sales after adding the delivered ones, which name their file."""
     table = AppendTable(spark, scratch_path(spark, "sales"))
-    sales.start_sales_table(table, clean_sales(read_retail(spark, data_dir)))
+    sales.start_sales_table(table, clean_sales(read_retail(spark, data_dir), by_day=True))
     sales.append_sales(table, read_table(spark, data_dir, "retail_deliveries"))
     return table.read()
 
@@ -66,7 +66,7 @@ def restate_silver_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_silver(spark: SparkSession, data_dir: str) -> tuple[WeatherMatch, PartitionedTable]:
-    match = WeatherMatch.of_clean_sales(Sources.from_tables(spark, data_dir))
+    match = WeatherMatch.of_clean_sales(Sources.from_tables(spark, data_dir), by_day=True)
     table = silver.silver_table(spark, scratch_path(spark, "silver"))
     table.create(match.sales_weather, clustered=True)
     return match, table

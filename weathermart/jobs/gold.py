@@ -75,7 +75,7 @@ def read_back(star: StarSchema, warehouse: Warehouse) -> StarSchema:
         if sorted(map(str.lower, returned.columns)) != sorted(published.columns):
             raise PublishMismatchError(f"{name} came back with the columns {returned.columns}")
         typed = with_types(returned, published.schema).select(published.columns)
-        stored = materialize(typed, name)
+        stored = materialize(typed, name, compact=True)
         if _checksum(stored) != _checksum(published):
             raise PublishMismatchError(f"{name} came back with other rows than were published")
         return stored
