@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import configured, plan_of, recorded_plans, rows_of, run_queries
+from weathermart.models.product_links import with_matched_names
 from weathermart.operators.changes import rows_not_in
 from weathermart.operators.large_lookups import join_popular, join_sifted
 from weathermart.operators.ranges import count_copies_in_ranges
@@ -144,3 +145,11 @@ def test_facts_of_popular_products_are_resolved_where_they_lie(stored_star, requ
     resolved = star.resolved_sales(stored_star)
     assert rows_of(resolved) == expected
     assert 0 < shuffled_rows(resolved) < 5000
+
+
+def test_sales_of_popular_listings_are_renamed_where_they_lie(retail, small_broadcasts):
+    listings = retail.select("supermarket_name", "product_name").distinct()
+    shared = F.upper("product_name")
+    renamed = with_matched_names(retail, listings.withColumn("matched_name", shared))
+    assert rows_of(renamed) == rows_of(retail.withColumn("product_name", shared))
+    assert 0 < shuffled_rows(renamed) < 5000

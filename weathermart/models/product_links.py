@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from weathermart.models.product_names import bag_of, parse_names
 from weathermart.operators.components import component_roots, with_root
 from weathermart.operators.joins import join_lookup
+from weathermart.operators.large_lookups import join_popular
 from weathermart.operators.ranking import top_per_group
 from weathermart.operators.skew import with_group_min
 from weathermart.sources.scratch import materialize
@@ -49,10 +50,13 @@ def link_products(retail: DataFrame) -> DataFrame:
 
 
 def with_matched_names(sales: DataFrame, links: DataFrame) -> DataFrame:
-    """Replace each sale's ``product_name`` by the spelling that all chains share."""
+    """Replace each sale's ``product_name`` by the spelling that all chains share.
+
+    ``sales`` may be read several times, so pass them as they come from storage.
+    """
     listing = ["supermarket_name", "product_name"]
     names = materialize(links.select(*listing, "matched_name"), "links")
-    renamed = join_lookup(sales, names, listing)
+    renamed = join_popular(sales, names, listing)
     return renamed.withColumn("product_name", F.col("matched_name")).select(sales.columns)
 
 

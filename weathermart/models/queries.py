@@ -19,6 +19,7 @@ from weathermart.plans.sales import complete_rows
 from weathermart.plans.silver import WeatherMatch, unnumbered_silver
 from weathermart.plans.weather import daily_temperature
 from weathermart.sources.feeds import Sources
+from weathermart.sources.scratch import materialize
 from weathermart.sources.tables import read_observations, read_retail, read_table
 
 # The days of the month whose reported mean temperature is kept from the model, to score it.
@@ -80,7 +81,9 @@ def linked_product_weather_lift(spark: SparkSession, data_dir: str) -> DataFrame
     """Each product's lift in each kind of weather, pooling the sales of all its spellings."""
     sources = Sources.from_tables(spark, data_dir)
     links = product_links.link_products(sources.retail_transactions)
-    return weather_lift(product_links.with_matched_names(unnumbered_silver(sources), links))
+    needed = ["supermarket_name", "product_name", "avg_temp", "temp_category", "rain_category"]
+    sales = materialize(unnumbered_silver(sources).select(needed), "sales", compact=True)
+    return weather_lift(product_links.with_matched_names(sales, links))
 
 
 def _by_category(spark: SparkSession, data_dir: str) -> WeatherMatch:

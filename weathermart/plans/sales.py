@@ -61,7 +61,12 @@ def distinct_sales(retail: DataFrame, keep: Sequence[str] = DESCRIPTIONS) -> Dat
     ``keep`` names the ``DESCRIPTIONS`` that the caller needs. The others still tell sales apart.
     """
     unwanted = [name for name in DESCRIPTIONS if name not in keep]
-    return with_sale_fields(distinct_without(drop_null_rows(retail), unwanted))
+    if unwanted:
+        return with_sale_fields(distinct_without(drop_null_rows(retail), unwanted))
+    # Each product's sales end up side by side, so that sums per product shrink before they move.
+    rows = _alike_first(drop_null_rows(retail))
+    counted = count_copies_in_ranges(rows, rows.columns, range_count(retail))
+    return with_sale_fields(counted.select(retail.columns))
 
 
 def clean_sales(retail: DataFrame, by_day: bool = False) -> DataFrame:
