@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import configured, plan_of, recorded_plans, rows_of, run_queries
+from weathermart.jobs.crosswalk import Refresh, key_crosswalk
 from weathermart.models.product_links import with_matched_names
 from weathermart.operators.changes import rows_not_in
 from weathermart.operators.large_lookups import join_popular, join_sifted
@@ -153,3 +154,13 @@ def test_sales_of_popular_listings_are_renamed_where_they_lie(retail, small_broa
     renamed = with_matched_names(retail, listings.withColumn("matched_name", shared))
     assert rows_of(renamed) == rows_of(retail.withColumn("product_name", shared))
     assert 0 < shuffled_rows(renamed) < 5000
+
+
+def test_the_crosswalk_moves_only_sales_near_a_change(silver, stored_star):
+    later = silver.where("transc_id != 'transc_500'").replace("transc_9000", "transc_1")
+    before, after = (Refresh(rows, stored_star.dimensions) for rows in (silver, later))
+    crosswalk = key_crosswalk(before, after)
+    assert rows_of(crosswalk.drop("table_name")) == Counter(
+        [("transc_500", None, "removed"), ("transc_9000", "transc_1", "rekeyed")]
+    )
+    assert shuffled_rows(crosswalk) < 6000

@@ -1,14 +1,16 @@
 """From the ids of one full refresh to those of the next, which numbers everything anew."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weathermart.operators.rows import union_all
+from weathermart.operators.joins import join_lookup
+from weathermart.operators.rows import union_all, wide_hash
 from weathermart.plans.sales import SALE_ID
 from weathermart.plans.star import DIMENSION_KEYS, FACT_TABLE, PRODUCT_KEY, Dimensions
 from weathermart.sources.schemas import RETAIL
+from weathermart.sources.scratch import materialize
 
 # The columns that make a member of each table the same from one refresh to the next.
 _NATURAL_KEYS = {
@@ -18,6 +20,7 @@ _NATURAL_KEYS = {
     "dim_station": ["city_clean"],
     "dim_date": ["full_date"],
 }
+_CITY_WEEK = ["city_clean", "_week"]
 
 
 @dataclass(frozen=True)
@@ -37,14 +40,35 @@ class Refresh:
 def key_crosswalk(before: Refresh, after: Refresh) -> DataFrame:
     """The ``old_id`` and ``new_id`` of every member that was ``added``, ``removed`` or ``rekeyed``.
 
-    Natural keys are unique, so no join has a hot key.
+    Natural keys are unique, so no join has a hot key. A sale travels as the ``wide_hash`` of its
+    key, and only if something changed in its city and week.
     """
+    before, after = _where_sales_differ(before, after)
     change = F.when(F.isnull("old_id"), "added").when(F.isnull("new_id"), "removed")
 
     def changes(table: str) -> DataFrame:
         old, new = before.members(table, "old_id"), after.members(table, "new_id")
-        changed = old.join(new, _NATURAL_KEYS[table], "full").where("NOT old_id <=> new_id")
+        keys = _NATURAL_KEYS[table]
+        if table == FACT_TABLE:
+            halves = wide_hash(keys)
+            old, new, keys = old.withColumns(halves), new.withColumns(halves), list(halves)
+        changed = old.join(new, keys, "full").where("NOT old_id <=> new_id")
         return changed.select(F.lit(table).alias("table_name"), "old_id", "new_id")
 
     rows = union_all([changes(table) for table in _NATURAL_KEYS])
     return rows.withColumn("change_type", change.otherwise("rekeyed"))
+
+
+def _where_sales_differ(*both: Refresh) -> list[Refresh]:
+    """Two refreshes without the weeks in which a city has the same sales, under the same ids."""
+    halves = wide_hash([*RETAIL.names, SALE_ID])
+    week = F.floor(F.unix_date("capture_date") / 7)
+    sales = [one.silver.withColumn("_week", week) for one in both]
+    hashed = union_all([rows.withColumns(halves).select(*_CITY_WEEK, *halves) for rows in sales])
+    # Ids are unique within a refresh, so just the rows that both refreshes hold cancel out.
+    left_over = hashed.groupBy(_CITY_WEEK).agg(F.array(*map(F.bit_xor, halves)).alias("bits"))
+    weeks = materialize(left_over.where("bits != array(0L, 0L)").drop("bits"), "weeks")
+    return [
+        replace(one, silver=join_lookup(rows, weeks, _CITY_WEEK, "left_semi"))
+        for one, rows in zip(both, sales)
+    ]

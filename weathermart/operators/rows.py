@@ -33,13 +33,18 @@ def drop_null_rows(df: DataFrame, subset: Sequence[str] | None = None) -> DataFr
     return df.where(is_complete(df, subset))
 
 
+def wide_hash(columns: Sequence[str]) -> dict[str, Column]:
+    """The two halves, by name, of a 128-bit hash of filled ``columns``."""
+    return {f"_hash{seed}": F.xxhash64(F.lit(seed), *columns) for seed in (0, 1)}
+
+
 def distinct_without(df: DataFrame, unwanted: Sequence[str]) -> DataFrame:
     """Like ``df.distinct().drop(*unwanted)``, for filled columns, without shuffling them.
 
     They travel as a 128-bit hash. Even among 10^13 rows that agree in all other columns, the
     chance that any two are confused is below 10^-12.
     """
-    halves = {f"_hash{seed}": F.xxhash64(F.lit(seed), *unwanted) for seed in (0, 1) if unwanted}
+    halves = wide_hash(unwanted) if unwanted else {}
     return df.withColumns(halves).drop(*unwanted).distinct().drop(*halves)
 
 
