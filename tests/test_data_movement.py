@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import configured, plan_of, recorded_plans, rows_of, run_queries
+from weathermart.incremental import weather
 from weathermart.jobs.crosswalk import Refresh, key_crosswalk
 from weathermart.models.product_links import with_matched_names
 from weathermart.operators.changes import rows_not_in
@@ -131,8 +132,8 @@ def test_sales_stored_by_product_get_the_same_ids(retail, monkeypatch, range_day
 
 @pytest.fixture(scope="module")
 def silver(retail):
-    weather = {name: F.lit(1.0) for name in star.WEATHER_COLUMNS}
-    return materialize(clean_sales(retail).withColumns({"station_id": F.lit("UK1"), **weather}))
+    measures = {name: F.lit(1.0) for name in star.WEATHER_COLUMNS}
+    return materialize(clean_sales(retail).withColumns({"station_id": F.lit("UK1"), **measures}))
 
 
 @pytest.fixture(scope="module")
@@ -165,3 +166,26 @@ def test_the_crosswalk_moves_only_sales_near_a_change(silver, stored_star):
         [("transc_500", None, "removed"), ("transc_9000", "transc_1", "rekeyed")]
     )
     assert shuffled_rows(crosswalk) < 6000
+
+
+@pytest.fixture(scope="module")
+def readings(spark):
+    """20,000 readings: 200 stations on 25 days of four months."""
+    rows = spark.range(0, 20_000, numPartitions=4).selectExpr(
+        "concat('UK', id % 200) AS station_id",
+        "int(20240101 + id DIV 5000 * 100 + id DIV 200 % 25) AS obs_date",
+        "'TMAX' AS element_code",
+        "int(id) AS obs_value",
+        "if(id % 9 = 0, 'T', NULL) AS m_flag",
+        "string(NULL) AS q_flag",
+        "'S' AS s_flag",
+        "int(NULL) AS obs_time",
+    )
+    return materialize(rows)
+
+
+def test_many_corrections_move_only_the_readings_they_replace(readings, small_broadcasts):
+    corrections = readings.where("obs_value % 20 = 0").withColumn("obs_value", F.lit(-1))
+    merged = weather.corrected(readings, materialize(corrections))
+    assert rows_of(merged) == rows_of(readings.where("obs_value % 20 > 0").union(corrections))
+    assert 0 < shuffled_rows(merged) < 2200
