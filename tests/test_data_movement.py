@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import configured, plan_of, recorded_plans, rows_of, run_queries
+from weathermart.audits.sources import climate_report
 from weathermart.incremental import weather
 from weathermart.jobs.crosswalk import Refresh, key_crosswalk
 from weathermart.models.product_links import with_matched_names
@@ -19,6 +21,7 @@ from weathermart.operators.rows import count_copies
 from weathermart.operators.sizing import BROADCAST_SETTING
 from weathermart.plans import star
 from weathermart.plans.sales import clean_sales
+from weathermart.sources.feeds import Sources
 from weathermart.sources.scratch import materialize
 from weathermart.sources.sinks import sink_parquet
 
@@ -189,3 +192,16 @@ def test_many_corrections_move_only_the_readings_they_replace(readings, small_br
     merged = weather.corrected(readings, materialize(corrections))
     assert rows_of(merged) == rows_of(readings.where("obs_value % 20 > 0").union(corrections))
     assert 0 < shuffled_rows(merged) < 2200
+
+
+def test_many_readings_are_profiled_in_sorted_ranges(spark, readings, awkward_dir, monkeypatch):
+    repeats = readings.where("obs_value < 500").withColumn("m_flag", F.lit("T"))
+    sources = replace(
+        Sources.from_tables(spark, awkward_dir), weather_observations=readings.union(repeats)
+    )
+    expected = rows_of(climate_report(sources))
+    monkeypatch.setattr("weathermart.audits.sources.range_count", lambda _: 16)
+    report = climate_report(sources)
+    assert "rangepartitioning(station_id" in plan_of(report)
+    assert rows_of(report) == expected
+    assert {(row[0], row[-1]) for row in expected} > {("weather_raw", 56), ("weather_clean", 500)}

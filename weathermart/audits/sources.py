@@ -1,6 +1,7 @@
 """Profiles of the raw sources."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,14 +12,17 @@ from weathermart.operators.profiling import (
     quality_report,
     report_on_copies,
 )
+from weathermart.operators.ranges import sum_copies_in_ranges
 from weathermart.operators.rows import (
     COPIES,
     DENSE_COPIES,
     count_copies,
     count_copies_twice,
     is_complete,
+    sum_copies,
     union_all,
 )
+from weathermart.operators.sizing import MANY_RANGES, range_count
 from weathermart.sources.feeds import Sources
 
 # The columns of the weather feed that are almost always null.
@@ -28,7 +32,7 @@ SPARSE_WEATHER_COLUMNS = ("m_flag", "q_flag", "obs_time")
 def source_quality_report(sources: Sources) -> DataFrame:
     """Nulls and duplicate rows of weather, stations and retail, before and after cleaning.
 
-    Each source is read once.
+    Each source is shuffled once.
     """
     return climate_report(sources).unionByName(retail_report(sources.retail_transactions))
 
@@ -81,7 +85,10 @@ def source_cardinality(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _weather_report(observations: DataFrame) -> DataFrame:
-    counted = count_copies_twice(observations, SPARSE_WEATHER_COLUMNS)
+    add_up = sum_copies
+    if (ranges := range_count(observations)) >= MANY_RANGES:
+        add_up = partial(sum_copies_in_ranges, order_by=observations.columns, ranges=ranges)
+    counted = count_copies_twice(observations, SPARSE_WEATHER_COLUMNS, add_up)
     copies = {"weather_raw": F.col(COPIES), "weather_clean": F.col(DENSE_COPIES)}
     report = report_on_copies(counted, observations.columns, copies)
     sparse = F.col("column_name").isin(*SPARSE_WEATHER_COLUMNS)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weathermart.operators.joins import key_hash, salts_of_hot_keys
-from weathermart.operators.rows import COPIES, count_copies
+from weathermart.operators.rows import COPIES, sum_copies
 from weathermart.session import limit_splits
 
 # Hot rows are sought in this much of a table. Nearly every sampled row has to be shuffled.
@@ -21,15 +21,22 @@ def sorted_for_shuffle(df: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def count_copies_in_ranges(df: DataFrame, order_by: Sequence[str], ranges: int) -> DataFrame:
-    """Like ``count_copies``, with the result cut into ``ranges`` of the columns ``order_by``.
+    """Like ``count_copies``, by way of ``sum_copies_in_ranges``."""
+    ones = df.withColumn(COPIES, F.lit(1).cast("bigint"))
+    return sum_copies_in_ranges(ones, [COPIES], order_by, ranges)
+
+
+def sum_copies_in_ranges(
+    df: DataFrame, counts: Sequence[str], order_by: Sequence[str], ranges: int
+) -> DataFrame:
+    """Like ``sum_copies``, with the result cut into ``ranges`` of the columns ``order_by``.
 
     Sorting the result by those columns needs no further shuffle. Rows travel in the order of the
     columns of ``df``, so put first those that repeat most. The copies of a hot row are counted
     beforehand, where they lie, so that they do not all meet in one task.
     """
-    rows = df.withColumn(COPIES, F.lit(1).cast("bigint"))
-    if hashes := salts_of_hot_keys(df, df.columns, _SAMPLE_BYTES):
-        hot = key_hash(df, df.columns).isin(list(hashes))
-        rows = rows.where(~hot).unionByName(count_copies(df.where(hot)))
-    placed = sorted_for_shuffle(rows, df.columns).repartitionByRange(ranges, *order_by)
-    return placed.groupBy(df.columns).agg(F.sum(COPIES).alias(COPIES))
+    keys = df.drop(*counts).columns
+    if hashes := salts_of_hot_keys(df, keys, _SAMPLE_BYTES):
+        hot = key_hash(df, keys).isin(list(hashes))
+        df = df.where(~hot).unionByName(sum_copies(df.where(hot), counts))
+    return sum_copies(sorted_for_shuffle(df, keys).repartitionByRange(ranges, *order_by), counts)

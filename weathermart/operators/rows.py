@@ -1,7 +1,7 @@
 """Row-level projection, filtering and de-duplication."""
 
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -53,20 +53,28 @@ def count_copies(df: DataFrame) -> DataFrame:
     return df.groupBy(df.columns).agg(F.count("*").alias(COPIES))
 
 
-def count_copies_twice(df: DataFrame, sparse: Sequence[str]) -> DataFrame:
+def sum_copies(df: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """Reduce the rows that differ only in ``counts`` to one, with the sums of those columns."""
+    return df.groupBy(df.drop(*counts).columns).agg(*[F.sum(name).alias(name) for name in counts])
+
+
+def count_copies_twice(
+    df: DataFrame,
+    sparse: Sequence[str],
+    add_up: Callable[[DataFrame, Sequence[str]], DataFrame] = sum_copies,
+) -> DataFrame:
     """Like ``count_copies``, and ``DENSE_COPIES`` counts the rows with ``sparse`` set to null.
 
     Only a row with a value in those columns is sent twice, so both counts share one shuffle.
+    ``add_up`` makes that shuffle, with the result of ``sum_copies``.
     """
     filled = reduce(operator.or_, [F.isnotnull(name) for name in sparse])
     versions = F.when(filled, F.lit([False, True])).otherwise(F.lit([True]))
     blanked = F.col("_blanked")
     keys = [F.when(~blanked, F.col(n)).alias(n) if n in sparse else n for n in df.columns]
-    return (
-        df.withColumn("_blanked", F.explode(versions))
-        .groupBy(keys)
-        .agg(F.count_if(~(blanked & filled)).alias(COPIES), F.count_if(blanked).alias(DENSE_COPIES))
-    )
+    counts = {COPIES: ~(blanked & filled), DENSE_COPIES: blanked}
+    ones = [counted.cast("bigint").alias(name) for name, counted in counts.items()]
+    return add_up(df.withColumn("_blanked", F.explode(versions)).select(*keys, *ones), list(counts))
 
 
 def filter_bbox(df: DataFrame, lat: str, lon: str, box: BoundingBox) -> DataFrame:
