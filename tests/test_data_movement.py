@@ -28,6 +28,7 @@ from weathermart.sources.sinks import sink_parquet
 SHUFFLE_SALES_ONCE = [
     "rolling_warehouse_update",
     "reload_touched_silver_dates",
+    "silver_to_gold",
 ]
 
 
