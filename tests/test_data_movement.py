@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import configured, plan_of, recorded_plans, rows_of, run_queries
+from weathermart.audits.publishing import publish_checks
 from weathermart.audits.sources import climate_report
 from weathermart.incremental import weather
 from weathermart.jobs.crosswalk import Refresh, key_crosswalk
@@ -206,3 +207,12 @@ def test_many_readings_are_profiled_in_sorted_ranges(spark, readings, awkward_di
     assert "rangepartitioning(station_id" in plan_of(report)
     assert rows_of(report) == expected
     assert {(row[0], row[-1]) for row in expected} > {("weather_raw", 56), ("weather_clean", 500)}
+
+
+def test_orphans_are_counted_without_shuffling_the_fact(silver, stored_star, small_broadcasts):
+    keys = "CASE WHEN price_gbp < 0.03 THEN 'none' WHEN price_gbp >= 0.05 THEN product_id END"
+    fact = stored_star.fact_sales.withColumn("product_id", F.expr(keys))
+    checks = publish_checks(replace(stored_star, fact_sales=fact), silver)
+    assert dict(checks.select("check_name", "violations").collect())["orphan_key"] == 5
+    # The ids of the sales still travel once, to find repeats among them.
+    assert shuffled_rows(checks) < 30_000

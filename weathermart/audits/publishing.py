@@ -10,6 +10,7 @@ from weathermart.operators.joins import join_lookup
 from weathermart.operators.rows import union_all
 from weathermart.plans.sales import SALE_ID, sale_totals, summed_totals
 from weathermart.plans.star import DIMENSION_KEYS, NAME_AND_CATEGORY, PRODUCT_KEY, StarSchema
+from weathermart.sources.scratch import materialize
 
 # Broken keys stop the publication. The other checks only report doubtful values.
 BLOCKING_CHECKS = (
@@ -69,13 +70,19 @@ def fact_overcount(silver: DataFrame) -> DataFrame:
 
 
 def _fact_row_checks(star: StarSchema) -> DataFrame:
-    """All checks that look at one fact row at a time, in one scan."""
+    """All checks that look at one fact row at a time, in one scan.
+
+    The fact meets only the keys that a dimension lacks, normally none, and so is not shuffled.
+    """
     rows = star.fact_sales
     for name, table in star.dimensions.items():
         key = DIMENSION_KEYS[name]
-        known = table.select(key).distinct().withColumn(name, F.lit(True))
-        rows = join_lookup(rows, known, [key], "left")
-    orphan = reduce(operator.or_, [F.isnull(name) for name in DIMENSION_KEYS])
+        # Stored, or Spark would join first and remove the repeats afterwards.
+        used = materialize(star.fact_sales.select(key).distinct(), "keys", compact=True)
+        absent = used.join(table, key, "left_anti")
+        rows = join_lookup(rows, materialize(absent.withColumn(name, F.lit(True))), [key], "left")
+    lost = [F.isnotnull(name) | F.isnull(key) for name, key in DIMENSION_KEYS.items()]
+    orphan = reduce(operator.or_, lost)
     return _tally(
         rows,
         row_count_mismatch=F.count("*"),

@@ -54,7 +54,7 @@ def publish_if_sound(
 ) -> None:
     """Store the check results, then publish, or raise ``PublishBlockedError`` on broken keys."""
     # Stored once, so that the rows published are the very rows that were checked.
-    star = replace(star, fact_sales=materialize(star.fact_sales, FACT_TABLE))
+    star = replace(star, fact_sales=materialize(star.fact_sales, FACT_TABLE, compact=True))
     sink_parquet(publish_checks(star, silver), checks_path)
     failed = scan_parquet(silver.sparkSession, checks_path).where("blocking AND NOT passed")
     if violations := dict(failed.select("check_name", "violations").collect()):
