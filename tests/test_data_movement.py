@@ -25,6 +25,7 @@ from weathermart.plans.sales import clean_sales
 from weathermart.sources.feeds import Sources
 from weathermart.sources.scratch import materialize
 from weathermart.sources.sinks import sink_parquet
+from weathermart.sources.stored import PartitionedTable
 
 SHUFFLE_SALES_ONCE = [
     "rolling_warehouse_update",
@@ -216,3 +217,21 @@ def test_orphans_are_counted_without_shuffling_the_fact(silver, stored_star, sma
     assert dict(checks.select("check_name", "violations").collect())["orphan_key"] == 5
     # The ids of the sales still travel once, to find repeats among them.
     assert shuffled_rows(checks) < 30_000
+
+
+def test_a_large_merge_leaves_untouched_rows_in_place(
+    spark, readings, small_broadcasts, tmp_path, monkeypatch
+):
+    rows = readings.withColumn("month", F.expr("int(obs_date DIV 100)"))
+    changes = rows.where("obs_value % 20 = 0").withColumn("obs_value", F.lit(-1))
+    table, moved = PartitionedTable(spark, str(tmp_path), "month"), []
+    table.create(rows)
+
+    def counting(df, *args, **options):
+        moved.append(shuffled_rows(df))
+        sink_parquet(df, *args, **options)
+
+    monkeypatch.setattr("weathermart.sources.stored.sink_parquet", counting)
+    table.upsert(materialize(changes), weather.READING_KEY)
+    assert rows_of(table.read()) == rows_of(rows.where("obs_value % 20 > 0").union(changes))
+    assert 0 < sum(moved) < 3500
