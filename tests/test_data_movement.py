@@ -31,6 +31,7 @@ SHUFFLE_SALES_ONCE = [
     "rolling_warehouse_update",
     "reload_touched_silver_dates",
     "silver_to_gold",
+    "sink_tables",
 ]
 
 
