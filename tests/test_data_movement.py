@@ -236,3 +236,10 @@ def test_a_large_merge_leaves_untouched_rows_in_place(
     table.upsert(materialize(changes), weather.READING_KEY)
     assert rows_of(table.read()) == rows_of(rows.where("obs_value % 20 > 0").union(changes))
     assert 0 < sum(moved) < 3500
+
+
+@pytest.mark.parametrize("keys", [star.PRODUCT_KEY])
+def test_the_fact_is_keyed_with_few_sales_shuffled(silver, stored_star, small_broadcasts, keys):
+    fact = star.fact_sales(silver, stored_star.dimensions, keys)
+    assert rows_of(fact) == rows_of(stored_star.fact_sales)
+    assert 0 < shuffled_rows(fact) < 5000
