@@ -238,7 +238,7 @@ def test_a_large_merge_leaves_untouched_rows_in_place(
     assert 0 < sum(moved) < 3500
 
 
-@pytest.mark.parametrize("keys", [star.PRODUCT_KEY])
+@pytest.mark.parametrize("keys", [star.PRODUCT_KEY, star.NAME_AND_CATEGORY])
 def test_the_fact_is_keyed_with_few_sales_shuffled(silver, stored_star, small_broadcasts, keys):
     fact = star.fact_sales(silver, stored_star.dimensions, keys)
     assert rows_of(fact) == rows_of(stored_star.fact_sales)
