@@ -243,3 +243,12 @@ def test_the_fact_is_keyed_with_few_sales_shuffled(silver, stored_star, small_br
     fact = star.fact_sales(silver, stored_star.dimensions, keys)
     assert rows_of(fact) == rows_of(stored_star.fact_sales)
     assert 0 < shuffled_rows(fact) < 5000
+
+
+def test_delivered_readings_are_packed_and_read_back_whole(spark, readings, awkward_dir, tmp_path):
+    sources = replace(Sources.from_tables(spark, awkward_dir), weather_observations=readings)
+    sources.to_files(str(tmp_path))
+    parts = tmp_path.glob("weather_observations.csv/part-*")
+    assert 0 < sum(part.stat().st_size for part in parts) < 10 * readings.count()
+    landed = Sources.from_files(spark, str(tmp_path))
+    assert rows_of(landed.weather_observations) == rows_of(readings)

@@ -75,9 +75,10 @@ class Sources:
     def to_files(self, folder: str) -> None:
         """Write each source to ``folder`` in its native format, replacing what was there."""
         paths = STANDARD_NAMES.under(folder)
+        readings = self.weather_observations
         writes = [
             lambda: sink_parquet(self.retail_transactions, paths.retail_transactions),
-            lambda: files.write_csv(self.weather_observations, paths.weather_observations),
+            lambda: files.write_csv(readings, paths.weather_observations, gzip=True),
             lambda: files.write_lines(self.station_lines, paths.station_lines),
             lambda: files.write_csv(self.city_gazetteer, paths.city_gazetteer, header=True),
         ]

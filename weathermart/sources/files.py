@@ -17,6 +17,7 @@ CSV_WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_GZIP_ROWS = 500_000
 
 
 class SourceFormatError(ValueError):
@@ -109,9 +110,13 @@ def parse_fixed_width(lines: DataFrame, fields: Sequence[FixedField]) -> DataFra
     )
 
 
-def write_csv(df: DataFrame, path: str, header: bool = False) -> None:
-    """Overwrite ``path`` with CSV that the readers above turn back into the same rows."""
-    df.write.options(**CSV_WRITE_OPTIONS).csv(path, mode="overwrite", header=header)
+def write_csv(df: DataFrame, path: str, header: bool = False, gzip: bool = False) -> None:
+    """Overwrite ``path`` with CSV that the readers above turn back into the same rows.
+
+    A ``gzip`` file can only be read by one task, so those are written in parts of bounded size.
+    """
+    packing = {"compression": "gzip", "maxRecordsPerFile": _GZIP_ROWS} if gzip else {}
+    df.write.options(**CSV_WRITE_OPTIONS, **packing).csv(path, mode="overwrite", header=header)
 
 
 def has_line_breaks(df: DataFrame) -> bool:
