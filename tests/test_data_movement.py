@@ -33,6 +33,7 @@ SHUFFLE_SALES_ONCE = [
     "silver_to_gold",
     "sink_tables",
     "append_delivered_sales",
+    "join_product_key",
 ]
 
 
