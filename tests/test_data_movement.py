@@ -34,6 +34,7 @@ SHUFFLE_SALES_ONCE = [
     "sink_tables",
     "append_delivered_sales",
     "join_product_key",
+    "assign_row_ids",
 ]
 
 

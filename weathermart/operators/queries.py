@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from weathermart.config import UK_RULES
 from weathermart.operators import numbering, profiling, ranking, rows
-from weathermart.plans.sales import SALE_ID, SALE_ID_PREFIX, sale_order
+from weathermart.plans.sales import numbered_rows, sale_order
 from weathermart.plans.star import PRODUCT_ID_PREFIX, PRODUCT_KEY
 from weathermart.plans.weather import raw_levels
 from weathermart.sources.scratch import materialize, scratch_path
@@ -94,8 +94,7 @@ def pivot_elements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct complete retail rows with their sale ids."""
-    sales = drop_null_rows(spark, data_dir).distinct()
-    return numbering.assign_row_ids(sales, sale_order(sales), SALE_ID, SALE_ID_PREFIX)
+    return numbered_rows(read_retail(spark, data_dir)).drop(rows.COPIES)
 
 
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
