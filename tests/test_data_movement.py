@@ -35,6 +35,7 @@ SHUFFLE_SALES_ONCE = [
     "append_delivered_sales",
     "join_product_key",
     "assign_row_ids",
+    "publish_weather_marts",
 ]
 
 

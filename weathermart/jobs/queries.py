@@ -117,7 +117,7 @@ def rolling_warehouse_update(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_weather_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the dashboard tables from stored silver; return the size of each."""
     warehouse = _new_warehouse(spark)
-    build_marts(spark, _stored_silver(spark, data_dir), warehouse)
+    build_marts(spark, _stored_silver(spark, data_dir, by_day=True), warehouse)
     return measure_marts(spark, warehouse).select("dataset", "row_count")
 
 
@@ -127,13 +127,13 @@ def _delivered(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-def _silver(spark: SparkSession, data_dir: str) -> WeatherMatch:
-    return WeatherMatch.of_clean_sales(Sources.from_tables(spark, data_dir))
+def _silver(spark: SparkSession, data_dir: str, by_day: bool = False) -> WeatherMatch:
+    return WeatherMatch.of_clean_sales(Sources.from_tables(spark, data_dir), by_day=by_day)
 
 
-def _stored_silver(spark: SparkSession, data_dir: str) -> str:
+def _stored_silver(spark: SparkSession, data_dir: str, by_day: bool = False) -> str:
     folder = scratch_path(spark, "silver")
-    write_silver(_silver(spark, data_dir), folder)
+    write_silver(_silver(spark, data_dir, by_day), folder)
     return folder
 
 
