@@ -36,6 +36,7 @@ SHUFFLE_SALES_ONCE = [
     "join_product_key",
     "assign_row_ids",
     "publish_weather_marts",
+    "category_price_index",
 ]
 
 
