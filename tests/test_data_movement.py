@@ -38,6 +38,7 @@ SHUFFLE_SALES_ONCE = [
     "publish_weather_marts",
     "category_price_index",
     "unit_price_outliers",
+    "sales_weather",
 ]
 
 
