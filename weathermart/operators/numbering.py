@@ -28,7 +28,7 @@ def number_rows(
     name: str,
     start: int = 1,
     ranges: int | None = None,
-    spread: Sequence[str] = (),
+    spread: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add ``name``, a gapless number from ``start`` in sort order. The result is stored.
 
@@ -39,9 +39,10 @@ def number_rows(
     and the rows of a hot value, which compress best, end up together again.
 
     ``spread`` names the first columns of ``order_by`` if ``df`` is already cut into ranges of the
-    remaining ones. The rows then stay in those ranges, and get the same numbers.
+    remaining ones, and is empty if those are all of them. The rows then stay in those ranges, and
+    get the same numbers.
     """
-    if spread:
+    if spread is not None:
         ordered = df.sortWithinPartitions(*order_by)
     elif ranges is None:
         ordered = df.orderBy(*order_by)
@@ -69,7 +70,7 @@ def assign_row_ids(
     prefix: str,
     start: int = FIRST_ID,
     ranges: int | None = None,
-    spread: Sequence[str] = (),
+    spread: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add the key ``name``: ``prefix`` followed by the row's number from ``number_rows``."""
     numbered = number_rows(df, order_by, name, start, ranges, spread)

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weathermart.functions import ColumnOrName
+from weathermart.operators.codebook import Codebook
 from weathermart.operators.joins import key_hash, salts_of_hot_keys
 from weathermart.operators.rows import COPIES, sum_copies
 from weathermart.session import limit_splits
@@ -13,30 +15,44 @@ from weathermart.session import limit_splits
 _SAMPLE_BYTES = 1 << 20
 
 
-def sorted_for_shuffle(df: DataFrame, by: Sequence[str]) -> DataFrame:
+def sorted_for_shuffle(df: DataFrame, by: Sequence[ColumnOrName]) -> DataFrame:
     """Sort the rows of each task: a shuffle compresses far better when neighbours are alike."""
     limit_splits(df.sparkSession)
     # Spark drops a sort that directly precedes a shuffle. This filter passes all rows and keeps it.
     return df.sortWithinPartitions(*by).where(F.spark_partition_id() >= 0)
 
 
-def count_copies_in_ranges(df: DataFrame, order_by: Sequence[str], ranges: int) -> DataFrame:
+def count_copies_in_ranges(
+    df: DataFrame, order_by: Sequence[str], ranges: int, codebook: Codebook | None = None
+) -> DataFrame:
     """Like ``count_copies``, by way of ``sum_copies_in_ranges``."""
     ones = df.withColumn(COPIES, F.lit(1).cast("bigint"))
-    return sum_copies_in_ranges(ones, [COPIES], order_by, ranges)
+    return sum_copies_in_ranges(ones, [COPIES], order_by, ranges, codebook)
 
 
 def sum_copies_in_ranges(
-    df: DataFrame, counts: Sequence[str], order_by: Sequence[str], ranges: int
+    df: DataFrame,
+    counts: Sequence[str],
+    order_by: Sequence[str],
+    ranges: int,
+    codebook: Codebook | None = None,
 ) -> DataFrame:
     """Like ``sum_copies``, with the result cut into ``ranges`` of the columns ``order_by``.
 
     Sorting the result by those columns needs no further shuffle. Rows travel in the order of the
     columns of ``df``, so put first those that repeat most. The copies of a hot row are counted
     beforehand, where they lie, so that they do not all meet in one task.
+
+    With a ``codebook`` the rows travel packed. Spark then does not know that the result is cut into
+    ranges, so sort it within its partitions.
     """
     keys = df.drop(*counts).columns
     if hashes := salts_of_hot_keys(df, keys, _SAMPLE_BYTES):
         hot = key_hash(df, keys).isin(list(hashes))
         df = df.where(~hot).unionByName(sum_copies(df.where(hot), counts))
-    return sum_copies(sorted_for_shuffle(df, keys).repartitionByRange(ranges, *order_by), counts)
+    if not (codebook and codebook.fields):
+        cut = sorted_for_shuffle(df, keys).repartitionByRange(ranges, *order_by)
+        return sum_copies(cut, counts)
+    packed = sorted_for_shuffle(codebook.pack(df), [codebook.likeness(keys)])
+    cut = packed.repartitionByRange(ranges, *map(codebook.code, order_by))
+    return codebook.decode(sum_copies(codebook.unpack(cut, df.columns), counts))

@@ -47,7 +47,7 @@ def range_count(table: DataFrame) -> int:
     A table whose ranges would then not fit in memory gets more.
     """
     size, partitions = stored_bytes(table), shuffle_partitions(table)
-    needed = size // SORTABLE_BYTES if _is_scan(table) else 0
+    needed = scanned_bytes(table) // SORTABLE_BYTES
     return max(needed, min(partitions, 2 + size // _SMALLEST_RANGE_BYTES))
 
 
@@ -61,6 +61,11 @@ def stored_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def scanned_bytes(table: DataFrame) -> int:
+    """The size on disk of a table that reads one set of files; for any other, 0."""
+    return stored_bytes(table) if _is_scan(table) else 0
+
+
 def row_bytes(table: DataFrame, columns: Sequence[str] | None = None) -> Column:
     """What a row of ``table``, or of just its ``columns``, takes in a broadcast."""
     fields = [item for item in enumerate(table.schema) if not columns or item[1].name in columns]

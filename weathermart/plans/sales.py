@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from weathermart.functions.dates import as_date, day_name, weekend_flag
 from weathermart.functions.money import derive_quantity
 from weathermart.functions.text import normalize_key
+from weathermart.operators.codebook import Codebook
 from weathermart.operators.numbering import assign_row_ids
 from weathermart.operators.ranges import count_copies_in_ranges
 from weathermart.operators.rows import COPIES, distinct_without, drop_null_rows
@@ -87,7 +88,8 @@ def numbered_rows(retail: DataFrame, by_day: bool = False) -> DataFrame:
         period = F.floor(F.unix_date("capture_date") / max(1, _RANGE_DAYS // ranges))
         rows, spread = rows.withColumn("_period", period), order[:2]
         cut_by = ["_period", *order[2:], *spread]
-    counted = count_copies_in_ranges(rows, cut_by, ranges).select(*retail.columns, COPIES)
+    counted = count_copies_in_ranges(rows, cut_by, ranges, _codebook(retail))
+    counted = counted.select(*retail.columns, COPIES)
     return assign_row_ids(counted, order, SALE_ID, SALE_ID_PREFIX, spread=spread)
 
 
@@ -112,5 +114,10 @@ def summed_totals() -> list[Column]:
     return [F.sum(name).alias(name) for name in ("transactions", "revenue")]
 
 
+def _codebook(retail: DataFrame) -> Codebook:
+    """Codes for all but the product names, whose number grows with the table."""
+    return Codebook.of(retail, [*_ALIKE[1:], "price_gbp", "capture_date", "city"])
+
+
 def _alike_first(retail: DataFrame) -> DataFrame:
     return retail.select(*_ALIKE, *[name for name in retail.columns if name.lower() not in _ALIKE])
