@@ -16,6 +16,7 @@ from weathermart.sources.scratch import materialize
 PACKING_QUERIES = [
     "silver_to_gold",
     "merge_weather_corrections",
+    "sink_tables",
 ]
 
 
