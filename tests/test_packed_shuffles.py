@@ -17,6 +17,7 @@ PACKING_QUERIES = [
     "silver_to_gold",
     "merge_weather_corrections",
     "sink_tables",
+    "fact_sales",
 ]
 
 
