@@ -18,6 +18,7 @@ PACKING_QUERIES = [
     "merge_weather_corrections",
     "sink_tables",
     "fact_sales",
+    "fact_sales_by_name_and_category",
 ]
 
 
