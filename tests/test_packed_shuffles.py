@@ -19,6 +19,7 @@ PACKING_QUERIES = [
     "sink_tables",
     "fact_sales",
     "fact_sales_by_name_and_category",
+    "join_product_key",
 ]
 
 
