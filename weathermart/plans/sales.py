@@ -66,7 +66,7 @@ def distinct_sales(retail: DataFrame, keep: Sequence[str] = DESCRIPTIONS) -> Dat
         return with_sale_fields(distinct_without(drop_null_rows(retail), unwanted))
     # Each product's sales end up side by side, so that sums per product shrink before they move.
     rows = _alike_first(drop_null_rows(retail))
-    counted = count_copies_in_ranges(rows, rows.columns, range_count(retail))
+    counted = count_copies_in_ranges(rows, rows.columns, range_count(retail), _codebook(retail))
     return with_sale_fields(counted.select(retail.columns))
 
 
