@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import QUERIES, assert_same_table, configured, defined, rows_of
+from tests.test_data_movement import shuffled_rows
+from weathermart.analytics.prices import category_price_index
 from weathermart.operators.codebook import Codebook
 from weathermart.operators.sizing import BROADCAST_SETTING
 from weathermart.plans import sales
@@ -20,6 +22,7 @@ PACKING_QUERIES = [
     "fact_sales",
     "fact_sales_by_name_and_category",
     "join_product_key",
+    "category_price_index",
     "unit_price_outliers",
 ]
 
@@ -132,3 +135,23 @@ def test_queries_pack_their_input_and_give_their_defined_rows(packed_runs, awkwa
     result, packed_columns = packed_runs[name].result()
     assert_same_table(result, defined(awkward_dir, name))
     assert packed_columns == 7
+
+
+def test_the_price_index_moves_a_listing_once_a_year_and_links_the_years(spark):
+    # 500 listings that double in price each month of 2023 and 2024, and return in January 2026.
+    months = spark.range(25).selectExpr("int(if(id = 24, 36, id)) AS n")
+    rows = spark.range(500).crossJoin(months).selectExpr(
+        "'chain' AS supermarket_name",
+        "concat('item ', id) AS product_name",
+        "'food' AS category_name",
+        "'kg' AS unit",
+        "pow(2, n) AS price_unit_gbp",
+        "add_months(DATE '2023-01-15', n) AS capture_date",
+    )
+    index = category_price_index(materialize(rows.coalesce(1)))
+    found = index.orderBy("month_start").collect()
+    assert [row.matched_listings for row in found] == [0, *[500] * 23, 0]
+    expected = [100 * 2 ** min(n, 23) for n in range(25)]
+    assert [row.price_index for row in found] == pytest.approx(expected)
+    assert str(found[-1].month_start) == "2026-01-01"
+    assert shuffled_rows(index) < 4000

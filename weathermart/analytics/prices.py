@@ -63,15 +63,9 @@ def compare_supermarkets(sales: DataFrame) -> DataFrame:
 
 def category_price_index(sales: DataFrame) -> DataFrame:
     """A chained index per category, from 100, over the listings priced in two months running."""
-    listing = ["category_name", *LISTING]
-    by_listing = Window.partitionBy(listing).orderBy("month_start")
-    adjacent = F.lag("month_start").over(by_listing) == F.add_months("month_start", -1)
     so_far = Window.partitionBy("category_name").orderBy("month_start")
     return (
-        _with_usable_price(sales)
-        .groupBy(*listing, "month_start")
-        .agg(F.avg("price_unit_gbp").alias("price"))
-        .withColumn("price_before", F.when(adjacent, F.lag("price").over(by_listing)))
+        _monthly_prices(sales)
         .groupBy("category_name", "month_start")
         .agg(
             F.count("price_before").alias("matched_listings"),
@@ -81,6 +75,29 @@ def category_price_index(sales: DataFrame) -> DataFrame:
     )
 
 
+def _monthly_prices(sales: DataFrame) -> DataFrame:
+    """Each listing's mean ``price`` in a month, with its ``price_before`` in the month before.
+
+    A row holds a whole year while it is shuffled, so a name travels once and not twelve times.
+    """
+    listing, month = ["category_name", *LISTING], F.col("month")
+    means = [F.avg(F.when(month == at, F.col("price_unit_gbp"))) for at in range(12)]
+    by_listing = Window.partitionBy(listing).orderBy("year")
+    adjacent = F.lag("year").over(by_listing) == F.add_months("year", -12)
+    before = F.when(month == 0, F.col("december")).otherwise(F.get("prices", month - 1))
+    return (
+        _with_usable_price(sales)
+        .withColumn("month", F.zeroifnull(F.month("month_start") - 1))
+        .groupBy(*listing, F.trunc("month_start", "year").alias("year"))
+        .agg(F.array(*means).alias("prices"))
+        .withColumn("december", F.when(adjacent, F.lag(F.get("prices", 11)).over(by_listing)))
+        .select("*", F.posexplode("prices").alias("month", "price"))
+        .where(F.isnotnull("price"))
+        .withColumns({"month_start": F.add_months("year", month), "price_before": before})
+        .select(*listing, "month_start", "price", "price_before")
+    )
+
+
 def _with_usable_price(sales: DataFrame) -> DataFrame:
     usable = is_finite("price_unit_gbp") & (F.col("price_unit_gbp") > 0)
     return sales.where(usable).withColumn("month_start", month_start("capture_date"))
