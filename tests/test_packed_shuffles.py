@@ -24,6 +24,7 @@ PACKING_QUERIES = [
     "join_product_key",
     "category_price_index",
     "unit_price_outliers",
+    "sales_weather",
 ]
 
 
