@@ -65,14 +65,15 @@ def warehouse_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def sink_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the star schema; return the size of each of the five tables."""
     match, warehouse = _silver(spark, data_dir), _new_warehouse(spark)
-    publish(build_star(match.sales_weather, match.lookup), warehouse)
+    star = build_star(match.sales_weather, match.lookup, city_weather=match.city_weather)
+    publish(star, warehouse)
     return measure_gold(spark, warehouse)
 
 
 def gold_publish_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the star schema if it is sound; return the stored check results either way."""
     match, checks_path = _silver(spark, data_dir), scratch_path(spark, "checks")
-    star = build_star(match.sales_weather, match.lookup)
+    star = build_star(match.sales_weather, match.lookup, city_weather=match.city_weather)
     with suppress(PublishBlockedError):
         publish_if_sound(star, match.sales_weather, _new_warehouse(spark), checks_path)
     return scan_parquet(spark, checks_path)

@@ -14,7 +14,9 @@ from weathermart.functions.dates import date_key, date_parts, day_name, weekend_
 from weathermart.operators.joins import join_lookup
 from weathermart.operators.large_lookups import join_popular
 from weathermart.operators.numbering import assign_surrogate_keys
+from weathermart.operators.sizing import can_broadcast
 from weathermart.plans.sales import SALE_ID
+from weathermart.plans.silver import join_sales_weather
 from weathermart.plans.stations import LOOKUP_COLUMNS
 from weathermart.plans.weather import WEATHER_COLUMNS
 from weathermart.session import run_together
@@ -117,14 +119,22 @@ def fact_sales(
     dimensions: Dimensions,
     product_keys: Sequence[str] = PRODUCT_KEY,
     by_day: bool = False,
+    city_weather: DataFrame | None = None,
 ) -> DataFrame:
     """One row per silver sale, with the keys of ``dimensions`` in place of its text.
 
     Pass ``NAME_AND_CATEGORY`` as ``product_keys`` to reconcile with a fact loaded that way.
-    ``by_day`` is as in ``join_product_key``.
+    ``by_day`` is as in ``join_product_key``. Given the stored ``city_weather`` that silver was made
+    from, sales that are shuffled to their product travel without weather and get it back there.
     """
+    products = dimensions["dim_product"]
     # First, because it is the one join that may have to count its keys: so that reads only silver.
-    keyed = join_product_key(silver, dimensions["dim_product"], product_keys, by_day)
+    if city_weather is None or can_broadcast(products) or not can_broadcast(city_weather):
+        keyed = join_product_key(silver, products, product_keys, by_day)
+    else:
+        sales = silver.drop("station_id", *WEATHER_COLUMNS)
+        keyed = join_product_key(sales, products, product_keys, by_day)
+        keyed = join_sales_weather(keyed, city_weather)
     keyed = join_station_key(keyed, dimensions["dim_station"])
     keyed = join_date_key(keyed, dimensions["dim_date"])
     return join_supermarket_key(keyed, dimensions["dim_supermarket"]).select(FACT_COLUMNS)
@@ -135,6 +145,7 @@ def build_star(
     lookup: DataFrame,
     product_keys: Sequence[str] = PRODUCT_KEY,
     by_day: bool = False,
+    city_weather: DataFrame | None = None,
 ) -> StarSchema:
     """Model the two silver tables as four new dimensions and their ``fact_sales``."""
 
@@ -146,7 +157,8 @@ def build_star(
     builds = [partial(dim_product, silver), dates_and_chains]
     products, (dates, chains) = run_together(silver.sparkSession, builds)
     dimensions = dict(zip(DIMENSION_KEYS, (dates, products, chains, dim_station(lookup))))
-    return StarSchema(**dimensions, fact_sales=fact_sales(silver, dimensions, product_keys, by_day))
+    fact = fact_sales(silver, dimensions, product_keys, by_day, city_weather)
+    return StarSchema(**dimensions, fact_sales=fact)
 
 
 def resolved_sales(star: StarSchema) -> DataFrame:
