@@ -7,7 +7,7 @@ import pytest
 from tests.support import QUERIES, assert_same_table, configured, defined, recorded_plans
 from weathermart.operators.sizing import DEFAULT_BROADCAST_BYTES
 
-FACT_QUERIES = ["sink_tables"]
+FACT_QUERIES = ["sink_tables", "fact_sales"]
 
 
 def shuffled_columns(plans: list[str]) -> list[set[str]]:

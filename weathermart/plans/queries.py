@@ -1,5 +1,7 @@
 """The warehouse tables and the steps between them, computed straight from the raw tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from weathermart.plans import gaps, neighbours, recovery, sales, star, stations, weather
@@ -135,8 +137,7 @@ def join_date_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact: one row per silver sale."""
-    match = _numbered(spark, data_dir)
-    return star.build_star(match.sales_weather, match.lookup).fact_sales
+    return _fact(_numbered(spark, data_dir), star.PRODUCT_KEY)
 
 
 def fact_sales_by_name_and_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,5 +184,11 @@ def _numbered(spark: SparkSession, data_dir: str) -> WeatherMatch:
     return WeatherMatch.of_clean_sales(Sources.from_tables(spark, data_dir))
 
 
+def _fact(match: WeatherMatch, product_keys: Sequence[str]) -> DataFrame:
+    return star.build_star(
+        match.sales_weather, match.lookup, product_keys, city_weather=match.city_weather
+    ).fact_sales
+
+
 def _reporting(match: WeatherMatch) -> DataFrame:
     return neighbours.reporting_stations(match.stations, match.readings)
