@@ -4,10 +4,13 @@ import re
 
 import pytest
 
-from tests.support import QUERIES, assert_same_table, configured, defined, recorded_plans
-from weathermart.operators.sizing import DEFAULT_BROADCAST_BYTES
+from tests.support import QUERIES, assert_same_table, configured, defined, recorded_plans, rows_of
+from tests.test_data_movement import shuffled_rows
+from weathermart.operators.sizing import BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES
+from weathermart.plans import star
+from weathermart.sources.scratch import materialize
 
-FACT_QUERIES = ["sink_tables", "fact_sales"]
+FACT_QUERIES = ["sink_tables", "fact_sales", "fact_sales_by_name_and_category"]
 
 
 def shuffled_columns(plans: list[str]) -> list[set[str]]:
@@ -37,3 +40,33 @@ def test_sales_travel_to_their_product_without_weather(spark, awkward_dir, few_p
     moved = [columns for columns in shuffled_columns(plans) if "transc_id" in columns]
     assert moved
     assert not any({"station_id", "avg_temp"} & columns for columns in moved)
+
+
+@pytest.fixture(scope="module")
+def products(spark):
+    """One product with 1,500 variants and a hundred with fifteen: about 400 kB in a broadcast."""
+    rows = spark.range(0, 3000, numPartitions=2).selectExpr(
+        "concat(repeat('long ', 9), if(id < 1500, 0, id DIV 15)) AS product_name",
+        "'food' AS category_name",
+        "concat('prod_', id + 101) AS product_id",
+    )
+    return materialize(rows)
+
+
+@pytest.fixture(scope="module")
+def sold(spark):
+    """Sales of those products, of unknown ones and of none."""
+    name = "concat(repeat('long ', 9), nullif(int(sqrt(id * 80)), 150)) AS product_name"
+    rows = spark.range(0, 500, numPartitions=2).selectExpr(name, "'food' AS category_name", "id")
+    return materialize(rows)
+
+
+@pytest.mark.parametrize(("limit", "stay"), [("100000", True), ("10000", False)])
+def test_variants_share_their_name_in_a_broadcast(spark, products, sold, limit, stay):
+    keys = list(star.NAME_AND_CATEGORY)
+    expected = sold.join(products, keys)
+    limits = {BROADCAST_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with configured(spark, limits):
+        keyed = star.join_product_key(sold, products, keys)
+        assert (keyed.dtypes, rows_of(keyed)) == (expected.dtypes, rows_of(expected))
+        assert (shuffled_rows(keyed) == 0) == stay

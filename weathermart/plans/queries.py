@@ -142,8 +142,7 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_sales_by_name_and_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact with a row for every unit and price variant of each sale's product."""
-    match = _numbered(spark, data_dir)
-    return star.build_star(match.sales_weather, match.lookup, star.NAME_AND_CATEGORY).fact_sales
+    return _fact(_numbered(spark, data_dir), star.NAME_AND_CATEGORY)
 
 
 def city_nearest_stations(spark: SparkSession, data_dir: str) -> DataFrame:

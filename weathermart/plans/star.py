@@ -95,7 +95,11 @@ def join_product_key(
     With ``by_day``, sales that are grouped by day stay so even then.
     """
     grouped_by = ["capture_date"] if by_day else []
-    return join_popular(sales, products.select(*keys, "product_id"), keys, grouped_by)
+    ids = products.select(*keys, "product_id")
+    if set(keys) >= set(PRODUCT_KEY) or can_broadcast(ids):
+        return join_popular(sales, ids, keys, grouped_by)
+    matched = join_popular(sales, _variant_lists(ids, keys), keys, grouped_by)
+    return matched.select("*", F.explode_outer("_ids").alias("product_id")).drop("_ids")
 
 
 def join_supermarket_key(sales: DataFrame, supermarkets: DataFrame) -> DataFrame:
@@ -177,5 +181,15 @@ def resolved_sales(star: StarSchema) -> DataFrame:
     return sales.select(SALE_ID, *day, *product, *chain, "station_id", *place, *FACT_MEASURES)
 
 
+def _variant_lists(products: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``_ids`` of the products that share ``keys``, stored. A broadcast then holds a name once.
+
+    The ids of a list differ only in their last three digits, so no list grows without bound.
+    """
+    thousand = F.expr("left(product_id, length(product_id) - 3)")
+    lists = products.groupBy(*keys, thousand).agg(F.collect_list("product_id").alias("_ids"))
+    return materialize(lists.select(*keys, "_ids"), "variants", compact=True)
+
+
 def _with_key(sales: DataFrame, dimension: DataFrame, on: Sequence[str], key: str) -> DataFrame:
     return join_lookup(sales, dimension.select(*on, key), on)
