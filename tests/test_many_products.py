@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import QUERIES, assert_same_table, configured, defined, recorded_plans, rows_of
 from tests.test_data_movement import shuffled_rows
+from weathermart.operators.large_lookups import join_popular
 from weathermart.operators.sizing import BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES
 from weathermart.plans import star
 from weathermart.sources.scratch import materialize
@@ -70,3 +71,15 @@ def test_variants_share_their_name_in_a_broadcast(spark, products, sold, limit,
         keyed = star.join_product_key(sold, products, keys)
         assert (keyed.dtypes, rows_of(keyed)) == (expected.dtypes, rows_of(expected))
         assert (shuffled_rows(keyed) == 0) == stay
+
+
+def test_popular_products_are_chosen_without_moving_their_names(spark, products, sold):
+    limits = {BROADCAST_SETTING: "200000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with configured(spark, limits):
+        with recorded_plans() as plans:
+            joined = join_popular(sold, products, ["product_name", "category_name"])
+        assert rows_of(joined) == rows_of(sold.join(products, ["product_name", "category_name"]))
+        assert 0 < shuffled_rows(joined) < products.count()
+    moved = shuffled_columns(plans)
+    assert moved
+    assert not any("product_name" in columns for columns in moved)

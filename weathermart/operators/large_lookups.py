@@ -31,20 +31,24 @@ def join_popular(
     """An inner ``join_lookup`` for keys of uneven popularity, such as products.
 
     Of a table that is too large, the keys that ``rows`` use most are broadcast, as many as fit.
+    They are chosen by their hashes alone. The table is read several times, so pass it stored.
     """
     if can_broadcast(table):
         return rows.join(F.broadcast(table), list(on))
     key = key_hash(rows, on)
     uses = rows.groupBy(key.alias("_key")).agg(F.count("*").alias("_uses"))
-    used = materialize(table.withColumn("_key", key).join(uses, "_key"), "used", compact=True)
-    if (least := _least_uses(used, table.columns)) is None:
+    sizes = table.select(key.alias("_key"), row_bytes(table).alias("_bytes"))
+    used = materialize(sizes.join(uses, "_key"), "used", compact=True)
+    if (least := _least_uses(used)) is None:
         return _regrouped(join_salted(rows, table, on), grouped_by)
+    popular_keys = F.broadcast(used.where(F.col("_uses") >= least).select("_key"))
 
-    popular, rare = used.where(F.col("_uses") >= least), used.where(F.col("_uses") < least)
-    settled = rows.join(F.broadcast(popular.select(table.columns)), list(on))
-    popular_keys = F.broadcast(popular.select("_key"))
-    others = rows.withColumn("_key", key).join(popular_keys, "_key", "left_anti").drop("_key")
-    moved = join_salted(sorted_for_shuffle(others, on), rare.select(table.columns), on)
+    def part(df: DataFrame, how: str) -> DataFrame:
+        return df.withColumn("_key", key).join(popular_keys, "_key", how).drop("_key")
+
+    settled = rows.join(F.broadcast(part(table, "left_semi")), list(on))
+    others, rare = part(rows, "left_anti"), part(table, "left_anti")
+    moved = join_salted(sorted_for_shuffle(others, on), rare, on)
     return settled.unionByName(_regrouped(moved, grouped_by))
 
 
@@ -85,12 +89,12 @@ def _bit(word: int) -> Column:
     return F.expr(f"shiftleft(1L, int(shiftright(_key, {6 * word}) & 63))")
 
 
-def _least_uses(used: DataFrame, columns: Sequence[str]) -> int | None:
-    """The fewest uses from which on the ``columns`` of all rows fit the broadcast limit.
+def _least_uses(used: DataFrame) -> int | None:
+    """The fewest uses from which on the ``_bytes`` of all rows fit the broadcast limit.
 
     n rows give at most the square root of 2n different counts, so the histogram stays small.
     """
-    sizes = used.groupBy("_uses").agg(F.sum(row_bytes(used, columns)))
+    sizes = used.groupBy("_uses").agg(F.sum("_bytes"))
     room, least = broadcast_limit(used), None
     for uses, size in sorted(sizes.collect(), reverse=True):
         if (room := room - size) < 0:

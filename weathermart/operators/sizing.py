@@ -1,7 +1,5 @@
 """Choices of plan that depend on how large a table is."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,9 +64,9 @@ def scanned_bytes(table: DataFrame) -> int:
     return stored_bytes(table) if _is_scan(table) else 0
 
 
-def row_bytes(table: DataFrame, columns: Sequence[str] | None = None) -> Column:
-    """What a row of ``table``, or of just its ``columns``, takes in a broadcast."""
-    fields = [item for item in enumerate(table.schema) if not columns or item[1].name in columns]
+def row_bytes(table: DataFrame) -> Column:
+    """What a row of ``table`` takes in a broadcast."""
+    fields = enumerate(table.schema)
     return sum((_value_bytes(table[at], field.dataType) for at, field in fields), F.lit(_ROW_BYTES))
 
 
