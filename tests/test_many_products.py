@@ -6,7 +6,11 @@ import pytest
 
 from tests.support import QUERIES, assert_same_table, configured, defined, recorded_plans, rows_of
 from tests.test_data_movement import shuffled_rows
+from tests.test_packed_shuffles import pack_small_tables, shuffled_bytes
+from weathermart.operators.codebook import Codebook
 from weathermart.operators.large_lookups import join_popular
+from weathermart.operators.ranges import count_copies_in_ranges
+from weathermart.operators.rows import count_copies
 from weathermart.operators.sizing import BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES
 from weathermart.plans import star
 from weathermart.sources.scratch import materialize
@@ -83,3 +87,21 @@ def test_popular_products_are_chosen_without_moving_their_names(spark, products,
     moved = shuffled_columns(plans)
     assert moved
     assert not any("product_name" in columns for columns in moved)
+
+
+def test_small_files_are_sorted_together_as_far_as_memory_allows(spark, monkeypatch):
+    pack_small_tables(monkeypatch)
+    cores = spark.sparkContext.defaultParallelism
+    columns = ["sha1(string(id % 500)) AS product_name", "id % 7 AS day"]
+
+    def moved(files: int) -> int:
+        table = materialize(spark.range(0, 3000 * cores, numPartitions=files).selectExpr(*columns))
+        counted = count_copies_in_ranges(table, table.columns, 4, Codebook.of(table, ["day"]))
+        assert rows_of(counted) == rows_of(count_copies(table))
+        return sum(shuffled_bytes(counted))
+
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        few_files = moved(cores)
+        assert moved(6 * cores) < 1.2 * few_files
+        monkeypatch.setattr("weathermart.operators.sizing._SORT_BYTES", 10_000)
+        assert moved(6 * cores) > 2 * few_files

@@ -9,6 +9,7 @@ from weathermart.functions import ColumnOrName
 from weathermart.operators.codebook import Codebook
 from weathermart.operators.joins import key_hash, salts_of_hot_keys
 from weathermart.operators.rows import COPIES, sum_copies
+from weathermart.operators.sizing import sort_tasks
 from weathermart.session import limit_splits
 
 # Hot rows are sought in this much of a table. Nearly every sampled row has to be shuffled.
@@ -46,13 +47,15 @@ def sum_copies_in_ranges(
     With a ``codebook`` the rows travel packed. Spark then does not know that the result is cut into
     ranges, so sort it within its partitions.
     """
-    keys = df.drop(*counts).columns
+    whole, keys = df, df.drop(*counts).columns
     if hashes := salts_of_hot_keys(df, keys, _SAMPLE_BYTES):
         hot = key_hash(df, keys).isin(list(hashes))
         df = df.where(~hot).unionByName(sum_copies(df.where(hot), counts))
     if not (codebook and codebook.fields):
         cut = sorted_for_shuffle(df, keys).repartitionByRange(ranges, *order_by)
         return sum_copies(cut, counts)
-    packed = sorted_for_shuffle(codebook.pack(df), [codebook.likeness(keys)])
+    # Each task spells out each text without a code about once, so few tasks send far less of it.
+    tasks = sort_tasks(whole.drop(*codebook.fields))
+    packed = sorted_for_shuffle(codebook.pack(df).coalesce(tasks), [codebook.likeness(keys)])
     cut = packed.repartitionByRange(ranges, *map(codebook.code, order_by))
     return codebook.decode(sum_copies(codebook.unpack(cut, df.columns), counts))

@@ -19,6 +19,8 @@ _SLOT_BYTES, _ROW_BYTES = 8, 48
 _ONE_TASK_BYTES = 2 << 20
 # Less Parquet than this is not worth a sorting task of its own.
 _SMALLEST_RANGE_BYTES = 256 << 10
+# The rows that a task sorts at once may take this much memory.
+_SORT_BYTES = 256 << 20
 
 
 def can_broadcast(table: DataFrame) -> bool:
@@ -49,6 +51,12 @@ def range_count(table: DataFrame) -> int:
     return max(needed, min(partitions, 2 + size // _SMALLEST_RANGE_BYTES))
 
 
+def sort_tasks(table: DataFrame) -> int:
+    """The fewest tasks that can sort their share of ``table`` in memory and use all cores."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return cores * (1 + _unpacked_bytes(table) // (cores * _SORT_BYTES))
+
+
 def shuffle_partitions(table: DataFrame) -> int:
     """The partitions that a shuffle of ``table`` starts with."""
     return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
